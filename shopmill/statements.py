@@ -7,7 +7,7 @@ and give the tests a second opinion. `{{name}}` in a statement stands for anothe
 import re
 from importlib.resources import files
 
-PACKAGES = ("plans", "reports", "streaming", "models")
+PACKAGES = ("plans", "reports", "streaming")
 
 
 def statement(name: str) -> str:
