@@ -39,14 +39,20 @@ def _any_of(conditions: Sequence[Column]) -> Column:
 
 def address_number(ip: Column) -> Column:
     """An IPv4 address as a number; null for IPv6, padded or malformed text."""
-    octets = [F.split_part(ip, F.lit("."), F.lit(place)).try_cast("bigint") for place in (1, 2, 3, 4)]
+    heads = [F.substring_index(ip, ".", count) for count in (1, 2, 3, 4)]
+    octets = [F.substring_index(head, ".", -1).try_cast("bigint") for head in heads]
     return F.when(ip.rlike(DOTTED_QUAD), reduce(lambda high, low: high * 256 + low, octets))
 
 
-def in_networks(address: Column, networks: Sequence[str]) -> Column:
-    """The numeric `address` lies in one of the CIDR blocks; false for null."""
+def in_networks(ip: Column, networks: Sequence[str]) -> Column:
+    """`ip` is an IPv4 address in one of the CIDR blocks; false for null and any other text."""
     blocks = [IPv4Network(network, strict=False) for network in networks]
-    return _any_of([address.between(int(block[0]), int(block[-1])) for block in blocks])
+
+    def in_any_block(address: Column) -> Column:
+        return _any_of([address.between(int(block[0]), int(block[-1])) for block in blocks])
+
+    # As a lambda argument the address is parsed once, not again for each end of each block.
+    return F.exists(F.array(address_number(ip)), in_any_block)
 
 
 def names_crawler(agent: Column, tokens: Sequence[str] = CRAWLER_TOKENS) -> Column:

@@ -10,7 +10,7 @@ from shopmill.functions.actions import is_view
 from shopmill.functions.dates import calendar_day, midnight
 from shopmill.functions.labels import country_label, gender_label
 from shopmill.functions.money import corrected_list_price, parse_price
-from shopmill.functions.network import INTERNAL_NETWORKS, address_number, in_networks
+from shopmill.functions.network import INTERNAL_NETWORKS, in_networks
 from shopmill.functions.text import empty_to_null, to_integer
 from shopmill.operators.documents import lift_fields
 from shopmill.schemas import declared_schema
@@ -56,8 +56,7 @@ def drop_listed_ips(rows: DataFrame, entries: Sequence[str] = INTERNAL_NETWORKS)
 
 def drop_networks(rows: DataFrame, networks: Sequence[str] = INTERNAL_NETWORKS) -> DataFrame:
     """Drop rows whose `ip` is an IPv4 address inside one of the blocks. All others stay."""
-    numbered = rows.withColumn("_address", address_number(F.col("ip")))
-    return numbered.where(~in_networks(F.col("_address"), networks)).drop("_address")
+    return rows.where(~in_networks(F.col("ip"), networks))
 
 
 def with_parsed_prices(rows: DataFrame) -> DataFrame:

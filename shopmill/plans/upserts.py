@@ -1,5 +1,6 @@
 """Tables that hold each record once, in its newest version, however often it was delivered."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.operators.cleaning import clean_source, run_window
+from shopmill.operators.cleaning import WINDOW_DAYS, clean_source, clean_transactions, run_window
 from shopmill.operators.validation import split_by_required
 from shopmill.operators.versions import latest
 from shopmill.parallel import in_parallel
@@ -20,8 +21,7 @@ from shopmill.sources.scratch import materialize, scratch_scope
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 
-OUTCOMES = ("inserted", "updated", "unchanged")
-RUN_FIGURES = ("offered", *OUTCOMES, "table_rows")
+RUN_FIGURES = ("offered", "inserted", "updated", "unchanged", "table_rows")
 
 
 @dataclass(frozen=True)
@@ -62,32 +62,40 @@ CURRENT_TRANSACTIONS = CurrentRecords("transaction", "doc_id", ("last_updated",)
 CURRENT_USERS = CurrentRecords("user", "user_id", ("last_updated", "doc_id"))
 
 
-def _merge_run(documents: DataFrame, run_date: date, warehouse: Warehouse) -> Receipt:
-    """Merge a run's window unless that is done, and return the run's receipt.
+def _receipt(run_date: date, **figures: int) -> Receipt:
+    return Receipt(f"run {run_date}", figures=figures)
 
-    The figures are stored by the same step that changes the table, so a stop cannot part them.
+
+def _merge_runs(documents: DataFrame, run_dates: Sequence[date], warehouse: Warehouse) -> None:
+    """Merge the windows of the runs in turn. They overlap, so all are cleaned together, once.
+
+    A run's figures are stored by the same step that changes the table, so a stop cannot part them.
     """
-    table = CURRENT_TRANSACTIONS.table(warehouse)
-    run = Receipt(f"run {run_date}")
-    if not table.has(run):
+    days = (run_dates[-1] - run_dates[0]).days + WINDOW_DAYS
+    cleaned = materialize(clean_transactions(run_window(documents, run_dates[-1], days)))
+    table_rows = CURRENT_TRANSACTIONS.table(warehouse).read().count()
+    for run_date in run_dates:
         with scratch_scope():
-            cleaned = materialize(clean_source(run_window(documents, run_date), "transaction"))
-            merge = CURRENT_TRANSACTIONS.offer(cleaned, warehouse, run)
-            figures = {outcome: merge.outcomes[outcome] for outcome in OUTCOMES} | {
-                "offered": merge.outcomes.total(),
-                "table_rows": table.read().count() + merge.outcomes["inserted"],
-            }
-            merge.apply(Receipt(run.writer, figures=figures))
-    return table.receipts()[run.writer]
+            window = run_window(cleaned, run_date)
+            merge = CURRENT_TRANSACTIONS.offer(window, warehouse, _receipt(run_date))
+            table_rows += merge.outcomes["inserted"]
+            totals = {"offered": merge.outcomes.total(), "table_rows": table_rows}
+            merge.apply(_receipt(run_date, **merge.outcomes, **totals))
 
 
-def backfill(documents: DataFrame, first_run: date, last_run: date, warehouse: Warehouse) -> DataFrame:
+def backfill(
+    documents: DataFrame, first_run: date, last_run: date, warehouse: Warehouse
+) -> DataFrame:
     """Merge the daily runs of a date range in order, skipping the finished ones; report on all."""
+    table = CURRENT_TRANSACTIONS.table(warehouse)
     run_dates = [first_run + timedelta(days=day) for day in range((last_run - first_run).days + 1)]
-    receipts = [_merge_run(documents, run_date, warehouse) for run_date in run_dates]
+    if unfinished := [run_date for run_date in run_dates if not table.has(_receipt(run_date))]:
+        with scratch_scope():
+            _merge_runs(documents, unfinished, warehouse)
+    receipts = table.receipts()
+    runs = [receipts[_receipt(run_date).writer].figures for run_date in run_dates]
     report = {"run_date": pa.array(run_dates, pa.date32())} | {
-        name: pa.array([receipt.figures[name] for receipt in receipts], pa.int64())
-        for name in RUN_FIGURES
+        name: pa.array([run.get(name, 0) for run in runs], pa.int64()) for name in RUN_FIGURES
     }
     return warehouse.spark.createDataFrame(pa.table(report))
 

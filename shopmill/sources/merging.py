@@ -11,22 +11,31 @@ from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 
 
+def _stored_rows(table: Table, incoming: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` with a key of `incoming`, in whichever partition they lie.
+
+    Document ids begin with their time of creation, so the range of the incoming keys, pushed
+    down to Parquet, skips the older files. A small batch is then matched without a shuffle.
+    """
+    if not table.folders():
+        return table.read()
+    least, greatest = incoming.agg(F.min(key), F.max(key)).first()
+    in_range = table.read().where(F.col(key).between(least, greatest))
+    return in_range.join(incoming.select(key), key, "left_semi")
+
+
 class Merge:
-    """The effect of offering `incoming` to a table that holds each `key` once, before it is applied.
+    """What offering `incoming` to a table that holds each `key` once would change.
 
     The greatest `version` wins as a whole row, and on a tie the stored row stays, so offering the
-    same rows again changes nothing. A new version may belong in another partition than the old
-    one. That is why stored keys are looked up in all partitions; only three narrow columns are
-    scanned for it, and a small batch is matched without shuffling them.
+    same rows again changes nothing. A new version may belong in another partition than the old.
     """
 
     def __init__(self, table: Table, incoming: DataFrame, key: str, version: Sequence[str]):
         self._table = table
         self._key = key
-        stored = (
-            table.read()
-            .join(incoming.select(key), key, "left_semi")
-            .select(key, F.struct(*version).alias("_stored"), table.partition().alias("_leaves"))
+        stored = _stored_rows(table, incoming, key).select(
+            key, F.struct(*version).alias("_stored"), table.partition().alias("_leaves")
         )
         outcome = (
             F.when(F.col("_stored").isNull(), "inserted")
@@ -87,9 +96,3 @@ def without(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataF
     """The `rows` that agree with none of `others` in `columns`, where null equals null."""
     same = [F.col(f"mine.{name}").eqNullSafe(F.col(f"theirs.{name}")) for name in columns]
     return rows.alias("mine").join(others.alias("theirs"), same, "left_anti")
-
-
-def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct `rows` that `table` lacks. Only their own partitions are searched."""
-    stored = table.read(table.partitions_of(rows))
-    return materialize(without(rows.distinct(), stored, rows.columns))

@@ -1,9 +1,8 @@
 """Live marketing figures: daily traffic, conversion, revenue and trending products."""
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,14 +12,14 @@ from shopmill.functions.money import cents, parse_price
 from shopmill.functions.text import is_filled, to_integer
 from shopmill.operators.cleaning import drop_listed_ips
 from shopmill.operators.documents import lift_fields
-from shopmill.operators.versions import top_rows
 from shopmill.schemas import declared_schema
 from shopmill.sources.datasets import read_profiles
-from shopmill.sources.merging import Merge, fold_into, not_yet_in
+from shopmill.sources.merging import Merge, fold_into
 from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch, replay_dataset
+from shopmill.streaming.state import first_sightings
 
 REVENUE_FIGURES = ("purchases", "unpriced", "revenue_cents")
 
@@ -42,9 +41,9 @@ def revenue_table(warehouse: Warehouse) -> Table:
 
 
 def trending_table(warehouse: Warehouse) -> Table:
-    """The table that `keep_trending_products` maintains."""
-    columns = "window_start timestamp, place int, product_id string, visitors bigint"
-    return warehouse.table("live_trending", columns)
+    """The table that `keep_trending_products` maintains, by the `day` on which a window starts."""
+    columns = "window_start timestamp, place int, product_id string, visitors bigint, day date"
+    return warehouse.table("live_trending", columns, "day")
 
 
 def keep_daily_traffic(documents: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -64,59 +63,45 @@ def keep_daily_traffic(documents: DataFrame, warehouse: Warehouse) -> DataStream
         .unpivot("stamp", list(ids), "figure", "id")
         .where(is_filled(F.col("id")))
     )
-    seen = warehouse.table("live_view_stats_seen", sightings.schema, "stamp")
+    traffic = traffic_table(warehouse)
+    gains = [F.count_if(F.col("figure") == figure).alias(figure) for figure in ids]
     ratio = F.try_divide(F.sum("page_views"), F.sum("access_users"))
     totals = dict.fromkeys(ids, F.sum) | {"pv_per_user": lambda _: ratio}
 
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
-        new = not_yet_in(seen, batch)
-        gains = new.groupBy("stamp").agg(
-            *[F.count_if(F.col("figure") == figure).alias(figure) for figure in ids]
-        )
-        fold_into(traffic_table(warehouse), gains, totals, receipt)
-        seen.append(new, receipt)
-        seen.consolidate()
+    def apply(new: DataFrame, receipt: Receipt) -> None:
+        fold_into(traffic, new.groupBy("stamp").agg(*gains), totals, receipt)
 
-    return for_each_batch(sightings, warehouse, "live_view_stats", apply)
+    return for_each_batch(first_sightings(sightings), warehouse, "live_view_stats", apply)
 
 
 def keep_country_conversion(
     documents: DataFrame, warehouse: Warehouse, profiles: DataFrame
 ) -> DataStreamWriter:
-    """Keep the distinct users and buyers of each country. `profiles` has each user at most once."""
+    """Keep the distinct users and buyers of each country. `profiles` has no user twice."""
     countries = materialize(profiles.select("user_id", "country"))
     roles = F.array_compact(F.array(F.lit("user"), F.when(is_purchase(), "buyer")))
     sightings = documents.where(is_filled(F.col("user_id"))).select(
         "user_id", F.explode(roles).alias("role")
     )
-    seen = warehouse.table("live_conversion_stats_seen", sightings.schema)
-    gain = {
-        "total_access_cnts": F.count_if(F.col("role") == "user"),
-        "total_purchase": F.count_if(F.col("role") == "buyer"),
-    }
+    conversion = conversion_table(warehouse)
+    role_of = {"total_access_cnts": "user", "total_purchase": "buyer"}
+    gains = [F.count_if(F.col("role") == role).alias(name) for name, role in role_of.items()]
 
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
-        new = not_yet_in(seen, batch)
-        gains = (
-            new.join(countries, "user_id", "left")
-            .groupBy("country")
-            .agg(*[count.alias(name) for name, count in gain.items()])
-        )
-        fold_into(conversion_table(warehouse), gains, dict.fromkeys(gain, F.sum), receipt)
-        seen.append(new, receipt)
-        seen.consolidate()
+    def apply(new: DataFrame, receipt: Receipt) -> None:
+        by_country = new.join(countries, "user_id", "left").groupBy("country").agg(*gains)
+        fold_into(conversion, by_country, dict.fromkeys(role_of, F.sum), receipt)
 
-    return for_each_batch(sightings, warehouse, "live_conversion_stats", apply)
+    return for_each_batch(first_sightings(sightings), warehouse, "live_conversion_stats", apply)
 
 
 def _contributions(documents: DataFrame) -> DataFrame:
     """What each version of a document adds to its day's revenue figures; zeros unless it buys."""
-    worth = F.col("worth")
+    price, worth = cents(parse_price(F.col("special_price"))), F.col("worth")
     return (
         documents.where(F.col("last_updated").isNotNull())
         .withColumn("details", F.when(is_purchase(), F.col("details")))
         .transform(lift_fields, "details", ["special_price", "quantity"])
-        .withColumn("worth", cents(parse_price(F.col("special_price"))) * to_integer(F.col("quantity")))
+        .withColumn("worth", price * to_integer(F.col("quantity")))
         .select(
             "doc_id",
             "last_updated",
@@ -150,39 +135,34 @@ def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStream
 
 
 def keep_trending_products(
-    documents: DataFrame,
-    warehouse: Warehouse,
-    length: timedelta = timedelta(hours=6),
-    slide: timedelta = timedelta(hours=2),
-    places: int = 5,
+    documents: DataFrame, warehouse: Warehouse, length: str = "6 hours", slide: str = "2 hours"
 ) -> DataStreamWriter:
-    """Keep the products with the most distinct viewers in each sliding window."""
-    window = F.window("last_updated", *[f"{span.total_seconds():.0f} seconds" for span in (length, slide)])
+    """Keep the products of each sliding window ranked by their distinct viewers.
+
+    A batch ranks one count per window and product, so its work does not grow with past views.
+    """
+    window_start = F.window("last_updated", length, slide)["start"].alias("window_start")
     views = (
         lift_fields(documents.where(is_view()), "details", ["product_id"])
         .dropna(subset=["last_updated", "long_term", "product_id"])
-        .select(window["start"].alias("window_start"), "product_id", "long_term")
-        .withColumn("day", utc_date(F.col("window_start")))
+        .select(window_start, "product_id", "long_term")
     )
-    seen = warehouse.table("live_trending_seen", views.schema, "day")
     ranking = trending_table(warehouse)
-
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
-        windows = batch.select("window_start").distinct()
-        audiences = (
-            seen.read(seen.partitions_of(batch))
-            .join(windows, "window_start", "left_semi")
-            .unionByName(batch)
-            .groupBy("window_start", "product_id")
-            .agg(F.count_distinct("long_term").alias("visitors"))
+    best_first = Window.partitionBy("window_start").orderBy(F.desc("visitors"), "product_id")
+
+    def apply(new: DataFrame, receipt: Receipt) -> None:
+        gains = new.withColumns({"day": utc_date(F.col("window_start")), "visitors": F.lit(1)})
+        touched = ranking.partitions_of(gains)
+        ranked = (
+            ranking.read(touched)
+            .unionByName(gains, allowMissingColumns=True)
+            .groupBy("day", "window_start", "product_id")
+            .agg(F.sum("visitors").alias("visitors"))
+            .withColumn("place", F.row_number().over(best_first))
         )
-        best = top_rows(audiences, ["window_start"], [F.desc("visitors"), "product_id"], places)
-        untouched = ranking.read().join(windows, "window_start", "left_anti")
-        ranking.overwrite(untouched.unionByName(best), receipt)
-        seen.append(batch.distinct(), receipt)
-        seen.consolidate()
+        ranking.replace(ranked, touched, receipt)
 
-    return for_each_batch(views, warehouse, "live_trending", apply)
+    return for_each_batch(first_sightings(views), warehouse, "live_trending", apply)
 
 
 def stream_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +181,7 @@ def stream_revenue_with_corrections(spark: SparkSession, data_dir: str) -> DataF
     return revenue_table(replay_dataset(spark, data_dir, keep_daily_revenue)).read()
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_products(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The five most viewed products of each sliding six-hour window."""
-    return trending_table(replay_dataset(spark, data_dir, keep_trending_products)).read()
+    ranking = trending_table(replay_dataset(spark, data_dir, keep_trending_products))
+    return ranking.read().where(F.col("place") <= places).drop("day")

@@ -1,6 +1,7 @@
 """Following single visitors live: their visits, and what became of their carts."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from shopmill.functions.text import is_filled
 from shopmill.operators.documents import lift_fields
 from shopmill.operators.sequences import join_as_of, number_visits
 from shopmill.reports.sessions import IDLE_LIMIT
-from shopmill.sources.merging import fold_into, not_yet_in
+from shopmill.sources.merging import fold_into
 from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch, replay_dataset
+from shopmill.streaming.state import first_sightings
 
 
 def visits_table(warehouse: Warehouse) -> Table:
@@ -33,7 +35,7 @@ def carts_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live_carts", columns, "day")
 
 
-def _extend_visits(visits: Table, rows: DataFrame, idle: timedelta, receipt: Receipt) -> None:
+def _extend_visits(visits: Table, idle: timedelta, rows: DataFrame, receipt: Receipt) -> None:
     """Fuse new rows with the stored visits that they extend, fall into or bridge."""
     at = F.col("last_updated")
     (first_day,) = rows.agg(utc_date(shifted(F.min(at), -idle)).cast("string")).first()
@@ -69,22 +71,10 @@ def keep_visits(
     documents: DataFrame, warehouse: Warehouse, idle: timedelta = IDLE_LIMIT
 ) -> DataStreamWriter:
     """Keep each visitor's visits, open ones included. A pause longer than `idle` ends a visit."""
-    activity = documents.where(F.col("last_updated").isNotNull() & is_filled(F.col("long_term"))).select(
-        "doc_id",
-        "last_updated",
-        "long_term",
-        is_purchase().alias("bought"),
-        utc_date(F.col("last_updated")).alias("day"),
-    )
-    seen = warehouse.table("live_visits_seen", activity.schema, "day")
-
-    def apply(batch: DataFrame, receipt: Receipt) -> None:
-        new = not_yet_in(seen, batch)
-        _extend_visits(visits_table(warehouse), new, idle, receipt)
-        seen.append(new, receipt)
-        seen.consolidate()
-
-    return for_each_batch(activity, warehouse, "live_visits", apply)
+    usable = documents.where(F.col("last_updated").isNotNull() & is_filled(F.col("long_term")))
+    activity = usable.select("doc_id", "last_updated", "long_term", is_purchase().alias("bought"))
+    extend = partial(_extend_visits, visits_table(warehouse), idle)
+    return for_each_batch(first_sightings(activity), warehouse, "live_visits", extend)
 
 
 def match_carts(steps: DataFrame, patience: timedelta) -> DataFrame:

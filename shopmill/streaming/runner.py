@@ -41,8 +41,11 @@ def for_each_batch(
         with scratch_scope():
             apply(materialize(batch, warehouse.spark), Receipt(f"stream {name}", number))
 
-    checkpoint = f"{warehouse.root}/checkpoints/{name}"
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .foreachBatch(run)
+    )
 
 
 def drain(writer: DataStreamWriter) -> None:
