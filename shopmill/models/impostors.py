@@ -49,8 +49,8 @@ def score_sessions(facts: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the sessions that started before `cutoff` and score the others."""
     sessions = materialize(session_behaviour(facts))
     is_example = F.col("started_at") < midnight(cutoff)
-    score = learn_probability(sessions.where(is_example), FEATURES, "declared")
-    return sessions.where(~is_example).select("short_term", "records", "declared", score.alias("score"))
+    score = learn_probability(sessions.where(is_example), FEATURES, "declared").alias("score")
+    return sessions.where(~is_example).select("short_term", "records", "declared", score)
 
 
 def crawler_session_scores(

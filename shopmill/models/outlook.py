@@ -77,7 +77,8 @@ def _predict(
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
 
     def cases(day: date) -> DataFrame:
-        return _with_outcomes(user_habits(history, users, day).where(is_concerned(day)), history, day)
+        habits = user_habits(history, users, day).where(is_concerned(day))
+        return _with_outcomes(habits, history, day)
 
     chance = learn_probability(cases(_month_start(cutoff, -1)), FEATURES, outcome)
     return cases(cutoff).select("user_id", chance.alias("chance"), outcome)
@@ -99,7 +100,9 @@ def score_churn(history: DataFrame, users: DataFrame, cutoff: date) -> DataFrame
     return scored.withColumnRenamed("chance", "risk")
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
+) -> DataFrame:
     """Each known user's chance of buying in the next month."""
     users = read_dataset(spark, data_dir, "user_history")
     return score_propensity(read_history(spark, data_dir), users, cutoff)

@@ -25,10 +25,9 @@ def _rank_shelves(interests: DataFrame) -> DataFrame:
         .withColumn("shelf", F.explode(F.array("category", F.lit(WHOLE_SHOP))))
         .withColumn("rank", F.lit(1))
     )
-    fewer = -F.col("audience")
-    return materialize(
-        accumulate(shelved, ["shelf"], magnitude_slice(fewer), [fewer, "product_id"], {"rank": F.sum})
-    )
+    order = [-F.col("audience"), "product_id"]
+    ranked = accumulate(shelved, ["shelf"], magnitude_slice(order[0]), order, {"rank": F.sum})
+    return materialize(ranked)
 
 
 def recommend(history: DataFrame, places: int = 10, prior_weight: float = 8.0) -> DataFrame:

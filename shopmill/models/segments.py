@@ -22,11 +22,11 @@ def _find_centres(users: DataFrame, segments: int, attempts: int) -> list[list[f
     users. A run that fills all segments beats one that does not.
     """
     spark = users.sparkSession
-    point = array_to_vector(F.array(*[F.log1p(name) for name in MEASURES]))
+    point = F.array(*[F.log1p(name) for name in MEASURES])
     points = materialize(users.groupBy(*MEASURES).count().orderBy(*MEASURES))
-    if points.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    points = points.withColumn("features", point)
+    if len(few := points.select(point).take(segments + 1)) <= segments:
+        return sorted((centre for (centre,) in few), key=sum) or [[0.0] * len(MEASURES)]
+    points = points.withColumn("features", array_to_vector(point))
 
     def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
         method = KMeans(k=segments, seed=seed, weightCol="count", initMode="random", maxIter=40)

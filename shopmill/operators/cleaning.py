@@ -17,7 +17,8 @@ from shopmill.schemas import declared_schema
 
 WINDOW_DAYS = 7
 PRICES = ("original_price", "special_price")
-DETAIL_FIELDS = ("product_id", "product_name", "main", "category", "product_type", *PRICES, "quantity")
+PRODUCT_FIELDS = ("product_id", "product_name", "main", "category", "product_type")
+DETAIL_FIELDS = (*PRODUCT_FIELDS, *PRICES, "quantity")
 
 
 def run_window(documents: DataFrame, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
@@ -43,6 +44,13 @@ def null_empty_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(F.col(name)) for name in texts})
 
 
+def with_json_details(documents: DataFrame) -> DataFrame:
+    """Turn `details` into JSON text where a connector delivers it as a struct or a map."""
+    if dict(documents.dtypes)["details"] == "string":
+        return documents
+    return documents.withColumn("details", F.to_json("details"))
+
+
 def null_empty_view_details(documents: DataFrame) -> DataFrame:
     """Make `details` null on views of pages without a product, where it is an empty object."""
     is_empty = F.col("details").rlike(r"\A\s*\{\s*\}\s*\z")
@@ -84,7 +92,8 @@ def clean_transactions(documents: DataFrame, report: Observation | None = None)
     prices, as `unreadable_prices`, from the first action on the result.
     """
     priced = (
-        documents.transform(null_empty_view_details)
+        documents.transform(with_json_details)
+        .transform(null_empty_view_details)
         .transform(drop_listed_ips)
         .transform(lift_fields, "details", DETAIL_FIELDS)
         .transform(with_parsed_prices)

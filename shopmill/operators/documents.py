@@ -85,7 +85,8 @@ def json_leaves(rows: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """
     is_object = F.col("json_type") == "object"
     may_nest = F.col("text").like("%{%{%")
-    objects = rows.select(*keep, F.lit(None).cast("string").alias("path"), F.col(column).alias("text"))
+    no_path = F.lit(None).cast("string")
+    objects = rows.select(*keep, no_path.alias("path"), F.col(column).alias("text"))
     levels = [objects]
     while not (parents := objects.where(may_nest)).isEmpty():
         objects = materialize(_members(parents, keep).where(is_object).drop("json_type"))

@@ -27,14 +27,11 @@ def run_day(
     """
     if run_date.isoformat() in completed_runs(warehouse):
         return
-    spark = warehouse.spark
     unstaged = [name for name in LOADED_SOURCES if not staging.find(name, run_date)]
-    in_parallel(
-        spark, [partial(stage_source, documents[name], name, run_date, staging) for name in unstaged]
-    )
-    transactions, users = in_parallel(
-        spark, [partial(load_source, name, run_date, staging, warehouse) for name in LOADED_SOURCES]
-    )
+    stages = [partial(stage_source, documents[name], name, run_date, staging) for name in unstaged]
+    loads = [partial(load_source, name, run_date, staging, warehouse) for name in LOADED_SOURCES]
+    in_parallel(warehouse.spark, stages)
+    transactions, users = in_parallel(warehouse.spark, loads)
     publish(compute_metrics(transactions.read(), users.read(), run_date), run_date, warehouse)
 
 
@@ -51,8 +48,9 @@ def daily_run(
     """
     warehouse = Warehouse(spark, output_dir)
     staging = StagingArea(spark, staging_dir) if staging_dir else warehouse.staging()
+    documents = {}
     for name in LOADED_SOURCES:
         history_table(warehouse, name).adopt(dataset_path(data_dir, f"{name}_history"))
-    documents = {name: read_dataset(spark, data_dir, SOURCE_DATASETS[name]) for name in LOADED_SOURCES}
+        documents[name] = read_dataset(spark, data_dir, SOURCE_DATASETS[name])
     run_day(documents, run_date, staging, warehouse)
     return published_metrics(warehouse).where(F.col("run_date") == run_date).drop("run_date")

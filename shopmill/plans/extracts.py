@@ -18,7 +18,9 @@ TRACKED_COLUMNS = ("country", "membership", "credit_card")
 def profile_periods(users: DataFrame) -> DataFrame:
     """The gapless periods in which each user's country, membership and card state held."""
     versions = latest(users, ["user_id", "last_updated"], ["doc_id"]).select(
-        "user_id", F.col("last_updated").alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("state")
+        "user_id",
+        F.col("last_updated").alias("valid_from"),
+        F.struct(*TRACKED_COLUMNS).alias("state"),
     )
     changes = (
         with_neighbours(versions, ["user_id"], ["valid_from"], "state")
@@ -38,7 +40,7 @@ def profile_periods(users: DataFrame) -> DataFrame:
 
 
 def enriched_purchases(facts: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each purchase once, with the buyer's profile of that moment and the product's brand of now."""
+    """Each purchase once, with the buyer's profile at that time and the product's latest brand."""
     purchases = facts.where(is_purchase()).select(
         "doc_id",
         "user_id",
@@ -51,10 +53,10 @@ def enriched_purchases(facts: DataFrame, users: DataFrame, catalog: DataFrame) -
     )
     profiles = users.select("user_id", "last_updated", "doc_id", "country", "gender", "membership")
     listings = catalog.dropna(subset=["product_id", "last_updated"])
-    brands = latest(listings, ["product_id"], ["last_updated", "doc_id"]).select("product_id", "brand")
+    products = latest(listings, ["product_id"], ["last_updated", "doc_id"])
     return (
         join_as_of(purchases, profiles, ["user_id"])
-        .join(materialize(brands), "product_id", "left")
+        .join(materialize(products.select("product_id", "brand")), "product_id", "left")
         .select(*purchases.columns, "match.country", "match.gender", "match.membership", "brand")
         .withColumnRenamed("last_updated", "purchased_at")
     )
@@ -83,7 +85,8 @@ def dashboard_purchase_extract(
         read_dataset(spark, data_dir, "user_history"),
         read_dataset(spark, data_dir, "product_docs"),
     )
-    return Warehouse(spark, output_dir).save("dashboard_purchases", purchases, "purchase_month").read()
+    warehouse = Warehouse(spark, output_dir)
+    return warehouse.save("dashboard_purchases", purchases, "purchase_month").read()
 
 
 def sample_whole_visitors(

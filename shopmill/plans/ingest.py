@@ -65,7 +65,9 @@ def load_source(
     return table
 
 
-def _ingest(data_dir: str, source_name: str, run_dates: Sequence[date], warehouse: Warehouse) -> DataFrame:
+def _ingest(
+    data_dir: str, source_name: str, run_dates: Sequence[date], warehouse: Warehouse
+) -> DataFrame:
     """Stage and load the runs in turn, and return the table that they leave."""
     documents = read_dataset(warehouse.spark, data_dir, SOURCE_DATASETS[source_name])
     for run_date in run_dates:
@@ -78,14 +80,16 @@ def ingest_transactions(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Take the week before `run_date` of raw transactions into the warehouse table."""
-    return _ingest(data_dir, "transaction", [run_date], Warehouse(spark, output_dir)).drop("run_date")
+    warehouse = Warehouse(spark, output_dir)
+    return _ingest(data_dir, "transaction", [run_date], warehouse).drop("run_date")
 
 
 def ingest_users(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Take the week before `run_date` of raw users into the warehouse table."""
-    return _ingest(data_dir, "user", [run_date], Warehouse(spark, output_dir)).drop("run_date")
+    warehouse = Warehouse(spark, output_dir)
+    return _ingest(data_dir, "user", [run_date], warehouse).drop("run_date")
 
 
 def append_daily_windows(

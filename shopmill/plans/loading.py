@@ -23,7 +23,7 @@ from shopmill.sources.csv_files import (
 from shopmill.sources.datasets import read_dataset
 from shopmill.sources.scratch import materialize, scratch_folder
 from shopmill.sources.staging import CSV_DIALECT
-from shopmill.sources.table import Receipt, Table
+from shopmill.sources.table import Receipt
 from shopmill.sources.warehouse import Warehouse
 
 LEDGER_COLUMNS = """file_name string, records bigint, bad_records bigint, first_bad_record bigint,
@@ -31,7 +31,7 @@ LEDGER_COLUMNS = """file_name string, records bigint, bad_records bigint, first_
 
 
 def check_records(records: DataFrame, layout: StructType) -> DataFrame:
-    """Type the fields of CSV records. A bad record gets a `reason` and keeps its text in `record`."""
+    """Type the fields of CSV records. A bad one gets a `reason` and keeps its text in `record`."""
     origin = [name for name in records.columns if name not in ("fields", "misshapen")]
     text = F.coalesce("misshapen", F.to_csv("fields", CSV_DIALECT))
     return records.withColumn("reason", rejection_reason(layout)).select(
@@ -49,7 +49,7 @@ class FileLoad:
         self._warehouse = warehouse
         self._name = f"{source_name}_file"
         self.layout = layout or declared_schema(self._name)
-        self.table: Table = warehouse.table(self._name, extended(self.layout, file_name=StringType()))
+        self.table = warehouse.table(self._name, extended(self.layout, file_name=StringType()))
 
     def take_good_records(self, checked: DataFrame, receipt: Receipt | None = None) -> None:
         """Append the good ones of the checked records and quarantine the bad with their reason."""
@@ -93,7 +93,8 @@ class FileLoad:
 
 def staged_lines(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
     """The waiting files of a source, as one row per CSV record."""
-    return read_dataset(spark, data_dir, "staged_records").where(F.col("source_name") == source_name)
+    lines = read_dataset(spark, data_dir, "staged_records")
+    return lines.where(F.col("source_name") == source_name)
 
 
 def _load_staged(data_dir: str, source_name: str, warehouse: Warehouse) -> DataFrame:
@@ -113,12 +114,16 @@ def load_staged_transactions(
     return _load_staged(data_dir, "transaction", Warehouse(spark, output_dir))
 
 
-def load_staged_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_staged_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the staged user files to their table, setting bad records aside."""
     return _load_staged(data_dir, "user", Warehouse(spark, output_dir))
 
 
-def load_whole_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_whole_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load each staged file entirely or not at all, and return the ledger of outcomes."""
     warehouse = Warehouse(spark, output_dir)
 
@@ -126,7 +131,8 @@ def load_whole_files(spark: SparkSession, data_dir: str, output_dir: str | None
         load = FileLoad(warehouse, source_name)
         lines = staged_lines(spark, data_dir, source_name)
         ledger = load.take_good_files(parse_numbered_records(lines, load.layout))
-        return ledger.join(load.table.read().groupBy("file_name").count(), "file_name", "left").select(
+        stored = load.table.read().groupBy("file_name").count()
+        return ledger.join(stored, "file_name", "left").select(
             "file_name",
             F.lit(source_name).alias("source_name"),
             *ledger.columns[1:],

@@ -1,4 +1,4 @@
-"""Single steps of the ingest applied to the raw documents, to see what a rule does before a load."""
+"""Single steps of the ingest on the raw documents, to see what a rule does before a load."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -57,7 +57,8 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's list price as entered and as corrected."""
     entered = parse_prices(spark, data_dir).withColumn("entered_price", F.col("original_price"))
-    return cleaning.with_corrected_prices(entered).select(*VERSION, "entered_price", *cleaning.PRICES)
+    corrected = cleaning.with_corrected_prices(entered)
+    return corrected.select(*VERSION, "entered_price", *cleaning.PRICES)
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ METRIC_FIGURES = (
 )
 
 
-def compute_metrics(transactions: DataFrame, users: DataFrame, run_date: date) -> dict[str, DataFrame]:
+def compute_metrics(
+    transactions: DataFrame, users: DataFrame, run_date: date
+) -> dict[str, DataFrame]:
     """The three marketing tables by name, each checked against its declared schema."""
     metrics = {
         "view_stats": traffic_by_day(transactions),
@@ -124,8 +126,9 @@ def export(metrics: Mapping[str, DataFrame], export_date: date, destination: Des
 
 
 def _metrics_as_of(spark: SparkSession, data_dir: str, day: date) -> dict[str, DataFrame]:
-    transactions, users = read_history(spark, data_dir), read_dataset(spark, data_dir, "user_history")
-    return compute_metrics(written_before(transactions, day), written_before(users, day), day)
+    transactions = written_before(read_history(spark, data_dir), day)
+    users = written_before(read_dataset(spark, data_dir, "user_history"), day)
+    return compute_metrics(transactions, users, day)
 
 
 def publish_metrics(
@@ -147,7 +150,7 @@ def refresh_view_stats(
     load_date: date = date(2024, 4, 24),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish daily traffic as of `load_date`, merge the later rows, and refresh the touched days."""
+    """Publish daily traffic as of `load_date`, merge the later rows, refresh the touched days."""
     warehouse = Warehouse(spark, output_dir)
     history = read_history(spark, data_dir)
     daily = warehouse.table("current_view_stats", declared_schema("view_stats"), "stamp")

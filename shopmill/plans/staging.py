@@ -34,7 +34,9 @@ def split_sources(mixed: DataFrame, warehouse: Warehouse) -> Table:
     return warehouse.save("processed", mixed.withColumn("source_name", source_name), "source_name")
 
 
-def _by_source(mixed: DataFrame, source_names: Sequence[str], run_date: date) -> dict[str, DataFrame]:
+def _by_source(
+    mixed: DataFrame, source_names: Sequence[str], run_date: date
+) -> dict[str, DataFrame]:
     """The run's window of each source, cut out of the mixed documents in one pass over them."""
     name = F.col("source_name")
     wanted = run_window(mixed, run_date).where(name.isin(list(source_names)))
@@ -89,9 +91,10 @@ def stage_schemaless(
     staging.write(records, source_name, run_date, header)
 
     filled = F.array(*[F.count_if(is_filled(F.col(name))) for name in records.columns])
+    columns = F.map_from_arrays(F.lit(header), filled)
     return (
         staging.read(source_name, run_date, records.schema)
-        .agg(F.count("*").alias("records"), F.map_from_arrays(F.lit(header), filled).alias("columns"))
+        .agg(F.count("*").alias("records"), columns.alias("columns"))
         .where(F.col("records") > 0)
         .select("records", F.explode("columns").alias("column_name", "filled"))
         .select(F.lit(source_name).alias("source_name"), "column_name", "records", "filled")
@@ -118,7 +121,8 @@ def stage_registered_sources(
     }
     jobs = [partial(stage_and_count, sources[name], name, run_date, staging) for name in names]
     columns = "source_name string, run_date date, rows_read bigint, rows_staged bigint"
-    return reduce(DataFrame.union, in_parallel(spark, jobs), no_rows(spark, StructType.fromDDL(columns)))
+    no_sources = no_rows(spark, StructType.fromDDL(columns))
+    return reduce(DataFrame.union, in_parallel(spark, jobs), no_sources)
 
 
 def stage_schemaless_sources(

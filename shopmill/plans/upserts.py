@@ -44,7 +44,9 @@ class CurrentRecords:
         table.overwrite(latest(history, [self.key], self.version))
         return table
 
-    def offer(self, cleaned: DataFrame, warehouse: Warehouse, receipt: Receipt) -> Merge:
+    def offer(
+        self, cleaned: DataFrame, warehouse: Warehouse, receipt: Receipt | None = None
+    ) -> Merge:
         """Quarantine the incomplete rows and work out what merging the others would change."""
         table = self.table(warehouse)
         accepted, rejected = split_by_required(cleaned, table.schema)
@@ -107,7 +109,8 @@ def compact(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     after = CURRENT_TRANSACTIONS.rebuild(history, warehouse).read().groupBy("access_day").count()
     before = history.groupBy("access_day").agg(
-        F.count("*").alias("rows_before"), F.count_distinct("doc_id", "last_updated").alias("versions")
+        F.count("*").alias("rows_before"),
+        F.count_distinct("doc_id", "last_updated").alias("versions"),
     )
     rows_after = F.coalesce("count", F.lit(0))
     return before.join(after, "access_day", "left").select(
@@ -129,8 +132,9 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
             records.rebuild(read_dataset(spark, data_dir, f"{source_name}_history"), warehouse)
 
     documents = read_dataset(spark, data_dir, SOURCE_DATASETS[source_name])
-    _, cleaned = in_parallel(spark, [start, partial(materialize, clean_source(documents, source_name))])
-    merge = records.offer(cleaned, warehouse, Receipt(data_dir))
+    clean = partial(materialize, clean_source(documents, source_name))
+    _, cleaned = in_parallel(spark, [start, clean])
+    merge = records.offer(cleaned, warehouse)
     merge.apply()
     return (
         table.read()

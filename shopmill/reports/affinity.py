@@ -62,7 +62,8 @@ def similar_audiences(
             F.col("shared").alias("shared_visitors"),
             (F.col("shared") / either).alias("similarity"),
         )
-        .where((F.col("product_a") < F.col("product_b")) & (F.col("similarity") >= least_similarity))
+        .where(F.col("product_a") < F.col("product_b"))
+        .where(F.col("similarity") >= least_similarity)
     )
 
 

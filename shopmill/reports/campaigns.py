@@ -75,7 +75,9 @@ def _credit_touches(touches: DataFrame, purchases: DataFrame) -> DataFrame:
         )
 
     postings = F.array(
-        posting(first, worth, none, 1), posting(last, none, worth, 0), posting(last + 1, none, none, -1)
+        posting(first, worth, none, 1),
+        posting(last, none, worth, 0),
+        posting(last + 1, none, none, -1),
     )
     ledger = (
         purchases.select("user_id", F.inline(postings))

@@ -23,6 +23,22 @@ def traffic_by_agent(documents: DataFrame) -> DataFrame:
     )
 
 
+def crawlers_by_day(documents: DataFrame) -> DataFrame:
+    """Each day's records, and the records, sessions and addresses of agents that name a crawler."""
+    crawls = F.col("crawls")
+    return (
+        documents.withColumn("crawls", names_crawler(F.col("user_agent")))
+        .groupBy("access_day")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(crawls).alias("crawler_records"),
+            F.count_distinct(F.when(crawls, F.col("short_term"))).alias("crawler_sessions"),
+            F.count_distinct(F.when(crawls, F.col("ip"))).alias("crawler_addresses"),
+        )
+        .withColumn("crawler_share", F.col("crawler_records") / F.col("records"))
+    )
+
+
 def find_bursts(
     facts: DataFrame, span: timedelta = timedelta(seconds=60), least_records: int = 10
 ) -> DataFrame:
@@ -45,6 +61,11 @@ def flag_crawler_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_by_agent(read_dataset(spark, data_dir, "transaction_docs"))
 
 
+def crawler_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's captured traffic comes from declared crawlers."""
+    return crawlers_by_day(read_dataset(spark, data_dir, "transaction_docs"))
+
+
 def burst_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that send requests faster than a person would, whatever agent they claim."""
     return find_bursts(read_facts(spark, data_dir))

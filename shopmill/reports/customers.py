@@ -188,6 +188,11 @@ def stitch_identities(history: DataFrame) -> DataFrame:
     return members.join(materialize(clusters), "component").drop("component", "browsers")
 
 
+def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known user once, as last described, however often the loads repeated them."""
+    return read_profiles(spark, data_dir)
+
+
 def segment_conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion for every combination of country, gender, age band and membership."""
     return conversion_by_segment(read_history(spark, data_dir), read_profiles(spark, data_dir))

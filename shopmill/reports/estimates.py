@@ -61,7 +61,10 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_category_overlap(history: DataFrame) -> DataFrame:
-    """Visitors of either and of both of every two categories, from one sketch per category."""
+    """Visitors of either and of both of every two categories, from one sketch per category.
+
+    Only the sketches are paired, once for each row of the result; no visitor ever is.
+    """
     audiences = materialize(
         history.where(F.col("category").isNotNull())
         .groupBy("category")
@@ -70,25 +73,21 @@ def estimate_category_overlap(history: DataFrame) -> DataFrame:
     names = audiences.agg(F.collect_list("category")).scalar()
     size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
     either = F.col("either_visitors")
+    shared = F.least(F.greatest(size_a + size_b - either, F.lit(0)), either)
     return (
         audiences.toDF("category_a", "sketch_a")
         .withColumn("category_b", F.explode(names))
         .where(F.col("category_a") < F.col("category_b"))
         .join(audiences.toDF("category_b", "sketch_b"), "category_b")
         .withColumn("either_visitors", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
-        .select(
-            "category_a",
-            "category_b",
-            either,
-            F.least(F.greatest(size_a + size_b - either, F.lit(0)), either).alias("shared_visitors"),
-        )
+        .select("category_a", "category_b", either, shared.alias("shared_visitors"))
     )
 
 
 def estimate_order_values(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each channel's median, 90th and 99th percentile order, to a rank error of 1/`accuracy`."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    shares = {"p50_cents": 0.5, "p90_cents": 0.9, "p99_cents": 0.99}
+    quantiles = F.percentile_approx("value", list(shares.values()), accuracy)
     return (
         facts.where(is_purchase())
         .groupBy("source", "short_term")
@@ -96,7 +95,7 @@ def estimate_order_values(facts: DataFrame, accuracy: int = 10_000) -> DataFrame
         .groupBy("source")
         .agg(
             F.count("*").alias("orders"),
-            *[quantiles[index].alias(f"p{percent}_cents") for index, percent in enumerate(percents)],
+            *[quantiles[index].alias(name) for index, name in enumerate(shares)],
         )
     )
 
@@ -118,12 +117,15 @@ def estimate_dominant_values(
         rows.agg(F.count("*").alias("_rows"), *tops)
         .unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top").alias("value", "records"))
-        .where(F.col("value").isNotNull() & (F.col("records") >= F.col("_rows") * least_share * 0.75))
+        .where(F.col("value").isNotNull())
+        .where(F.col("records") >= F.col("_rows") * least_share * 0.75)
         .drop("_rows")
     )
 
 
-def approx_product_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def approx_product_stats(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The product statistics with estimated session and visitor counts."""
     return estimate_product_traffic(read_history(spark, data_dir), run_date)
 
@@ -133,7 +135,8 @@ def approx_visitor_reach(
 ) -> DataFrame:
     """Store daily visitor sketches per channel and estimate longer periods from them alone."""
     sketches = daily_visitor_sketches(read_history(spark, data_dir))
-    return reach_from_sketches(Warehouse(spark, output_dir).save("visitor_sketches", sketches).read())
+    stored = Warehouse(spark, output_dir).save("visitor_sketches", sketches)
+    return reach_from_sketches(stored.read())
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,18 @@ def roll_up_hierarchy(facts: DataFrame) -> DataFrame:
     figures = {
         "access_cnts": F.count_distinct("short_term"),
         "access_users": F.count_distinct("long_term"),
-        "page_views": F.count("*"),
+        "page_views": F.count("main"),
         "revenue_cents": F.sum("worth"),
     }
+    # Spark rolls nothing up into no rows, so one blank row makes sure that there is a total.
+    blank = facts.sparkSession.sql("SELECT 0 AS worth")
     return (
         facts.where(F.col("main").isNotNull())
         .withColumn("worth", purchase_worth())
+        .unionByName(blank, allowMissingColumns=True)
         .rollup(*PRODUCT_LEVELS)
         .agg(depth.alias("depth"), *[figure.alias(name) for name, figure in figures.items()])
+        .where((F.col("depth") == 0) | F.col("main").isNotNull())
         .select("depth", *PRODUCT_LEVELS, *figures)
     )
 
@@ -35,6 +39,7 @@ def roll_up_hierarchy(facts: DataFrame) -> DataFrame:
 def trend_by_category(facts: DataFrame) -> DataFrame:
     """Each category's monthly traffic, its share of the month and its growth."""
     month = F.col("month")
+    month_total = F.sum("page_views").over(Window.partitionBy(month))
     month_before = (
         Window.partitionBy("main", "category").orderBy(month_number(month)).rangeBetween(-1, -1)
     )
@@ -48,7 +53,7 @@ def trend_by_category(facts: DataFrame) -> DataFrame:
             "category",
             "page_views",
             "access_users",
-            (F.col("page_views") / F.sum("page_views").over(Window.partitionBy(month))).alias("share"),
+            (F.col("page_views") / month_total).alias("share"),
             F.coalesce(F.sum("page_views").over(month_before), F.lit(0)).alias("previous_views"),
         )
         .withColumn("growth_ratio", F.try_divide("page_views", "previous_views"))

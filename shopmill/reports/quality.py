@@ -76,11 +76,10 @@ def detail_fields_in_use(documents: DataFrame) -> DataFrame:
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Gaps, distinct values, greatest length and most frequent value of text columns, in one scan."""
+    """Gaps, distinct values, greatest length and commonest value of text columns, in one scan."""
     value, count = F.col("value"), F.col("count")
-    frequencies = (
-        rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", value).count()
-    )
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    frequencies = cells.groupBy("column_name", value).count()
     every_column = rows.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
     )
@@ -127,6 +126,7 @@ def reconcile(documents: DataFrame, history: DataFrame) -> DataFrame:
         )
 
     source, stored = F.col("source"), F.col("stored")
+    access_day = F.coalesce(stored, source)["access_day"]
     status = (
         F.when(stored.isNull(), "source_only")
         .when(source.isNull(), "warehouse_only")
@@ -137,7 +137,7 @@ def reconcile(documents: DataFrame, history: DataFrame) -> DataFrame:
     return (
         newest(documents, "source")
         .join(newest(history, "stored"), "doc_id", "full")
-        .groupBy(F.coalesce(stored, source)["access_day"].alias("access_day"), status.alias("status"))
+        .groupBy(access_day.alias("access_day"), status.alias("status"))
         .agg(F.count("*").alias("documents"), F.count_if(source != stored).alias("differing"))
     )
 

@@ -110,14 +110,12 @@ def funnel_by_category(facts: DataFrame) -> DataFrame:
         )
     )
     is_later = F.col("cart") >= F.col("view.last_updated")
+    cart = F.when(is_later, F.col("cart")).otherwise(F.col("cart_after_view"))
     journeys = (
         hours.withColumn("view", F.min("view").over(Window.partitionBy(*journey)))
         .where(F.col("view").isNotNull())
         .groupBy(*journey, "view.main", "view.category")
-        .agg(
-            F.min(F.when(is_later, F.col("cart")).otherwise(F.col("cart_after_view"))).alias("cart"),
-            F.max("purchase").alias("purchase"),
-        )
+        .agg(F.min(cart).alias("cart"), F.max("purchase").alias("purchase"))
     )
     return (
         journeys.groupBy("main", "category")

@@ -34,7 +34,8 @@ def lay_out_files(
     part = F.floor((F.greatest(number, F.lit(first)) - first) / records_per_part)
     # CSV readers skip blank lines, so a record of one empty field is spelt out.
     text = F.when(F.col("csv_text") == "", '""').otherwise(F.col("csv_text")).alias("csv_text")
-    placed = lines.select("file_name", (part * records_per_part + first).alias("first_record"), number, text)
+    first_record = (part * records_per_part + first).alias("first_record")
+    placed = lines.select("file_name", first_record, number, text)
     headers = placed.where(number == HEADER_RECORD).drop("first_record")
     parts = placed.select("file_name", "first_record").distinct()
     content = placed.where(number > HEADER_RECORD).unionByName(parts.join(headers, "file_name"))
@@ -107,7 +108,7 @@ def read_numbered_records(spark: SparkSession, folder: str, schema: StructType)
     below = F.col("row") - F.col("header_row")
     number = F.when(below > 0, F.coalesce(first_record - 1, F.lit(HEADER_RECORD)) + below)
     return records.join(tops, "path").select(
-        "file_name", F.coalesce(number, F.lit(HEADER_RECORD)).alias("record_no"), "fields", "misshapen"
+        "file_name", number.otherwise(HEADER_RECORD).alias("record_no"), "fields", "misshapen"
     )
 
 

@@ -1,6 +1,7 @@
 """The input datasets: one Parquet file or folder `<name>.parquet` each, side by side."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopmill.operators.versions import current_profiles, current_records
 from shopmill.schemas import declared_schema
@@ -27,6 +28,12 @@ DATASET_SCHEMAS = {
 }
 
 
+def dataset_schema(name: str) -> StructType:
+    """The columns of the dataset `name`."""
+    schema = DATASET_SCHEMAS[name]
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the dataset `name` lies."""
     return f"{data_dir}/{name}.parquet"

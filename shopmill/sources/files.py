@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,7 +49,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder in `parent`. It goes when the application ends, at the latest."""
+    """A new, uniquely named folder in `parent`. At the latest it goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent}/{label}-{uuid4().hex}"

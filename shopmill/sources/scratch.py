@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside the block, so that a long job does not pile them up."""
+    """Discard the scratch folders made inside the block, so a long job does not pile them up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

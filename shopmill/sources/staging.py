@@ -39,7 +39,8 @@ def _under_header(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Text `rows` with `header` as an extra row at the top of each partition."""
     titles = F.struct(*[F.lit(title).alias(name) for title, name in zip(header, rows.columns)])
     record = F.struct(*rows.columns)
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    # The lower 33 bits of this id count the rows of a partition.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     lines = F.when(opens_file, F.array(titles, record)).otherwise(F.array(record))
     return rows.select(lines.alias("lines")).select(F.inline("lines"))
 

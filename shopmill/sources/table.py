@@ -12,7 +12,7 @@ Nothing is ever deleted or overwritten. A table takes one writer at a time.
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +48,21 @@ class Receipt:
 class _Version:
     number: int
     columns: str
+    partition_by: str | None
     folders: dict[str, list[str]]
     receipts: dict[str, dict]
 
 
+def _version_path(table_path: str, number: int) -> str:
+    return f"{table_path}/versions/{number:09d}.json"
+
+
+def _read_version(spark: SparkSession, table_path: str, number: int) -> _Version:
+    return _Version(**json.loads(files.read_text(spark, _version_path(table_path, number))))
+
+
 class Table:
-    """The table at `path`. Opening it creates it, empty, from `schema` if it is absent."""
+    """The table at `path`, which is created, empty, from `schema` if it is absent."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
@@ -62,16 +71,24 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        columns = f"{schema.simpleString()} by {partition_by}"
+        declared = _Version(0, schema.simpleString(), partition_by, {}, {})
         if not self.exists(spark, path):
-            self._publish(_Version(0, columns, {}, {}))
-        elif (stored := self._load().columns) != columns:
-            raise ValueError(f"{path} holds {stored}, not {columns}")
+            self._publish(declared)
+        elif (created := _read_version(spark, path, 0)) != declared:
+            raise ValueError(f"{path} holds {created.columns} by {created.partition_by}")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been created at `path`."""
-        return files.count_entries(spark, f"{path}/versions") > 0
+        return files.exists(spark, _version_path(path, 0))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The existing table at `path`, with the columns that it was created with."""
+        if not cls.exists(spark, path):
+            raise FileNotFoundError(f"there is no table at {path}")
+        created = _read_version(spark, path, 0)
+        return cls(spark, path, StructType.fromDDL(created.columns), created.partition_by)
 
     def partition(self) -> Column:
         """The name of the partition in which a row belongs."""
@@ -84,19 +101,26 @@ class Table:
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
     def folders(self) -> dict[str, list[str]]:
-        """The Parquet folders that make up each partition now. Other folders may be expired."""
+        """The Parquet folders that make up each partition now."""
         return {
             partition: [name if ":" in name else f"{self.path}/{name}" for name in folders]
             for partition, folders in self._load().folders.items()
         }
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows. They may be removed while no job is running."""
+        current = {path for paths in self.folders().values() for path in paths}
+        writes = [f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")]
+        written = [folder for write in writes for folder in self._partitions_in(write).values()]
+        return sorted({f"{self.path}/{folder}" for folder in written} - current)
+
     def version(self) -> int:
         """The number of changes made so far."""
         return files.count_entries(self.spark, f"{self.path}/versions") - 1
 
     def changed_since(self, version: int) -> set[str]:
         """The partitions that were added to, rewritten or emptied after `version`."""
-        then, now = self._load(version).folders, self._load().folders
+        then, now = _read_version(self.spark, self.path, version).folders, self._load().folders
         return {name for name in then.keys() | now.keys() if then.get(name) != now.get(name)}
 
     def receipts(self) -> dict[str, Receipt]:
@@ -145,7 +169,7 @@ class Table:
 
     def consolidate(self, most_folders: int = 16) -> None:
         """Rewrite the partitions that frequent small appends have scattered over many folders."""
-        scattered = [name for name, folders in self.folders().items() if len(folders) > most_folders]
+        scattered = [name for name, paths in self.folders().items() if len(paths) > most_folders]
         if scattered:
             self.replace(self.read(scattered), scattered)
 
@@ -160,7 +184,7 @@ class Table:
         for partition, folder in added.items():
             folders[partition] = [*folders.get(partition, ()), folder]
         receipts = before.receipts | ({receipt.writer: asdict(receipt)} if receipt else {})
-        self._publish(_Version(before.number + 1, before.columns, folders, receipts))
+        self._publish(replace(before, number=before.number + 1, folders=folders, receipts=receipts))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write `rows` to a new folder and return where each of their partitions lies."""
@@ -169,26 +193,24 @@ class Table:
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} cannot store {rows.schema.simpleString()}")
-        if not self.partition_by:
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and spreads a hot one over many.
+            column = f"{self.partition_by}_folder"
+            placed = rows.withColumn(column, self.partition()).hint("rebalance", column)
+            placed.write.partitionBy(column).parquet(target)
+        else:
             rows.write.parquet(target)
-            return {WHOLE_TABLE: folder}
-        # Rebalancing gathers a small partition into one file and spreads a hot one over many.
-        column = f"{self.partition_by}_folder"
-        placed = rows.withColumn(column, self.partition()).hint("rebalance", column)
-        placed.write.partitionBy(column).parquet(target)
-        return {
-            name.removeprefix(f"{column}="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, target)
-            if name.startswith(f"{column}=")
-        }
+        return self._partitions_in(folder)
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:09d}.json"
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        if not self.partition_by:
+            return {WHOLE_TABLE: folder}
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
 
-    def _load(self, number: int | None = None) -> _Version:
-        path = self._version_path(self.version() if number is None else number)
-        return _Version(**json.loads(files.read_text(self.spark, path)))
+    def _load(self) -> _Version:
+        return _read_version(self.spark, self.path, self.version())
 
     def _publish(self, version: _Version) -> None:
         text = json.dumps(asdict(version), indent=1)
-        files.publish_text(self.spark, self._version_path(version.number), text, self.path)
+        files.publish_text(self.spark, _version_path(self.path, version.number), text, self.path)

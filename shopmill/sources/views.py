@@ -1,0 +1,45 @@
+"""Warehouse tables as views in the Spark catalog, for SQL users and dashboards."""
+
+from collections.abc import Collection
+from itertools import chain
+
+from shopmill.sources import files
+from shopmill.sources.table import Table
+from shopmill.sources.warehouse import Warehouse
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _select(table: Table, present: Collection[str]) -> str:
+    """A select list of all the table's columns, null for those that are not `present`."""
+    values = [
+        f"CAST({_quoted(field.name) if field.name in present else 'NULL'} "
+        f"AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        for field in table.schema
+    ]
+    return f"SELECT {', '.join(values)}"
+
+
+def _current_rows(table: Table) -> str:
+    """SQL for the table as it is now: one scan of its own folders, and one of each adopted one."""
+    inside, paths = f"{table.path}/", list(chain(*table.folders().values()))
+    locations = [path for path in paths if not path.startswith(inside)]
+    if own := [path.removeprefix(inside) for path in paths if path.startswith(inside)]:
+        locations.append(files.full_address(table.spark, table.path) + "/{" + ",".join(own) + "}")
+    scans = [
+        f"{_select(table, table.spark.read.parquet(path).columns)} FROM parquet.{_quoted(path)}"
+        for path in locations
+    ]
+    return " UNION ALL ".join(scans) or f"{_select(table, ())} WHERE false"
+
+
+def register_views(warehouse: Warehouse, database: str) -> None:
+    """Create or replace a view of each table in `database`. Later writes need another call."""
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name in files.list_names(spark, warehouse.root):
+        if Table.exists(spark, path := f"{warehouse.root}/{name}"):
+            view = f"{_quoted(database)}.{_quoted(name)}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(Table.open(spark, path))}")

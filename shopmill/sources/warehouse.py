@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopmill.sources.merging import without
 from shopmill.sources.scratch import scratch_folder
 from shopmill.sources.staging import StagingArea
 from shopmill.sources.table import Receipt, Table
@@ -27,9 +28,18 @@ class Warehouse:
         table.overwrite(rows)
         return table
 
-    def quarantine(self, name: str, rejected: DataFrame, receipt: Receipt | None) -> None:
-        """Keep rows that the table `name` could not take in `<name>_quarantine`."""
-        self.table(f"{name}_quarantine", rejected.schema).append(rejected, receipt)
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the existing table `name`."""
+        return Table.open(self.spark, f"{self.root}/{name}").read()
+
+    def quarantine(self, name: str, rejected: DataFrame, receipt: Receipt | None = None) -> None:
+        """Keep rows that the table `name` could not take in `<name>_quarantine`.
+
+        A repeated call adds nothing: it is known by its `receipt`, or else by the rows themselves.
+        """
+        table = self.table(f"{name}_quarantine", rejected.schema)
+        new = rejected if receipt else without(rejected, table.read(), rejected.columns)
+        table.append(new, receipt)
 
     def staging(self) -> StagingArea:
         """A staging area inside the warehouse folder, for jobs that are given no other."""

@@ -6,15 +6,24 @@ and give the tests a second opinion. `{{name}}` in a statement stands for anothe
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 PACKAGES = ("plans", "reports", "streaming")
 
 
+def _find(name: str) -> Traversable | None:
+    paths = (files("shopmill") / package / "sql" / f"{name}.sql" for package in PACKAGES)
+    return next((path for path in paths if path.is_file()), None)
+
+
+def has_statement(name: str) -> bool:
+    """Whether SQL states what the query `name` returns."""
+    return _find(name) is not None
+
+
 def statement(name: str) -> str:
     """The SQL text called `name`, with the statements it builds on filled in."""
-    for package in PACKAGES:
-        path = files("shopmill") / package / "sql" / f"{name}.sql"
-        if path.is_file():
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({statement(part[1])})", text)
-    raise KeyError(f"no SQL statement is called {name!r}")
+    if (path := _find(name)) is None:
+        raise KeyError(f"no SQL statement is called {name!r}")
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({statement(part[1])})", text)

@@ -19,7 +19,8 @@ from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch
 
-ROW_COLUMNS = "doc_id string, short_term string, long_term string, last_updated timestamp, hour bigint"
+ROW_COLUMNS = """doc_id string, short_term string, long_term string, last_updated timestamp,
+    hour bigint"""
 BEFORE_ALL_HOURS = -(2**62)
 
 
@@ -64,10 +65,9 @@ def close_hours(
         pending = waiting.read().union(batch.where(is_on_time).drop("arrived_at")).distinct()
         hour_start = F.timestamp_seconds(hour * 3600).alias("hour_start")
         closed = count_traffic(pending.where(hour < open_from), [hour_start])
-        in_parallel(
-            warehouse.spark,
-            [partial(hourly.append, closed, receipt), partial(late.append, batch.where(~is_on_time), receipt)],
-        )
+        publish = partial(hourly.append, closed, receipt)
+        divert = partial(late.append, batch.where(~is_on_time), receipt)
+        in_parallel(warehouse.spark, [publish, divert])
         mark = Receipt(receipt.writer, receipt.sequence, {"open_from": open_from})
         waiting.overwrite(pending.where(hour >= open_from), mark)
         hourly.consolidate()
@@ -78,6 +78,7 @@ def close_hours(
 def hourly_report(warehouse: Warehouse) -> DataFrame:
     """The published hours, each with the number of `late_records` that it came too early for."""
     hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
-    missed = late_table(warehouse).read().groupBy(hour_start).agg(F.count("*").alias("late_records"))
+    late = late_table(warehouse).read()
+    missed = late.groupBy(hour_start).agg(F.count("*").alias("late_records"))
     report = hourly_table(warehouse).read().join(missed, "hour_start", "left")
     return report.fillna({"late_records": 0})

@@ -101,7 +101,8 @@ def keep_cart_outcomes(
     """
     at = F.col("last_updated")
     steps = (
-        documents.where((is_cart() | is_purchase()) & at.isNotNull() & is_filled(F.col("short_term")))
+        documents.where(is_cart() | is_purchase())
+        .where(at.isNotNull() & is_filled(F.col("short_term")))
         .transform(lift_fields, "details", ["product_id"])
         .where(F.col("product_id").isNotNull())
         .select("doc_id", "short_term", "product_id", "action", at, utc_date(at).alias("day"))

@@ -1,5 +1,7 @@
 """Loading the warehouse continuously, from arriving CSV files or captured documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from shopmill.operators.cleaning import clean_transactions
 from shopmill.plans.loading import FileLoad, check_records, staged_lines
 from shopmill.plans.upserts import CURRENT_TRANSACTIONS
 from shopmill.sources.csv_files import lay_out_files, watch_records
-from shopmill.sources.scratch import scratch_folder
+from shopmill.sources.scratch import scratch_folder, scratch_scope
 from shopmill.sources.table import Receipt
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import DELIVERIES, deliver_in_turn, for_each_batch, replay_dataset
@@ -34,10 +36,12 @@ def keep_current_transactions(documents: DataFrame, warehouse: Warehouse) -> Dat
 def stream_staged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged transaction files as they arrive in waves; summarise each file by day."""
     warehouse = Warehouse(spark)
-    waiting = scratch_folder(spark, "deliveries")
+    watch = partial(load_arriving_files, source_name="transaction", warehouse=warehouse)
     wave = F.pmod(F.crc32(F.col("file_name").cast("binary")), F.lit(DELIVERIES))
-    lay_out_files(staged_lines(spark, data_dir, "transaction"), waiting, subfolder=wave)
-    deliver_in_turn(spark, waiting, lambda landing: load_arriving_files(landing, "transaction", warehouse))
+    with scratch_scope():
+        waiting = scratch_folder(spark, "deliveries")
+        lay_out_files(staged_lines(spark, data_dir, "transaction"), waiting, subfolder=wave)
+        deliver_in_turn(spark, waiting, watch)
     return (
         FileLoad(warehouse, "transaction")
         .table.read()

@@ -53,7 +53,9 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def deliver_in_turn(spark: SparkSession, waiting: str, watch: Callable[[str], DataStreamWriter]) -> None:
+def deliver_in_turn(
+    spark: SparkSession, waiting: str, watch: Callable[[str], DataStreamWriter]
+) -> None:
     """Let the folders `delivery=*` in `waiting` arrive one by one, restarting the job for each."""
     landing = scratch_folder(spark, "landing")
     for name in files.list_names(spark, waiting):
@@ -65,10 +67,11 @@ def deliver_in_turn(spark: SparkSession, waiting: str, watch: Callable[[str], Da
 def replay(documents: DataFrame, delivery: Column, job: Job, warehouse: Warehouse) -> None:
     """Feed captured documents to `job` in the order of their `delivery` number, 0 to 9."""
     spark = warehouse.spark
-    waiting = scratch_folder(spark, "deliveries")
     numbered = documents.withColumn("delivery", delivery)
-    numbered.write.mode("append").partitionBy("delivery").parquet(waiting)
-    deliver_in_turn(spark, waiting, lambda landing: job(watch_documents(spark, landing), warehouse))
+    with scratch_scope():
+        waiting = scratch_folder(spark, "deliveries")
+        numbered.write.mode("append").partitionBy("delivery").parquet(waiting)
+        deliver_in_turn(spark, waiting, lambda path: job(watch_documents(spark, path), warehouse))
 
 
 def replay_dataset(spark: SparkSession, data_dir: str, job: Job) -> Warehouse:
