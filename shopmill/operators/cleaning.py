@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopmill.functions.actions import is_view
+from shopmill.functions.costly import once
 from shopmill.functions.dates import calendar_day, midnight
 from shopmill.functions.labels import country_label, gender_label
 from shopmill.functions.money import corrected_list_price, parse_price
@@ -123,5 +124,5 @@ def clean_source(documents: DataFrame, source_name: str) -> DataFrame:
 
 def with_access_date(transactions: DataFrame) -> DataFrame:
     """The rows whose `access_day` is a real date, with that date as `access_date`."""
-    dated = transactions.withColumn("access_date", calendar_day(F.col("access_day")))
+    dated = transactions.withColumn("access_date", once(calendar_day(F.col("access_day"))))
     return dated.where(F.col("access_date").isNotNull())

@@ -6,17 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.costly import once
 from shopmill.sources.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "shopmill:end"
 
 
-def _once(value: Column) -> Column:
-    """`value` behind a one-row generator, so that Spark does not repeat it in later filters."""
-    return F.explode(F.array(value))
-
-
 def with_json_fields(rows: DataFrame, column: str) -> DataFrame:
     """Add `fields`: the top-level fields of the JSON object in `column`, as a map of text.
 
@@ -27,7 +23,7 @@ def with_json_fields(rows: DataFrame, column: str) -> DataFrame:
     parsed = F.from_json(marked, "array<map<string,string>>", STRICT_JSON)
     is_whole = F.map_contains_key(F.get("_parsed", 1), END_MARK)
     return (
-        rows.withColumn("_parsed", _once(parsed))
+        rows.withColumn("_parsed", once(parsed))
         .withColumn("fields", F.when(is_whole, F.get("_parsed", 0)))
         .drop("_parsed")
     )
@@ -42,14 +38,18 @@ def lift_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame
     return with_json_fields(rows, column).withColumns(lifted).drop(column, "fields")
 
 
-def _json_type(value: Column) -> Column:
-    """The JSON type of a variant."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    names = F.map_from_arrays(
-        F.lit(["OBJECT", "ARRAY", "STRING", "BOOLEAN", "VOID"]),
-        F.lit(["object", "array", "string", "boolean", "null"]),
+def _json_type(text: Column, value: Column) -> Column:
+    """The JSON type of a member. Its `text` tells, unless the variant `value` is a string."""
+    first = F.substring(text, 1, 1)
+    return (
+        F.when(text.isNull(), "null")
+        .when(~first.isin(*"{[tf-0123456789"), "string")
+        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
 def _members(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def _members(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
         .select(
             *keep,
             F.concat_ws(".", "path", "name").alias("path"),
-            _once(_json_type(F.col("value"))).alias("json_type"),
+            once(_json_type(F.col("text"), F.col("value"))).alias("json_type"),
             "text",
         )
     )

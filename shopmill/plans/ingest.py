@@ -68,11 +68,13 @@ def load_source(
 def _ingest(
     data_dir: str, source_name: str, run_dates: Sequence[date], warehouse: Warehouse
 ) -> DataFrame:
-    """Stage and load the runs in turn, and return the table that they leave."""
+    """Stage the runs, load them in turn, and return the table that they leave."""
     documents = read_dataset(warehouse.spark, data_dir, SOURCE_DATASETS[source_name])
+    staging = warehouse.staging()
+    stages = [partial(stage_source, documents, source_name, day, staging) for day in run_dates]
+    in_parallel(warehouse.spark, stages)
     for run_date in run_dates:
-        stage_source(documents, source_name, run_date, warehouse.staging())
-        load_source(source_name, run_date, warehouse.staging(), warehouse)
+        load_source(source_name, run_date, staging, warehouse)
     return history_table(warehouse, source_name).read()
 
 

@@ -11,8 +11,8 @@ from pyspark.sql.types import DateType, StructType
 from shopmill.defaults import HISTORY_END
 from shopmill.operators.cleaning import written_before, written_since
 from shopmill.operators.validation import enforce_schema
+from shopmill.operators.versions import current_records
 from shopmill.parallel import in_parallel
-from shopmill.plans.upserts import CURRENT_TRANSACTIONS
 from shopmill.reports.metrics import (
     PRODUCT_LEVELS,
     conversion_by_country,
@@ -41,6 +41,7 @@ METRIC_FIGURES = (
     "total_access_cnts",
     "total_purchase",
 )
+TRAFFIC_FACT_COLUMNS = ("doc_id", "last_updated", "access_day", "short_term", "long_term")
 
 
 def compute_metrics(
@@ -152,12 +153,12 @@ def refresh_view_stats(
 ) -> DataFrame:
     """Publish daily traffic as of `load_date`, merge the later rows, refresh the touched days."""
     warehouse = Warehouse(spark, output_dir)
-    history = read_history(spark, data_dir)
+    history = read_history(spark, data_dir).select(*TRAFFIC_FACT_COLUMNS)
+    earlier = current_records(written_before(history, load_date))
+    facts = warehouse.save("traffic_facts", earlier, "access_day")
     daily = warehouse.table("current_view_stats", declared_schema("view_stats"), "stamp")
-    facts = CURRENT_TRANSACTIONS.rebuild(written_before(history, load_date), warehouse)
     refresh_daily_traffic(facts, daily)
-    later = written_since(history, load_date)
-    Merge(facts, later, CURRENT_TRANSACTIONS.key, CURRENT_TRANSACTIONS.version).apply()
+    Merge(facts, written_since(history, load_date), "doc_id", ["last_updated"]).apply()
     touched = refresh_daily_traffic(facts, daily)
     return daily.read().withColumn("refreshed", daily.partition().isin(sorted(touched)))
 

@@ -50,10 +50,12 @@ def retention_by_cohort(history: DataFrame, profiles: DataFrame) -> DataFrame:
         "user_id", month_stamp(registered).alias("cohort"), month_number(registered).alias("joined")
     )
     sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_users"))
+    days = history.groupBy("user_id", "access_day").agg(F.bool_or(is_purchase()).alias("bought"))
     return (
-        with_access_date(history)
+        with_access_date(days)
+        .repartition("user_id")
         .groupBy("user_id", month_number(F.col("access_date")).alias("month"))
-        .agg(F.bool_or(is_purchase()).alias("bought"))
+        .agg(F.bool_or("bought").alias("bought"))
         .join(members, "user_id")
         .where(F.col("month") >= F.col("joined"))
         .groupBy("cohort", (F.col("month") - F.col("joined")).alias("months_since"))

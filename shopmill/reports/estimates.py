@@ -20,21 +20,43 @@ from shopmill.sources.warehouse import Warehouse
 COUNT_BITS = 14
 OVERLAP_BITS = 16
 
+# Every input task yields a sketch for every group. They are merged in this many lots first, so
+# that the last merge of a group does not take a million of them.
+MERGE_LOTS = 512
 
-def _sketch(column: str, bits: int = COUNT_BITS) -> Column:
-    """A sketch of the distinct non-null ids. They are hashed first, as sketches skip empty text."""
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), bits)
+
+def _lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("_lot")
+
+
+def _sketch_ids(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], bits: int = COUNT_BITS
+) -> DataFrame:
+    """Per group, its `records` and, in each of `columns`, a sketch of the distinct non-null ids.
+
+    The ids are hashed first, as sketches skip empty text.
+    """
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
+    sketches = [F.hll_sketch_agg(hashes[name], bits).alias(name) for name in columns]
+    merged = [F.hll_union_agg(name).alias(name) for name in columns]
+    return (
+        rows.groupBy(*keys, _lot())
+        .agg(F.count("*").alias("records"), *sketches)
+        .groupBy(*keys)
+        .agg(F.sum("records").alias("records"), *merged)
+    )
 
 
 def estimate_product_traffic(history: DataFrame, run_date: date) -> DataFrame:
-    """The product statistics with estimated session and visitor counts, in one shuffle."""
+    """The product statistics with estimated session and visitor counts."""
+    product_pages = history.where(F.col("main").isNotNull())
     return (
-        history.where(F.col("main").isNotNull())
-        .groupBy(*PRODUCT_LEVELS)
-        .agg(
-            F.hll_sketch_estimate(_sketch("short_term")).alias("access_cnts"),
-            F.hll_sketch_estimate(_sketch("long_term")).alias("access_users"),
-            F.count("*").alias("page_views"),
+        _sketch_ids(product_pages, PRODUCT_LEVELS, ["short_term", "long_term"])
+        .select(
+            *PRODUCT_LEVELS,
+            F.hll_sketch_estimate("short_term").alias("access_cnts"),
+            F.hll_sketch_estimate("long_term").alias("access_users"),
+            F.col("records").alias("page_views"),
         )
         .withColumns({"pv_per_user": views_per_visitor(), "stamp": month_stamp(F.lit(run_date))})
     )
@@ -42,8 +64,8 @@ def estimate_product_traffic(history: DataFrame, run_date: date) -> DataFrame:
 
 def daily_visitor_sketches(history: DataFrame) -> DataFrame:
     """One bounded `sketch` of visitors per channel and date."""
-    dated = with_access_date(history)
-    return dated.groupBy("source", "access_date").agg(_sketch("long_term").alias("sketch"))
+    daily = with_access_date(_sketch_ids(history, ["source", "access_day"], ["long_term"]))
+    return daily.select("source", "access_date", F.col("long_term").alias("sketch"))
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -65,11 +87,9 @@ def estimate_category_overlap(history: DataFrame) -> DataFrame:
 
     Only the sketches are paired, once for each row of the result; no visitor ever is.
     """
-    audiences = materialize(
-        history.where(F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(_sketch("long_term", OVERLAP_BITS).alias("sketch"))
-    )
+    in_category = history.where(F.col("category").isNotNull())
+    sketches = _sketch_ids(in_category, ["category"], ["long_term"], OVERLAP_BITS)
+    audiences = materialize(sketches.drop("records"))
     names = audiences.agg(F.collect_list("category")).scalar()
     size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
     either = F.col("either_visitors")
@@ -84,7 +104,7 @@ def estimate_category_overlap(history: DataFrame) -> DataFrame:
     )
 
 
-def estimate_order_values(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def estimate_order_values(facts: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each channel's median, 90th and 99th percentile order, to a rank error of 1/`accuracy`."""
     shares = {"p50_cents": 0.5, "p90_cents": 0.9, "p99_cents": 0.99}
     quantiles = F.percentile_approx("value", list(shares.values()), accuracy)
@@ -108,13 +128,21 @@ def estimate_dominant_values(
     A frequent-items sketch errs by less than 3.5 rows in as many as it has counters. That is
     kept under a tenth of `least_share`, and the cut is made midway between the two bounds.
     """
-    candidates, counters = round(2 / least_share), round(40 / least_share)
-    tops = [
-        F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(counters)).alias(name)
-        for name in columns
-    ]
+    candidates, counters = F.lit(round(2 / least_share)), F.lit(round(40 / least_share))
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name)
+
+    def top(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
+        return F.call_function("approx_top_k_estimate", merged, candidates).alias(name)
+
     return (
-        rows.agg(F.count("*").alias("_rows"), *tops)
+        rows.groupBy(_lot())
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        # Unlike a global aggregate, a group does not ask for a sketch where there are no rows.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *map(top, columns))
         .unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top").alias("value", "records"))
         .where(F.col("value").isNotNull())

@@ -105,13 +105,17 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def arrival_lags(history: DataFrame) -> DataFrame:
     """For each day, how many days later its records were first written, and how complete it was."""
-    lag = F.date_diff(utc_date(F.col("last_updated")), "access_date")
+    arrivals = (
+        earliest(history, ["doc_id"], ["last_updated"])
+        .groupBy("access_day", utc_date(F.col("last_updated")).alias("written_on"))
+        .agg(F.count("*").alias("records"))
+    )
+    lag = F.date_diff("written_on", "access_date")
     day = Window.partitionBy("access_date")
     arrived = F.sum("records").over(day.orderBy("lag_days"))
     return (
-        with_access_date(earliest(history, ["doc_id"], ["last_updated"]))
-        .groupBy("access_date", lag.alias("lag_days"))
-        .agg(F.count("*").alias("records"))
+        with_access_date(arrivals)
+        .select("access_date", lag.alias("lag_days"), "records")
         .withColumn("complete_share", arrived / F.sum("records").over(day))
     )
 

@@ -60,6 +60,11 @@ def conversion_by_day(facts: DataFrame) -> DataFrame:
     )
 
 
+def _visit_dates(history: DataFrame) -> DataFrame:
+    """Each visitor once per real date, so that the calendar bounds a visitor's rows."""
+    return with_access_date(history.select("long_term", "access_day").distinct())
+
+
 def active_visitors(history: DataFrame) -> DataFrame:
     """Exact distinct visitors in the 1, 7 and 30 days that end on each date.
 
@@ -69,9 +74,7 @@ def active_visitors(history: DataFrame) -> DataFrame:
     next_visit = F.lead("access_date").over(Window.partitionBy("long_term").orderBy("access_date"))
     stands_for = F.least(F.date_diff(next_visit, "access_date"), F.lit(max(ACTIVE_SPANS)))
     visits = (
-        with_access_date(history)
-        .select("long_term", "access_date")
-        .distinct()
+        _visit_dates(history)
         .withColumn("days", stands_for)
         .groupBy("access_date", "days")
         .count()
@@ -95,8 +98,9 @@ def visitor_growth(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("long_term").orderBy(week)
     before, after = F.lag(week).over(in_order), F.lead(week).over(in_order)
     movements = (
-        with_access_date(history)
+        _visit_dates(history)
         .select("long_term", F.trunc("access_date", "week").alias("week_start"))
+        .repartition("long_term")
         .distinct()
         .withColumns(
             {

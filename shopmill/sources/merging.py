@@ -11,7 +11,7 @@ from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 
 
-def _stored_rows(table: Table, incoming: DataFrame, key: str) -> DataFrame:
+def stored_rows(table: Table, incoming: DataFrame, key: str) -> DataFrame:
     """The rows of `table` with a key of `incoming`, in whichever partition they lie.
 
     Document ids begin with their time of creation, so the range of the incoming keys, pushed
@@ -21,7 +21,7 @@ def _stored_rows(table: Table, incoming: DataFrame, key: str) -> DataFrame:
         return table.read()
     least, greatest = incoming.agg(F.min(key), F.max(key)).first()
     in_range = table.read().where(F.col(key).between(least, greatest))
-    return in_range.join(incoming.select(key), key, "left_semi")
+    return in_range.join(incoming.select(key).distinct(), key, "left_semi")
 
 
 class Merge:
@@ -34,7 +34,7 @@ class Merge:
     def __init__(self, table: Table, incoming: DataFrame, key: str, version: Sequence[str]):
         self._table = table
         self._key = key
-        stored = _stored_rows(table, incoming, key).select(
+        stored = stored_rows(table, incoming, key).select(
             key, F.struct(*version).alias("_stored"), table.partition().alias("_leaves")
         )
         outcome = (
@@ -57,12 +57,8 @@ class Merge:
         """The incoming rows that get stored, with the `outcome` inserted or updated."""
         return self._offers.where(F.col("outcome") != "unchanged").drop("_leaves")
 
-    def losers(self) -> DataFrame:
-        """The stored rows that get replaced. Ask for them before `apply`."""
-        return self._table.read(self.partitions).join(self.winners(), self._key, "left_semi")
-
     def apply(self, receipt: Receipt | None = None) -> None:
-        """Store the winners and drop the losers in one step."""
+        """Store the winners and drop the rows that they replace, in one step."""
         kept = self._table.read(self.partitions).join(self.winners(), self._key, "left_anti")
         merged = kept.unionByName(self.winners().drop("outcome"))
         self._table.replace(merged, self.partitions, receipt)

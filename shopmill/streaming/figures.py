@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,9 +12,10 @@ from shopmill.functions.money import cents, parse_price
 from shopmill.functions.text import is_filled, to_integer
 from shopmill.operators.cleaning import drop_listed_ips
 from shopmill.operators.documents import lift_fields
+from shopmill.operators.versions import current_records
 from shopmill.schemas import declared_schema
 from shopmill.sources.datasets import read_profiles
-from shopmill.sources.merging import Merge, fold_into
+from shopmill.sources.merging import fold_into, stored_rows
 from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
@@ -113,23 +114,37 @@ def _contributions(documents: DataFrame) -> DataFrame:
     )
 
 
+def _corrections(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """What the newest versions in `batch` add to their days, less what those they replace added."""
+
+    def signed(side: str, sign: int) -> Column:
+        figures = [(F.col(f"{side}.{name}") * sign).alias(name) for name in REVENUE_FIGURES]
+        return F.struct(f"{side}.access_day", *figures)
+
+    known_time = F.col("old.last_updated")
+    return (
+        current_records(batch)
+        .alias("new")
+        .join(current_records(known).alias("old"), "doc_id", "left")
+        .where(known_time.isNull() | (F.col("new.last_updated") > known_time))
+        .select(F.inline(F.array(signed("new", 1), signed("old", -1))))
+    )
+
+
 def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep daily revenue right under edits: a newer version withdraws what the older one added."""
-    contributions = _contributions(documents)
-    counted = warehouse.table("live_revenue_counted", contributions.schema, "access_day")
+    """Keep daily revenue right under edits: a newer version withdraws what the older one added.
+
+    What each version added is looked up in a ledger, to which batches are only ever appended.
+    """
+    contributions = _contributions(documents).withColumn("entered_on", F.current_date())
+    ledger = warehouse.table("live_revenue_ledger", contributions.schema, "entered_on")
+    revenue, totals = revenue_table(warehouse), dict.fromkeys(REVENUE_FIGURES, F.sum)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
-        merge = Merge(counted, batch, "doc_id", ["last_updated"])
-        withdrawn = merge.losers().withColumns({name: -F.col(name) for name in REVENUE_FIGURES})
-        changes = merge.winners().drop("outcome").unionByName(withdrawn)
-        fold_into(
-            revenue_table(warehouse),
-            changes.select("access_day", *REVENUE_FIGURES),
-            dict.fromkeys(REVENUE_FIGURES, F.sum),
-            receipt,
-            keep=F.col("purchases") > 0,
-        )
-        merge.apply(receipt)
+        changes = _corrections(stored_rows(ledger, batch, "doc_id"), batch)
+        fold_into(revenue, changes, totals, receipt, keep=F.col("purchases") > 0)
+        ledger.append(batch, receipt)
+        ledger.consolidate()
 
     return for_each_batch(contributions, warehouse, "live_revenue", apply)
 

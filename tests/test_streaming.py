@@ -67,7 +67,7 @@ def test_an_edit_withdraws_its_old_revenue_once_even_if_its_batch_fails(feed, wa
         purchase("$10.00", 3, doc_id=moved["doc_id"], access_day="2024-05-03", last_updated=later),
         cancelled | {"action": "cancel", "last_updated": later},
     ]
-    with stop_at("live_revenue_counted"):
+    with stop_at("live_revenue_ledger"):
         feed(job, *edits)
     feed(job, moved, purchase("N/A", 1, access_day=None))
     assert_same_rows(warehouse.read("live_revenue"), [("2024-05-03", 1, 0, 3000), (None, 1, 1, 0)])

@@ -78,7 +78,6 @@ def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     incoming = rows(("a", "thu", 3), ("a", "fri", 2), ("b", "sat", 1), ("z", "thu", 0))
     merge = Merge(table, incoming, "id", ["version"])
     assert merge.outcomes == {"updated": 1, "unchanged": 1, "inserted": 1}
-    assert_same_rows(merge.losers(), [("a", "mon", 1)])
     merge.apply()
     assert table.changed_since(before) == {"mon", "thu"}
     assert "mon" not in table.folders()
