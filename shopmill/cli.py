@@ -17,7 +17,6 @@ from shopmill.sources.csv_files import read_numbered_records
 from shopmill.sources.datasets import dataset_path, read_profiles
 from shopmill.sources.exports import read_export
 from shopmill.sources.registry import SOURCE_DATASETS
-from shopmill.sources.table import Table
 from shopmill.sources.views import register_views
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming import figures, hourly, journeys, loads
@@ -25,6 +24,7 @@ from shopmill.streaming.runner import drain, watch_documents
 
 # How the type of a query's parameter is read from the command line.
 OPTION_TYPES = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     date: {"type": date.fromisoformat},
     str | None: {},
@@ -93,8 +93,10 @@ def _register(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: Namespace) -> None:
-    for folder in Table.open(spark, arguments.table).superseded_folders():
-        print(folder)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for part in [*warehouse.tables().values(), warehouse.staging()]:
+        for folder in part.superseded_folders():
+            print(folder)
 
 
 def _add_queries(run: ArgumentParser) -> None:
@@ -140,14 +142,13 @@ def build_parser() -> ArgumentParser:
     register.add_argument("database")
     register.set_defaults(action=_register)
 
+    superseded = commands.add_parser("superseded", help="list the folders that may be removed")
+    superseded.set_defaults(action=_superseded)
+
     for command in (load, watch):
         command.add_argument("--landing", required=True, help="the folder where files arrive")
-    for command in (load, watch, register):
+    for command in (load, watch, register, superseded):
         command.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-
-    superseded = commands.add_parser("superseded", help="list a table's folders that may expire")
-    superseded.add_argument("table", help="the table's folder")
-    superseded.set_defaults(action=_superseded)
     return parser
 
 

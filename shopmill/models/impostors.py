@@ -1,47 +1,46 @@
 """Crawlers that pose as browsers, recognised by behaving like those that declare themselves."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.defaults import TRAINING_END
 from shopmill.functions.actions import is_cart, is_purchase, is_view
-from shopmill.functions.dates import midnight
+from shopmill.functions.dates import midnight, time_slice
 from shopmill.functions.network import names_crawler
 from shopmill.operators.regression import learn_probability
-from shopmill.operators.sequences import with_neighbours
-from shopmill.reports.sessions import ROW_ORDER
 from shopmill.sources.datasets import read_facts
 from shopmill.sources.scratch import materialize
 
-# A person hardly takes in a page in fewer seconds than this.
-HASTY_SECONDS = 5
-
-FEATURES = ("length", "pace", "haste", "hasty_views", "view_share", "shops", "variety")
+FEATURES = ("length", "pace", "density", "peak", "view_share", "shops")
 
 
 def session_behaviour(facts: DataFrame) -> DataFrame:
-    """Each session's `FEATURES`, from times, actions and products alone, and its label."""
-    rows = facts.withColumn("names_crawler", names_crawler(F.col("user_agent")))
-    pause = (F.unix_micros("last_updated") - F.unix_micros("previous")) / 1e6
-    hasty_views = F.count_if(is_view() & (pause < HASTY_SECONDS))
-    records = F.count("*")
-    return (
-        with_neighbours(rows, ["short_term"], ROW_ORDER, "last_updated")
-        .groupBy("short_term")
-        .agg(
-            records.alias("records"),
-            F.bool_or("names_crawler").alias("declared"),
-            F.min("last_updated").alias("started_at"),
-            F.log(records).alias("length"),
-            F.coalesce(F.avg(F.log1p(pause)), F.log1p(F.lit(60))).alias("pace"),
-            (hasty_views / records).alias("haste"),
-            F.log1p(hasty_views).alias("hasty_views"),
-            (F.count_if(is_view()) / records).alias("view_share"),
-            F.bool_or(is_cart() | is_purchase()).alias("shops"),
-            (F.count_distinct("product_id") / records).alias("variety"),
-        )
+    """Each session's `FEATURES`, from times and actions alone, and its label.
+
+    Speed is measured within active minutes. That ignores pauses and needs no sorting of a session.
+    """
+    at, records = F.col("last_updated"), F.sum("records")
+    minutes = facts.groupBy("short_term", time_slice(at, timedelta(minutes=1))).agg(
+        F.count("*").alias("records"),
+        F.count_if(is_view()).alias("views"),
+        F.bool_or(is_cart() | is_purchase()).alias("shops"),
+        F.bool_or(names_crawler(F.col("user_agent"))).alias("declared"),
+        F.min(at).alias("started_at"),
+        (F.unix_seconds(F.max(at)) - F.unix_seconds(F.min(at))).alias("seconds"),
+    )
+    seconds_per_step = F.try_divide(F.sum("seconds"), records - F.count("*"))
+    return minutes.groupBy("short_term").agg(
+        records.alias("records"),
+        F.bool_or("declared").alias("declared"),
+        F.min("started_at").alias("started_at"),
+        F.log(records).alias("length"),
+        F.log1p(F.coalesce(seconds_per_step, F.lit(60))).alias("pace"),
+        F.log(records / F.count("*")).alias("density"),
+        F.log1p(F.max("views")).alias("peak"),
+        (F.sum("views") / records).alias("view_share"),
+        F.bool_or("shops").alias("shops"),
     )
 
 

@@ -66,12 +66,18 @@ def recommend(history: DataFrame, places: int = 10, prior_weight: float = 8.0) -
             (F.col("audience") * own_taste).alias("gain"),
         )
     )
-    candidates = (
+    offered = (
         tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + places)))
         .join(offers, ["shelf", "rank"])
+        .withColumn("weight", F.col("base") + F.col("gain") * F.col("seen"))
+    )
+    candidates = (
+        offered.unionByName(interests.where("bought"), allowMissingColumns=True)
+        # The catalog bounds a user's rows, and one shuffle serves all the steps that follow.
+        .repartition("user_id")
         .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("base") + F.col("gain") * F.col("seen")).alias("weight"))
-        .join(interests.where("bought"), ["user_id", "product_id"], "left_anti")
+        .agg(F.max("weight").alias("weight"), F.count("bought").alias("purchases"))
+        .where(F.col("purchases") == 0)
     )
     score = F.col("weight") / (F.col("seen") + prior_weight)
     return (

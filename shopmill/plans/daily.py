@@ -1,6 +1,6 @@
 """A day's work from one entry point: stage, load, publish."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -11,14 +11,22 @@ from shopmill.defaults import RUN_DATE
 from shopmill.parallel import in_parallel
 from shopmill.plans.ingest import LOADED_SOURCES, history_table, load_source, stage_source
 from shopmill.plans.publishing import completed_runs, compute_metrics, publish, published_metrics
+from shopmill.plans.upserts import CURRENT_RECORDS, merge_source
 from shopmill.sources.datasets import dataset_path, read_dataset
 from shopmill.sources.registry import SOURCE_DATASETS
 from shopmill.sources.staging import StagingArea
+from shopmill.sources.table import Table
 from shopmill.sources.warehouse import Warehouse
 
+Load = Callable[[str, date, StagingArea, Warehouse], Table]
+
 
 def run_day(
-    documents: Mapping[str, DataFrame], run_date: date, staging: StagingArea, warehouse: Warehouse
+    documents: Mapping[str, DataFrame],
+    run_date: date,
+    staging: StagingArea,
+    warehouse: Warehouse,
+    load: Load = load_source,
 ) -> None:
     """Take the raw `transaction` and `user` documents through to the marketing tables.
 
@@ -29,12 +37,22 @@ def run_day(
         return
     unstaged = [name for name in LOADED_SOURCES if not staging.find(name, run_date)]
     stages = [partial(stage_source, documents[name], name, run_date, staging) for name in unstaged]
-    loads = [partial(load_source, name, run_date, staging, warehouse) for name in LOADED_SOURCES]
+    loads = [partial(load, name, run_date, staging, warehouse) for name in LOADED_SOURCES]
     in_parallel(warehouse.spark, stages)
     transactions, users = in_parallel(warehouse.spark, loads)
     publish(compute_metrics(transactions.read(), users.read(), run_date), run_date, warehouse)
 
 
+def _run_on_datasets(
+    data_dir: str, run_date: date, staging_dir: str | None, warehouse: Warehouse, load: Load
+) -> DataFrame:
+    spark = warehouse.spark
+    staging = StagingArea(spark, staging_dir) if staging_dir else warehouse.staging()
+    raw = {name: read_dataset(spark, data_dir, SOURCE_DATASETS[name]) for name in LOADED_SOURCES}
+    run_day(raw, run_date, staging, warehouse, load)
+    return published_metrics(warehouse).where(F.col("run_date") == run_date).drop("run_date")
+
+
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -44,13 +62,28 @@ def daily_run(
 ) -> DataFrame:
     """Run a day on top of the loaded history and return the three tables that it publishes.
 
-    The warehouse starts as a shallow copy of the history, which is neither changed nor rewritten.
+    The week's rows are appended, so every loaded copy of a record counts. The warehouse starts as
+    a shallow copy of the history, which is neither changed nor rewritten.
     """
     warehouse = Warehouse(spark, output_dir)
-    staging = StagingArea(spark, staging_dir) if staging_dir else warehouse.staging()
-    documents = {}
     for name in LOADED_SOURCES:
         history_table(warehouse, name).adopt(dataset_path(data_dir, f"{name}_history"))
-        documents[name] = read_dataset(spark, data_dir, SOURCE_DATASETS[name])
-    run_day(documents, run_date, staging, warehouse)
-    return published_metrics(warehouse).where(F.col("run_date") == run_date).drop("run_date")
+    return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, load_source)
+
+
+def daily_merge_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+    staging_dir: str | None = None,
+) -> DataFrame:
+    """Run a day so that each record and each user is stored, and counted, once.
+
+    The week's rows are merged by key, so overlapping windows do not inflate the figures. A new
+    warehouse starts with the newest version of each record in the history.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    starts = [partial(records.start, data_dir, warehouse) for records in CURRENT_RECORDS.values()]
+    in_parallel(spark, starts)
+    return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, merge_source)

@@ -136,12 +136,16 @@ def publish_metrics(
     spark: SparkSession,
     data_dir: str,
     run_dates: Sequence[date] = (date(2024, 4, 1), HISTORY_END, HISTORY_END),
+    append: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the marketing tables as of each run date; a run started twice adds nothing."""
+    """Publish the marketing tables as of each run date.
+
+    A run started twice adds nothing, unless `append` is set.
+    """
     warehouse = Warehouse(spark, output_dir)
     for run_date in run_dates:
-        publish(_metrics_as_of(spark, data_dir, run_date), run_date, warehouse)
+        publish(_metrics_as_of(spark, data_dir, run_date), run_date, warehouse, append)
     return published_metrics(warehouse)
 
 

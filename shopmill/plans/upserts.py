@@ -18,12 +18,17 @@ from shopmill.sources.datasets import read_dataset, read_history
 from shopmill.sources.merging import Merge
 from shopmill.sources.registry import SOURCE_DATASETS
 from shopmill.sources.scratch import materialize, scratch_scope
+from shopmill.sources.staging import StagingArea
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 
 RUN_FIGURES = ("offered", "inserted", "updated", "unchanged", "table_rows")
 
 
+def _receipt(run_date: date, **figures: int) -> Receipt:
+    return Receipt(f"run {run_date}", figures=figures)
+
+
 @dataclass(frozen=True)
 class CurrentRecords:
     """How the table `current_<source_name>` identifies, orders and partitions its records."""
@@ -44,45 +49,60 @@ class CurrentRecords:
         table.overwrite(latest(history, [self.key], self.version))
         return table
 
+    def start(self, data_dir: str, warehouse: Warehouse) -> None:
+        """Fill a table that was never written from the source's history in `data_dir`."""
+        if self.table(warehouse).version() == 0:
+            history = read_dataset(warehouse.spark, data_dir, f"{self.source_name}_history")
+            self.rebuild(history, warehouse)
+
     def offer(
         self, cleaned: DataFrame, warehouse: Warehouse, receipt: Receipt | None = None
     ) -> Merge:
         """Quarantine the incomplete rows and work out what merging the others would change."""
         table = self.table(warehouse)
         accepted, rejected = split_by_required(cleaned, table.schema)
-        merge, _ = in_parallel(
-            warehouse.spark,
-            [
-                partial(Merge, table, accepted, self.key, self.version),
-                partial(warehouse.quarantine, f"current_{self.source_name}", rejected, receipt),
-            ],
-        )
+        compare = partial(Merge, table, accepted, self.key, self.version)
+        set_aside = partial(warehouse.quarantine, f"current_{self.source_name}", rejected, receipt)
+        merge, _ = in_parallel(warehouse.spark, [compare, set_aside])
         return merge
 
+    def merge_run(self, cleaned: DataFrame, run_date: date, warehouse: Warehouse) -> Table:
+        """Merge the rows of a run, unless that is done.
+
+        The run's figures are stored by the step that changes the table, so no stop can part them.
+        """
+        table, run = self.table(warehouse), _receipt(run_date)
+        if not table.has(run):
+            with scratch_scope():
+                offer = partial(self.offer, cleaned, warehouse, run)
+                merge, stored = in_parallel(warehouse.spark, [offer, lambda: table.read().count()])
+                outcomes = merge.outcomes
+                totals = {"offered": outcomes.total(), "table_rows": stored + outcomes["inserted"]}
+                merge.apply(_receipt(run_date, **outcomes, **totals))
+        return table
+
 
 CURRENT_TRANSACTIONS = CurrentRecords("transaction", "doc_id", ("last_updated",), "access_day")
 CURRENT_USERS = CurrentRecords("user", "user_id", ("last_updated", "doc_id"))
+CURRENT_RECORDS = {"transaction": CURRENT_TRANSACTIONS, "user": CURRENT_USERS}
 
 
-def _receipt(run_date: date, **figures: int) -> Receipt:
-    return Receipt(f"run {run_date}", figures=figures)
+def merge_source(
+    source_name: str, run_date: date, staging: StagingArea, warehouse: Warehouse
+) -> Table:
+    """Merge a run's staged rows into the source's current records, once."""
+    with scratch_scope():
+        staged = materialize(staging.read(source_name, run_date, declared_schema(source_name)))
+        return CURRENT_RECORDS[source_name].merge_run(staged, run_date, warehouse)
 
 
 def _merge_runs(documents: DataFrame, run_dates: Sequence[date], warehouse: Warehouse) -> None:
-    """Merge the windows of the runs in turn. They overlap, so all are cleaned together, once.
-
-    A run's figures are stored by the same step that changes the table, so a stop cannot part them.
-    """
+    """Merge the windows of the runs in turn. They overlap, so all are cleaned together, once."""
     days = (run_dates[-1] - run_dates[0]).days + WINDOW_DAYS
-    cleaned = materialize(clean_transactions(run_window(documents, run_dates[-1], days)))
-    table_rows = CURRENT_TRANSACTIONS.table(warehouse).read().count()
-    for run_date in run_dates:
-        with scratch_scope():
-            window = run_window(cleaned, run_date)
-            merge = CURRENT_TRANSACTIONS.offer(window, warehouse, _receipt(run_date))
-            table_rows += merge.outcomes["inserted"]
-            totals = {"offered": merge.outcomes.total(), "table_rows": table_rows}
-            merge.apply(_receipt(run_date, **merge.outcomes, **totals))
+    with scratch_scope():
+        cleaned = materialize(clean_transactions(run_window(documents, run_dates[-1], days)))
+        for run_date in run_dates:
+            CURRENT_TRANSACTIONS.merge_run(run_window(cleaned, run_date), run_date, warehouse)
 
 
 def backfill(
@@ -92,8 +112,7 @@ def backfill(
     table = CURRENT_TRANSACTIONS.table(warehouse)
     run_dates = [first_run + timedelta(days=day) for day in range((last_run - first_run).days + 1)]
     if unfinished := [run_date for run_date in run_dates if not table.has(_receipt(run_date))]:
-        with scratch_scope():
-            _merge_runs(documents, unfinished, warehouse)
+        _merge_runs(documents, unfinished, warehouse)
     receipts = table.receipts()
     runs = [receipts[_receipt(run_date).writer].figures for run_date in run_dates]
     report = {"run_date": pa.array(run_dates, pa.date32())} | {
@@ -126,14 +145,9 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
     """Start a new table from the history, merge all documents in, and label each stored row."""
     spark, source_name = warehouse.spark, records.source_name
     table = records.table(warehouse)
-
-    def start() -> None:
-        if table.version() == 0:
-            records.rebuild(read_dataset(spark, data_dir, f"{source_name}_history"), warehouse)
-
     documents = read_dataset(spark, data_dir, SOURCE_DATASETS[source_name])
     clean = partial(materialize, clean_source(documents, source_name))
-    _, cleaned = in_parallel(spark, [start, clean])
+    _, cleaned = in_parallel(spark, [partial(records.start, data_dir, warehouse), clean])
     merge = records.offer(cleaned, warehouse)
     merge.apply()
     return (

@@ -60,24 +60,23 @@ class DatabaseDestination:
         return self.spark.read.jdbc(self.url, name, properties=self.properties).select(schema.names)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Executors fill a table made for this call, and one transaction moves its rows over."""
+        """Executors fill a table made for this call, and one transaction moves its rows over.
+
+        A task that is run again after its executor was lost may have sent its rows twice.
+        """
         incoming = f"incoming_{uuid4().hex}"
         with closing(self._connect()) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             row_key = f"{quote}row_key{quote}"
-            statement = connection.createStatement()
+            execute = connection.createStatement().executeUpdate
             self._write(incoming, rows, key, "errorifexists")
             try:
-                statement.executeUpdate(
-                    f"DELETE FROM {name} WHERE {row_key} IN (SELECT {row_key} FROM {incoming})"
-                )
-                moved = statement.executeUpdate(f"INSERT INTO {name} SELECT * FROM {incoming}")
-                if moved != rows.count():
-                    raise RuntimeError(f"a retried task sent rows for {name} twice; export again")
+                execute(f"DELETE FROM {name} WHERE {row_key} IN (SELECT {row_key} FROM {incoming})")
+                execute(f"INSERT INTO {name} SELECT DISTINCT * FROM {incoming}")
                 connection.commit()
             finally:
                 connection.rollback()
-                statement.executeUpdate(f"DROP TABLE {incoming}")
+                execute(f"DROP TABLE {incoming}")
                 connection.commit()
 
     def _write(self, name: str, rows: DataFrame, key: Sequence[str], mode: str) -> None:

@@ -46,22 +46,21 @@ class Merge:
         self._offers = materialize(offers.withColumn("outcome", outcome).drop("_stored"))
 
         self.outcomes: Counter[str] = Counter()
-        self.partitions: set[str] = set()
-        tally = self._offers.groupBy("outcome", table.partition(), "_leaves").count()
-        for result, enters, leaves, count in tally.collect():
+        self._losing: set[str] = set()
+        for result, leaves, count in self._offers.groupBy("outcome", "_leaves").count().collect():
             self.outcomes[result] += count
-            if result != "unchanged":
-                self.partitions |= {enters, leaves} - {None}
+            if result == "updated":
+                self._losing.add(leaves)
 
     def winners(self) -> DataFrame:
         """The incoming rows that get stored, with the `outcome` inserted or updated."""
         return self._offers.where(F.col("outcome") != "unchanged").drop("_leaves")
 
     def apply(self, receipt: Receipt | None = None) -> None:
-        """Store the winners and drop the rows that they replace, in one step."""
-        kept = self._table.read(self.partitions).join(self.winners(), self._key, "left_anti")
+        """Store the winners in one step. Only the partitions that lose a row are rewritten."""
+        kept = self._table.read(self._losing).join(self.winners(), self._key, "left_anti")
         merged = kept.unionByName(self.winners().drop("outcome"))
-        self._table.replace(merged, self.partitions, receipt)
+        self._table.replace(merged, self._losing, receipt)
 
 
 def fold_into(

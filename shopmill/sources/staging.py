@@ -57,7 +57,8 @@ class StagingArea:
     ) -> None:
         """Stage `rows`. A `header` gives text columns titles that Spark would refuse as names."""
         run = self._run_folder(source_name, run_date)
-        attempt = f"{run}/attempt={files.count_entries(self.spark, run) + 1:04d}"
+        numbers = [int(path.rpartition("=")[2]) for path in self._folders_in(run)]
+        attempt = f"{run}/attempt={max(numbers, default=0) + 1:04d}"
         if header is None:
             writer = rows.write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
         else:
@@ -66,11 +67,7 @@ class StagingArea:
 
     def find(self, source_name: str, run_date: date) -> str | None:
         """The folder that holds the staged data, or None if no attempt has finished."""
-        run = self._run_folder(source_name, run_date)
-        for attempt in reversed(files.list_names(self.spark, run)):
-            if files.exists(self.spark, f"{run}/{attempt}/_SUCCESS"):
-                return f"{run}/{attempt}"
-        return None
+        return self._last_finished(self._run_folder(source_name, run_date))
 
     def read(self, source_name: str, run_date: date, schema: StructType) -> DataFrame:
         """The staged rows, matched to `schema` by position. A malformed record fails the job."""
@@ -80,5 +77,20 @@ class StagingArea:
         reader = self.spark.read.schema(schema).options(**STAGED_CSV)
         return reader.csv(folder, header=True, mode="FAILFAST")
 
+    def superseded_folders(self) -> list[str]:
+        """The attempts that failed or were repeated. They may be removed while no job runs."""
+        runs = [run for source in self._folders_in(self.root) for run in self._folders_in(source)]
+        attempts = {attempt for run in runs for attempt in self._folders_in(run)}
+        return sorted(attempts - {self._last_finished(run) for run in runs})
+
+    def _folders_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if "=" in name]
+
+    def _last_finished(self, run: str) -> str | None:
+        for attempt in reversed(self._folders_in(run)):
+            if files.exists(self.spark, f"{attempt}/_SUCCESS"):
+                return attempt
+        return None
+
     def _run_folder(self, source_name: str, run_date: date) -> str:
         return f"{self.root}/source_name={quote(source_name, safe='')}/run_date={run_date}"

@@ -4,7 +4,7 @@ Overwriting partitions in place loses records if a job stops between two of them
 partition, and cannot tell whether an append has already happened. So Spark writes every change
 to a new folder, and one small JSON file then makes it current:
 
-    <table>/data/<write>/access_day_folder=2024-05-07/part-*.parquet
+    <table>/data/write-<id>/access_day_folder=2024-05-07/part-*.parquet
     <table>/versions/000000007.json
 
 Nothing is ever deleted or overwritten. A table takes one writer at a time.
@@ -23,6 +23,7 @@ from shopmill.functions.text import folder_name
 from shopmill.sources import files
 
 WHOLE_TABLE = "all"
+BATCHES_PER_CONSOLIDATION = 64
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -76,6 +77,7 @@ class Table:
             self._publish(declared)
         elif (created := _read_version(spark, path, 0)) != declared:
             raise ValueError(f"{path} holds {created.columns} by {created.partition_by}")
+        self._version = files.count_entries(spark, f"{path}/versions") - 1
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -116,7 +118,11 @@ class Table:
 
     def version(self) -> int:
         """The number of changes made so far."""
-        return files.count_entries(self.spark, f"{self.path}/versions") - 1
+        number = self._version
+        while files.exists(self.spark, _version_path(self.path, number + 1)):
+            number += 1
+        self._version = number
+        return number
 
     def changed_since(self, version: int) -> set[str]:
         """The partitions that were added to, rewritten or emptied after `version`."""
@@ -134,15 +140,9 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later writes do not affect the result."""
-        paths = [
-            path
-            for partition, paths in self.folders().items()
-            if partitions is None or partition in partitions
-            for path in paths
-        ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self.folders()
+        wanted = folders.keys() if partitions is None else folders.keys() & partitions
+        return self._scan([path for partition in sorted(wanted) for path in folders[partition]])
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add `rows` and leave the stored ones untouched."""
@@ -156,8 +156,13 @@ class Table:
         self, rows: DataFrame, partitions: Collection[str], receipt: Receipt | None = None
     ) -> None:
         """Retire `partitions` and add `rows` in one step. `rows` may be read from this table."""
-        if not self.has(receipt):
-            self._commit(self._load(), partitions, self._write(rows), receipt)
+        if self.has(receipt):
+            return
+        before = self._load()
+        retired = {folder for name in partitions for folder in before.folders.get(name, ())}
+        self._commit(before, retired, self._write(rows, "write"), receipt)
+        if receipt and (receipt.sequence + 1) % BATCHES_PER_CONSOLIDATION == 0:
+            self.consolidate()
 
     def adopt(self, parquet_path: str) -> None:
         """Append existing Parquet data, once, by pointing at it. It must stay as it is."""
@@ -167,11 +172,20 @@ class Table:
         if not self.has(Receipt(address)):
             self._commit(self._load(), (), {WHOLE_TABLE: address}, Receipt(address))
 
-    def consolidate(self, most_folders: int = 16) -> None:
-        """Rewrite the partitions that frequent small appends have scattered over many folders."""
-        scattered = [name for name, paths in self.folders().items() if len(paths) > most_folders]
+    def consolidate(self) -> None:
+        """Gather the many folders that a stream adds to a partition. No row is gathered twice."""
+        before, scattered = self._load(), set()
+        for folders in before.folders.values():
+            if len(loose := [name for name in folders if name.startswith("data/write-")]) > 1:
+                scattered.update(loose)
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            rows = self._scan([f"{self.path}/{folder}" for folder in scattered])
+            self._commit(before, scattered, self._write(rows, "gathered"), None)
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(
         self,
@@ -180,15 +194,19 @@ class Table:
         added: Mapping[str, str],
         receipt: Receipt | None,
     ) -> None:
-        folders = {name: kept for name, kept in before.folders.items() if name not in retired}
+        folders = {
+            partition: kept
+            for partition, stored in before.folders.items()
+            if (kept := [folder for folder in stored if folder not in retired])
+        }
         for partition, folder in added.items():
             folders[partition] = [*folders.get(partition, ()), folder]
         receipts = before.receipts | ({receipt.writer: asdict(receipt)} if receipt else {})
         self._publish(replace(before, number=before.number + 1, folders=folders, receipts=receipts))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, label: str) -> dict[str, str]:
         """Write `rows` to a new folder and return where each of their partitions lies."""
-        folder = f"data/{uuid4().hex}"
+        folder = f"data/{label}-{uuid4().hex}"
         target = f"{self.path}/{folder}"
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():

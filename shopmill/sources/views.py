@@ -37,9 +37,7 @@ def _current_rows(table: Table) -> str:
 
 def register_views(warehouse: Warehouse, database: str) -> None:
     """Create or replace a view of each table in `database`. Later writes need another call."""
-    spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in files.list_names(spark, warehouse.root):
-        if Table.exists(spark, path := f"{warehouse.root}/{name}"):
-            view = f"{_quoted(database)}.{_quoted(name)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(Table.open(spark, path))}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, table in warehouse.tables().items():
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(table)}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopmill.sources import files
 from shopmill.sources.merging import without
 from shopmill.sources.scratch import scratch_folder
 from shopmill.sources.staging import StagingArea
@@ -28,6 +29,15 @@ class Warehouse:
         table.overwrite(rows)
         return table
 
+    def tables(self) -> dict[str, Table]:
+        """The existing tables by name."""
+        paths = {name: f"{self.root}/{name}" for name in files.list_names(self.spark, self.root)}
+        return {
+            name: Table.open(self.spark, path)
+            for name, path in paths.items()
+            if Table.exists(self.spark, path)
+        }
+
     def read(self, name: str) -> DataFrame:
         """The current rows of the existing table `name`."""
         return Table.open(self.spark, f"{self.root}/{name}").read()

@@ -136,15 +136,14 @@ def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStream
 
     What each version added is looked up in a ledger, to which batches are only ever appended.
     """
-    contributions = _contributions(documents).withColumn("entered_on", F.current_date())
-    ledger = warehouse.table("live_revenue_ledger", contributions.schema, "entered_on")
+    contributions = _contributions(documents)
+    ledger = warehouse.table("live_revenue_ledger", contributions.schema)
     revenue, totals = revenue_table(warehouse), dict.fromkeys(REVENUE_FIGURES, F.sum)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
         changes = _corrections(stored_rows(ledger, batch, "doc_id"), batch)
         fold_into(revenue, changes, totals, receipt, keep=F.col("purchases") > 0)
         ledger.append(batch, receipt)
-        ledger.consolidate()
 
     return for_each_batch(contributions, warehouse, "live_revenue", apply)
 

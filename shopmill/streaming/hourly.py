@@ -70,7 +70,6 @@ def close_hours(
         in_parallel(warehouse.spark, [publish, divert])
         mark = Receipt(receipt.writer, receipt.sequence, {"open_from": open_from})
         waiting.overwrite(pending.where(hour >= open_from), mark)
-        hourly.consolidate()
 
     return for_each_batch(rows, warehouse, "hourly_traffic", apply)
 

@@ -117,7 +117,6 @@ def keep_cart_outcomes(
         outcomes = match_carts(related, patience)
         fold_into(carts_table(warehouse), outcomes, {"purchased_at": F.min}, receipt)
         seen.append(batch, receipt)
-        seen.consolidate()
 
     return for_each_batch(steps, warehouse, "live_carts", apply)
 

@@ -80,7 +80,8 @@ def test_a_stream_takes_new_files_and_leaves_superseded_folders(shopmill, wareho
         write_rows(landing / name, "transaction_docs", [transaction()])
         shopmill("watch", "traffic", "--landing", landing, "--warehouse", warehouse.root)
     assert warehouse.read("live_view_stats").first().page_views == 2
-    assert len(shopmill("superseded", f"{warehouse.root}/live_view_stats").splitlines()) == 1
+    (superseded,) = shopmill("superseded", "--warehouse", warehouse.root).splitlines()
+    assert superseded.startswith(f"{warehouse.root}/live_view_stats/data/")
 
 
 def test_an_unknown_query_is_refused_before_spark_starts():

@@ -1,5 +1,6 @@
 """Publishing, refreshing and exporting the marketing tables."""
 
+from contextlib import nullcontext
 from datetime import date
 from unittest.mock import MagicMock, patch
 
@@ -64,20 +65,17 @@ def test_an_export_sends_only_new_and_changed_rows(spark, tmp_path):
     assert_same_rows(exported("conversion_stats"), [("Korea", 1, 0, FIRST)])
 
 
-@pytest.mark.parametrize("rows_moved, first_ending", [(2, "commit"), (3, "rollback")])
-def test_a_database_transaction_is_kept_only_if_each_row_came_once(spark, rows_moved, first_ending):
+@pytest.mark.parametrize("insert, first_ending", [(2, "commit"), (OSError, "rollback")])
+def test_a_database_keeps_its_old_rows_unless_the_new_ones_arrive(spark, insert, first_ending):
     # A stand-in records the calls; no database is involved.
     connection = MagicMock()
     connection.getMetaData().getIdentifierQuoteString.return_value = '"'
     execute = connection.createStatement().executeUpdate
-    execute.return_value = rows_moved
+    execute.side_effect = [1, insert, 0]
     destination = open_destination(spark, "jdbc:example")
     with patch.multiple(DatabaseDestination, _connect=lambda _: connection, _write=MagicMock()):
-        if first_ending == "commit":
+        with pytest.raises(OSError) if insert is OSError else nullcontext():
             destination.upsert("stats", spark.range(2), ["id"])
-        else:
-            with pytest.raises(RuntimeError, match="twice"):
-                destination.upsert("stats", spark.range(2), ["id"])
 
     verbs = [call.args[0].split()[0] for call in execute.call_args_list]
     endings = [name for name, *_ in connection.method_calls if name in ("commit", "rollback")]

@@ -1,12 +1,13 @@
 """Daily runs and backfills, when they are stopped, resumed and repeated."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from shopmill.plans.daily import run_day
 from shopmill.plans.publishing import completed_runs, published_metrics
-from shopmill.plans.upserts import backfill, compact, upsert_users
+from shopmill.plans.upserts import backfill, compact, merge_source, upsert_users
 from tests.support import assert_same_rows, at, frame, stop_at, transaction, user, write_datasets
 
 RUN = date(2024, 5, 8)
@@ -40,6 +41,17 @@ def test_a_daily_run_resumes_after_any_stop_without_loading_twice(warehouse, doc
     assert completed_runs(warehouse) == ["2024-05-08"]
 
 
+def test_merging_runs_count_a_record_once_though_their_windows_overlap(warehouse, documents):
+    run = partial(run_day, staging=warehouse.staging(), warehouse=warehouse, load=merge_source)
+    with stop_at("current_user"):
+        run(documents, RUN)
+    run_dates = [RUN, date(2024, 5, 9)]
+    for run_date in run_dates:
+        run(documents, run_date)
+    views = warehouse.read("view_stats").select("run_date", "page_views")
+    assert_same_rows(views, [(run_date, 2) for run_date in run_dates])
+
+
 def test_nothing_is_loaded_until_every_source_is_staged(warehouse, documents):
     documents["user"] = documents["user"].where("age is null or raise_error('store is down')")
     with pytest.raises(Exception, match="store is down"):

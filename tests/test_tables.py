@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmill.sources import files
 from shopmill.sources.merging import Merge, fold_into
 from shopmill.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from shopmill.sources.table import Receipt
+from shopmill.sources.table import BATCHES_PER_CONSOLIDATION, Receipt
 from tests.support import assert_same_rows, frame
 
 COLUMNS = "id string, day string, version bigint"
@@ -64,12 +64,20 @@ def test_a_reader_is_not_disturbed_by_later_writes(table, rows):
     assert (earlier.count(), table.read().count()) == (3, 0)
 
 
-def test_scattered_partitions_are_consolidated_and_their_old_folders_listed(table, rows):
-    table.append(rows(("d", "mon", 1)))
-    scattered = table.folders()["mon"]
-    table.consolidate(most_folders=1)
-    assert len(table.folders()["mon"]) == 1
-    assert table.superseded_folders() == sorted(scattered)
+def test_a_streams_folders_are_gathered_once_and_the_old_ones_listed(table, rows):
+    table.append(rows(("d", "mon", 1)), Receipt("stream", BATCHES_PER_CONSOLIDATION - 1))
+    (gathered,) = table.folders()["mon"]
+    assert [path.rpartition("=")[2] for path in table.superseded_folders()] == ["mon", "mon"]
+    for name in "ef":
+        table.append(rows((name, "mon", 1)))
+    table.consolidate()
+    assert table.folders()["mon"][:-1] == [gathered]
+    assert_same_rows(table.read().select("id"), [(name,) for name in "abcdef"])
+
+
+def test_a_merge_that_only_inserts_rewrites_nothing(table, rows):
+    Merge(table, rows(("z", "mon", 1), ("z", "mon", 1)), "id", ["version"]).apply()
+    assert table.superseded_folders() == []
     assert table.read().count() == 4
 
 
