@@ -1,4 +1,4 @@
-"""The dates that queries use unless given others. No job reads the clock, so runs repeat."""
+"""The dates that queries use unless given others. None comes from the clock, so runs repeat."""
 
 from datetime import date
 

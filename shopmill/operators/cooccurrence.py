@@ -8,67 +8,15 @@ a group or however popular an item is, and every group counts in full.
 """
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmill.operators.tiles import COUNT_COLUMNS, SLOT_BITS, TILE_KEY, count_tile
 from shopmill.sources.scratch import materialize
 
 BLOCK_ITEMS = 1024
 SHARD_MEMBERSHIPS = 1_000_000
-CELLS_PER_STEP = 4_000_000
-
-
-def _tile_counter(best: int | None) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that counts one shard of one tile.
-
-    It is a closure over NumPy and Arrow alone, so executors need no copy of this package.
-    """
-
-    def count_tile(key: tuple, groups: pa.Table) -> pa.Table:
-        block, other_block, shards, _ = (part.as_py() for part in key)
-        left, right = (groups[side].combine_chunks() for side in ("members", "other_members"))
-
-        def unpack(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-            slots, least = (field.to_numpy() for field in lists.flatten().flatten())
-            least_by_slot = np.ones(slots.max() + 1, np.int64)
-            least_by_slot[slots] = least
-            return slots.astype(np.int64), least_by_slot
-
-        (left_slots, left_least), (right_slots, right_least) = unpack(left), unpack(right)
-        partners = pa.ListArray.from_arrays(right.offsets, right_slots)
-        group_of = left.value_parent_indices().to_numpy()
-        widths = right.value_lengths().to_numpy()[group_of]
-        step_of = np.cumsum(widths, dtype=np.int64) // CELLS_PER_STEP
-        counts = np.zeros((len(left_least), len(right_least)), np.int64)
-        for step in np.split(np.arange(len(widths)), np.flatnonzero(np.diff(step_of)) + 1):
-            cells = np.repeat(left_slots[step] * counts.shape[1], widths[step])
-            cells += partners.take(group_of[step]).flatten().to_numpy()
-            counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
-
-        # The counts of an unsharded tile are final, so those that cannot qualify stay here.
-        if shards == 1:
-            counts[counts < np.maximum.outer(left_least, right_least)] = 0
-
-        def rows_of(tile: np.ndarray, row_block: int, column_block: int) -> pa.Table:
-            keep = tile > 0
-            if shards == 1 and best is not None:
-                beaten = np.argsort(-tile, axis=1, kind="stable")[:, best:]
-                np.put_along_axis(keep, beaten, False, axis=1)
-            rows, columns = np.nonzero(keep)
-            ids = {"id": (row_block << 32) + rows, "partner_id": (column_block << 32) + columns}
-            return pa.table({**ids, "shared": tile[keep]})
-
-        if block == other_block:
-            np.fill_diagonal(counts, 0)
-            return rows_of(counts, block, block)
-        both_ways = [rows_of(counts, block, other_block), rows_of(counts.T, other_block, block)]
-        return pa.concat_tables(both_ways)
-
-    return count_tile
 
 
 def _deal_into_blocks(items: DataFrame, block_items: int, shard_memberships: int) -> DataFrame:
@@ -79,7 +27,7 @@ def _deal_into_blocks(items: DataFrame, block_items: int, shard_memberships: int
         items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
         .withColumn("slot", F.row_number().over(in_block.orderBy("item")) - 1)
         .withColumn("shards", F.ceil(F.sum("groups").over(in_block) / shard_memberships))
-        .withColumn("id", F.shiftleft("block", 32) + F.col("slot"))
+        .withColumn("id", F.shiftleft("block", SLOT_BITS) + F.col("slot"))
     )
 
 
@@ -109,18 +57,17 @@ def count_shared(
         .agg(F.collect_list(F.struct("slot", "least")).alias("members"))
     )
     others = pieces.toDF("group", "other_block", "other_shards", "other_members")
-    tile = ["block", "other_block", "shards", "shard"]
     tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         pieces.join(others, "group")
         .where(F.col("block") <= F.col("other_block"))
         .withColumn("shards", F.greatest("shards", "other_shards"))
         .withColumn("shard", F.pmod(F.xxhash64("group"), F.col("shards")))
-        .select(*tile, "members", "other_members")
+        .select(*TILE_KEY, "members", "other_members")
         # A tile is more work than its bytes suggest, so Spark must not merge small partitions.
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .applyInArrow(_tile_counter(best), "id bigint, partner_id bigint, shared bigint")
+        .repartition(tasks, *TILE_KEY)
+        .groupBy(*TILE_KEY)
+        .applyInArrow(lambda key, groups: count_tile(key, groups, best), COUNT_COLUMNS)
         .groupBy("id", "partner_id")
         .agg(F.sum("shared").alias("shared"))
     )

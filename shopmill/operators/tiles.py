@@ -1,0 +1,80 @@
+"""The work of one co-occurrence task: counting one tile of the item-by-item matrix.
+
+A tile's rows are the items of one block and its columns those of another. An item is known by
+its `slot` in its block, and carries the `least` count at which a pair with it matters.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+TILE_KEY = ("block", "other_block", "shards", "shard")
+COUNT_COLUMNS = "id bigint, partner_id bigint, shared bigint"
+
+# An item's id is its block, shifted by this many bits, plus its slot.
+SLOT_BITS = 32
+CELLS_PER_STEP = 4_000_000
+
+# These functions travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _unpack(members: pa.ChunkedArray) -> tuple[pa.ListArray, np.ndarray]:
+    """The slots that each group holds, and the least count for each slot."""
+    lists = members.combine_chunks()
+    slots, least = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
+    least_by_slot = np.ones(slots.max() + 1, np.int64)
+    least_by_slot[slots] = least
+    return pa.ListArray.from_arrays(lists.offsets, slots), least_by_slot
+
+
+def _add_up(rows: pa.ListArray, columns: pa.ListArray, shape: tuple[int, int]) -> np.ndarray:
+    """For each cell, the number of groups that hold both its row and its column."""
+    row_slots = rows.flatten().to_numpy()
+    group_of = rows.value_parent_indices().to_numpy()
+    widths = columns.value_lengths().to_numpy()[group_of]
+    step_of = np.cumsum(widths, dtype=np.int64) // CELLS_PER_STEP
+    counts = np.zeros(shape, np.int64)
+    for step in np.split(np.arange(len(widths)), np.flatnonzero(np.diff(step_of)) + 1):
+        cells = np.repeat(row_slots[step] * shape[1], widths[step])
+        cells += columns.take(group_of[step]).flatten().to_numpy()
+        counts += np.bincount(cells, minlength=counts.size).reshape(shape)
+    return counts
+
+
+def _as_rows(counts: np.ndarray, block: int, other_block: int, best: int | None) -> pa.Table:
+    """The cells that are not zero; with `best`, only the greatest few of each row."""
+    keep = counts > 0
+    if best is not None:
+        beaten = np.argsort(-counts, axis=1, kind="stable")[:, best:]
+        np.put_along_axis(keep, beaten, False, axis=1)
+    rows, columns = np.nonzero(keep)
+    return pa.table(
+        {
+            "id": (block << SLOT_BITS) + rows,
+            "partner_id": (other_block << SLOT_BITS) + columns,
+            "shared": counts[keep],
+        }
+    )
+
+
+def count_tile(key: tuple, groups: pa.Table, best: int | None) -> pa.Table:
+    """The counts of one shard of a tile, from each group's `members` and `other_members`."""
+    block, other_block, shards, _ = (part.as_py() for part in key)
+    rows, row_least = _unpack(groups["members"])
+    columns, column_least = _unpack(groups["other_members"])
+    counts = _add_up(rows, columns, (len(row_least), len(column_least)))
+
+    # Only the counts of an unsharded tile are final, so only they can be ruled out here.
+    if shards == 1:
+        counts[counts < np.maximum.outer(row_least, column_least)] = 0
+    else:
+        best = None
+
+    if block == other_block:
+        np.fill_diagonal(counts, 0)
+        return _as_rows(counts, block, block, best)
+    mirrored = _as_rows(counts.T, other_block, block, best)
+    return pa.concat_tables([_as_rows(counts, block, other_block, best), mirrored])

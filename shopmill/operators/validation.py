@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmill.functions.dates import calendar_day
-from shopmill.functions.text import empty_to_null, is_filled, to_boolean, to_integer, to_number
+from shopmill.functions.text import is_filled, to_boolean, to_integer, to_number
 
 READERS = {
-    T.StringType(): empty_to_null,
     T.LongType(): to_integer,
     T.DoubleType(): to_number,
     T.BooleanType(): to_boolean,
@@ -50,26 +49,26 @@ def enforce_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select([checked(field) for field in schema])
 
 
-def typed_values(schema: T.StructType) -> list[Column]:
-    """The text in the struct column `fields`, read as the columns that `schema` declares."""
-    return [
-        READERS[field.dataType](F.col("fields")[field.name]).alias(field.name) for field in schema
-    ]
+def _readings(schema: T.StructType) -> dict[str, Column]:
+    """For each column that `schema` declares as other than text, its value read from its text."""
+    typed = [field for field in schema if field.dataType != T.StringType()]
+    return {field.name: READERS[field.dataType](F.col(field.name)) for field in typed}
 
 
-def rejection_reason(schema: T.StructType) -> Column:
-    """Why the CSV record in `fields` does not fit `schema`, or null if it does.
+def with_declared_types(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Read the text fields of CSV records as the types that `schema` declares."""
+    return records.withColumns(_readings(schema))
 
-    `misshapen` is the record's own text where it has too few or too many fields.
-    """
-    problems = []
+
+def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the first `reason` why each CSV record does not fit `schema`, or null if it fits."""
+    readings, problems = _readings(schema), []
     for field in schema:
-        text = F.col("fields")[field.name]
+        text, kind = F.col(field.name), field.dataType.simpleString()
         if not field.nullable:
-            problems.append(F.when(~is_filled(text), f"{field.name} is missing"))
-        if field.dataType != T.StringType():
-            unreadable = is_filled(text) & READERS[field.dataType](text).isNull()
-            problems.append(F.when(unreadable, f"{field.name} is no {field.dataType.typeName()}"))
-    return F.when(F.col("misshapen").isNotNull(), f"not {len(schema)} fields").otherwise(
-        empty_to_null(F.concat_ws("; ", *problems))
-    )
+            problems.append(F.when(text.isNull(), f"{field.name} is missing"))
+        if field.name in readings:
+            unreadable = text.isNotNull() & readings[field.name].isNull()
+            problems.append(F.when(unreadable, f"{field.name} is no {kind}"))
+    misshapen = F.when(F.col("misshapen").isNotNull(), f"not {len(schema)} fields")
+    return records.withColumn("reason", F.coalesce(misshapen, *problems))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shopmill.operators.validation import rejection_reason, typed_values
+from shopmill.operators.validation import check_records, with_declared_types
 from shopmill.parallel import in_parallel
 from shopmill.plans.ingest import LOADED_SOURCES
 from shopmill.schemas import declared_schema, extended
@@ -30,18 +30,6 @@ LEDGER_COLUMNS = """file_name string, records bigint, bad_records bigint, first_
     status string"""
 
 
-def check_records(records: DataFrame, layout: StructType) -> DataFrame:
-    """Type the fields of CSV records. A bad one gets a `reason` and keeps its text in `record`."""
-    origin = [name for name in records.columns if name not in ("fields", "misshapen")]
-    text = F.coalesce("misshapen", F.to_csv("fields", CSV_DIALECT))
-    return records.withColumn("reason", rejection_reason(layout)).select(
-        *origin,
-        *typed_values(layout),
-        "reason",
-        F.when(F.col("reason").isNotNull(), text).alias("record"),
-    )
-
-
 class FileLoad:
     """Loads a source's delivered files into the table `<source_name>_file`."""
 
@@ -54,14 +42,12 @@ class FileLoad:
     def take_good_records(self, checked: DataFrame, receipt: Receipt | None = None) -> None:
         """Append the good ones of the checked records and quarantine the bad with their reason."""
         is_good = F.col("reason").isNull()
-        bad = checked.where(~is_good).select("file_name", "record", "reason")
-        in_parallel(
-            self._warehouse.spark,
-            [
-                partial(self.table.append, checked.where(is_good), receipt),
-                partial(self._warehouse.quarantine, self._name, bad, receipt),
-            ],
-        )
+        text = F.coalesce("misshapen", F.to_csv(F.struct(*self.layout.names), CSV_DIALECT))
+        good = with_declared_types(checked.where(is_good), self.layout)
+        bad = checked.where(~is_good).select("file_name", text.alias("record"), "reason")
+        load = partial(self.table.append, good, receipt)
+        set_aside = partial(self._warehouse.quarantine, self._name, bad, receipt)
+        in_parallel(self._warehouse.spark, [load, set_aside])
 
     def take_good_files(self, numbered_records: DataFrame) -> DataFrame:
         """Append the files that have no bad record and were not loaded before; return the ledger.
@@ -86,7 +72,8 @@ class FileLoad:
         )
         present = self.table.read().select("file_name").distinct()
         wanted = outcomes.where(F.col("status") == "loaded").join(present, "file_name", "left_anti")
-        self.table.append(checked.where(is_data).join(wanted, "file_name", "left_semi"))
+        accepted = checked.where(is_data).join(wanted, "file_name", "left_semi")
+        self.table.append(with_declared_types(accepted, self.layout))
         ledger.overwrite(ledger.read().join(outcomes, "file_name", "left_anti").union(outcomes))
         return ledger.read()
 

@@ -1,8 +1,8 @@
 """CSV files that others deliver to a landing folder, and which may hold bad records.
 
-They are read as *records*: the `file_name`, all `fields` as text in a struct, and `misshapen`,
-the raw text of a record with the wrong number of fields. A file is either a plain file, or, so
-that many tasks can write and read it, a folder of parts that each start with the header:
+They are read as *records*: the `file_name`, every field as text (null if it is empty), and
+`misshapen`, the raw text of a record with the wrong number of fields. A file is either a plain
+file or, so that many tasks can write and read it, a folder of parts that each have the header:
 
     <landing>/file=transaction%2F2024-05-01.csv/first_record=250002/part-*
 """
@@ -76,10 +76,7 @@ def _scan(
     path = F.substr(absolute, F.lit(len(files.absolute_path(spark, folder).rstrip("/")) + 2))
     whole_file = F.nullif(_unescape(F.regexp_extract("path", PART_FOLDER, 1)), F.lit(""))
     return scanned.withColumn("path", path).select(
-        F.coalesce(whole_file, "path").alias("file_name"),
-        F.struct(*schema.names).alias("fields"),
-        "misshapen",
-        "path",
+        F.coalesce(whole_file, "path").alias("file_name"), *scanned.columns, "path"
     )
 
 
@@ -108,7 +105,7 @@ def read_numbered_records(spark: SparkSession, folder: str, schema: StructType)
     below = F.col("row") - F.col("header_row")
     number = F.when(below > 0, F.coalesce(first_record - 1, F.lit(HEADER_RECORD)) + below)
     return records.join(tops, "path").select(
-        "file_name", number.otherwise(HEADER_RECORD).alias("record_no"), "fields", "misshapen"
+        "file_name", number.otherwise(HEADER_RECORD).alias("record_no"), *_all_text(schema).names
     )
 
 
@@ -116,6 +113,4 @@ def parse_numbered_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """What `read_numbered_records` gives, for files that are held as one row per record."""
     options = CSV_DIALECT | {"columnNameOfCorruptRecord": "misshapen"}
     parsed = F.from_csv("csv_text", _all_text(schema).simpleString(), options)
-    return lines.select("file_name", "record_no", F.inline(F.array(parsed))).select(
-        "file_name", "record_no", F.struct(*schema.names).alias("fields"), "misshapen"
-    )
+    return lines.withColumn("parsed", parsed).select("file_name", "record_no", "parsed.*")

@@ -1,7 +1,7 @@
 """Changing a stored table by key, rewriting only the partitions that the change touches."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,15 +69,15 @@ def fold_into(
     aggregates: Mapping[str, Callable[[str], Column]],
     receipt: Receipt | None = None,
     keep: Column | None = None,
+    partitions: Collection[str] | None = None,
 ) -> None:
     """Combine `rows` with the stored rows that agree in all columns but those of `aggregates`.
 
-    Combined rows that do not satisfy `keep` leave the table.
+    Combined rows that do not satisfy `keep` leave the table. With `partitions`, in which all of
+    `rows` must belong, only those are rewritten.
     """
     keys = [name for name in table.schema.names if name not in aggregates]
-    if table.partition_by:
-        rows = materialize(rows)
-    touched = table.partitions_of(rows)
+    touched = table.folders().keys() if partitions is None else partitions
     combined = (
         table.read(touched)
         .unionByName(rows, allowMissingColumns=True)

@@ -8,6 +8,7 @@ others, and one that fails halfway leaves the previous attempt in force.
 
 from collections.abc import Sequence
 from datetime import date
+from hashlib import sha256
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ STAGED_CSV = CSV_DIALECT | {
 # A file with quoted line breaks cannot be split among tasks, so none may grow large.
 RECORDS_PER_FILE = 250_000
 
+LONGEST_FOLDER_NAME = 200
+
 
 def _under_header(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Text `rows` with `header` as an extra row at the top of each partition."""
@@ -93,4 +96,7 @@ class StagingArea:
         return None
 
     def _run_folder(self, source_name: str, run_date: date) -> str:
-        return f"{self.root}/source_name={quote(source_name, safe='')}/run_date={run_date}"
+        name = quote(source_name, safe="")
+        if len(name) > LONGEST_FOLDER_NAME:
+            name = sha256(name.encode()).hexdigest()
+        return f"{self.root}/source_name={name}/run_date={run_date}"

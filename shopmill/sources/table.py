@@ -11,6 +11,7 @@ Nothing is ever deleted or overwritten. A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -25,6 +26,8 @@ from shopmill.sources import files
 WHOLE_TABLE = "all"
 BATCHES_PER_CONSOLIDATION = 64
 
+log = logging.getLogger(__name__)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -203,6 +206,7 @@ class Table:
             folders[partition] = [*folders.get(partition, ()), folder]
         receipts = before.receipts | ({receipt.writer: asdict(receipt)} if receipt else {})
         self._publish(replace(before, number=before.number + 1, folders=folders, receipts=receipts))
+        log.info("%s: %d folders added, %d retired", self.path, len(added), len(retired))
 
     def _write(self, rows: DataFrame, label: str) -> dict[str, str]:
         """Write `rows` to a new folder and return where each of their partitions lies."""

@@ -12,6 +12,7 @@ from shopmill.functions.dates import shifted, time_slice, utc_date
 from shopmill.functions.text import is_filled
 from shopmill.operators.documents import lift_fields
 from shopmill.operators.sequences import join_as_of, number_visits
+from shopmill.parallel import in_parallel
 from shopmill.reports.sessions import IDLE_LIMIT
 from shopmill.sources.merging import fold_into
 from shopmill.sources.scratch import materialize
@@ -107,16 +108,20 @@ def keep_cart_outcomes(
         .where(F.col("product_id").isNotNull())
         .select("doc_id", "short_term", "product_id", "action", at, utc_date(at).alias("day"))
     )
-    seen = warehouse.table("live_carts_seen", steps.schema, "day")
+    carts, seen = carts_table(warehouse), warehouse.table("live_carts_seen", steps.schema, "day")
     nearby_days = F.sequence(utc_date(shifted(at, -patience)), utc_date(shifted(at, patience)))
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
-        nearby = seen.read(seen.partitions_of(batch.select(F.explode(nearby_days).alias("day"))))
+        days = seen.partitions_of(batch.select(F.explode(nearby_days).alias("day")))
         keys = batch.select("short_term", "product_id").distinct()
-        related = nearby.join(keys, keys.columns, "left_semi").unionByName(batch).distinct()
-        outcomes = match_carts(related, patience)
-        fold_into(carts_table(warehouse), outcomes, {"purchased_at": F.min}, receipt)
-        seen.append(batch, receipt)
+        related = seen.read(days).join(keys, keys.columns, "left_semi").unionByName(batch)
+
+        def settle() -> None:
+            outcomes = match_carts(related.distinct(), patience)
+            fold_into(carts, outcomes, {"purchased_at": F.min}, receipt, partitions=days)
+
+        # A batch that is offered again gives the same outcomes whether or not it is already seen.
+        in_parallel(warehouse.spark, [settle, partial(seen.append, batch, receipt)])
 
     return for_each_batch(steps, warehouse, "live_carts", apply)
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shopmill.functions.actions import is_purchase
 from shopmill.operators.cleaning import clean_transactions
-from shopmill.plans.loading import FileLoad, check_records, staged_lines
+from shopmill.operators.validation import check_records
+from shopmill.plans.loading import FileLoad, staged_lines
 from shopmill.plans.upserts import CURRENT_TRANSACTIONS
 from shopmill.sources.csv_files import lay_out_files, watch_records
 from shopmill.sources.scratch import scratch_folder, scratch_scope

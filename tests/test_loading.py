@@ -2,7 +2,8 @@
 
 import pytest
 
-from shopmill.plans.loading import FileLoad, check_records
+from shopmill.operators.validation import check_records
+from shopmill.plans.loading import FileLoad
 from shopmill.sources.csv_files import (
     lay_out_files,
     parse_numbered_records,
@@ -13,8 +14,9 @@ from tests.support import assert_same_rows, frame, stop_at
 
 GOOD = 'u1,"two\nlines, ""quoted""\\",F,30,Korea,,TRUE,39:00.0,59:41.7'
 BAD = {
-    GOOD.replace("30", "30.0"): "age is no long",
-    GOOD.replace("Korea,,TRUE", ",,yes"): "country is missing; membership is no boolean",
+    GOOD.replace("30", "30.0"): "age is no bigint",
+    GOOD.replace("Korea", '""'): "country is missing",
+    GOOD.replace("TRUE", "yes"): "membership is no boolean",
     "u1,F": "not 9 fields",
     "0," + GOOD: "not 9 fields",
 }
@@ -56,10 +58,9 @@ def test_a_long_file_is_laid_out_in_parts_that_keep_its_record_numbers(spark, lo
     lines = frame(spark, "file_name string, record_no bigint, csv_text string", values[::-1])
     lay_out_files(lines, str(landing), records_per_part=3)
     assert len(list(landing.glob("*/*/part-*"))) == 4
-    columns, is_data = ["file_name", "record_no", "fields.*"], "record_no > 1"
     assert_same_rows(
-        read_numbered_records(spark, str(landing), load.layout).where(is_data).select(columns),
-        parse_numbered_records(lines, load.layout).where(is_data).select(columns),
+        read_numbered_records(spark, str(landing), load.layout).where("record_no > 1"),
+        parse_numbered_records(lines, load.layout).where("record_no > 1"),
     )
 
 
@@ -69,7 +70,7 @@ def test_a_file_is_loaded_whole_once_and_may_be_mended(spark, load, landing):
     deliver(landing, "empty.csv")
     loaded = [("good.csv", 2, 0, None, "loaded"), ("empty.csv", 0, 0, None, "loaded")]
     ledger = offer_whole_files(spark, load, landing)
-    assert_same_rows(ledger, [*loaded, ("bad.csv", 5, 4, 3, "failed")])
+    assert_same_rows(ledger, [*loaded, ("bad.csv", 6, 5, 3, "failed")])
     assert load.table.read().count() == 2
 
     deliver(landing, "bad.csv", GOOD)

@@ -48,13 +48,14 @@ def staged_files(staging, source_name):
             yield list(csv.reader(file))
 
 
-def test_every_value_survives_the_round_trip(spark, staging):
+@pytest.mark.parametrize("source_name", ["../any source*", "中" * 99], ids=["awkward", "long"])
+def test_every_value_survives_the_round_trip(spark, staging, source_name):
     instant = at("11-03 04:15:00.000001")
     values = [(text, instant, 0.1 + 0.2, -(2**63), True, text) for text in TEXTS]
     values += [("x", instant.replace(year=1900), 1e-300, None, None, None), (None,) * 6]
     rows = frame(spark, "a string, b timestamp, c double, d bigint, e boolean, f string", values)
-    staging.write(rows, "any/source", RUN)
-    assert_same_rows(staging.read("any/source", RUN, rows.schema), values, tolerance=0)
+    staging.write(rows, source_name, RUN)
+    assert_same_rows(staging.read(source_name, RUN, rows.schema), values, tolerance=0)
 
 
 def test_a_repeated_run_replaces_its_own_files_only(spark, staging):

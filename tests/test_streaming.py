@@ -98,13 +98,14 @@ def test_a_late_row_joins_the_visits_on_both_sides_of_midnight(feed, warehouse):
     )
 
 
-def test_a_cart_finds_its_earliest_purchase_whichever_arrives_first(feed, warehouse):
+@pytest.mark.parametrize("stopped_at", ["live_carts", "live_carts_seen"])
+def test_a_cart_finds_its_earliest_purchase_whichever_arrives_first(feed, warehouse, stopped_at):
     def cart(time):
         return transaction(action="add_cart", details=details(product_id="p1"), last_updated=time)
 
     job, early, late = journeys.keep_cart_outcomes, at("05-01 22:00"), at("05-01 23:30")
     feed(job, purchase("$1", 1, last_updated=at("05-02 00:30")))
-    with stop_at("live_carts_seen"):
+    with stop_at(stopped_at):
         feed(job, cart(early), cart(late))
     feed(job, purchase("$1", 1, last_updated=at("05-02 00:10")))
     outcomes = warehouse.read("live_carts").select("carted_at", "purchased_at")
