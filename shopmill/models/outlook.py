@@ -17,7 +17,7 @@ from shopmill.operators.cleaning import written_before, written_since
 from shopmill.operators.regression import learn_probability
 from shopmill.operators.versions import current_profiles
 from shopmill.reports.metrics import flag_buyers
-from shopmill.sources.datasets import read_dataset, read_history
+from shopmill.sources.datasets import read_history, read_users
 
 HALF_LIFE_DAYS = 45
 FEATURES = ("visits", "carts", "purchases", "absence", "has_profile", "membership", "credit_card")
@@ -104,11 +104,9 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
 ) -> DataFrame:
     """Each known user's chance of buying in the next month."""
-    users = read_dataset(spark, data_dir, "user_history")
-    return score_propensity(read_history(spark, data_dir), users, cutoff)
+    return score_propensity(read_history(spark, data_dir), read_users(spark, data_dir), cutoff)
 
 
 def churn_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
     """Each recently active account holder's risk of staying away in the next month."""
-    users = read_dataset(spark, data_dir, "user_history")
-    return score_churn(read_history(spark, data_dir), users, cutoff)
+    return score_churn(read_history(spark, data_dir), read_users(spark, data_dir), cutoff)

@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins. Edges are rows of `src` and `dst`."""
 
 import itertools
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,21 @@ def _walk_chances(nodes: DataFrame, edges: DataFrame, damping: float, size: int)
     return materialize(steps.unionByName(average.withColumn("src", F.lit(JUMP))))
 
 
+def _step(shares: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each node's `share` one step of the walk later."""
+    return (
+        chances.join(shares.toDF("src", "share"), "src")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+    )
+
+
+def _distance(shares: DataFrame, others: DataFrame) -> float:
+    """The differences between each node's two shares, added up."""
+    changes = shares.union(others.select("id", -F.col("share"))).groupBy("id").sum("share")
+    return changes.agg(F.sum(F.abs("sum(share)"))).first()[0] or 0.0
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -88,27 +104,16 @@ def pagerank(
 
     The walk follows an edge in proportion to its `weight` with probability `damping`. Otherwise,
     and always from a node without edges, it jumps to any node. Iteration ends when several steps
-    together move less than `tolerance` of the total share.
+    together change the shares by less than `tolerance` in all.
     """
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     size = max(nodes.count(), 1)
-    chances = _walk_chances(nodes, edges, damping, size).repartition("src").persist()
+    chances = _walk_chances(nodes, edges, damping, size)
     shares = nodes.sparkSession.range(JUMP, JUMP + 1, 1, 1).withColumn("share", F.lit(1.0))
-    try:
-        moved = 1.0
-        while moved > tolerance:
-            before = shares
-            for _ in range(STEPS_PER_CHECK):
-                shares = (
-                    chances.join(shares.toDF("src", "share").hint("shuffle_hash"), "src")
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-                )
-            shares = materialize(shares)
-            changes = shares.union(before.select("id", -F.col("share"))).groupBy("id").sum("share")
-            moved = changes.agg(F.sum(F.abs("sum(share)"))).first()[0] or 0.0
-    finally:
-        chances.unpersist()
+    while True:
+        before, shares = shares, materialize(reduce(_step, [chances] * STEPS_PER_CHECK, shares))
+        if _distance(shares, before) <= tolerance:
+            break
     spread = shares.where(F.col("id") == JUMP).select(F.col("share") / size).scalar()
     scored = nodes.join(shares, "id", "left")
     return scored.withColumn("score", F.coalesce("share", F.lit(0.0)) + spread).drop("id", "share")

@@ -12,6 +12,7 @@ from shopmill.parallel import in_parallel
 from shopmill.plans.ingest import LOADED_SOURCES, history_table, load_source, stage_source
 from shopmill.plans.publishing import completed_runs, compute_metrics, publish, published_metrics
 from shopmill.plans.upserts import CURRENT_RECORDS, merge_source
+from shopmill.sources import files
 from shopmill.sources.datasets import dataset_path, read_dataset
 from shopmill.sources.registry import SOURCE_DATASETS
 from shopmill.sources.staging import StagingArea
@@ -43,6 +44,12 @@ def run_day(
     publish(compute_metrics(transactions.read(), users.read(), run_date), run_date, warehouse)
 
 
+def _histories(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The path of each source's history. A shop that has never loaded a source has none."""
+    paths = {name: dataset_path(data_dir, f"{name}_history") for name in LOADED_SOURCES}
+    return {name: path for name, path in paths.items() if files.exists(spark, path)}
+
+
 def _run_on_datasets(
     data_dir: str, run_date: date, staging_dir: str | None, warehouse: Warehouse, load: Load
 ) -> DataFrame:
@@ -66,8 +73,8 @@ def daily_run(
     a shallow copy of the history, which is neither changed nor rewritten.
     """
     warehouse = Warehouse(spark, output_dir)
-    for name in LOADED_SOURCES:
-        history_table(warehouse, name).adopt(dataset_path(data_dir, f"{name}_history"))
+    for name, path in _histories(spark, data_dir).items():
+        history_table(warehouse, name).adopt(path)
     return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, load_source)
 
 
@@ -84,6 +91,6 @@ def daily_merge_run(
     warehouse starts with the newest version of each record in the history.
     """
     warehouse = Warehouse(spark, output_dir)
-    starts = [partial(records.start, data_dir, warehouse) for records in CURRENT_RECORDS.values()]
-    in_parallel(spark, starts)
+    tables = [CURRENT_RECORDS[name] for name in _histories(spark, data_dir)]
+    in_parallel(spark, [partial(records.start, data_dir, warehouse) for records in tables])
     return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, merge_source)

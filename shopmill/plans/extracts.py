@@ -8,7 +8,7 @@ from shopmill.functions.dates import month_stamp, time_slice, utc_date
 from shopmill.functions.money import purchase_worth
 from shopmill.operators.sequences import accumulate, join_as_of, with_neighbours
 from shopmill.operators.versions import latest
-from shopmill.sources.datasets import read_dataset, read_facts, read_history
+from shopmill.sources.datasets import read_dataset, read_facts, read_history, read_users
 from shopmill.sources.scratch import materialize
 from shopmill.sources.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def user_profile_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the history table that says when each state of each user held."""
-    periods = profile_periods(read_dataset(spark, data_dir, "user_history"))
+    periods = profile_periods(read_users(spark, data_dir))
     return Warehouse(spark, output_dir).save("user_periods", periods).read()
 
 
@@ -82,7 +82,7 @@ def dashboard_purchase_extract(
     """Write the wide purchase table for dashboards, by month."""
     purchases = enriched_purchases(
         read_facts(spark, data_dir),
-        read_dataset(spark, data_dir, "user_history"),
+        read_users(spark, data_dir),
         read_dataset(spark, data_dir, "product_docs"),
     )
     warehouse = Warehouse(spark, output_dir)

@@ -21,7 +21,7 @@ from shopmill.reports.metrics import (
 )
 from shopmill.schemas import declared_schema, extended
 from shopmill.sources import files
-from shopmill.sources.datasets import read_dataset, read_history
+from shopmill.sources.datasets import read_history, read_users
 from shopmill.sources.destinations import Destination, open_destination
 from shopmill.sources.merging import Merge, without
 from shopmill.sources.scratch import materialize, scratch_folder
@@ -128,7 +128,7 @@ def export(metrics: Mapping[str, DataFrame], export_date: date, destination: Des
 
 def _metrics_as_of(spark: SparkSession, data_dir: str, day: date) -> dict[str, DataFrame]:
     transactions = written_before(read_history(spark, data_dir), day)
-    users = written_before(read_dataset(spark, data_dir, "user_history"), day)
+    users = written_before(read_users(spark, data_dir), day)
     return compute_metrics(transactions, users, day)
 
 

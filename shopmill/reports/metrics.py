@@ -10,7 +10,7 @@ from shopmill.defaults import RUN_DATE
 from shopmill.functions.actions import is_purchase
 from shopmill.functions.dates import month_stamp
 from shopmill.schemas import declared_schema
-from shopmill.sources.datasets import read_dataset, read_history
+from shopmill.sources.datasets import read_history, read_users
 
 PRODUCT_LEVELS = ("main", "category", "product_type")
 
@@ -85,8 +85,7 @@ def product_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def conversion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accessing and purchasing users of each country."""
-    users = read_dataset(spark, data_dir, "user_history")
-    return conversion_by_country(read_history(spark, data_dir), users)
+    return conversion_by_country(read_history(spark, data_dir), read_users(spark, data_dir))
 
 
 def purchase_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,17 @@
-"""The input datasets: one Parquet file or folder `<name>.parquet` each, side by side."""
+"""The input datasets: one Parquet file or folder `<name>.parquet` each, side by side.
+
+Where daily runs keep their tables in the same folder, those take over from the history datasets,
+so that reports and models see every load.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopmill.operators.versions import current_profiles, current_records
 from shopmill.schemas import declared_schema
+from shopmill.sources.table import Table
 
 DATASET_SCHEMAS = {
     "transaction_history": declared_schema("transaction"),
@@ -44,16 +51,38 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
+def _read_loaded(
+    spark: SparkSession,
+    data_dir: str,
+    source_name: str,
+    newest: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A source's loaded rows, reduced by `newest` unless merges have already done that."""
+    appended, merged = f"{data_dir}/{source_name}", f"{data_dir}/current_{source_name}"
+    if Table.exists(spark, appended):
+        rows = Table.open(spark, appended).read().drop("run_date")
+    elif Table.exists(spark, merged):
+        return Table.open(spark, merged).read()
+    else:
+        rows = read_dataset(spark, data_dir, f"{source_name}_history")
+    return newest(rows) if newest else rows
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded transaction row, repeats and outdated versions included."""
-    return read_dataset(spark, data_dir, "transaction_history")
+    return _read_loaded(spark, data_dir, "transaction")
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts: every transaction once, in its newest version."""
-    return current_records(read_history(spark, data_dir))
+    return _read_loaded(spark, data_dir, "transaction", current_records)
+
+
+def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded user row, repeats and outdated versions included."""
+    return _read_loaded(spark, data_dir, "user")
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known user once, as last described."""
-    return current_profiles(read_dataset(spark, data_dir, "user_history"))
+    return _read_loaded(spark, data_dir, "user", current_profiles)

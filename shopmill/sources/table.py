@@ -40,7 +40,7 @@ class Receipt:
     """Names a write so that it takes effect once, however often it is retried.
 
     A table remembers the last `sequence` of each `writer`, together with its `figures`, and
-    ignores writes that do not advance it. A stream uses its batch number as the sequence.
+    ignores a write that repeats it. A stream uses its batch number as the sequence.
     """
 
     writer: str
@@ -101,8 +101,6 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which `rows` belong."""
-        if not self.partition_by:
-            return {WHOLE_TABLE}
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
     def folders(self) -> dict[str, list[str]]:
@@ -139,7 +137,9 @@ class Table:
     def has(self, receipt: Receipt | None) -> bool:
         """Whether the write named by `receipt` has already taken effect."""
         last = receipt and self.receipts().get(receipt.writer)
-        return bool(last) and last.sequence >= receipt.sequence
+        if last and last.sequence > receipt.sequence:
+            raise ValueError(f"{self.path} is ahead of {receipt.writer}; was a checkpoint lost?")
+        return bool(last) and last.sequence == receipt.sequence
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later writes do not affect the result."""

@@ -5,10 +5,20 @@ from functools import partial
 
 import pytest
 
-from shopmill.plans.daily import run_day
+from shopmill.plans.daily import daily_merge_run, daily_run, run_day
 from shopmill.plans.publishing import completed_runs, published_metrics
 from shopmill.plans.upserts import backfill, compact, merge_source, upsert_users
-from tests.support import assert_same_rows, at, frame, stop_at, transaction, user, write_datasets
+from shopmill.sources.datasets import read_facts, read_history, read_profiles
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    stop_at,
+    transaction,
+    user,
+    write_datasets,
+    write_rows,
+)
 
 RUN = date(2024, 5, 8)
 
@@ -52,6 +62,16 @@ def test_merging_runs_count_a_record_once_though_their_windows_overlap(warehouse
     assert_same_rows(views, [(run_date, 2) for run_date in run_dates])
 
 
+@pytest.mark.parametrize("run, loaded_rows", [(daily_run, 2), (daily_merge_run, 1)])
+def test_a_new_shop_needs_no_history_and_reports_see_its_loads(spark, tmp_path, run, loaded_rows):
+    write_rows(tmp_path / "transaction_docs.parquet", "transaction_docs", [transaction()] * 2)
+    write_rows(tmp_path / "user_docs.parquet", "user_docs", [user(), user()])
+    folder = str(tmp_path)
+    run(spark, folder, output_dir=folder)
+    sizes = [read(spark, folder).count() for read in (read_history, read_facts, read_profiles)]
+    assert sizes == [loaded_rows, 1, 1]
+
+
 def test_nothing_is_loaded_until_every_source_is_staged(warehouse, documents):
     documents["user"] = documents["user"].where("age is null or raise_error('store is down')")
     with pytest.raises(Exception, match="store is down"):

@@ -46,8 +46,10 @@ def test_any_text_can_be_a_partition(table, rows):
 
 
 def test_a_write_with_a_receipt_takes_effect_once(table, rows):
-    for sequence in (0, 0, 1, 0, 1):
+    for sequence in (0, 0, 1, 1):
         table.append(rows(("d", "mon", sequence)), Receipt("stream", sequence))
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(rows(("e", "mon", 0)), Receipt("stream", 0))
     assert table.read().count() == 5
 
 
