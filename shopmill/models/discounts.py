@@ -56,5 +56,9 @@ def fit_discount_response(facts: DataFrame) -> DataFrame:
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's response of carting to the depth of a discount."""
+    """By category, a logistic regression of carting a viewed product on its discount.
+
+    The discount runs from 0 to 1, so a `slope` of 2 means that ten percent more off raises the odds
+    by about a fifth. Both coefficients are null where no finite fit exists.
+    """
     return fit_discount_response(read_facts(spark, data_dir))

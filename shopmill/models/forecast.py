@@ -77,5 +77,8 @@ def forecast_sessions(
 def traffic_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 17)
 ) -> DataFrame:
-    """Two weeks of daily sessions for each main product group, beside what really came."""
+    """Each main group's sessions on the 14 days from `first_day`, forecast from earlier days.
+
+    `sessions` stands beside the `forecast` as far as the history already has it, and is 0 beyond.
+    """
     return forecast_sessions(read_history(spark, data_dir), first_day)

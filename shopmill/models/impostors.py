@@ -55,5 +55,8 @@ def score_sessions(facts: DataFrame, cutoff: date) -> DataFrame:
 def crawler_session_scores(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
 ) -> DataFrame:
-    """Each session from `cutoff` on, scored by how much it behaves like a crawler."""
+    """Score the sessions from `cutoff` on, from 0 to 1, by how much they act like a crawler.
+
+    A high `score` on a session that is not `declared` points to a crawler that poses as a browser.
+    """
     return score_sessions(read_facts(spark, data_dir), cutoff)

@@ -103,10 +103,16 @@ def score_churn(history: DataFrame, users: DataFrame, cutoff: date) -> DataFrame
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
 ) -> DataFrame:
-    """Each known user's chance of buying in the next month."""
+    """Every user seen before `cutoff`, with their chance of buying in the month that follows.
+
+    `bought` is what really happened, as far as the history has it, for judging the `score`.
+    """
     return score_propensity(read_history(spark, data_dir), read_users(spark, data_dir), cutoff)
 
 
 def churn_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
-    """Each recently active account holder's risk of staying away in the next month."""
+    """Account holders active in the month before `cutoff`, with their chance of staying away next.
+
+    `churned` is what really happened, as far as the history has it, for judging the `risk`.
+    """
     return score_churn(read_history(spark, data_dir), read_users(spark, data_dir), cutoff)

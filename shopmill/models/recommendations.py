@@ -90,5 +90,8 @@ def recommend(history: DataFrame, places: int = 10, prior_weight: float = 8.0) -
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END
 ) -> DataFrame:
-    """Ten products for each user, learned from what all users viewed and bought before `cutoff`."""
+    """For each user, the ten likeliest next products that they have not bought, best first.
+
+    Only what was viewed and bought before `cutoff` is learned from.
+    """
     return recommend(written_before(read_history(spark, data_dir), cutoff))

@@ -60,5 +60,8 @@ def segment_users(history: DataFrame, segments: int = 5, attempts: int = 4) -> D
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in five segments, from the least active (0) to the most (4)."""
+    """Each user's sessions, products and orders, and one of five segments of similar users.
+
+    Segments are numbered from the least active (0) to the most (4).
+    """
     return segment_users(read_history(spark, data_dir))

@@ -71,7 +71,11 @@ def sample_visitors(transactions: DataFrame, share: float = 0.1, seed: int = 1)
 def user_profile_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the history table that says when each state of each user held."""
+    """Write `user_periods`: from when to when each user's country, membership and card held.
+
+    One row per period, numbered by `version`. `valid_to` is exclusive, and null for the current
+    period. Edits of other columns start no period.
+    """
     periods = profile_periods(read_users(spark, data_dir))
     return Warehouse(spark, output_dir).save("user_periods", periods).read()
 
@@ -79,7 +83,11 @@ def user_profile_periods(
 def dashboard_purchase_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the wide purchase table for dashboards, by month."""
+    """Write `dashboard_purchases` by month, so that dashboards need no joins.
+
+    One row per purchase with its revenue, the buyer's country, gender and membership as they were
+    at that moment, and the product's brand. What is not known is null.
+    """
     purchases = enriched_purchases(
         read_facts(spark, data_dir),
         read_users(spark, data_dir),
@@ -92,7 +100,10 @@ def dashboard_purchase_extract(
 def sample_whole_visitors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a repeatable tenth of the visitors with their complete activity."""
+    """Write `visitor_sample`: every row of about one visitor in ten, for work on one machine.
+
+    Sessions and funnels stay whole, and the same visitors are chosen on every run.
+    """
     sample = sample_visitors(read_history(spark, data_dir))
     stored = Warehouse(spark, output_dir).save("visitor_sample", sample).read()
     return stored.select(

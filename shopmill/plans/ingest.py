@@ -81,7 +81,11 @@ def _ingest(
 def ingest_transactions(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the week before `run_date` of raw transactions into the warehouse table."""
+    """Clean, stage and append the raw transactions of the week before `run_date`.
+
+    Returns the table. Repeats and versions are all loaded. Rows without a user, session, visitor or
+    day go to `transaction_quarantine`, and the number of unreadable prices to the log.
+    """
     warehouse = Warehouse(spark, output_dir)
     return _ingest(data_dir, "transaction", [run_date], warehouse).drop("run_date")
 
@@ -89,7 +93,11 @@ def ingest_transactions(
 def ingest_users(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the week before `run_date` of raw users into the warehouse table."""
+    """Clean, stage and append the raw users of the week before `run_date`.
+
+    Returns the table. Every row of the window ends up either there or, with the names of its
+    missing columns, in `user_quarantine`.
+    """
     warehouse = Warehouse(spark, output_dir)
     return _ingest(data_dir, "user", [run_date], warehouse).drop("run_date")
 
@@ -100,7 +108,11 @@ def append_daily_windows(
     run_dates: Sequence[date] = OVERLAPPING_RUNS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append several runs and show how often their overlapping windows loaded each record."""
+    """Append several runs and show how often their overlapping windows loaded each record.
+
+    One row per source and version, with its `copies` and the first and last run that brought it.
+    This is the inflation that `daily_merge_run` avoids.
+    """
     warehouse = Warehouse(spark, output_dir)
 
     def copies(source_name: str) -> DataFrame:

@@ -97,21 +97,33 @@ def _load_staged(data_dir: str, source_name: str, warehouse: Warehouse) -> DataF
 def load_staged_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the staged transaction files to their table, setting bad records aside."""
+    """Append the waiting transaction files to `transaction_file`, record by record.
+
+    Fields are matched by position. A record with the wrong number of fields, an empty required
+    field or an unreadable number is quarantined with the reason. Returns the table.
+    """
     return _load_staged(data_dir, "transaction", Warehouse(spark, output_dir))
 
 
 def load_staged_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the staged user files to their table, setting bad records aside."""
+    """Append the waiting user files to `user_file`, record by record.
+
+    Fields are matched by position, whatever the header says. A record that does not fit the
+    declared layout is quarantined with the reason. Returns the table.
+    """
     return _load_staged(data_dir, "user", Warehouse(spark, output_dir))
 
 
 def load_whole_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each staged file entirely or not at all, and return the ledger of outcomes."""
+    """Append only the waiting files that have no bad record, so that none is half loaded.
+
+    Returns the ledger: for each file its `status`, its records, how many are bad, where the first
+    bad one is, and its rows in the table. A file that is already loaded is skipped.
+    """
     warehouse = Warehouse(spark, output_dir)
 
     def load_source(source_name: str) -> DataFrame:

@@ -35,7 +35,10 @@ def drop_ip_literal(
 def filter_internal_networks(
     spark: SparkSession, data_dir: str, networks: Sequence[str] = INTERNAL_NETWORKS
 ) -> DataFrame:
-    """The transactions left when the internal networks are treated as address blocks."""
+    """The transactions left when the internal networks are treated as address blocks.
+
+    Only a well-formed IPv4 address can lie in a block, so null, IPv6 and malformed ones stay.
+    """
     kept = cleaning.drop_networks(_transactions(spark, data_dir), networks)
     return kept.select(*VERSION, "user_id", "ip")
 

@@ -155,7 +155,11 @@ def refresh_view_stats(
     load_date: date = date(2024, 4, 24),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish daily traffic as of `load_date`, merge the later rows, refresh the touched days."""
+    """Publish daily traffic as of `load_date`, merge the later rows, refresh the touched days.
+
+    Each record counts once. One row per day that still has records; `refreshed` marks the days that
+    gained or lost one. The figures equal those of counting everything afresh.
+    """
     warehouse = Warehouse(spark, output_dir)
     history = read_history(spark, data_dir).select(*TRAFFIC_FACT_COLUMNS)
     earlier = current_records(written_before(history, load_date))
@@ -175,7 +179,8 @@ def export_metrics(
 ) -> DataFrame:
     """Export the marketing tables as of each date to a JDBC or folder `address`.
 
-    Return the daily traffic as the destination then holds it.
+    Only new and changed rows are sent. Returns the daily traffic as the destination then holds it;
+    `exported_on` tells which export last wrote a row.
     """
     destination = open_destination(spark, address or scratch_folder(spark, "export"))
     for export_date in export_dates:

@@ -41,7 +41,11 @@ def quarantine_missing_required(
     max_bad_share: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Set aside the raw users and transactions that lack required values, naming the columns."""
+    """Write the complete and the incomplete raw users and transactions apart.
+
+    Returns the incomplete rows with their `missing_columns`. Null and empty text are missing, white
+    space is not. The job fails if more than `max_bad_share` of a source is incomplete.
+    """
     warehouse = Warehouse(spark, output_dir)
 
     def screen(source_name: str) -> DataFrame:

@@ -102,7 +102,11 @@ def stage_schemaless(
 
 
 def split_by_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the mixed export into one folder per source and read it back from there."""
+    """Give each source in the mixed documents a folder, so that it can be read alone.
+
+    Returns all rows as read back. Documents that name no source go to `unassigned`. Running the job
+    again replaces what it wrote before.
+    """
     mixed = read_dataset(spark, data_dir, MIXED_DATASET)
     return split_sources(mixed, Warehouse(spark, output_dir)).read()
 
@@ -110,7 +114,11 @@ def split_by_source(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stage_registered_sources(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage one run's window of every source that the latest configuration lists."""
+    """Stage, as CSV, the week before `run_date` of each source that is configured.
+
+    Users and transactions are cleaned on the way, but nothing is quarantined yet. One row per
+    source compares the rows in its window with the records in its files.
+    """
     staging = Warehouse(spark, output_dir).staging()
     names = registered_sources(read_dataset(spark, data_dir, "source_configs"))
     mixed_in = [name for name in names if name not in SOURCE_DATASETS]
@@ -132,7 +140,11 @@ def stage_schemaless_sources(
     source_names: Sequence[str] = SCHEMALESS_SOURCES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the sources without a declared schema and report how well each column is filled."""
+    """Stage sources that have no schema, with a CSV column for each field found in the week.
+
+    One row per source and column tells how many records fill it. Nested values stay JSON text, and
+    bodies that are no JSON object are quarantined.
+    """
     staging = Warehouse(spark, output_dir).staging()
     sources = _by_source(read_dataset(spark, data_dir, MIXED_DATASET), source_names, run_date)
     jobs = [partial(stage_schemaless, sources[name], name, run_date, staging) for name in sources]

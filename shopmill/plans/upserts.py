@@ -149,10 +149,13 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
     clean = partial(materialize, clean_source(documents, source_name))
     _, cleaned = in_parallel(spark, [partial(records.start, data_dir, warehouse), clean])
     merge = records.offer(cleaned, warehouse)
+    before = table.version()
     merge.apply()
+    changed = table.changed_since(before)
     return (
-        table.read()
+        table.read(changed)
         .join(merge.winners().select(records.key, "outcome"), records.key, "left")
+        .unionByName(table.read(table.folders().keys() - changed), allowMissingColumns=True)
         .select(*table.schema.names, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
     )
 
@@ -160,12 +163,20 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
 def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the cleaned transaction documents into the warehouse, rewriting only touched days."""
+    """Merge all cleaned transaction documents into `current_transaction`, by `doc_id`.
+
+    A new table starts from the history. The later version wins, and on a tie the stored one.
+    Returns the table, with each row's `outcome`: inserted, updated or kept.
+    """
     return _upsert(data_dir, CURRENT_TRANSACTIONS, Warehouse(spark, output_dir))
 
 
 def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one current row per user by merging the cleaned user documents into the warehouse."""
+    """Merge all cleaned user documents into `current_user`, which has each user once.
+
+    A new table starts from the history. The later row wins, then the greater `doc_id`. Returns the
+    table, with each row's `outcome`: inserted, updated or kept.
+    """
     return _upsert(data_dir, CURRENT_USERS, Warehouse(spark, output_dir))
 
 
@@ -176,7 +187,11 @@ def backfill_transactions(
     last_run: date = date(2024, 5, 10),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Catch up missed daily runs in two sittings: the second resumes where the first stopped."""
+    """Catch up missed daily runs in two sittings: the second resumes where the first stopped.
+
+    One row per run counts the records that it offered, how many of them were inserted, updated or
+    unchanged, and the size of `current_transaction` afterwards.
+    """
     warehouse = Warehouse(spark, output_dir)
     documents = read_dataset(spark, data_dir, "transaction_docs")
     backfill(documents, first_run, first_run + (last_run - first_run) // 2, warehouse)
@@ -186,5 +201,9 @@ def backfill_transactions(
 def compact_transaction_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the appended transactions without repeats and outdated versions."""
+    """Rebuild `current_transaction` from the history, with each record in its newest version.
+
+    One row per day accounts for its rows before: the `repeats`, the `superseded` versions, and the
+    rows left in the new table.
+    """
     return compact(read_history(spark, data_dir), Warehouse(spark, output_dir))

@@ -94,20 +94,32 @@ def rank_by_navigation(facts: DataFrame) -> DataFrame:
 
 
 def viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the five most often viewed with it, for related-product shelves."""
+    """For each product, the five others that share most sessions with it, for a related shelf.
+
+    A pair needs two shared sessions. `lift` is how many times more often it occurs than by chance.
+    """
     return related_products(read_history(spark, data_dir))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that draw largely the same visitors."""
+    """Pairs of products whose visitors overlap by 15% or more, which marks them as substitutes.
+
+    Each needs five visitors. The counts are exact, and no qualifying pair is missed.
+    """
     return similar_audiences(read_history(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of products that are often bought together, as candidates for bundles."""
+    """Every set of products, of any size, that sessions often buy together; ideas for bundles.
+
+    A set must be in two baskets and in 0.05% of all. `products` joins its ids with commas.
+    """
     return bundles(read_history(spark, data_dir))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by how central they are to the way visitors browse."""
+    """The PageRank of each viewed product, over visitors' moves from one product to the next.
+
+    Scores add up to 1. A high one marks a product that browsing keeps leading back to.
+    """
     return rank_by_navigation(read_facts(spark, data_dir))

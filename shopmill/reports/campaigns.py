@@ -230,16 +230,28 @@ def read_out_experiments(
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue credited to channels by first touch, last touch and equal shares over a week."""
+    """The revenue of each channel under three ways of crediting the visits before a purchase.
+
+    The buyer's sessions that began in the seven days before count. The first gets it all, or the
+    last, or each an equal part. Every column adds up to the whole revenue.
+    """
     return attribute_revenue(read_facts(spark, data_dir))
 
 
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much conversion visitor journeys would lose without each channel."""
+    """The share of conversions that would be lost if a channel were gone.
+
+    Each visitor's sessions are cut into journeys, which end with a purchase or with the data. A
+    Markov chain of them gives `success_without`, the chance of buying while avoiding the channel.
+    """
     return removal_effects(read_facts(spark, data_dir))
 
 
 def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment variant's purchase rate compared with its control group's."""
+    """For each experiment and variant, the users who bought within 14 days of first seeing it.
+
+    `z_score` compares the rate with that of `control` by a pooled two-proportion test. Users who
+    saw several variants of an experiment are left out of it.
+    """
     exposures = read_dataset(spark, data_dir, "ab_test_docs")
     return read_out_experiments(exposures, read_history(spark, data_dir))

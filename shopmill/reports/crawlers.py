@@ -57,15 +57,25 @@ def find_bursts(
 
 
 def flag_crawler_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User agents with their traffic and whether they contain, or lie in, a crawler token."""
+    """Every captured user agent with its documents and visitors, to review the crawler tokens.
+
+    `contains_token` marks a declared crawler. `inside_token` is the reverse test, which also holds
+    for short and empty agents.
+    """
     return traffic_by_agent(read_dataset(spark, data_dir, "transaction_docs"))
 
 
 def crawler_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's captured traffic comes from declared crawlers."""
+    """How much of each day's captured traffic comes from declared crawlers.
+
+    Every raw row counts, so this is the load that crawlers put on the ingest.
+    """
     return crawlers_by_day(read_dataset(spark, data_dir, "transaction_docs"))
 
 
 def burst_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that send requests faster than a person would, whatever agent they claim."""
+    """Addresses with ten or more records in 60 seconds, which points to a machine.
+
+    One row per address with its greatest burst, when that was first reached, and its totals.
+    """
     return find_bursts(read_facts(spark, data_dir))

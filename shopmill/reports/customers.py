@@ -196,30 +196,51 @@ def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion for every combination of country, gender, age band and membership."""
+    """Users, buyers and their ratio by any subset of country, gender, decade of age and membership.
+
+    Each user counts once, with their newest profile. `rolled_up` adds 8, 4, 2 and 1 for those
+    dimensions when they are left out, which tells a subtotal from an unknown value.
+    """
     return conversion_by_segment(read_history(spark, data_dir), read_profiles(spark, data_dir))
 
 
 def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new users are active, and buy, in the months after."""
+    """For each month of registration, the users active and buying 0, 1, 2... months later.
+
+    `retention` is the active share of all who registered in that month, including those never seen.
+    """
     return retention_by_cohort(read_history(spark, data_dir), read_profiles(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, run_date: date = HISTORY_END) -> DataFrame:
-    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
+    """Each buyer's days since buying, orders and spend, each scored by quintile with 5 the best.
+
+    An order is a session with a purchase. Buyers with equal values get equal scores.
+    """
     return score_buyers(read_facts(spark, data_dir), run_date)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str, run_date: date = HISTORY_END) -> DataFrame:
-    """Cart additions that were not bought within a day, for reminder campaigns."""
+    """The carts to send a reminder for: the user did not buy that product within 24 hours.
+
+    One row per cart addition; `bought_later_at` is set if the purchase came after all. Carts from
+    the last day before `run_date` are still undecided and left out.
+    """
     return find_abandoned_carts(read_facts(spark, data_dir), run_date)
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days until customers buy from a category again, to time refill reminders."""
+    """By category, the days between a user's purchases, which tell when a refill is due.
+
+    Purchases on one day count once. The median and the 90th percentile are exact.
+    """
     return days_between_purchases(read_facts(spark, data_dir))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts, guests and browsers stitched together, to count a household once."""
+    """Each user id with its cluster: all the ids that shared browsers connect it to.
+
+    A cluster stands for a person or household. It is named after its least user id and comes with
+    its numbers of users and visitors.
+    """
     return stitch_identities(read_history(spark, data_dir))

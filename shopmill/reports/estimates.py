@@ -154,30 +154,45 @@ def estimate_dominant_values(
 def approx_product_stats(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The product statistics with estimated session and visitor counts."""
+    """`product_stats` with sessions and visitors estimated, typically to within a percent.
+
+    Page views stay exact. No id is shuffled, which matters on a very long history.
+    """
     return estimate_product_traffic(read_history(spark, data_dir), run_date)
 
 
 def approx_visitor_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily visitor sketches per channel and estimate longer periods from them alone."""
+    """Store a daily visitor sketch per channel, and estimate reach from the sketches alone.
+
+    One row per channel and day, week, month or all time. A visitor counts once in each period.
+    """
     sketches = daily_visitor_sketches(read_history(spark, data_dir))
     stored = Warehouse(spark, output_dir).save("visitor_sketches", sketches)
     return reach_from_sketches(stored.read())
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many visitors each two categories share, for cross-selling campaigns."""
+    """For every two categories, the estimated visitors of either and of both.
+
+    A large overlap suggests cross-selling. The error is about a percent of `either_visitors`.
+    """
     return estimate_category_overlap(read_history(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper order values of each channel."""
+    """Each channel's number of orders, and their estimated 50th, 90th and 99th percentile value.
+
+    An order is all the purchases of one session through that channel.
+    """
     return estimate_order_values(read_facts(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts, addresses, agents and products that make up a percent of traffic or more."""
+    """The users, addresses, agents and products that each make up about a percent of rows or more.
+
+    Found in one scan with bounded memory. All from 1% are listed and none below 0.5%.
+    """
     columns = ["user_id", "ip", "user_agent", "product_id"]
     return estimate_dominant_values(read_history(spark, data_dir), columns)

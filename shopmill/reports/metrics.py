@@ -74,17 +74,26 @@ def conversion_by_country(transactions: DataFrame, users: DataFrame) -> DataFram
 
 
 def view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors, sessions and page views of each day, in order of day."""
+    """Visitors, sessions and page views of each day, in order of day.
+
+    Every loaded row counts, whatever its action. `stamp` is the day's text as it was loaded.
+    """
     return traffic_by_day(read_history(spark, data_dir)).orderBy("stamp")
 
 
 def product_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Sessions, visitors and page views of each product group."""
+    """Sessions, visitors and page views by main group, category and product type.
+
+    Every loaded row with a `main` counts, from the whole history. `stamp` is the month of the run.
+    """
     return traffic_by_product_group(read_history(spark, data_dir), run_date)
 
 
 def conversion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accessing and purchasing users of each country."""
+    """How many users of each country have any transaction, and how many have bought.
+
+    Guests and unknown users have a null country. A user counts once for each of their loaded rows.
+    """
     return conversion_by_country(read_history(spark, data_dir), read_users(spark, data_dir))
 
 

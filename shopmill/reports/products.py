@@ -158,32 +158,52 @@ def check_prices_charged(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and revenue at every level of the product hierarchy."""
+    """Sessions, visitors, views and revenue for the shop and each level of the product hierarchy.
+
+    `depth` runs from 0, the total, to 3, the product type. Subtotals count a session or visitor
+    once, so they are less than the sum of their parts.
+    """
     return roll_up_hierarchy(read_facts(spark, data_dir))
 
 
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly traffic, share of the shop and change from the month before."""
+    """Each category's views and visitors by month, with its `share` of that month's views.
+
+    `growth_ratio` compares the views with the calendar month before, and is null if that had none.
+    """
     return trend_by_category(read_facts(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's ten best-selling products by revenue."""
+    """The ten products with the most revenue in each country, with their numbers of buyers.
+
+    A purchase belongs to the country in its buyer's newest profile, or to null without one.
+    """
     return bestsellers_by_country(read_facts(spark, data_dir), read_profiles(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole range classed by its contribution to revenue."""
+    """Every sold or listed product with its class, to tell where stock and attention should go.
+
+    From the top, class A earns 80% of the revenue, B the next 15% and C the rest. D earns nothing.
+    """
     catalog = read_dataset(spark, data_dir, "product_docs")
     return classify_range(read_facts(spark, data_dir), catalog)
 
 
 def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, carts, purchases and revenue by depth of discount in each main group."""
+    """Views, carts, purchases and revenue by main group and discount, in bands of ten percent.
+
+    `discount_cents` is what the purchases would have cost more at list price.
+    """
     return compare_discount_bands(read_facts(spark, data_dir))
 
 
 def catalog_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases charged at another price than the catalog showed at the time."""
+    """The purchases whose price differs from the catalog's version at that moment.
+
+    The `finding` is overcharged or undercharged, or else unlisted or unpriced where the catalog had
+    no price to compare with.
+    """
     catalog = read_dataset(spark, data_dir, "product_docs")
     return check_prices_charged(read_facts(spark, data_dir), catalog)

@@ -147,22 +147,36 @@ def reconcile(documents: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def audit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each product's price text is missing, unreadable or in hundredths."""
+    """For each product, how many raw rows have a missing, unreadable or corrected price.
+
+    The range of its corrected list prices shows whether the correction brought them into line.
+    """
     return audit_price_text(read_dataset(spark, data_dir, "transaction_docs"))
 
 
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction details as dotted paths and typed values, undeclared fields included."""
+    """Every value in each version's `details`, at any depth, with its dotted `path`.
+
+    One row per value, which is in `text_value`, `number_value` or `list_values` by its type. Unlike
+    the ingest, this keeps the fields that no schema declares.
+    """
     return typed_detail_leaves(read_dataset(spark, data_dir, "transaction_docs"))
 
 
 def details_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types found in transaction details, and which of them are undeclared."""
+    """The paths and types in use in `details`, to notice when the capture service changes.
+
+    One row per path and type, with its documents and when it was first and last seen. The `status`
+    is declared, unknown, or collides if the path is also a column's name.
+    """
     return detail_fields_in_use(read_dataset(spark, data_dir, "transaction_docs"))
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the plain text columns of raw transactions and users."""
+    """One row for each plain text column of the raw transactions and users, to check a delivery.
+
+    It gives the nulls, empty and distinct values, the greatest length and the commonest value.
+    """
 
     def profile(source_name: str) -> DataFrame:
         rows = read_dataset(spark, data_dir, f"{source_name}_docs").drop("doc_id", "details")
@@ -173,11 +187,18 @@ def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after its day a record arrives, to tell when daily figures can be trusted."""
+    """For each day, how many of its records were first written 0, 1, 2... days later.
+
+    `complete_share` is the part that had come by then, and so tells when the day's figures settle.
+    """
     return arrival_lags(read_history(spark, data_dir))
 
 
 def reconcile_source_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the source documents that the warehouse lacks or holds in another version."""
+    """By day, how the newest version of each document compares between source and warehouse.
+
+    The `status` tells which side alone has it, or which is newer. `differing` counts those whose
+    user, day or action is not the same on both.
+    """
     documents = read_dataset(spark, data_dir, "transaction_docs")
     return reconcile(documents, read_history(spark, data_dir))

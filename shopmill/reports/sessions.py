@@ -153,26 +153,45 @@ def moves_between_categories(facts: DataFrame) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the session table, with each session's origin, length, depth and revenue."""
+    """Write `sessions`: one row per session with its times, rows, products and revenue.
+
+    Visitor, channel and device are those of its first row. The user is that of its last row, as a
+    guest may sign in on the way.
+    """
     sessions = summarize_sessions(read_facts(spark, data_dir))
     return Warehouse(spark, output_dir).save("sessions", sessions).read()
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels and devices compared by sessions, bounces, conversion and revenue."""
+    """Sessions, visitors and revenue by the channel and device on which sessions began.
+
+    `bounce_rate` is the share of sessions with a single row, `conversion_rate` that with a
+    purchase.
+    """
     return compare_channels(summarize_sessions(read_facts(spark, data_dir)))
 
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's activity cut into visits by inactivity, across devices and cookies."""
+    """Each user's activity on all devices, cut wherever it pauses for over 30 minutes.
+
+    One row per visit, numbered in time order, with its extent, its rows and the sessions it spans.
+    """
     return cut_into_visits(read_facts(spark, data_dir))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view, cart and purchase funnel of each category."""
+    """By category, how many viewed products were carted and then bought in the same session.
+
+    A product counts once per session, and its steps must come in that order. `cart_rate` and
+    `checkout_rate` are the shares that make each step.
+    """
     return funnel_by_category(read_facts(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How visitors move between categories, and where they enter and leave."""
+    """How often a view in one category is followed by a view in another, within a session.
+
+    A null `from_category` is a session's entry and a null `to_category` its exit. `share` is the
+    part of all moves from that category.
+    """
     return moves_between_categories(read_facts(spark, data_dir))

@@ -168,25 +168,41 @@ def unusual_days(history: DataFrame, baseline_days: int = 28, limit: float = 3.0
 
 
 def human_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic without crawlers and repeated loads, and the crawler views taken out."""
+    """Daily traffic of people, beside the `crawler_views` that were taken out.
+
+    Each record counts once. A session is a crawler's if any of its agents contains a crawler token.
+    """
     return traffic_without_crawlers(read_facts(spark, data_dir))
 
 
 def daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's buying sessions, conversion rate and revenue beside its traffic."""
+    """For each day, its sessions and visitors, those of them who bought, and the revenue.
+
+    `conversion_rate` is the share of the day's sessions that have a purchase on that day.
+    """
     return conversion_by_day(read_facts(spark, data_dir))
 
 
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active visitors on every day."""
+    """Exact distinct visitors in the 1, 7 and 30 days that end on each date with traffic.
+
+    `stickiness` is the share of the 30 days' visitors who came on the date itself.
+    """
     return active_visitors(read_history(spark, data_dir))
 
 
 def weekly_visitor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, returned and lost visitors of every week."""
+    """Where each week's visitors came from, and how many of last week's stayed away.
+
+    Weeks start on Monday. A visitor is new, retained from the week before, or returned after a gap.
+    """
     return visitor_growth(read_history(spark, data_dir))
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a channel's sessions depart sharply from its previous four weeks."""
+    """Each channel's daily sessions against its own last 28 days, to spot outages and spikes.
+
+    One row per channel and date, from the 29th day on. `is_anomaly` marks a count more than three
+    standard deviations from the mean; `z_score` is null where the 28 counts are equal.
+    """
     return unusual_days(read_history(spark, data_dir))

@@ -180,22 +180,35 @@ def keep_trending_products(
 
 
 def stream_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily traffic table, kept current from the stream."""
+    """Replay the raw transactions through `keep_daily_traffic` and return its table.
+
+    One row per day with exact visitors, sessions and views. Each version counts once.
+    """
     return traffic_table(replay_dataset(spark, data_dir, keep_daily_traffic)).read()
 
 
 def stream_conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and buyers by country, kept current from the stream and the stored users."""
+    """Replay the raw transactions through `keep_country_conversion` and return its table.
+
+    One row per country. Each user counts once, under the country in their newest stored profile.
+    """
     job = partial(keep_country_conversion, profiles=read_profiles(spark, data_dir))
     return conversion_table(replay_dataset(spark, data_dir, job)).read()
 
 
 def stream_revenue_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue from the stream, counting only each purchase's newest version."""
+    """Replay the raw transactions through `keep_daily_revenue` and return its table.
+
+    One row per day with purchases, each in its newest version. `unpriced` counts those without a
+    readable price or quantity.
+    """
     return revenue_table(replay_dataset(spark, data_dir, keep_daily_revenue)).read()
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The five most viewed products of each sliding six-hour window."""
+    """Replay the raw transactions through `keep_trending_products` and return the best `places`.
+
+    Windows last six hours and start every two. Products rank by their distinct viewers.
+    """
     ranking = trending_table(replay_dataset(spark, data_dir, keep_trending_products))
     return ranking.read().where(F.col("place") <= places).drop("day")

@@ -127,10 +127,18 @@ def keep_cart_outcomes(
 
 
 def stream_visitor_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream grouped into visits that end after thirty idle minutes."""
+    """Replay the raw transactions through `keep_visits` and return its table.
+
+    One row per visit of a browser, open ones included. Over 30 idle minutes end a visit, and a late
+    row may join two.
+    """
     return visits_table(replay_dataset(spark, data_dir, keep_visits)).read().drop("day")
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cart addition in the stream, with its purchase if that came within the hour."""
+    """Replay the raw transactions through `keep_cart_outcomes` and return its table.
+
+    One row per cart addition. `purchased_at` is null unless the session bought that product within
+    the hour.
+    """
     return carts_table(replay_dataset(spark, data_dir, keep_cart_outcomes)).read().drop("day")

@@ -35,7 +35,10 @@ def keep_current_transactions(documents: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def stream_staged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged transaction files as they arrive in waves; summarise each file by day."""
+    """Let the waiting transaction files arrive in waves, and load them by `load_arriving_files`.
+
+    Returns, from the table, the rows, sessions and purchases of each file and day.
+    """
     warehouse = Warehouse(spark)
     watch = partial(load_arriving_files, source_name="transaction", warehouse=warehouse)
     wave = F.pmod(F.crc32(F.col("file_name").cast("binary")), F.lit(DELIVERIES))
@@ -56,6 +59,9 @@ def stream_staged_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's newest accepted version, kept current from the stream."""
+    """Replay the raw transactions through `keep_current_transactions` and return its table.
+
+    One row per record: its newest version that was neither dropped nor quarantined.
+    """
     warehouse = replay_dataset(spark, data_dir, keep_current_transactions)
     return CURRENT_TRANSACTIONS.table(warehouse).read()
