@@ -23,7 +23,7 @@ def shifted(instant: Column, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def time_slice(instant: Column, width: timedelta = timedelta(hours=1)) -> Column:
+def time_slice(instant: Column, width: timedelta) -> Column:
     """The number of the slice, `width` whole seconds long, in which `instant` falls."""
     return F.floor(F.unix_seconds(instant) / int(width.total_seconds()))
 

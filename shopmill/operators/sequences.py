@@ -1,7 +1,7 @@
 """Order-dependent work on keys of any size.
 
 A plain window sends all rows of a key to one task, and one reseller account or crawler session
-can hold a third of the table. These operators cut each key into slices (by default hours), work
+can hold a third of the table. These operators cut each key into slices, usually of time, work
 within the slices in parallel, and pass only one or two rows per slice to the step that looks at
 the key as a whole. Their results equal those of the plain window.
 """
@@ -17,6 +17,14 @@ from shopmill.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
+# Narrow enough for one task to sort a hot key's slice, wide enough for one to take all its slices.
+SLICE_WIDTH = timedelta(minutes=10)
+
+
+def work_slice(instant: Column) -> Column:
+    """The slice of a key's rows, in time order, to which `instant` belongs."""
+    return time_slice(instant, SLICE_WIDTH)
+
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
@@ -29,7 +37,7 @@ def with_neighbours(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
     linked = (
-        rows.withColumn("_slice", time_slice(F.col(order[0])))
+        rows.withColumn("_slice", work_slice(F.col(order[0])))
         .withColumns(
             {"previous": F.lag(value).over(in_slice), "following": F.lead(value).over(in_slice)}
         )
@@ -101,7 +109,7 @@ def join_as_of(
     matched = accumulate(
         timeline,
         keys,
-        time_slice(F.col(time)) * direction,
+        work_slice(F.col(time)) * direction,
         [F.unix_micros(time) * direction, F.asc_nulls_first("_row")],
         {"match": F.min if forward else F.max},
     )

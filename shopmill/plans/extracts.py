@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.actions import is_purchase
-from shopmill.functions.dates import month_stamp, time_slice, utc_date
+from shopmill.functions.dates import month_stamp, utc_date
 from shopmill.functions.money import purchase_worth
-from shopmill.operators.sequences import accumulate, join_as_of, with_neighbours
+from shopmill.operators.sequences import accumulate, join_as_of, with_neighbours, work_slice
 from shopmill.operators.versions import latest
 from shopmill.sources.datasets import read_dataset, read_facts, read_history, read_users
 from shopmill.sources.scratch import materialize
@@ -28,7 +28,7 @@ def profile_periods(users: DataFrame) -> DataFrame:
         .select("user_id", "valid_from", "state.*", F.lit(1).alias("version"))
     )
     numbered = accumulate(
-        changes, ["user_id"], time_slice(F.col("valid_from")), ["valid_from"], {"version": F.sum}
+        changes, ["user_id"], work_slice(F.col("valid_from")), ["valid_from"], {"version": F.sum}
     )
     return with_neighbours(numbered, ["user_id"], ["valid_from"], "valid_from").select(
         "user_id",

@@ -9,7 +9,7 @@ from shopmill.functions.actions import is_purchase
 from shopmill.functions.dates import shifted, time_slice
 from shopmill.functions.money import purchase_worth
 from shopmill.operators.graphs import absorption_chances
-from shopmill.operators.sequences import accumulate, with_neighbours
+from shopmill.operators.sequences import accumulate, with_neighbours, work_slice
 from shopmill.reports.sessions import ROW_ORDER, in_row_order
 from shopmill.sources.datasets import read_dataset, read_facts, read_history
 from shopmill.sources.scratch import materialize
@@ -49,7 +49,7 @@ def _count_touches(facts: DataFrame, lookback: timedelta) -> DataFrame:
     return accumulate(
         touches.unionByName(lookbacks, allowMissingColumns=True),
         ["user_id"],
-        time_slice(F.col("last_updated")),
+        work_slice(F.col("last_updated")),
         ["last_updated", "entry", "doc_id"],
         {"touch_no": F.sum},
     ).drop(*ROW_ORDER)
@@ -165,7 +165,7 @@ def removal_effects(facts: DataFrame) -> DataFrame:
         accumulate(
             sessions.withColumn("successes", success),
             ["long_term"],
-            time_slice(F.col("last_updated")),
+            work_slice(F.col("last_updated")),
             ROW_ORDER,
             {"successes": F.sum},
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.actions import is_cart, is_purchase, is_view
 from shopmill.functions.dates import time_slice
 from shopmill.functions.money import purchase_worth
-from shopmill.operators.sequences import number_visits, with_neighbours
+from shopmill.operators.sequences import number_visits, with_neighbours, work_slice
 from shopmill.sources.datasets import read_facts
 from shopmill.sources.scratch import materialize
 from shopmill.sources.warehouse import Warehouse
@@ -91,17 +91,17 @@ def cut_into_visits(facts: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame
 def funnel_by_category(facts: DataFrame) -> DataFrame:
     """How many products viewed in a session were then carted, and then bought, in that session.
 
-    The earliest cart after the first view is either in the view's own hour or the first cart of
-    a later hour, so each hour is reduced to one row before a journey is looked at as a whole.
+    The earliest cart after the first view is either in the view's own slice of time or the first
+    cart of a later one, so each slice is reduced to one row before a journey is seen as a whole.
     """
     journey = ["short_term", "product_id"]
     at = F.col("last_updated")
-    viewed_at = F.min(F.when(is_view(), at)).over(Window.partitionBy(*journey, "hour"))
-    hours = (
+    viewed_at = F.min(F.when(is_view(), at)).over(Window.partitionBy(*journey, "slice"))
+    slices = (
         facts.where(F.col("product_id").isNotNull() & (is_view() | is_cart() | is_purchase()))
-        .withColumn("hour", time_slice(at))
+        .withColumn("slice", work_slice(at))
         .withColumn("viewed_at", viewed_at)
-        .groupBy(*journey, "hour")
+        .groupBy(*journey, "slice")
         .agg(
             F.min(F.when(is_view(), in_row_order("main", "category"))).alias("view"),
             F.min(F.when(is_cart(), at)).alias("cart"),
@@ -112,7 +112,7 @@ def funnel_by_category(facts: DataFrame) -> DataFrame:
     is_later = F.col("cart") >= F.col("view.last_updated")
     cart = F.when(is_later, F.col("cart")).otherwise(F.col("cart_after_view"))
     journeys = (
-        hours.withColumn("view", F.min("view").over(Window.partitionBy(*journey)))
+        slices.withColumn("view", F.min("view").over(Window.partitionBy(*journey)))
         .where(F.col("view").isNotNull())
         .groupBy(*journey, "view.main", "view.category")
         .agg(F.min(cart).alias("cart"), F.max("purchase").alias("purchase"))

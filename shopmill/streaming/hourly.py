@@ -7,11 +7,11 @@ itself, so that every row ends up either in a published hour or in the late tabl
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopmill.functions.dates import shifted, time_slice
+from shopmill.functions.dates import micros, shifted, time_slice
 from shopmill.operators.cleaning import null_empty_text
 from shopmill.parallel import in_parallel
 from shopmill.reports.metrics import count_traffic
@@ -21,9 +21,14 @@ from shopmill.streaming.runner import for_each_batch
 
 ROW_COLUMNS = """doc_id string, short_term string, long_term string, last_updated timestamp,
     hour bigint"""
+HOUR = timedelta(hours=1)
 BEFORE_ALL_HOURS = -(2**62)
 
 
+def _hour_start() -> Column:
+    return F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start")
+
+
 def hourly_table(warehouse: Warehouse) -> Table:
     """The final figures of the closed hours."""
     columns = """hour_start timestamp, access_cnts bigint, access_users bigint, page_views bigint,
@@ -51,20 +56,20 @@ def close_hours(
     """
     at, hour = F.col("last_updated"), F.col("hour")
     rows = null_empty_text(documents).select(
-        "doc_id", "short_term", "long_term", at, time_slice(at).alias("hour"), "arrived_at"
+        "doc_id", "short_term", "long_term", at, time_slice(at, HOUR).alias("hour"), "arrived_at"
     )
     hourly, late, waiting = hourly_table(warehouse), late_table(warehouse), waiting_table(warehouse)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
         last = waiting.receipts().get(receipt.writer)
         was_open_from = last.figures["open_from"] if last else BEFORE_ALL_HOURS
-        reached = time_slice(shifted(F.max(F.when(at <= F.col("arrived_at"), at)), -allowance))
+        newest = F.max(F.when(at <= F.col("arrived_at"), at))
+        reached = time_slice(shifted(newest, -allowance), HOUR)
         (open_from,) = batch.agg(F.greatest(reached, F.lit(was_open_from))).first()
 
         is_on_time = F.coalesce(hour >= was_open_from, F.lit(False))
         pending = waiting.read().union(batch.where(is_on_time).drop("arrived_at")).distinct()
-        hour_start = F.timestamp_seconds(hour * 3600).alias("hour_start")
-        closed = count_traffic(pending.where(hour < open_from), [hour_start])
+        closed = count_traffic(pending.where(hour < open_from), [_hour_start()])
         publish = partial(hourly.append, closed, receipt)
         divert = partial(late.append, batch.where(~is_on_time), receipt)
         in_parallel(warehouse.spark, [publish, divert])
@@ -76,8 +81,7 @@ def close_hours(
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:
     """The published hours, each with the number of `late_records` that it came too early for."""
-    hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
     late = late_table(warehouse).read()
-    missed = late.groupBy(hour_start).agg(F.count("*").alias("late_records"))
+    missed = late.groupBy(_hour_start()).agg(F.count("*").alias("late_records"))
     report = hourly_table(warehouse).read().join(missed, "hour_start", "left")
     return report.fillna({"late_records": 0})

@@ -21,7 +21,8 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
-    session = build_session("local[*]", SETTINGS | catalog)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", SETTINGS | catalog)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopmill.functions.dates import time_slice
 from shopmill.operators import sequences
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -41,8 +40,8 @@ def test_neighbours_are_found_across_slices(spark):
 @pytest.mark.parametrize("aggregate", [F.sum, F.max, F.min])
 def test_running_aggregates_carry_over_from_slice_to_slice(spark, aggregate):
     rows = frame(spark, COLUMNS, some_rows(2))
-    hour = time_slice(F.col("time"))
-    running = sequences.accumulate(rows, ["key"], hour, ["time", "id"], {"amount": aggregate})
+    slices = sequences.work_slice(F.col("time"))
+    running = sequences.accumulate(rows, ["key"], slices, ["time", "id"], {"amount": aggregate})
     assert_same_rows(running, rows.withColumn("amount", over_whole_key(aggregate("amount"))))
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from shopmill.plans.ingest import stage_source
 from shopmill.plans.staging import split_sources, stage_schemaless
@@ -89,6 +90,20 @@ def test_staging_transactions_reports_unreadable_prices(spark, staging):
     assert all(lines[0][0] == "doc_id" for lines in staged_files(staging, "transaction"))
 
 
+def test_a_task_that_dies_halfway_leaves_no_trace(spark, staging):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    documents = [transaction(details=details(special_price="free")) for _ in range(50)]
+    rows = frame(spark, "transaction_docs", documents).coalesce(2)
+    found = stage_source(rows.mapInArrow(die_once, rows.schema), "transaction", RUN, staging)
+    assert found == {"unreadable_prices": 50}
+    staged = [line[0] for lines in staged_files(staging, "transaction") for line in lines[1:]]
+    assert sorted(staged) == [document["doc_id"] for document in documents]
+
+
 def test_a_schemaless_source_gets_a_column_for_every_field_name(spark, staging):
     bodies = [json.dumps({"a": 1, "A": {"x": [1]}}), json.dumps({"a.b, `c`": "", "a": None}), "{"]
     values = [(f"d{number}", "web", at("05-02 10:00"), body) for number, body in enumerate(bodies)]
