@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from shopmill.catalog import Query, find_queries
 from shopmill.plans.ingest import LOADED_SOURCES
 from shopmill.plans.loading import FileLoad
+from shopmill.schemas import parse_schema
 from shopmill.session import build_session
+from shopmill.sources import files
 from shopmill.sources.csv_files import read_numbered_records
 from shopmill.sources.datasets import dataset_path, read_profiles
 from shopmill.sources.exports import read_export
-from shopmill.sources.registry import SOURCE_DATASETS
+from shopmill.sources.registry import dataset_of
 from shopmill.sources.views import register_views
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming import figures, hourly, journeys, loads
@@ -60,13 +62,13 @@ def _run(query: Query, spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> None:
-    dataset = SOURCE_DATASETS[arguments.source]
-    documents = read_export(spark, arguments.export, dataset)
-    documents.write.mode("append").parquet(dataset_path(arguments.data, dataset))
+    target = dataset_path(arguments.data, dataset_of(arguments.source))
+    read_export(spark, arguments.export, arguments.source).write.mode("append").parquet(target)
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
-    load = FileLoad(Warehouse(spark, arguments.warehouse), arguments.source)
+    layout = parse_schema(files.read_text(spark, arguments.schema)) if arguments.schema else None
+    load = FileLoad(Warehouse(spark, arguments.warehouse), arguments.source, layout)
     records = read_numbered_records(spark, arguments.landing, load.layout)
     load.take_good_files(records).orderBy("status", "file_name").show(truncate=False)
 
@@ -123,13 +125,14 @@ def build_parser() -> ArgumentParser:
     _add_queries(commands.add_parser("run", help="run a batch job, report or model"))
 
     take = commands.add_parser("import", help="add an export of the document store to its dataset")
-    take.add_argument("source", choices=SOURCE_DATASETS)
+    take.add_argument("source", help="transaction, user, product, ab-test or any other")
     take.add_argument("--export", required=True, help="a file or folder of JSON lines")
     take.add_argument("--data", required=True, help="the folder that holds the datasets")
     take.set_defaults(action=_import)
 
     load = commands.add_parser("load", help="load each delivered CSV file whole or not at all")
     load.add_argument("source", choices=LOADED_SOURCES)
+    load.add_argument("--schema", help="a JSON schema file, if the files have another layout")
     load.set_defaults(action=_load)
 
     watch = commands.add_parser("watch", help="keep a table current from arriving files")

@@ -30,51 +30,44 @@ def _unpack(members: pa.ChunkedArray) -> tuple[pa.ListArray, np.ndarray]:
     return pa.ListArray.from_arrays(lists.offsets, slots), least_by_slot
 
 
-def _add_up(rows: pa.ListArray, columns: pa.ListArray, shape: tuple[int, int]) -> np.ndarray:
+def _add_up(rows: pa.ListArray, columns: pa.ListArray, height: int, width: int) -> np.ndarray:
     """For each cell, the number of groups that hold both its row and its column."""
     row_slots = rows.flatten().to_numpy()
     group_of = rows.value_parent_indices().to_numpy()
-    widths = columns.value_lengths().to_numpy()[group_of]
-    step_of = np.cumsum(widths, dtype=np.int64) // CELLS_PER_STEP
-    counts = np.zeros(shape, np.int64)
-    for step in np.split(np.arange(len(widths)), np.flatnonzero(np.diff(step_of)) + 1):
-        cells = np.repeat(row_slots[step] * shape[1], widths[step])
+    partners = columns.value_lengths().to_numpy()[group_of]
+    step_of = np.cumsum(partners, dtype=np.int64) // CELLS_PER_STEP
+    counts = np.zeros(height * width, np.int64)
+    for step in np.split(np.arange(len(partners)), np.flatnonzero(np.diff(step_of)) + 1):
+        cells = np.repeat(row_slots[step] * width, partners[step])
         cells += columns.take(group_of[step]).flatten().to_numpy()
-        counts += np.bincount(cells, minlength=counts.size).reshape(shape)
-    return counts
+        np.add.at(counts, cells, 1)
+    return counts.reshape(height, width)
 
 
-def _as_rows(counts: np.ndarray, block: int, other_block: int, best: int | None) -> pa.Table:
-    """The cells that are not zero; with `best`, only the greatest few of each row."""
-    keep = counts > 0
-    if best is not None:
-        beaten = np.argsort(-counts, axis=1, kind="stable")[:, best:]
-        np.put_along_axis(keep, beaten, False, axis=1)
-    rows, columns = np.nonzero(keep)
-    return pa.table(
-        {
-            "id": (block << SLOT_BITS) + rows,
-            "partner_id": (other_block << SLOT_BITS) + columns,
-            "shared": counts[keep],
-        }
-    )
+def _best_of_each(pairs: pa.Table, best: int) -> pa.Table:
+    """The `best` rows of each item: the greatest counts, and of equal ones the first partners."""
+    order = [("id", "ascending"), ("shared", "descending"), ("partner_id", "ascending")]
+    ranked = pairs.sort_by(order)
+    ids = ranked["id"].to_numpy()
+    return ranked.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < best)
 
 
 def count_tile(key: tuple, groups: pa.Table, best: int | None) -> pa.Table:
     """The counts of one shard of a tile, from each group's `members` and `other_members`."""
     block, other_block, shards, _ = (part.as_py() for part in key)
-    rows, row_least = _unpack(groups["members"])
-    columns, column_least = _unpack(groups["other_members"])
-    counts = _add_up(rows, columns, (len(row_least), len(column_least)))
+    members, row_least = _unpack(groups["members"])
+    other_members, column_least = _unpack(groups["other_members"])
+    counts = _add_up(members, other_members, len(row_least), len(column_least))
 
     # Only the counts of an unsharded tile are final, so only they can be ruled out here.
-    if shards == 1:
-        counts[counts < np.maximum.outer(row_least, column_least)] = 0
+    is_final = shards == 1
+    matters = (counts >= row_least[:, None]) & (counts >= column_least) if is_final else counts > 0
+    rows, columns = np.divmod(np.flatnonzero(matters), len(column_least))
+    ids, partner_ids = (block << SLOT_BITS) + rows, (other_block << SLOT_BITS) + columns
+    pairs = pa.table({"id": ids, "partner_id": partner_ids, "shared": counts[rows, columns]})
+    if block != other_block:
+        mirrored = pa.table({"id": partner_ids, "partner_id": ids, "shared": pairs["shared"]})
+        pairs = pa.concat_tables([pairs, mirrored])
     else:
-        best = None
-
-    if block == other_block:
-        np.fill_diagonal(counts, 0)
-        return _as_rows(counts, block, block, best)
-    mirrored = _as_rows(counts.T, other_block, block, best)
-    return pa.concat_tables([_as_rows(counts, block, other_block, best), mirrored])
+        pairs = pairs.filter(rows != columns)
+    return _best_of_each(pairs, best) if is_final and best is not None else pairs

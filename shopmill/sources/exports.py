@@ -11,6 +11,7 @@ from shopmill.functions.text import to_integer
 from shopmill.operators.documents import with_json_fields
 from shopmill.operators.validation import READERS
 from shopmill.sources.datasets import dataset_schema
+from shopmill.sources.registry import MIXED_DATASET, dataset_of
 
 
 def _unwrapped(text: Column, wrapper: str) -> Column:
@@ -33,12 +34,15 @@ def _value(field: T.StructField) -> Column:
     return READERS[field.dataType](_unwrapped(text, "$numberLong"))
 
 
-def read_export(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The documents at `path` with the columns of `dataset`. Nested values stay JSON text.
+def read_export(spark: SparkSession, path: str, source_name: str) -> DataFrame:
+    """The documents at `path` as rows of their source's dataset. Nested values stay JSON text.
 
     A value of the wrong type becomes null, for the load to quarantine. A line that is no document
     means that the export is damaged, and fails the job.
     """
+    dataset = dataset_of(source_name)
+    columns = {field.name: _value(field) for field in dataset_schema(dataset)}
+    if dataset == MIXED_DATASET:
+        columns |= {"source_name": F.lit(source_name), "body": F.col("value")}
     lines = spark.read.text(path).where(F.trim("value") != "")
-    columns = [_value(field).alias(field.name) for field in dataset_schema(dataset)]
-    return with_json_fields(lines, "value").select(columns)
+    return with_json_fields(lines, "value").withColumns(columns).select(*columns)

@@ -13,6 +13,11 @@ SOURCE_DATASETS = {
 MIXED_DATASET = "mixed_docs"
 
 
+def dataset_of(source_name: str) -> str:
+    """The dataset that holds a source's documents."""
+    return SOURCE_DATASETS.get(source_name, MIXED_DATASET)
+
+
 def registered_sources(configs: DataFrame, config_name: str = "sources") -> list[str]:
     """The distinct sources that the last configuration of that name lists, if there is one."""
     named = configs.where(F.col("name") == config_name)

@@ -63,8 +63,9 @@ def _extend_visits(visits: Table, idle: timedelta, rows: DataFrame, receipt: Rec
         *[F.max(name).alias(name) for name in ("ended_at", "day")],
         *[F.sum(name).alias(name) for name in ("records", "purchases")],
     )
-    touched = visits.partitions_of(parts)
-    others = visits.read(touched).join(parts, ["long_term", "started_at"], "left_anti")
+    replaced = parts.where(F.col("slice").isNull())
+    touched = visits.partitions_of(replaced)
+    others = visits.read(touched).join(replaced, ["long_term", "started_at"], "left_anti")
     visits.replace(others.unionByName(fused.drop("visit_no")), touched, receipt)
 
 

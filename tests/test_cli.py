@@ -1,11 +1,13 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 
 from shopmill import cli
 from shopmill.sources.datasets import read_dataset
+from shopmill.sources.registry import dataset_of
 from tests.support import assert_same_rows, at, transaction, user, write_datasets, write_rows
 
 
@@ -37,7 +39,7 @@ def test_exports_become_datasets(spark, shopmill, tmp_path):
         export = tmp_path / f"{source}.json"
         export.write_text("".join(f"{json.dumps(document)}\n\n" for document in documents))
         shopmill("import", source, "--export", export, "--data", tmp_path)
-        return read_dataset(spark, str(tmp_path), f"{source}_docs")
+        return read_dataset(spark, str(tmp_path), dataset_of(source))
 
     written = {"_id": {"$oid": "a1"}, "last_updated": {"$date": "2024-05-02T10:00:00.250Z"}}
     transactions = imported("transaction", written | {"details": {"main": "a", "box": {"ml": 5}}})
@@ -51,6 +53,9 @@ def test_exports_become_datasets(spark, shopmill, tmp_path):
         users.select("doc_id", "age", "membership", "register_date"),
         [("a1", 70, None, at("12-31 23:59:59").replace(year=1969)), ("b", None, True, None)],
     )
+    page = written | {"url": "/home"}
+    mixed = [("a1", "website", at("05-02 10:00:00.250"), json.dumps(page))]
+    assert_same_rows(imported("website", page), mixed)
     with pytest.raises(Exception, match="not a document"):
         imported("user", ["no", "object"])
 
@@ -74,6 +79,16 @@ def test_delivered_files_are_loaded_and_the_ledger_is_shown(shopmill, warehouse,
     assert warehouse.read("user_file").first().last_updated == "b"
 
 
+def test_files_may_be_loaded_by_a_schema_of_ones_own(shopmill, warehouse, tmp_path):
+    landing, schema = tmp_path / "landing", tmp_path / "schema.json"
+    landing.mkdir()
+    (landing / "a.csv").write_text("header\nu1,1990-02-03\n")
+    schema.write_text('[{"name": "id", "type": "STRING"}, {"name": "born", "type": "DATE"}]')
+    places = ["--landing", landing, "--warehouse", warehouse.root]
+    shopmill("load", "user", "--schema", schema, *places)
+    assert_same_rows(warehouse.read("user_file"), [("u1", date(1990, 2, 3), "a.csv")])
+
+
 def test_a_stream_takes_new_files_and_leaves_superseded_folders(shopmill, warehouse, tmp_path):
     landing = tmp_path / "landing"
     for name in ("a.parquet", "b.parquet"):
