@@ -114,8 +114,8 @@ def _contributions(documents: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """What the newest versions in `batch` add to their days, less what those they replace added."""
+def _corrections(known: DataFrame, newest: DataFrame) -> DataFrame:
+    """What a batch's `newest` versions add to their days, less what those they replace added."""
 
     def signed(side: str, sign: int) -> Column:
         figures = [(F.col(f"{side}.{name}") * sign).alias(name) for name in REVENUE_FIGURES]
@@ -123,8 +123,7 @@ def _corrections(known: DataFrame, batch: DataFrame) -> DataFrame:
 
     known_time = F.col("old.last_updated")
     return (
-        current_records(batch)
-        .alias("new")
+        newest.alias("new")
         .join(current_records(known).alias("old"), "doc_id", "left")
         .where(known_time.isNull() | (F.col("new.last_updated") > known_time))
         .select(F.inline(F.array(signed("new", 1), signed("old", -1))))
@@ -141,9 +140,10 @@ def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStream
     revenue, totals = revenue_table(warehouse), dict.fromkeys(REVENUE_FIGURES, F.sum)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
-        changes = _corrections(stored_rows(ledger, batch, "doc_id"), batch)
+        newest = current_records(batch)
+        changes = _corrections(stored_rows(ledger, batch, "doc_id"), newest)
         fold_into(revenue, changes, totals, receipt, keep=F.col("purchases") > 0)
-        ledger.append(batch, receipt)
+        ledger.append(newest, receipt)
 
     return for_each_batch(contributions, warehouse, "live_revenue", apply)
 

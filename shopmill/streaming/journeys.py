@@ -114,7 +114,7 @@ def keep_cart_outcomes(
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
         days = seen.partitions_of(batch.select(F.explode(nearby_days).alias("day")))
-        keys = batch.select("short_term", "product_id").distinct()
+        keys = materialize(batch.select("short_term", "product_id").distinct())
         related = seen.read(days).join(keys, keys.columns, "left_semi").unionByName(batch)
 
         def settle() -> None:

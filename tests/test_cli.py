@@ -99,6 +99,16 @@ def test_a_stream_takes_new_files_and_leaves_superseded_folders(shopmill, wareho
     assert superseded.startswith(f"{warehouse.root}/live_view_stats/data/")
 
 
+def test_the_conversion_stream_needs_the_stored_users(shopmill, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    write_rows(landing / "a.parquet", "transaction_docs", [transaction()])
+    command = ["watch", "conversion", "--landing", landing, "--warehouse", warehouse.root]
+    with pytest.raises(SystemExit, match="--data"):
+        shopmill(*command)
+    shopmill(*command, "--data", write_datasets(tmp_path / "data", user_history=[user()]))
+    assert_same_rows(warehouse.read("live_conversion_stats"), [("Korea", 1, 0)])
+
+
 def test_an_unknown_query_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["run", "no_such_query", "--data", "anywhere"])
