@@ -38,40 +38,36 @@ def lift_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame
     return with_json_fields(rows, column).withColumns(lifted).drop(column, "fields")
 
 
+def _is_ambiguous(text: Column) -> Column:
+    """A member with this text may be a string, as in `"12"`, or something else, as in `12`."""
+    return text.isin("true", "false") | F.substring(text, 1, 1).isin(*"{[-0123456789")
+
+
 def _json_type(text: Column, value: Column) -> Column:
-    """The JSON type of a member. Its `text` tells, unless the variant `value` is a string."""
-    first = F.substring(text, 1, 1)
+    """The JSON type of a member. Its variant `value` is needed only if its `text` is ambiguous."""
     return (
         F.when(text.isNull(), "null")
-        .when(~first.isin(*"{[tf-0123456789"), "string")
+        .when(~_is_ambiguous(text), "string")
         .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
 def _members(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per direct member of each object in `text`, its name appended to `path`."""
-    typed = F.from_json("text", "map<string,variant>", STRICT_JSON)
+    variants = F.from_json("text", "map<string,variant>", STRICT_JSON)
+    json_type = _json_type(F.col("text"), F.col("variants")[F.col("name")])
     return (
         with_json_fields(objects, "text")
-        .select(
-            *keep,
-            "path",
-            F.inline(
-                F.arrays_zip(
-                    F.map_keys("fields").alias("name"),
-                    F.map_values("fields").alias("text"),
-                    F.map_values(typed).alias("value"),
-                )
-            ),
-        )
+        .withColumn("variants", F.when(F.exists(F.map_values("fields"), _is_ambiguous), variants))
+        .select(*keep, "path", "variants", F.explode("fields").alias("name", "text"))
         .select(
             *keep,
             F.concat_ws(".", "path", "name").alias("path"),
-            once(_json_type(F.col("text"), F.col("value"))).alias("json_type"),
+            once(json_type).alias("json_type"),
             "text",
         )
     )
