@@ -72,23 +72,33 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by someone else")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
-    """Create the file `path` so that readers see all of it or nothing. It must not exist yet."""
-    draft = f"{draft_folder}/_draft-{uuid4().hex}"
-    system, location = _locate(spark, draft)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create the file `path`, which must not exist yet."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
+    """Create the file `path` so that readers see all of it or nothing. It must not exist yet."""
+    draft = f"{draft_folder}/_draft-{uuid4().hex}"
+    write_bytes(spark, draft, text.encode("utf-8"))
     move(spark, draft, path)
