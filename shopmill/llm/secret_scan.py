@@ -108,7 +108,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     def slide_over(symbols: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
             counts, entering, leaving = before["counts"], symbols[at], F.get(symbols, at - window)
-            lost = F.coalesce(gains[counts[leaving] - 1], F.lit(0))
+            lost = F.when(at >= window, gains[counts[leaving] - 1]).otherwise(0)
             gained = gains[counts[entering] - entering.eqNullSafe(leaving).cast("int")]
             recounted = F.transform(
                 counts,
@@ -123,7 +123,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         places = F.sequence(F.lit(0), F.size(symbols) - 1)
         return F.aggregate(places, empty, step, lambda end: F.least(end["lowest"], end["current"]))
 
-    symbols = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one) - 1)
+    alphabet = F.lit(characters.alphabet)
+    symbols = F.transform(F.split(run, ""), lambda one: F.instr(alphabet, one) - 1)
     return math.log2(window) - let(symbols, slide_over) / (SCALE * window)
 
 
