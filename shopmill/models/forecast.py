@@ -32,13 +32,28 @@ def _weekly_rhythm(past: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_line(level: Column, weight: Column) -> tuple[Column, Column]:
+    """Aggregates for the intercept and slope over `day` of the `level`s that are not null."""
+
+    def mean(value: Column) -> Column:
+        counted = F.when(level.isNotNull(), weight)
+        return F.try_divide(F.sum(counted * value), F.sum(counted))
+
+    day = F.col("day").cast("double")
+    covariance = mean(day * level) - mean(day) * mean(level)
+    fitted = F.try_divide(covariance, mean(day * day) - mean(day) ** 2)
+    slope = F.coalesce(F.when(F.count(level) > 1, fitted), F.lit(0.0))
+    return mean(level) - slope * mean(day), slope
+
+
 def forecast_sessions(
-    history: DataFrame, first_day: date, days: int = 14, training_weeks: int = 16
+    history: DataFrame, first_day: date, days: int = 14, half_life_days: float = 112
 ) -> DataFrame:
     """The `forecast` and the true `sessions` of each main group on `days` from `first_day`.
 
     The rhythm is pooled over the shop, as one group's counts are too noisy for seven factors.
     The trend is a straight line through a group's usual days once the rhythm is divided out.
+    Every earlier day counts in it, with a weight that halves every `half_life_days`.
     """
     day = F.col("day")
     daily = sessions_by_day(history.where(F.col("main").isNotNull()), "main").select(
@@ -46,18 +61,15 @@ def forecast_sessions(
     )
     known = daily.where(day < 0)
     mains = known.select("main").distinct()
-    start = F.greatest(known.agg(F.min(day)).scalar(), F.lit(-7 * training_weeks))
-    past = _filled(known, mains, F.sequence(start, F.lit(-1)))
+    past = _filled(known, mains, F.sequence(known.agg(F.min(day)).scalar(), F.lit(-1)))
 
     rhythm = _weekly_rhythm(past)
     level = F.when(F.col("is_usual"), F.col("sessions") / F.col("factor"))
+    intercept, slope = _weighted_line(level, F.pow(F.lit(2.0), day / half_life_days))
     trends = (
         past.join(rhythm, "day")
         .groupBy("main")
-        .agg(
-            F.coalesce(F.regr_intercept(level, day), F.avg("sessions")).alias("intercept"),
-            F.coalesce(F.regr_slope(level, day), F.lit(0.0)).alias("slope"),
-        )
+        .agg(F.coalesce(intercept, F.avg("sessions")).alias("intercept"), slope.alias("slope"))
     )
     weekday = F.pmod(day, F.lit(7)).alias("weekday")
     forecast = (F.col("intercept") + F.col("slope") * day) * F.coalesce("factor", F.lit(1.0))
@@ -77,7 +89,7 @@ def forecast_sessions(
 def traffic_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 17)
 ) -> DataFrame:
-    """Each main group's sessions on the 14 days from `first_day`, forecast from earlier days.
+    """Each main group's sessions on the 14 days from `first_day`, forecast from all earlier days.
 
     `sessions` stands beside the `forecast` as far as the history already has it, and is 0 beyond.
     """

@@ -1,7 +1,7 @@
 """Models are judged on held-out data, and nothing after their cutoff may reach them."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -182,6 +182,20 @@ def test_the_forecast_covers_silent_days_and_ignores_the_future(spark, awkward_d
     )
 
 
+def test_the_oldest_of_300_days_move_the_forecast(spark):
+    first_day = date(2024, 4, 17)
+    rows = [
+        transaction(main=main, access_day=f"{first_day - timedelta(ago)}", short_term=f"s{number}")
+        for main, long_ago in [("steady", 4), ("grown", 1), ("shrunk", 7)]
+        for ago in range(1, 301)
+        for number in range(long_ago if ago > 250 else 4)
+    ]
+    found = forecast.forecast_sessions(frame(spark, "transaction_history", rows), first_day, days=1)
+    level = dict(tuples(found.select("main", "forecast")))
+    assert level["steady"] == pytest.approx(4)
+    assert level["shrunk"] < 3.9 and level["grown"] > 4.1
+
+
 def test_discount_fits_solve_the_likelihood_equations(spark, awkward_dir):
     observations = []
     for (_, product), rows in grouped(fact_rows(awkward_dir), "short_term", "product_id").items():
