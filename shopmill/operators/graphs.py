@@ -1,18 +1,15 @@
 """Graph algorithms as repeated joins. Edges are rows of `src` and `dst`."""
 
 import itertools
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.sources.scratch import materialize
 
-JUMP = -1
 STEPS_PER_CHECK = 6
-MAX_DENSE_STATES = 1000
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -60,40 +57,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.select("node", F.col("leader").alias("component"))
 
 
-def _walk_chances(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
-    """One step of the walk between node ids, with an extra node `JUMP`.
+@contextmanager
+def _walk_chances(edges: DataFrame) -> Iterator[DataFrame]:
+    """Each edge's `chance`, partitioned by `src` once and kept so for all steps of a walk.
 
-    `JUMP` holds the share that is spread evenly over all nodes, and so moves on as the average
-    node does. With it a step is one join and one sum, without any global total.
+    A partition that is lost with its executor is made again from shared storage.
     """
-    for end in ("src", "dst"):
-        ids = nodes.select(F.col("node").alias(end), "id")
-        edges = edges.join(ids, end).withColumn(end, F.col("id")).drop("id")
-    chance = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    follows = edges.select("src", "dst", chance.alias("chance"))
-    jumps = (
-        nodes.select(F.col("id").alias("src"), F.lit(1.0).alias("chance"))
-        .union(follows.select("src", -F.col("chance")))
-        .groupBy("src")
-        .agg(F.lit(JUMP).alias("dst"), F.sum("chance").alias("chance"))
-    )
-    steps = follows.unionByName(jumps)
-    average = steps.groupBy("dst").agg((F.sum("chance") / size).alias("chance"))
-    return materialize(steps.unionByName(average.withColumn("src", F.lit(JUMP))))
-
-
-def _step(shares: DataFrame, chances: DataFrame) -> DataFrame:
-    """Each node's `share` one step of the walk later."""
-    return (
-        chances.join(shares.toDF("src", "share"), "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-    )
+    chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
+    chances = materialize(edges).select("src", "dst", chance.alias("chance")).persist()
+    try:
+        yield chances
+    finally:
+        chances.unpersist()
 
 
 def _distance(shares: DataFrame, others: DataFrame) -> float:
     """The differences between each node's two shares, added up."""
-    changes = shares.union(others.select("id", -F.col("share"))).groupBy("id").sum("share")
+    changes = shares.union(others.select("src", -F.col("share"))).groupBy("src").sum("share")
     return changes.agg(F.sum(F.abs("sum(share)"))).first()[0] or 0.0
 
 
@@ -103,79 +83,79 @@ def pagerank(
     """Add `score` to distinct `node` rows: their long-run share of a random walk.
 
     The walk follows an edge in proportion to its `weight` with probability `damping`. Otherwise,
-    and always from a node without edges, it jumps to any node. Iteration ends when several steps
-    together change the shares by less than `tolerance` in all.
+    and always from a node without edges, it jumps to any node. What arrives by jumps is the same
+    everywhere, so it is one number, which is renewed every few steps. Iteration ends when those
+    steps together change the shares by less than `tolerance` in all.
     """
-    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    sources = edges.select(F.col("src").alias("node"), F.lit(1).alias("_has_edges")).distinct()
+    nodes = materialize(nodes.join(sources, "node", "left"))
     size = max(nodes.count(), 1)
-    chances = _walk_chances(nodes, edges, damping, size)
-    shares = nodes.sparkSession.range(JUMP, JUMP + 1, 1, 1).withColumn("share", F.lit(1.0))
-    while True:
-        before, shares = shares, materialize(reduce(_step, [chances] * STEPS_PER_CHECK, shares))
-        if _distance(shares, before) <= tolerance:
-            break
-    spread = shares.where(F.col("id") == JUMP).select(F.col("share") / size).scalar()
-    scored = nodes.join(shares, "id", "left")
-    return scored.withColumn("score", F.coalesce("share", F.lit(0.0)) + spread).drop("id", "share")
-
-
-def _solve_densely(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Invert the chain's matrix; the caller has checked that it is small."""
-    listed = states.orderBy("state").collect()
-    place = {row.state: index for index, row in enumerate(listed)}
-    matrix = np.eye(len(listed))
-    for src, dst, chance in moves.collect():
-        matrix[place[src], place[dst]] -= chance
-    visits = np.linalg.inv(matrix)
-    solution = {
-        "state": pa.array(place, pa.string()),
-        "reach": np.array([row.starts for row in listed]) @ visits / np.diag(visits),
-        "success": visits @ np.array([row.succeeds for row in listed]),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _solve_by_joins(moves: DataFrame, states: DataFrame, tolerance: float = 1e-13) -> DataFrame:
-    """Sum the powers of the chain's matrix, doubling the length of the walks with each pass."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("src", "via", "first").join(right.toDF("via", "dst", "second"), "via")
-        return joined.select("src", "dst", (F.col("first") * F.col("second")).alias("chance"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("src", "dst").agg(F.sum("chance").alias("chance")))
-
-    visits = states.select("state", "state", F.lit(1.0)).toDF("src", "dst", "chance")
-    while not moves.where(F.col("chance") > tolerance).isEmpty():
-        visits = summed(visits.union(product(moves, visits)))
-        moves = summed(product(moves, moves))
-    ends = visits.toDF("origin", "state", "visits").join(states.drop("starts"), "state")
-    per_origin = ends.groupBy(F.col("origin").alias("state")).agg(
-        F.sum(F.col("visits") * F.col("succeeds")).alias("success"),
-        F.sum(F.when(F.col("origin") == F.col("state"), F.col("visits"))).alias("returns"),
-    )
-    arrivals = product(states.select(F.lit(""), "state", "starts"), visits)
-    arrivals = arrivals.groupBy(F.col("dst").alias("state")).agg(F.sum("chance").alias("arrivals"))
-    return per_origin.join(arrivals, "state").select(
-        "state", (F.col("arrivals") / F.col("returns")).alias("reach"), "success"
+    shares = nodes.select(F.col("node").alias("src"), F.lit(1 / size).alias("share"))
+    before = None
+    with _walk_chances(edges) as chances:
+        while True:
+            placed = shares.toDF("node", "share").join(nodes, "node")
+            sums = placed.agg(F.sum("share"), F.sum(F.col("share") * F.col("_has_edges"))).first()
+            total, following = sums[0] or 1.0, damping * (sums[1] or 0.0)
+            shares = shares.withColumn("share", F.col("share") / total)
+            if before is not None and _distance(shares, before) <= tolerance:
+                break
+            before, jumps = shares, nodes.select("node", F.lit((1 - following / total) / size))
+            for _ in range(STEPS_PER_CHECK):
+                moved = (damping * F.col("share") * F.col("chance")).alias("share")
+                arrivals = chances.join(shares, "src").select(F.col("dst").alias("src"), moved)
+                shares = arrivals.union(jumps).groupBy("src").agg(F.sum("share").alias("share"))
+            shares = materialize(shares)
+    return nodes.join(shares.toDF("node", "score"), "node").drop("_has_edges")
+
+
+def _foresee(before: DataFrame, after: DataFrame, goal: str) -> DataFrame:
+    """Each walk's final `success`, if what is under way keeps shrinking as it just has.
+
+    That is exact once the walk's spread over the states is steady; `doubt` tells how far it is not.
+    """
+    old, new, won = F.zeroifnull("old"), F.zeroifnull("share"), F.col("src") == goal
+    walk = Window.partitionBy("removed")
+    under_way = [F.sum(F.when(~won, share)).over(walk) for share in (new, old)]
+    kept = F.col("kept")
+    return (
+        after.unionByName(before.withColumnRenamed("share", "old"), allowMissingColumns=True)
+        .groupBy("removed", "src")
+        .agg(F.sum("old").alias("old"), F.sum("share").alias("share"))
+        .withColumn("kept", F.least(F.zeroifnull(F.try_divide(*under_way)), F.lit(1 - 1e-15)))
+        .groupBy("removed")
+        .agg(
+            F.sum(F.when(won, new + (new - old) * kept / (1 - kept)).otherwise(0)).alias("success"),
+            F.sum(F.when(~won, F.abs(new - kept * old)).otherwise(0)).alias("doubt"),
+        )
     )
 
 
-def absorption_chances(
-    edges: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
+def success_without_each_state(
+    edges: DataFrame, start: str, goal: str, tolerance: float = 1e-12
 ) -> DataFrame:
     """Solve the absorbing Markov chain whose moves were seen `weight` times each.
 
-    For each `state` that can be left, `reach` is the chance that a walk from `start` ever enters
-    it and `success` the chance that a walk from it ends in `goal`.
+    For each `removed` state, `success` is the chance of getting from `start` to `goal` without
+    entering it. No move enters `start`, so its row has the unrestricted chance. All these walks
+    advance together, as one sparse table of (removed state, state) joined with the edges.
     """
-    chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    chances = materialize(edges.select("src", "dst", chance.alias("chance")))
-    states = (
-        chances.groupBy(F.col("src").alias("state"))
-        .agg(F.sum(F.when(F.col("dst") == goal, F.col("chance")).otherwise(0.0)).alias("succeeds"))
-        .withColumn("starts", (F.col("state") == start).cast("double"))
-    )
-    moves = chances.join(states.select(F.col("state").alias("dst")), "dst", "left_semi")
-    solve = _solve_densely if states.count() <= max_dense_states else _solve_by_joins
-    return solve(moves.select("src", "dst", "chance"), states)
+    stay = edges.sparkSession.range(1).select(F.lit(goal), F.lit(goal), F.lit(1))
+    # Lingering in a state changes no outcome, so it is left out, which speeds up convergence.
+    moves = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight").union(stay)
+    with _walk_chances(moves) as chances:
+        states = chances.where(F.col("src") != goal).select(F.col("src").alias("removed"))
+        walks = states.distinct().withColumns({"src": F.lit(start), "share": F.lit(1.0)})
+        while True:
+            before = walks
+            for _ in range(STEPS_PER_CHECK):
+                walks = (
+                    walks.join(chances, "src")
+                    .where(F.col("dst") != F.col("removed"))
+                    .groupBy("removed", F.col("dst").alias("src"))
+                    .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+                )
+            walks = materialize(walks)
+            outlook = materialize(_foresee(before, walks, goal))
+            if outlook.where(F.col("doubt") > tolerance).isEmpty():
+                return outlook.drop("doubt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.actions import is_purchase
 from shopmill.functions.dates import shifted, time_slice
 from shopmill.functions.money import purchase_worth
-from shopmill.operators.graphs import absorption_chances
+from shopmill.operators.graphs import success_without_each_state
 from shopmill.operators.sequences import accumulate, with_neighbours, work_slice
 from shopmill.reports.sessions import ROW_ORDER, in_row_order
 from shopmill.sources.datasets import read_dataset, read_facts, read_history
@@ -22,18 +22,16 @@ LOOKBACK_OPENS, TOUCH, LOOKBACK_CLOSES = range(3)
 
 def _count_touches(facts: DataFrame, lookback: timedelta) -> DataFrame:
     """Each user's touches and both ends of each purchase's lookback, with the `touch_no` so far."""
-    rows = materialize(
-        facts.select(
-            "user_id",
-            "short_term",
-            "source",
-            *ROW_ORDER,
-            F.when(is_purchase(), purchase_worth()).alias("worth"),
+    checkout = F.when(is_purchase(), F.struct("source", F.col("last_updated").alias("bought_at")))
+    # One row for each checkout of a session, and one for all its other rows.
+    parts = materialize(
+        facts.groupBy("user_id", "short_term", checkout.alias("checkout")).agg(
+            F.min(in_row_order("source")).alias("first"), F.sum(purchase_worth()).alias("worth")
         )
     )
     touches = (
-        rows.groupBy("user_id", "short_term")
-        .agg(F.min(in_row_order("source")).alias("first"))
+        parts.groupBy("user_id", "short_term")
+        .agg(F.min("first").alias("first"))
         .select("user_id", "first.*", F.lit(TOUCH).alias("entry"), F.lit(1).alias("touch_no"))
     )
     bought_at = F.col("bought_at")
@@ -41,8 +39,8 @@ def _count_touches(facts: DataFrame, lookback: timedelta) -> DataFrame:
         F.lit(LOOKBACK_OPENS), shifted(bought_at, -lookback), F.lit(LOOKBACK_CLOSES), bought_at
     )
     lookbacks = (
-        rows.where(F.col("worth").isNotNull())
-        .groupBy("user_id", "source", F.col("last_updated").alias("bought_at"))
+        parts.where(F.col("checkout").isNotNull())
+        .groupBy("user_id", "checkout.source", "checkout.bought_at")
         .agg(F.sum("worth").alias("worth"))
         .select("*", F.explode(ends).alias("entry", "last_updated"), F.lit(0).alias("touch_no"))
     )
@@ -147,11 +145,7 @@ def _journey_moves(sessions: DataFrame) -> DataFrame:
 
 
 def removal_effects(facts: DataFrame) -> DataFrame:
-    """The share of conversions that a Markov chain of journeys loses without each channel.
-
-    What is lost is the chance of ever reaching the channel times that of succeeding from there,
-    so one solution of the chain serves all channels.
-    """
+    """The share of conversions that a Markov chain of journeys loses without each channel."""
     sessions = materialize(
         facts.groupBy("short_term")
         .agg(
@@ -172,14 +166,14 @@ def removal_effects(facts: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.count_distinct("long_term", F.col("successes") - success).alias("journeys"))
     )
-    chain = absorption_chances(_journey_moves(sessions), "start", "success")
-    overall = chain.where(F.col("state") == "start").select("success").scalar()
-    lost = F.least(F.col("reach") * F.col("success"), overall)
-    return journeys.join(chain, _channel_state(F.col("source")) == F.col("state")).select(
+    chain = success_without_each_state(_journey_moves(sessions), "start", "success")
+    overall = chain.where(F.col("removed") == "start").select("success").scalar()
+    without = F.least("success", overall)
+    return journeys.join(chain, _channel_state(F.col("source")) == F.col("removed")).select(
         "source",
         "journeys",
-        F.round(overall - lost, 15).alias("success_without"),
-        F.try_divide(lost, overall).alias("removal_effect"),
+        without.alias("success_without"),
+        (1 - F.try_divide(without, overall)).alias("removal_effect"),
     )
 
 

@@ -5,9 +5,8 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
-import pytest
 
-from shopmill.operators.graphs import absorption_chances, connected_components, pagerank
+from shopmill.operators.graphs import connected_components, pagerank, success_without_each_state
 from shopmill.reports.affinity import product_navigation_rank
 from shopmill.reports.campaigns import channel_removal_effects, removal_effects
 from shopmill.reports.customers import stitch_identities
@@ -109,9 +108,26 @@ def test_without_any_purchase_no_channel_has_an_effect(spark):
     assert_same_rows(removal_effects(facts), [("mail", 1, 0.0, None)])
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 10])
-def test_a_chain_is_solved_alike_densely_and_by_joins(spark, max_dense_states):
-    moves = [("start", "a", 1), ("start", "lost", 1), ("a", "a", 1), ("a", "won", 3)]
-    edges = frame(spark, "src string, dst string, weight bigint", [*moves, ("a", "lost", 6)])
-    chances = absorption_chances(edges, "start", "won", max_dense_states)
-    assert_same_rows(chances, [("start", 1.0, 1 / 6), ("a", 0.5, 1 / 3)])
+def solved(spark, moves):
+    edges = frame(spark, "src string, dst string, weight bigint", moves)
+    return success_without_each_state(edges, "start", "won")
+
+
+def test_a_chain_that_hardly_ever_ends_is_solved_in_a_few_steps(spark):
+    moves = [("start", "a", 1), ("start", "lost", 1), ("a", "a", 5), ("a", "b", 1)]
+    chances = solved(spark, [*moves, ("b", "a", 9997), ("b", "won", 1), ("b", "lost", 2)])
+    assert_same_rows(chances, [("start", 1 / 6), ("a", 0.0), ("b", 0.0)])
+
+
+def test_a_chain_of_over_a_thousand_states_equals_the_dense_solution(spark):
+    size, rng = 1100, random.Random(2)
+    steps, wins, moves = np.zeros((size, size)), np.zeros(size), []
+    for state in range(size):
+        onward, won = rng.randrange(20), rng.randint(1, 90)
+        steps[state, onward], wins[state] = 0.05, won / 100
+        ends = {str(onward): 5, "won": won, "lost": 95 - won}
+        moves += [("start", str(state), 1), *((str(state), *end) for end in ends.items())]
+    visits = np.linalg.inv(np.eye(size) - steps)
+    success, reach = visits @ wins, visits.mean(axis=0) / np.diag(visits)
+    without = zip(map(str, range(size)), (success.mean() - reach * success).tolist())
+    assert_same_rows(solved(spark, moves), [("start", float(success.mean())), *without])
