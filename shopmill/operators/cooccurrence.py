@@ -1,34 +1,22 @@
-"""How many groups (sessions, visitors, baskets) two items share, without listing pairs per group.
+"""How many groups (sessions, visitors, baskets) two items share.
 
-A self-join turns a crawler session of 100,000 products into ten billion rows. Here the items are
-dealt into blocks, and the item-by-item count matrix is built tile by tile. A group sends each
-tile two short lists of item numbers, and a task adds them into one dense array. Busy tiles are
-split into shards by group. So a task's input, memory and output are all bounded, however long
-a group or however popular an item is, and every group counts in full.
-"""
+Pairs are counted sparsely in the JVM and combined before the shuffle. The work grows with the
+square of a group's length, so two things tame a crawler's session of 100,000 products, and
+neither changes a count:
 
-import math
+- Prefix filtering. A pair that needs `least` shared groups still shows up if each item skips
+  fewer than that many. Items skip their longest groups, and only the pairs that could reach their
+  bound look the skipped ones up.
+- A long group is dealt into short pieces, and its pairs of pieces are spread over all tasks.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.tiles import COUNT_COLUMNS, SLOT_BITS, TILE_KEY, count_tile
 from shopmill.sources.scratch import materialize
 
-BLOCK_ITEMS = 1024
-SHARD_MEMBERSHIPS = 1_000_000
-
-
-def _deal_into_blocks(items: DataFrame, block_items: int, shard_memberships: int) -> DataFrame:
-    """Give each item a `block`, a `slot` in it (in item order), and its block's `shards`."""
-    blocks = max(1, math.ceil(items.count() / block_items))
-    in_block = Window.partitionBy("block")
-    return materialize(
-        items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-        .withColumn("slot", F.row_number().over(in_block.orderBy("item")) - 1)
-        .withColumn("shards", F.ceil(F.sum("groups").over(in_block) / shard_memberships))
-        .withColumn("id", F.shiftleft("block", SLOT_BITS) + F.col("slot"))
-    )
+PIECE_ITEMS = 256
+NEVER = 2**63 - 1
 
 
 def item_sizes(memberships: DataFrame) -> DataFrame:
@@ -36,47 +24,108 @@ def item_sizes(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("item").agg(F.count("*").alias("groups"))
 
 
+def _count_pairs(members: DataFrame, piece_items: int) -> DataFrame:
+    """The groups `shared` by each `id` and a greater `other_id`, given each group's `length`."""
+    pieces = (
+        members.withColumn("pieces", F.ceil(F.col("length") / piece_items))
+        .groupBy("group", "pieces", F.pmod(F.xxhash64("id"), F.col("pieces")).alias("piece"))
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    others = pieces.select("group", F.col("piece").alias("other"), F.col("ids").alias("other_ids"))
+    across = (
+        pieces.where(F.col("piece") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("piece") - 1)))
+        .join(others, ["group", "other"])
+        .select("ids", "other_ids", F.lit(False).alias("within"))
+    )
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        across.union(pieces.where(F.size("ids") > 1).select("ids", "ids", F.lit(True)))
+        # A pair of pieces is more work than its bytes suggest, so partitions must not be merged.
+        .repartition(tasks)
+        .select(F.explode("ids").alias("a"), "other_ids", "within")
+        .select("a", F.explode("other_ids").alias("b"), "within")
+        .where(~F.col("within") | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("id"), F.greatest("a", "b").alias("other_id"))
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _skipping(members: DataFrame) -> DataFrame:
+    """For each `id`, the group length that it `skips_from`, and how many groups are `skipped`."""
+    at_least_as_long = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("length")))
+    return (
+        members.groupBy("id", "least", "length")
+        .count()
+        .withColumn("skipped", at_least_as_long)
+        .where(F.col("skipped") < F.col("least"))
+        .groupBy("id")
+        .agg(F.min("length").alias("skips_from"), F.max("skipped").alias("skipped"))
+    )
+
+
+def _with_both(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Add `columns` of the item `id`, and as `other_<column>` those of `other_id`."""
+    own = items.select("id", *columns)
+    other = own.toDF(*(f"other_{name}" for name in own.columns))
+    return pairs.join(own, "id").join(other, "other_id")
+
+
+def _add_skipped_groups(counted: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+    """The full counts of those pairs that their skipped groups could lift to their bound.
+
+    What a pair misses was skipped by whichever of its items begins skipping at the shorter length.
+    """
+    pairs = _with_both(counted, items, "least", "skips_from", "skipped")
+    reach = F.col("shared") + F.greatest("skipped", "other_skipped")
+    ends = F.array("id", "other_id")
+    ends = F.when(F.col("skips_from") <= F.col("other_skips_from"), ends).otherwise(F.reverse(ends))
+    hopeful = materialize(
+        pairs.where(reach >= F.greatest("least", "other_least")).select(
+            ends[0].alias("id"), ends[1].alias("other_id"), "shared"
+        )
+    )
+    missed = (
+        hopeful.join(members.where(F.col("length") >= F.col("skips_from")), "id")
+        .join(members.select("group", F.col("id").alias("other_id")), ["group", "other_id"])
+        .select("id", "other_id", F.lit(1))
+    )
+    return hopeful.union(missed).groupBy("id", "other_id").agg(F.sum("shared").alias("shared"))
+
+
 def count_shared(
-    memberships: DataFrame,
-    items: DataFrame,
-    best: int | None = None,
-    block_items: int = BLOCK_ITEMS,
-    shard_memberships: int = SHARD_MEMBERSHIPS,
+    memberships: DataFrame, items: DataFrame, piece_items: int = PIECE_ITEMS
 ) -> DataFrame:
     """The exact number of groups `shared` by an `item` and a `partner`, in both orders.
 
     `memberships` holds distinct (`group`, `item`) rows. `items` lists the items of interest with
-    their number of `groups` and the `least` count at which a pair with them matters. With `best`,
-    partners beyond an item's best few (by count, then id) may be left out. The result also has
-    the sizes `item_groups` and `partner_groups`.
+    their number of `groups` and the `least` count at which a pair with them matters. The result
+    also has the sizes `item_groups` and `partner_groups`.
     """
-    items = _deal_into_blocks(items, block_items, shard_memberships)
-    pieces = (
-        memberships.join(items, "item")
-        .groupBy("group", "block", "shards")
-        .agg(F.collect_list(F.struct("slot", "least")).alias("members"))
-    )
-    others = pieces.toDF("group", "other_block", "other_shards", "other_members")
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
-        pieces.join(others, "group")
-        .where(F.col("block") <= F.col("other_block"))
-        .withColumn("shards", F.greatest("shards", "other_shards"))
-        .withColumn("shard", F.pmod(F.xxhash64("group"), F.col("shards")))
-        .select(*TILE_KEY, "members", "other_members")
-        # A tile is more work than its bytes suggest, so Spark must not merge small partitions.
-        .repartition(tasks, *TILE_KEY)
-        .groupBy(*TILE_KEY)
-        .applyInArrow(lambda key, groups: count_tile(key, groups, best), COUNT_COLUMNS)
-        .groupBy("id", "partner_id")
-        .agg(F.sum("shared").alias("shared"))
-    )
-    labels = items.select("id", "item", "groups", "least")
+    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
+    members = memberships.join(items, "item").select("group", "id", "least")
+    lengths = materialize(members.groupBy("group").agg(F.count("*").alias("length")))
+    members = materialize(members.join(lengths.where(F.col("length") > 1), "group"))
+    items = items.join(_skipping(members), "id", "left")
+    items = materialize(items.fillna({"skips_from": NEVER, "skipped": 0}))
+    members = members.join(items.select("id", "skips_from"), "id")
+
+    counted = _count_pairs(members.where(F.col("length") < F.col("skips_from")), piece_items)
+    exact = _add_skipped_groups(counted, members, items)
+    sides = [
+        F.struct(
+            F.col(f"{own}item").alias("item"),
+            F.col(f"{other}item").alias("partner"),
+            "shared",
+            F.col(f"{own}groups").alias("item_groups"),
+            F.col(f"{other}groups").alias("partner_groups"),
+        )
+        for own, other in (("", "other_"), ("other_", ""))
+    ]
     return (
-        counts.join(labels.toDF("id", "item", "item_groups", "least"), "id")
-        .join(labels.toDF("partner_id", "partner", "partner_groups", "partner_least"), "partner_id")
-        .where(F.col("shared") >= F.greatest("least", "partner_least"))
-        .select("item", "partner", "shared", "item_groups", "partner_groups")
+        _with_both(exact, items, "item", "groups", "least")
+        .where(F.col("shared") >= F.greatest("least", "other_least"))
+        .select(F.inline(F.array(sides)))
     )
 
 

@@ -26,7 +26,7 @@ def related_products(history: DataFrame, places: int = 5, least_shared: int = 2)
     """For each product, those most often viewed in the same session, with their lift."""
     views = _products_by(history.where(is_view()), "short_term")
     products = item_sizes(views).where(F.col("groups") >= least_shared)
-    pairs = count_shared(views, products.withColumn("least", F.lit(least_shared)), best=places)
+    pairs = count_shared(views, products.withColumn("least", F.lit(least_shared)))
     sessions = views.agg(F.count_distinct("group")).scalar()
     lift = F.col("shared") / F.col("item_groups") * sessions / F.col("partner_groups")
     return top_rows(pairs, ["item"], [F.desc("shared"), "partner"], places).select(
@@ -44,7 +44,7 @@ def similar_audiences(
     """Every pair of products whose sets of visitors have at least the given Jaccard similarity.
 
     The union is no smaller than either audience, so each product brings its own lower bound on
-    the overlap, and nearly all pairs are discarded where they are counted.
+    the overlap. That lets it leave its busiest visitors out of the search for candidates.
     """
     visits = _products_by(history, "long_term")
     audience = F.col("groups")

@@ -9,13 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmill.operators.cooccurrence import count_shared, item_sizes
-from shopmill.operators.versions import top_rows
 from shopmill.reports.affinity import bundles, frequent_baskets
 from tests.brute_force import dataset_rows, distinct, grouped, with_action
 from tests.support import assert_same_rows, frame, transaction
 
 ITEMS = [f"p{number}" for number in range(23)] + ["", "é"]
-TILINGS = [{}, {"block_items": 6}, {"block_items": 6, "shard_memberships": 70}]
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +22,10 @@ def groups():
     return [set(ITEMS), *[{"p0", *rng.sample(ITEMS, rng.randrange(6))} for _ in range(80)]]
 
 
-def counted_pairs(spark, groups, **options):
+def counted_pairs(spark, groups, least=2, **options):
     rows = [(f"g{number}", item) for number, items in enumerate(groups) for item in items]
     memberships = frame(spark, "group string, item string", rows)
-    items = item_sizes(memberships).withColumn("least", F.lit(2))
+    items = item_sizes(memberships).withColumn("least", F.lit(least))
     return count_shared(memberships, items, **options).select("item", "partner", "shared")
 
 
@@ -50,18 +48,25 @@ def all_frequent_sets(baskets, least):
     ]
 
 
-@pytest.mark.parametrize("tiling", TILINGS)
-def test_shared_groups_are_counted_exactly_however_the_work_is_cut(spark, groups, tiling):
-    assert_same_rows(counted_pairs(spark, groups, **tiling), all_pairs(groups))
+@pytest.mark.parametrize("piece_items", [2, 256])
+def test_shared_groups_are_counted_exactly_however_the_work_is_cut(spark, groups, piece_items):
+    assert_same_rows(counted_pairs(spark, groups, piece_items=piece_items), all_pairs(groups))
 
 
-@pytest.mark.parametrize("tiling", TILINGS)
-def test_keeping_the_best_partners_loses_none_of_them(spark, groups, tiling):
-    ranked = sorted(all_pairs(groups), key=lambda pair: (-pair[2], pair[1]))
-    best = [pair for item in ITEMS for pair in [pair for pair in ranked if pair[0] == item][:2]]
-    pairs = counted_pairs(spark, groups, best=2, **tiling)
-    kept = top_rows(pairs, ["item"], [F.desc("shared"), "partner"], 2)
-    assert_same_rows(kept.drop("place"), best)
+def test_each_item_may_have_a_bound_of_its_own(spark, groups):
+    def reaches_bounds(item, partner, count):
+        return count >= max(len(item), len(partner)) + 2
+
+    pairs = counted_pairs(spark, groups, least=F.length("item") + 2)
+    assert_same_rows(pairs, [pair for pair in all_pairs(groups) if reaches_bounds(*pair)])
+
+
+def test_a_huge_group_counts_in_full_without_being_paired_with_itself(spark):
+    # Listing this group's two hundred million pairs would take far too long.
+    items = [f"p{number}" for number in range(20_000)]
+    couples = list(zip(items[::2], items[1::2]))
+    expected = [(*pair, 2) for couple in couples for pair in permutations(couple)]
+    assert_same_rows(counted_pairs(spark, [items, *couples]), expected)
 
 
 def test_frequent_baskets_are_all_the_frequent_subsets(spark, awkward_dir):
