@@ -145,7 +145,8 @@ def success_without_each_state(
     moves = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight").union(stay)
     with _walk_chances(moves) as chances:
         states = chances.where(F.col("src") != goal).select(F.col("src").alias("removed"))
-        walks = states.distinct().withColumns({"src": F.lit(start), "share": F.lit(1.0)})
+        outset = F.map_from_arrays(F.lit([start, goal]), F.lit([1.0, 0.0]))
+        walks = states.distinct().select("removed", F.explode(outset).alias("src", "share"))
         while True:
             before = walks
             for _ in range(STEPS_PER_CHECK):
