@@ -3,7 +3,8 @@
 A plain window sends all rows of a key to one task, and one reseller account or crawler session
 can hold a third of the table. These operators cut each key into slices, usually of time, work
 within the slices in parallel, and pass only one or two rows per slice to the step that looks at
-the key as a whole. Their results equal those of the plain window.
+the key as a whole. A crowded slice, such as a bulk import with a single timestamp, is cut again
+along the full row order. The results equal those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,12 +21,36 @@ Aggregate = Callable[[str], Column]
 # Narrow enough for one task to sort a hot key's slice, wide enough for one to take all its slices.
 SLICE_WIDTH = timedelta(minutes=10)
 
+# About one row in so many cuts its slice in two. The cuts are broadcast, hence their bound.
+ROWS_PER_CUT = 200_000
+MAX_CUTS = 1024
+
 
 def work_slice(instant: Column) -> Column:
     """The slice of a key's rows, in time order, to which `instant` belongs."""
     return time_slice(instant, SLICE_WIDTH)
 
 
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], slice_by: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add `_slice`, which never decreases along the ascending `order` of a key's rows.
+
+    Rows drawn by hash cut the slices of `slice_by`, so a slice gets cuts in proportion to its size.
+    """
+    place = F.struct(*(F.coalesce(value).alias(f"by_{rank}") for rank, value in enumerate(order)))
+    placed = rows.withColumns({"_home": F.struct(*keys, slice_by.alias("_by")), "_place": place})
+    lot = F.xxhash64("_home", "_place")
+    drawn = placed.where(lot % ROWS_PER_CUT == 0).select("_home", "_place").orderBy(lot)
+    cuts = drawn.limit(MAX_CUTS).groupBy("_home").agg(F.collect_set("_place").alias("_cuts"))
+    part = F.size(F.filter("_cuts", lambda cut: cut < F.col("_place")))
+    return (
+        placed.join(F.broadcast(cuts), "_home", "left")
+        .withColumn("_slice", F.struct("_home._by", part.alias("part")))
+        .drop("_home", "_place", "_cuts")
+    )
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
@@ -37,7 +62,7 @@ def with_neighbours(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
     linked = (
-        rows.withColumn("_slice", work_slice(F.col(order[0])))
+        _sliced(rows, keys, work_slice(F.col(order[0])), order)
         .withColumns(
             {"previous": F.lag(value).over(in_slice), "following": F.lead(value).over(in_slice)}
         )
@@ -62,10 +87,10 @@ def accumulate(
 ) -> DataFrame:
     """Replace each of `columns` by its running sum, max or min within the key, up to each row.
 
-    `slice_by` must not decrease along `order`. Every slice is opened by one extra row that
-    carries the aggregate of all earlier slices.
+    `slice_by` must not decrease along the ascending `order`. Every slice is opened by one extra
+    row that carries the aggregate of all earlier slices.
     """
-    sliced = materialize(rows).withColumn("_slice", slice_by)
+    sliced = _sliced(materialize(rows), keys, slice_by, order)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openers = (
         sliced.groupBy(*keys, "_slice")
@@ -110,7 +135,8 @@ def join_as_of(
         timeline,
         keys,
         work_slice(F.col(time)) * direction,
-        [F.unix_micros(time) * direction, F.asc_nulls_first("_row")],
+        # The order of simultaneous rows is of no account, but a hash lets them be told apart.
+        [F.unix_micros(time) * direction, "_row", F.xxhash64(*rows.columns, "match")],
         {"match": F.min if forward else F.max},
     )
     return matched.where("_row").drop("_row")

@@ -82,25 +82,42 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def estimate_category_overlap(history: DataFrame) -> DataFrame:
+def _overlap(one: Column, other: Column) -> Column:
+    """The result row for two structs of `category`, `sketch` and `size`."""
+    either = F.hll_sketch_estimate(F.hll_union(one["sketch"], other["sketch"]))
+    return F.struct(
+        F.least(one["category"], other["category"]).alias("category_a"),
+        F.greatest(one["category"], other["category"]).alias("category_b"),
+        either.alias("either_visitors"),
+        (one["size"] + other["size"]).alias("sizes"),
+    )
+
+
+def estimate_category_overlap(history: DataFrame, block_sketches: int = 16) -> DataFrame:
     """Visitors of either and of both of every two categories, from one sketch per category.
 
-    Only the sketches are paired, once for each row of the result; no visitor ever is.
+    Sketches are shuffled in blocks and paired within a row, so none is copied for each pair.
     """
     in_category = history.where(F.col("category").isNotNull())
-    sketches = _sketch_ids(in_category, ["category"], ["long_term"], OVERLAP_BITS)
-    audiences = materialize(sketches.drop("records"))
-    names = audiences.agg(F.collect_list("category")).scalar()
-    size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
+    sketches = materialize(_sketch_ids(in_category, ["category"], ["long_term"], OVERLAP_BITS))
+    block = F.pmod(F.xxhash64("category"), F.lit(sketches.count() // block_sketches + 1))
+    size = F.hll_sketch_estimate("long_term").alias("size")
+    audience = F.struct("category", F.col("long_term").alias("sketch"), size)
+    blocks = sketches.groupBy(block.alias("block")).agg(F.collect_list(audience).alias("own"))
+
+    def overlaps(one: Column) -> Column:
+        apart = F.col("block") != F.col("other_block")
+        partners = F.filter("others", lambda other: apart | (one["category"] < other["category"]))
+        return F.transform(partners, lambda other: _overlap(one, other))
+
     either = F.col("either_visitors")
-    shared = F.least(F.greatest(size_a + size_b - either, F.lit(0)), either)
+    shared = F.least(F.greatest(F.col("sizes") - either, F.lit(0)), either)
     return (
-        audiences.toDF("category_a", "sketch_a")
-        .withColumn("category_b", F.explode(names))
-        .where(F.col("category_a") < F.col("category_b"))
-        .join(audiences.toDF("category_b", "sketch_b"), "category_b")
-        .withColumn("either_visitors", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
-        .select("category_a", "category_b", either, shared.alias("shared_visitors"))
+        blocks.withColumn("other_block", F.explode(F.sequence(F.lit(0), "block")))
+        .join(blocks.toDF("other_block", "others"), "other_block")
+        .select(F.inline(F.flatten(F.transform("own", overlaps))))
+        .withColumn("shared_visitors", shared)
+        .drop("sizes")
     )
 
 

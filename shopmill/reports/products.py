@@ -20,14 +20,16 @@ def roll_up_hierarchy(facts: DataFrame) -> DataFrame:
     figures = {
         "access_cnts": F.count_distinct("short_term"),
         "access_users": F.count_distinct("long_term"),
-        "page_views": F.count("main"),
+        "page_views": F.sum("rows"),
         "revenue_cents": F.sum("worth"),
     }
     # Spark rolls nothing up into no rows, so one blank row makes sure that there is a total.
-    blank = facts.sparkSession.sql("SELECT 0 AS worth")
+    blank = facts.sparkSession.sql("SELECT 0 AS rows, 0 AS worth")
     return (
         facts.where(F.col("main").isNotNull())
-        .withColumn("worth", purchase_worth())
+        # The rollup and its distinct counts multiply their input, so that is reduced first.
+        .groupBy(*PRODUCT_LEVELS, "short_term", "long_term")
+        .agg(F.count("*").alias("rows"), F.sum(purchase_worth()).alias("worth"))
         .unionByName(blank, allowMissingColumns=True)
         .rollup(*PRODUCT_LEVELS)
         .agg(depth.alias("depth"), *[figure.alias(name) for name, figure in figures.items()])

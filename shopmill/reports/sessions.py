@@ -93,20 +93,27 @@ def funnel_by_category(facts: DataFrame) -> DataFrame:
 
     The earliest cart after the first view is either in the view's own slice of time or the first
     cart of a later one, so each slice is reduced to one row before a journey is seen as a whole.
+    Before that, the rows of one instant are combined, so that a bulk import fills no slice.
     """
     journey = ["short_term", "product_id"]
-    at = F.col("last_updated")
-    viewed_at = F.min(F.when(is_view(), at)).over(Window.partitionBy(*journey, "slice"))
+    at, carts = F.col("last_updated"), F.col("carts")
+    viewed_at = F.min("view.last_updated").over(Window.partitionBy(*journey, "slice"))
     slices = (
         facts.where(F.col("product_id").isNotNull() & (is_view() | is_cart() | is_purchase()))
+        .groupBy(*journey, at)
+        .agg(
+            F.min(F.when(is_view(), in_row_order("main", "category"))).alias("view"),
+            F.bool_or(is_cart()).alias("carts"),
+            F.bool_or(is_purchase()).alias("buys"),
+        )
         .withColumn("slice", work_slice(at))
         .withColumn("viewed_at", viewed_at)
         .groupBy(*journey, "slice")
         .agg(
-            F.min(F.when(is_view(), in_row_order("main", "category"))).alias("view"),
-            F.min(F.when(is_cart(), at)).alias("cart"),
-            F.min(F.when(is_cart() & (at >= F.col("viewed_at")), at)).alias("cart_after_view"),
-            F.max(F.when(is_purchase(), at)).alias("purchase"),
+            F.min("view").alias("view"),
+            F.min(F.when(carts, at)).alias("cart"),
+            F.min(F.when(carts & (at >= F.col("viewed_at")), at)).alias("cart_after_view"),
+            F.max(F.when(F.col("buys"), at)).alias("purchase"),
         )
     )
     is_later = F.col("cart") >= F.col("view.last_updated")
