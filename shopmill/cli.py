@@ -1,4 +1,4 @@
-"""The command line: run a query, take in files, keep a live table, or look after the warehouse."""
+"""The command line: run a query, take in files, or keep a live table."""
 
 import inspect
 import logging
@@ -16,10 +16,9 @@ from shopmill.schemas import parse_schema
 from shopmill.session import build_session
 from shopmill.sources import files
 from shopmill.sources.csv_files import read_numbered_records
-from shopmill.sources.datasets import dataset_path, read_profiles
+from shopmill.sources.datasets import dataset_path, datasets_at, read_profiles
 from shopmill.sources.exports import read_export
 from shopmill.sources.registry import dataset_of
-from shopmill.sources.views import register_views
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming import figures, hourly, journeys, loads
 from shopmill.streaming.runner import drain, watch_documents
@@ -29,6 +28,7 @@ OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     date: {"type": date.fromisoformat},
+    str: {},
     str | None: {},
     float | None: {"type": float},
     Sequence[str]: {"nargs": "+"},
@@ -54,7 +54,8 @@ def _options_of(query: Query) -> list[inspect.Parameter]:
 
 def _run(query: Query, spark: SparkSession, arguments: Namespace) -> None:
     options = {option.name: getattr(arguments, option.name) for option in _options_of(query)}
-    result = query(spark, arguments.data, **options)
+    with datasets_at(**dict(arguments.dataset)):
+        result = query(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -90,23 +91,20 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
         drain(writer)
 
 
-def _register(spark: SparkSession, arguments: Namespace) -> None:
-    register_views(Warehouse(spark, arguments.warehouse), arguments.database)
-
-
-def _superseded(spark: SparkSession, arguments: Namespace) -> None:
-    warehouse = Warehouse(spark, arguments.warehouse)
-    for part in [*warehouse.tables().values(), warehouse.staging()]:
-        for folder in part.superseded_folders():
-            print(folder)
-
-
 def _add_queries(run: ArgumentParser) -> None:
     queries = run.add_subparsers(metavar="QUERY", required=True)
     for name, query in find_queries().items():
         purpose = inspect.getdoc(query)
         parser = queries.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         parser.add_argument("--data", required=True, help="the folder that holds the datasets")
+        parser.add_argument(
+            "--dataset",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="read a dataset from elsewhere, such as a warehouse table",
+        )
         parser.add_argument("--save", help="a new folder for the whole result, as Parquet")
         for option in _options_of(query):
             parser.add_argument(
@@ -141,16 +139,8 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("--data", help="the folder that holds user_history, for conversion")
     watch.set_defaults(action=_watch)
 
-    register = commands.add_parser("register", help="make the tables views in the Spark catalog")
-    register.add_argument("database")
-    register.set_defaults(action=_register)
-
-    superseded = commands.add_parser("superseded", help="list the folders that may be removed")
-    superseded.set_defaults(action=_superseded)
-
     for command in (load, watch):
         command.add_argument("--landing", required=True, help="the folder where files arrive")
-    for command in (load, watch, register, superseded):
         command.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     return parser
 

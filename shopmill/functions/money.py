@@ -18,12 +18,13 @@ LOWEST_CREDIBLE_PRICE_RATIO = 0.1
 def parse_price(text: Column) -> Column:
     """The dollar amount in text such as `now US$1,234.56 each`, or null if there is none.
 
-    The format has room for four digits before the point, so `$12,345.67` reads as 12345.
+    The format has room for four digits before the point, so `$12,345.67` reads as 12345. An
+    amount has no exponent, so `$1e5` is unreadable.
     """
     only_newline_ends_lines = "(?d)"
     without_commas = F.replace(text, F.lit(","))
     amount = F.regexp_extract(without_commas, only_newline_ends_lines + PRICE_PATTERN, 1)
-    return to_number(F.btrim(amount, F.lit(whitespace)))
+    return to_number(F.translate(F.btrim(amount, F.lit(whitespace)), "eE", "??"))
 
 
 def is_in_hundredths(original: Column, special: Column) -> Column:
@@ -38,7 +39,7 @@ def corrected_list_price(original: Column, special: Column) -> Column:
 
 def cents(dollars: Column) -> Column:
     """A price in whole cents, rounded half up; null for an amount beyond 64 bits."""
-    return (dollars.try_cast("decimal(18,2)") * 100).cast("bigint")
+    return (dollars.try_cast("decimal(19,2)") * 100).try_cast("bigint")
 
 
 def purchase_worth() -> Column:

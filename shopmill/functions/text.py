@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z"
-PLAIN_FOLDER_NAME = r"\A[a-z0-9][a-z0-9_-]{0,63}\z"
 
 
 def is_filled(text: Column) -> Column:
@@ -31,18 +30,3 @@ def to_number(text: Column) -> Column:
 def to_boolean(text: Column) -> Column:
     """`true` or `false` in any case, or null for anything else."""
     return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
-
-
-def folder_name(value: Column) -> Column:
-    """A folder name of its own for every value, safe on any file system.
-
-    Plain values such as `2024-05-08` name their folder themselves. The others (upper case,
-    slashes, Unicode, empty or very long text) keep a readable stem and get a digest.
-    """
-    text = value.cast("string")
-    stem = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "-"), 1, 24)
-    return (
-        F.when(text.isNull(), "~null")
-        .when(text.rlike(PLAIN_FOLDER_NAME), text)
-        .otherwise(F.concat(stem, F.lit("~"), F.substring(F.sha2(text, 256), 1, 32)))
-    )

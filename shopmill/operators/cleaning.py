@@ -85,8 +85,10 @@ def with_corrected_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumn("original_price", corrected)
 
 
-def clean_transactions(documents: DataFrame, report: Observation | None = None) -> DataFrame:
-    """Warehouse rows for raw transaction documents.
+def clean_transactions(
+    documents: DataFrame, report: Observation | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Warehouse rows for raw transaction documents, followed by the columns to `keep`.
 
     Listed addresses are dropped, `details` is flattened and its numbers are read. A value that
     cannot be read becomes null and never fails the batch; `report` receives the number of such
@@ -105,7 +107,7 @@ def clean_transactions(documents: DataFrame, report: Observation | None = None)
     return (
         priced.transform(with_corrected_prices)
         .withColumn("quantity", to_integer(F.col("quantity")))
-        .select(declared_schema("transaction").names)
+        .select(*declared_schema("transaction").names, *keep)
         .transform(null_empty_text)
     )
 

@@ -1,7 +1,9 @@
 """Taking JSON documents apart without knowing their fields in advance."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +12,22 @@ from shopmill.functions.costly import once
 from shopmill.sources.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "shopmill:end"
 
+# Drawn anew in each process, so that no document can imitate it.
+END_MARK = uuid4().hex[:12]
 
-def with_json_fields(rows: DataFrame, column: str) -> DataFrame:
-    """Add `fields`: the top-level fields of the JSON object in `column`, as a map of text.
+# A JSON number with a fraction or an exponent, which Spark's parser would spell its own way.
+INEXACT_NUMBER = r"-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def with_json_fields(rows: DataFrame, column: str, kind: str = "string") -> DataFrame:
+    """Add `fields`: the top-level fields of the JSON object in `column`, as a map to `kind`.
 
     It is null unless the column holds exactly one valid object. Spark's parser stops after the
     first value, so a mark is put behind the text and must be the next thing it finds.
     """
     marked = F.concat(F.lit("["), F.col(column), F.lit(f',{{"{END_MARK}":0}}]'))
-    parsed = F.from_json(marked, "array<map<string,string>>", STRICT_JSON)
+    parsed = F.from_json(marked, f"array<map<string,{kind}>>", STRICT_JSON)
     is_whole = F.map_contains_key(F.get("_parsed", 1), END_MARK)
     return (
         rows.withColumn("_parsed", once(parsed))
@@ -29,13 +36,26 @@ def with_json_fields(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def typed_value(value: Column, kind: str) -> Column:
+    """A variant as a `string`, `bigint` or `boolean`; null if it has another JSON type."""
+    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
+
+
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """JSON text in which the fields `names` hold their number as a string, so `1.10` stays so."""
+    name = "|".join(map(re.escape, names))
+    pattern = rf':(?=\s*[-0-9])(?<="(?:{name})"\s{{0,9}}:)\s*({INEXACT_NUMBER})'
+    return F.regexp_replace(text, pattern, ':"$1"')
+
+
 def lift_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Replace the JSON `column` by one text column for each of the top-level fields `names`."""
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in names if name.lower() in taken]:
         raise ValueError(f"fields of {column} would hide the columns {clashes}")
+    quoted = rows.withColumn(column, quote_numbers(F.col(column), names))
     lifted = {name: F.col("fields")[name] for name in names}
-    return with_json_fields(rows, column).withColumns(lifted).drop(column, "fields")
+    return with_json_fields(quoted, column).withColumns(lifted).drop(column, "fields")
 
 
 def _is_ambiguous(text: Column) -> Column:

@@ -1,25 +1,40 @@
-"""A day's work from one entry point: stage, load, publish."""
+"""A day's work from one entry point: stage, load, publish and export."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.defaults import RUN_DATE
 from shopmill.parallel import in_parallel
-from shopmill.plans.ingest import LOADED_SOURCES, history_table, load_source, stage_source
-from shopmill.plans.publishing import completed_runs, compute_metrics, publish, published_metrics
-from shopmill.plans.upserts import CURRENT_RECORDS, merge_source
+from shopmill.plans import ingest, publishing, upserts
+from shopmill.plans.ingest import LOADED_SOURCES, stage_source
+from shopmill.plans.staging import read_staged, registered_documents
 from shopmill.sources import files
 from shopmill.sources.datasets import dataset_path, read_dataset
-from shopmill.sources.registry import SOURCE_DATASETS
+from shopmill.sources.destinations import open_destination
+from shopmill.sources.registry import CONFIG_NAME, SOURCE_DATASETS
+from shopmill.sources.scratch import scratch_folder
 from shopmill.sources.staging import StagingArea
 from shopmill.sources.table import Table
 from shopmill.sources.warehouse import Warehouse
 
-Load = Callable[[str, date, StagingArea, Warehouse], Table]
+
+@dataclass(frozen=True)
+class LoadMode:
+    """Which table a source has, and how its history and a run's staged rows get there."""
+
+    name: str
+    table: Callable[[Warehouse, str], Table]
+    seed: Callable[[str, str, Warehouse], None]
+    load: Callable[[str, date, StagingArea, Warehouse], None]
+
+
+APPEND = LoadMode("append", ingest.history_table, ingest.copy_history, ingest.load_source)
+MERGE = LoadMode("merge", upserts.current_table, upserts.merge_history, upserts.merge_source)
 
 
 def run_day(
@@ -27,37 +42,51 @@ def run_day(
     run_date: date,
     staging: StagingArea,
     warehouse: Warehouse,
-    load: Load = load_source,
+    mode: LoadMode = APPEND,
+    preparations: Sequence[Callable[[], None]] = (),
 ) -> None:
-    """Take the raw `transaction` and `user` documents through to the marketing tables.
+    """Stage the raw documents of each source, load users and transactions, and publish.
 
-    A phase starts only when the one before has succeeded for every source. Each step leaves a
-    durable trace and is skipped once done, so after a stop the same call finishes the run.
+    A phase starts only when the one before has succeeded for every source; `preparations` run
+    beside the staging. Each step is skipped if its own record shows it done, so after a stop the
+    same call finishes the run, and no other job in the warehouse can make it skip a step.
     """
-    if run_date.isoformat() in completed_runs(warehouse):
-        return
-    unstaged = [name for name in LOADED_SOURCES if not staging.find(name, run_date)]
+    unstaged = [name for name in documents if not staging.find(name, run_date)]
     stages = [partial(stage_source, documents[name], name, run_date, staging) for name in unstaged]
-    loads = [partial(load, name, run_date, staging, warehouse) for name in LOADED_SOURCES]
-    in_parallel(warehouse.spark, stages)
-    transactions, users = in_parallel(warehouse.spark, loads)
-    publish(compute_metrics(transactions.read(), users.read(), run_date), run_date, warehouse)
-
-
-def _histories(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The path of each source's history. A shop that has never loaded a source has none."""
-    paths = {name: dataset_path(data_dir, f"{name}_history") for name in LOADED_SOURCES}
-    return {name: path for name, path in paths.items() if files.exists(spark, path)}
+    in_parallel(warehouse.spark, [*preparations, *stages])
+    loaded = [name for name in LOADED_SOURCES if name in documents]
+    loads = [partial(mode.load, name, run_date, staging, warehouse) for name in loaded]
+    in_parallel(warehouse.spark, loads)
+    if not publishing.is_published(warehouse, run_date, mode.name):
+        transactions, users = (mode.table(warehouse, name).read() for name in LOADED_SOURCES)
+        metrics = publishing.compute_metrics(transactions, users, run_date)
+        publishing.publish(metrics, run_date, warehouse, job=mode.name)
 
 
-def _run_on_datasets(
-    data_dir: str, run_date: date, staging_dir: str | None, warehouse: Warehouse, load: Load
+def _run_on_history(
+    documents: Mapping[str, DataFrame],
+    data_dir: str,
+    run_date: date,
+    staging: StagingArea,
+    warehouse: Warehouse,
+    mode: LoadMode,
+) -> dict[str, DataFrame]:
+    """Run a day on top of the histories that `data_dir` has, and return the published tables."""
+    seeds = [
+        partial(mode.seed, data_dir, name, warehouse)
+        for name in LOADED_SOURCES
+        if files.exists(warehouse.spark, dataset_path(data_dir, f"{name}_history"))
+    ]
+    run_day(documents, run_date, staging, warehouse, mode, seeds)
+    return publishing.published_run(warehouse, run_date)
+
+
+def _run_two_sources(
+    data_dir: str, run_date: date, staging_dir: str | None, warehouse: Warehouse, mode: LoadMode
 ) -> DataFrame:
-    spark = warehouse.spark
-    staging = StagingArea(spark, staging_dir) if staging_dir else warehouse.staging()
+    spark, staging = warehouse.spark, warehouse.staging(staging_dir)
     raw = {name: read_dataset(spark, data_dir, SOURCE_DATASETS[name]) for name in LOADED_SOURCES}
-    run_day(raw, run_date, staging, warehouse, load)
-    return published_metrics(warehouse).where(F.col("run_date") == run_date).drop("run_date")
+    return publishing.stacked(_run_on_history(raw, data_dir, run_date, staging, warehouse, mode))
 
 
 def daily_run(
@@ -69,13 +98,10 @@ def daily_run(
 ) -> DataFrame:
     """Run a day on top of the loaded history and return the three tables that it publishes.
 
-    The week's rows are appended, so every loaded copy of a record counts. The warehouse starts as
-    a shallow copy of the history, which is neither changed nor rewritten.
+    The week's rows are appended, so every loaded copy of a record counts. The first run copies the
+    history into the warehouse.
     """
-    warehouse = Warehouse(spark, output_dir)
-    for name, path in _histories(spark, data_dir).items():
-        history_table(warehouse, name).adopt(path)
-    return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, load_source)
+    return _run_two_sources(data_dir, run_date, staging_dir, Warehouse(spark, output_dir), APPEND)
 
 
 def daily_merge_run(
@@ -87,10 +113,43 @@ def daily_merge_run(
 ) -> DataFrame:
     """Run a day so that each record and each user is stored, and counted, once.
 
-    The week's rows are merged by key, so overlapping windows do not inflate the figures. A new
-    warehouse starts with the newest version of each record in the history.
+    The week's rows are merged by key, so overlapping windows do not inflate the figures. The first
+    run also merges the history in.
+    """
+    return _run_two_sources(data_dir, run_date, staging_dir, Warehouse(spark, output_dir), MERGE)
+
+
+def daily_flow_to_export(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    config_name: str = CONFIG_NAME,
+    output_dir: str | None = None,
+    staging_dir: str | None = None,
+    address: str | None = None,
+) -> DataFrame:
+    """Stage every configured source, load, publish, and export the run's tables to `address`.
+
+    The result has a row for each `phase` and `name`: the records `staged` of each source, the size
+    of the two `loaded` tables, and every `exported` row as the destination holds it. Repeating the
+    run, or resuming it after a stop in any phase, gives the same rows.
     """
     warehouse = Warehouse(spark, output_dir)
-    tables = [CURRENT_RECORDS[name] for name in _histories(spark, data_dir)]
-    in_parallel(spark, [partial(records.start, data_dir, warehouse) for records in tables])
-    return _run_on_datasets(data_dir, run_date, staging_dir, warehouse, merge_source)
+    staging = warehouse.staging(staging_dir)
+    destination = open_destination(spark, address or scratch_folder(spark, "export"))
+    sources = registered_documents(spark, data_dir, run_date, config_name)
+    published = _run_on_history(sources, data_dir, run_date, staging, warehouse, APPEND)
+    publishing.export(published, run_date, destination)
+
+    def size(phase: str, name: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.lit(phase), F.lit(name), F.count("*")).toDF("phase", "name", "records")
+
+    sent = {name: destination.read(name, publishing.exported_schema(name)) for name in published}
+    exported = publishing.stacked(sent).withColumnRenamed("metric_table", "name")
+    staged = {name: read_staged(rows, name, run_date, staging) for name, rows in sources.items()}
+    reports = [
+        *(size("staged", name, rows) for name, rows in staged.items()),
+        *(size("loaded", name, APPEND.table(warehouse, name).read()) for name in LOADED_SOURCES),
+        exported.withColumn("phase", F.lit("exported")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)

@@ -27,8 +27,16 @@ log = logging.getLogger(__name__)
 
 
 def history_table(warehouse: Warehouse, source_name: str) -> Table:
-    """The append-only table of a source. `run_date` tells which run loaded a row."""
-    return warehouse.table(source_name, extended(declared_schema(source_name), run_date=DateType()))
+    """The append-only table of a source, by the `run_date` that loaded a row, if any did."""
+    schema = extended(declared_schema(source_name), run_date=DateType())
+    return warehouse.table(source_name, schema, "run_date")
+
+
+def copy_history(data_dir: str, source_name: str, warehouse: Warehouse) -> None:
+    """Append the source's history in `data_dir` to its table, once."""
+    history = read_dataset(warehouse.spark, data_dir, f"{source_name}_history")
+    undated = history.withColumn("run_date", F.lit(None).cast("date"))
+    history_table(warehouse, source_name).append(undated, Receipt("history"))
 
 
 def stage_source(
@@ -47,22 +55,27 @@ def stage_source(
     return findings
 
 
+def append_rows(
+    cleaned: DataFrame,
+    source_name: str,
+    run_date: date | None,
+    warehouse: Warehouse,
+    receipt: Receipt,
+) -> None:
+    """Append the complete rows to the source's table, once, and quarantine the others."""
+    dated = cleaned.withColumn("run_date", F.lit(run_date).cast("date"))
+    accepted, rejected = split_by_required(dated, declared_schema(source_name))
+    load = partial(history_table(warehouse, source_name).append, accepted, receipt)
+    set_aside = partial(warehouse.quarantine, source_name, rejected, receipt)
+    in_parallel(warehouse.spark, [load, set_aside])
+
+
 def load_source(
     source_name: str, run_date: date, staging: StagingArea, warehouse: Warehouse
-) -> Table:
+) -> None:
     """Append a run's staged rows to the source's table, once; quarantine the incomplete ones."""
-    schema = declared_schema(source_name)
-    accepted, rejected = split_by_required(staging.read(source_name, run_date, schema), schema)
-    table = history_table(warehouse, source_name)
-    receipt, stamp = Receipt(f"run {run_date}"), {"run_date": F.lit(run_date)}
-    in_parallel(
-        warehouse.spark,
-        [
-            partial(table.append, accepted.withColumns(stamp), receipt),
-            partial(warehouse.quarantine, source_name, rejected.withColumns(stamp), receipt),
-        ],
-    )
-    return table
+    staged = staging.read(source_name, run_date, declared_schema(source_name))
+    append_rows(staged, source_name, run_date, warehouse, Receipt(f"run {run_date}"))
 
 
 def _ingest(

@@ -1,5 +1,6 @@
 """Publishing the marketing tables in the warehouse, refreshing them, and exporting them."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
@@ -11,7 +12,6 @@ from pyspark.sql.types import DateType, StructType
 from shopmill.defaults import HISTORY_END
 from shopmill.operators.cleaning import written_before, written_since
 from shopmill.operators.validation import enforce_schema
-from shopmill.operators.versions import current_records
 from shopmill.parallel import in_parallel
 from shopmill.reports.metrics import (
     PRODUCT_LEVELS,
@@ -23,9 +23,9 @@ from shopmill.schemas import declared_schema, extended
 from shopmill.sources import files
 from shopmill.sources.datasets import read_history, read_users
 from shopmill.sources.destinations import Destination, open_destination
-from shopmill.sources.merging import Merge, without
+from shopmill.sources.merging import KeyedTable, Merge, seed, without
 from shopmill.sources.scratch import materialize, scratch_folder
-from shopmill.sources.table import Receipt, Table
+from shopmill.sources.table import Partition, Table
 from shopmill.sources.warehouse import Warehouse
 
 METRIC_KEYS = {
@@ -41,6 +41,7 @@ METRIC_FIGURES = (
     "total_access_cnts",
     "total_purchase",
 )
+RUNS_WITH_A_REPEAT = (date(2024, 4, 1), HISTORY_END, HISTORY_END)
 TRAFFIC_FACT_COLUMNS = ("doc_id", "last_updated", "access_day", "short_term", "long_term")
 
 
@@ -65,18 +66,31 @@ def completed_runs(warehouse: Warehouse) -> list[str]:
     return files.list_names(warehouse.spark, f"{warehouse.root}/completed_runs")
 
 
+def is_published(warehouse: Warehouse, run_date: date, job: str) -> bool:
+    """Whether a run is complete, and all its figures are still those that `job` published."""
+    receipts = [_metric_table(warehouse, name).receipt(f"run {run_date}") for name in METRIC_KEYS]
+    is_own = all(receipt and receipt.figures["job"] == job for receipt in receipts)
+    return is_own and run_date.isoformat() in completed_runs(warehouse)
+
+
 def publish(
-    metrics: Mapping[str, DataFrame], run_date: date, warehouse: Warehouse, append: bool = False
+    metrics: Mapping[str, DataFrame],
+    run_date: date,
+    warehouse: Warehouse,
+    append: bool = False,
+    job: str = "history",
 ) -> None:
     """Add a run's figures to the metric tables, and only then mark the run complete.
 
-    They replace the figures of an earlier start of the same run, unless `append` is set.
+    They replace any earlier figures of that date, unless `append` is set. Each table notes which
+    `job` they came from.
     """
     run = run_date.isoformat()
 
     def write(name: str) -> None:
+        table = _metric_table(warehouse, name)
         rows = metrics[name].withColumn("run_date", F.lit(run_date))
-        _metric_table(warehouse, name).replace(rows, [] if append else [run])
+        table.replace(rows, [] if append else [run], table.next_receipt(f"run {run}", {"job": job}))
 
     in_parallel(warehouse.spark, [partial(write, name) for name in METRIC_KEYS])
     if run not in completed_runs(warehouse):
@@ -84,28 +98,39 @@ def publish(
         files.publish_text(warehouse.spark, marker, "\n".join(METRIC_KEYS), warehouse.root)
 
 
+def stacked(tables: Mapping[str, DataFrame], *leading: str) -> DataFrame:
+    """The rows of the three marketing tables together; `metric_table` names each row's table."""
+    named = [rows.withColumn("metric_table", F.lit(name)) for name, rows in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        "metric_table", *leading, "stamp", "country", *PRODUCT_LEVELS, *METRIC_FIGURES
+    )
+
+
+def published_run(warehouse: Warehouse, run_date: date) -> dict[str, DataFrame]:
+    """The figures of one run, by table."""
+    run = [run_date.isoformat()]
+    return {name: _metric_table(warehouse, name).read(run).drop("run_date") for name in METRIC_KEYS}
+
+
 def published_metrics(warehouse: Warehouse) -> DataFrame:
-    """The figures of all completed runs, stacked; `metric_table` names each row's table."""
+    """The figures of all completed runs, stacked."""
     runs = completed_runs(warehouse)
-    tables = [
-        _metric_table(warehouse, name).read(runs).withColumn("metric_table", F.lit(name))
-        for name in METRIC_KEYS
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
-        "metric_table", "run_date", "stamp", "country", *PRODUCT_LEVELS, *METRIC_FIGURES
-    )
+    tables = {name: _metric_table(warehouse, name).read(runs) for name in METRIC_KEYS}
+    return stacked(tables, "run_date")
 
 
-def refresh_daily_traffic(facts: Table, daily: Table) -> set[str]:
+def refresh_daily_traffic(facts: Table, daily: Table) -> set[Partition]:
     """Recompute the days of `daily` whose facts changed since its last refresh, and name them.
 
     Distinct counts cannot be patched, so a touched day is counted again in full. What changed is
-    read off the fact table's versions, so a refresh that was missed or stopped is made up later.
+    read off the names of each day's files, so a refresh that was missed is made up later.
     """
-    last = daily.receipts().get("refresh", Receipt("refresh"))
-    receipt = Receipt("refresh", facts.version())
-    touched = facts.changed_since(last.sequence)
-    daily.replace(traffic_by_day(facts.read(touched)), touched, receipt)
+    last = daily.receipt("refresh")
+    then = last.figures if last else {}
+    listing = facts.partition_files().items()
+    now = {day or "": zlib.crc32("".join(names).encode()) for day, names in listing}
+    touched = {day or None for day in then.keys() | now.keys() if then.get(day) != now.get(day)}
+    daily.replace(traffic_by_day(facts.read(touched)), touched, daily.next_receipt("refresh", now))
     return touched
 
 
@@ -135,7 +160,7 @@ def _metrics_as_of(spark: SparkSession, data_dir: str, day: date) -> dict[str, D
 def publish_metrics(
     spark: SparkSession,
     data_dir: str,
-    run_dates: Sequence[date] = (date(2024, 4, 1), HISTORY_END, HISTORY_END),
+    run_dates: Sequence[date] = RUNS_WITH_A_REPEAT,
     append: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -149,6 +174,19 @@ def publish_metrics(
     return published_metrics(warehouse)
 
 
+def append_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = RUNS_WITH_A_REPEAT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Append the marketing tables as of each run date, replacing nothing.
+
+    A run that is started twice therefore has each of its rows twice.
+    """
+    return publish_metrics(spark, data_dir, run_dates, append=True, output_dir=output_dir)
+
+
 def refresh_view_stats(
     spark: SparkSession,
     data_dir: str,
@@ -162,13 +200,15 @@ def refresh_view_stats(
     """
     warehouse = Warehouse(spark, output_dir)
     history = read_history(spark, data_dir).select(*TRAFFIC_FACT_COLUMNS)
-    earlier = current_records(written_before(history, load_date))
-    facts = warehouse.save("traffic_facts", earlier, "access_day")
+    facts = KeyedTable(warehouse.table("traffic_facts", history.schema, "access_day"), "doc_id")
     daily = warehouse.table("current_view_stats", declared_schema("view_stats"), "stamp")
-    refresh_daily_traffic(facts, daily)
-    Merge(facts, written_since(history, load_date), "doc_id", ["last_updated"]).apply()
-    touched = refresh_daily_traffic(facts, daily)
-    return daily.read().withColumn("refreshed", daily.partition().isin(sorted(touched)))
+    seed(facts, written_before(history, load_date), ["last_updated"])
+    refresh_daily_traffic(facts.table, daily)
+    merge = Merge(facts, written_since(history, load_date), ["last_updated"])
+    merge.apply()
+    refresh_daily_traffic(facts.table, daily)
+    touched = merge.touched_values().toDF("stamp").withColumn("refreshed", F.lit(True))
+    return daily.read().join(touched, "stamp", "left").fillna({"refreshed": False})
 
 
 def export_metrics(

@@ -14,10 +14,10 @@ WITH objects AS (
     FROM objects
 )
 SELECT *,
-       TRY_CAST(regexp_extract(replace(original_text, ',', ''), '\$([0-9]{0,4}.[0-9]{0,2})', 1)
-                AS DOUBLE) AS original_parsed,
-       TRY_CAST(regexp_extract(replace(special_text, ',', ''), '\$([0-9]{0,4}.[0-9]{0,2})', 1)
-                AS DOUBLE) AS special_price,
+       TRY_CAST(regexp_extract(translate(original_text, 'eE,', '??'),
+                               '\$([0-9]{0,4}.[0-9]{0,2})', 1) AS DOUBLE) AS original_parsed,
+       TRY_CAST(regexp_extract(translate(special_text, 'eE,', '??'),
+                               '\$([0-9]{0,4}.[0-9]{0,2})', 1) AS DOUBLE) AS special_price,
        coalesce(special_price / nullif(original_parsed, 0) < 0.1::DOUBLE, false) AS in_hundredths,
        CASE WHEN in_hundredths THEN original_parsed / 100 ELSE original_parsed END AS original_price,
        CASE WHEN regexp_full_match(quantity_text, '[+-]?[0-9]+')

@@ -6,16 +6,29 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shopmill.defaults import RUN_DATE
-from shopmill.functions.text import empty_to_null, is_filled
-from shopmill.operators.cleaning import clean_source, run_window
-from shopmill.operators.documents import with_json_fields
+from shopmill.functions.text import empty_to_null
+from shopmill.operators.cleaning import (
+    DETAIL_FIELDS,
+    clean_source,
+    clean_transactions,
+    run_window,
+    with_json_details,
+)
+from shopmill.operators.documents import json_leaves, with_json_fields
+from shopmill.operators.validation import split_by_required
 from shopmill.parallel import in_parallel
 from shopmill.plans.ingest import stage_source
+from shopmill.schemas import declared_schema, extended
 from shopmill.sources.datasets import read_dataset
-from shopmill.sources.registry import MIXED_DATASET, SOURCE_DATASETS, registered_sources
+from shopmill.sources.registry import (
+    CONFIG_NAME,
+    MIXED_DATASET,
+    SOURCE_DATASETS,
+    registered_sources,
+)
 from shopmill.sources.scratch import materialize
 from shopmill.sources.staging import STAGED_CSV, StagingArea
 from shopmill.sources.table import Table, no_rows
@@ -23,9 +36,7 @@ from shopmill.sources.warehouse import Warehouse
 
 SCHEMALESS_SOURCES = ("website", "private_info", "access_log")
 FIXED_COLUMNS = ("doc_id", "last_updated")
-
-# Spark's CSV reader takes no wider record.
-MAX_CSV_COLUMNS = 20_480
+WIDE_SOURCE = "transaction_wide"
 
 
 def split_sources(mixed: DataFrame, warehouse: Warehouse) -> Table:
@@ -44,29 +55,60 @@ def _by_source(
     return {source: window.where(name == source).drop(name) for source in source_names}
 
 
+def registered_documents(
+    spark: SparkSession, data_dir: str, run_date: date, config_name: str = CONFIG_NAME
+) -> dict[str, DataFrame]:
+    """The run's window of each source that the configuration lists, by the source's name."""
+    names = registered_sources(read_dataset(spark, data_dir, "source_configs"), config_name)
+    sources = {
+        name: run_window(read_dataset(spark, data_dir, SOURCE_DATASETS[name]), run_date)
+        for name in names
+        if name in SOURCE_DATASETS
+    }
+    if mixed_in := [name for name in names if name not in sources]:
+        sources |= _by_source(read_dataset(spark, data_dir, MIXED_DATASET), mixed_in, run_date)
+    return sources
+
+
+def read_staged(
+    documents: DataFrame, source_name: str, run_date: date, staging: StagingArea
+) -> DataFrame:
+    """The records that `stage_source` has made of `documents`."""
+    return staging.read(source_name, run_date, clean_source(documents, source_name).schema)
+
+
 def stage_and_count(
     documents: DataFrame, source_name: str, run_date: date, staging: StagingArea
 ) -> DataFrame:
     """Stage a source and return one row: the rows in its window and the records in its files."""
     stage_source(documents, source_name, run_date, staging)
-    window = run_window(documents, run_date)
-    staged = staging.read(source_name, run_date, clean_source(window, source_name).schema)
-    return staged.agg(
+    return read_staged(documents, source_name, run_date, staging).agg(
         F.lit(source_name).alias("source_name"),
         F.lit(run_date).alias("run_date"),
-        window.agg(F.count("*")).scalar().alias("rows_read"),
+        run_window(documents, run_date).agg(F.count("*")).scalar().alias("rows_read"),
         F.count("*").alias("rows_staged"),
     )
 
 
-def _field_names(documents: DataFrame) -> list[str]:
-    """The names that occur in any document's `fields`, but for those of the fixed columns."""
-    names = documents.select(F.explode(F.map_keys("fields")).alias("name")).distinct()
-    room = MAX_CSV_COLUMNS - len(FIXED_COLUMNS)
-    found = names.where(~F.col("name").isin(*FIXED_COLUMNS)).take(room + 1)
-    if len(found) > room:
-        raise ValueError(f"the documents have more than {room} field names, too many for CSV")
-    return sorted(name for (name,) in found)
+def _stage_with_fields(
+    rows: DataFrame, source_name: str, run_date: date, staging: StagingArea
+) -> tuple[list[str], DataFrame]:
+    """Stage `rows` with a text column for each name in their map `fields`, and read them back.
+
+    Returns the header too, for the columns of the fields are only numbered: their names may differ
+    in case alone, which Spark does not allow. A field named like another column is left out.
+    """
+    fixed = rows.drop("fields").schema
+    found = rows.select(F.explode(F.map_keys("fields"))).distinct().collect()
+    names = sorted({name for (name,) in found}.difference(fixed.names))
+    fields = {f"field_{place}": F.col("fields")[name] for place, name in enumerate(names)}
+    texts = {name: F.col(name).cast("string") for name in fixed.names} | fields
+    texts["last_updated"] = F.to_csv(F.struct("last_updated"), STAGED_CSV)
+    records = rows.select([empty_to_null(text).alias(name) for name, text in texts.items()])
+    header = [*fixed.names, *names]
+    staging.write(records, source_name, run_date, header)
+    schema = extended(fixed, **dict.fromkeys(fields, StringType()))
+    return header, staging.read(source_name, run_date, schema)
 
 
 def stage_schemaless(
@@ -74,33 +116,65 @@ def stage_schemaless(
 ) -> DataFrame:
     """Stage documents as CSV whose columns are the top-level fields found in their bodies.
 
-    Unreadable bodies are staged apart, as the source `<name>_quarantine`. The result tells, from
-    the files, how many records there are and how many of them fill each column.
+    Unreadable bodies go to the staging area's quarantine. The result tells, from the files, how
+    many records there are and how many of them fill each column.
     """
     parsed = materialize(with_json_fields(documents, "body"))
     is_readable = F.col("fields").isNotNull()
-    staging.write(parsed.where(~is_readable).drop("fields"), f"{source_name}_quarantine", run_date)
-
-    names = _field_names(parsed)
-    header = [*FIXED_COLUMNS, *names]
-    written = F.to_csv(F.struct("last_updated"), STAGED_CSV)
-    values = [F.col("doc_id"), written, *[F.col("fields")[name] for name in names]]
-    records = parsed.where(is_readable).select(
-        [empty_to_null(value).alias(f"column_{place}") for place, value in enumerate(values)]
-    )
-    staging.write(records, source_name, run_date, header)
-
-    filled = F.array(*[F.count_if(is_filled(F.col(name))) for name in records.columns])
-    columns = F.map_from_arrays(F.lit(header), filled)
+    staging.quarantine().write(parsed.where(~is_readable).drop("fields"), source_name, run_date)
+    readable = parsed.where(is_readable).select(*FIXED_COLUMNS, "fields")
+    header, staged = _stage_with_fields(readable, source_name, run_date, staging)
+    columns = F.map_from_arrays(F.lit(header), F.array([F.count(name) for name in staged.columns]))
     return (
-        staging.read(source_name, run_date, records.schema)
-        .agg(F.count("*").alias("records"), columns.alias("columns"))
+        staged.agg(F.count("*").alias("records"), columns.alias("columns"))
         .where(F.col("records") > 0)
         .select("records", F.explode("columns").alias("column_name", "filled"))
         .select(F.lit(source_name).alias("source_name"), "column_name", "records", "filled")
     )
 
 
+def _undeclared_fields(numbered: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """For each `row` whose details have undeclared leaves, the map `fields` of their texts."""
+    path = F.col("path")
+    name = F.when(path.isin(list(taken)), F.concat(F.lit("details."), path)).otherwise(path)
+    return (
+        json_leaves(numbered, "details", ["row"])
+        .where(~path.isin(*DETAIL_FIELDS))
+        .groupBy("row", name.alias("name"))
+        .agg(F.min(empty_to_null(F.col("text"))).alias("text"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("fields"))
+    )
+
+
+def stage_wide(documents: DataFrame, run_date: date, staging: StagingArea) -> DataFrame:
+    """Stage a run's complete transactions with a dotted column for each undeclared field.
+
+    They are staged as the source `transaction_wide`, so that no load by position meets them.
+    """
+    schema = declared_schema("transaction")
+    window = run_window(documents, run_date).withColumn("raw", F.col("details"))
+    cleaned = clean_transactions(window, keep=["raw"]).withColumnRenamed("raw", "details")
+    numbered = with_json_details(cleaned).withColumn("row", F.monotonically_increasing_id())
+    accepted, rejected = split_by_required(materialize(numbered), schema)
+    staging.quarantine().write(rejected.drop("row"), WIDE_SOURCE, run_date)
+
+    fields = materialize(_undeclared_fields(accepted, documents.columns))
+    wide = accepted.join(fields, "row", "left").select(*schema.names, "fields")
+    header, staged = _stage_with_fields(wide, WIDE_SOURCE, run_date, staging)
+    names, columns = header[len(schema) :], staged.columns[len(schema) :]
+    pairs = F.arrays_zip(
+        F.lit(names).cast("array<string>").alias("name"),
+        F.array(columns).cast("array<string>").alias("text"),
+    )
+    return staged.withColumn("added", F.filter(pairs, lambda one: one["text"].isNotNull())).select(
+        *schema.names,
+        F.col("added.name").alias("added_names"),
+        F.col("added.text").alias("added_values"),
+        F.lit(len(names)).cast("bigint").alias("added_columns"),
+    )
+
+
 def split_by_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each source in the mixed documents a folder, so that it can be read alone.
 
@@ -112,7 +186,11 @@ def split_by_source(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stage_registered_sources(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    config_name: str = CONFIG_NAME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stage, as CSV, the week before `run_date` of each source that is configured.
 
@@ -120,14 +198,8 @@ def stage_registered_sources(
     source compares the rows in its window with the records in its files.
     """
     staging = Warehouse(spark, output_dir).staging()
-    names = registered_sources(read_dataset(spark, data_dir, "source_configs"))
-    mixed_in = [name for name in names if name not in SOURCE_DATASETS]
-    sources = _by_source(read_dataset(spark, data_dir, MIXED_DATASET), mixed_in, run_date) | {
-        name: read_dataset(spark, data_dir, SOURCE_DATASETS[name])
-        for name in names
-        if name in SOURCE_DATASETS
-    }
-    jobs = [partial(stage_and_count, sources[name], name, run_date, staging) for name in names]
+    sources = registered_documents(spark, data_dir, run_date, config_name)
+    jobs = [partial(stage_and_count, sources[name], name, run_date, staging) for name in sources]
     columns = "source_name string, run_date date, rows_read bigint, rows_staged bigint"
     no_sources = no_rows(spark, StructType.fromDDL(columns))
     return reduce(DataFrame.union, in_parallel(spark, jobs), no_sources)
@@ -149,3 +221,15 @@ def stage_schemaless_sources(
     sources = _by_source(read_dataset(spark, data_dir, MIXED_DATASET), source_names, run_date)
     jobs = [partial(stage_schemaless, sources[name], name, run_date, staging) for name in sources]
     return reduce(DataFrame.union, in_parallel(spark, jobs))
+
+
+def stage_wide_transactions(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Stage the week's cleaned transactions with a column for every field found in `details`.
+
+    Nested names are joined by dots, and one that is also a column's gets the prefix `details.`.
+    One row per staged record lists its filled `added_names` and their `added_values`.
+    """
+    documents = read_dataset(spark, data_dir, "transaction_docs")
+    return stage_wide(documents, run_date, Warehouse(spark, output_dir).staging())

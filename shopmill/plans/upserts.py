@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.cleaning import WINDOW_DAYS, clean_source, clean_transactions, run_window
 from shopmill.operators.validation import split_by_required
-from shopmill.operators.versions import latest
+from shopmill.operators.versions import current_records
 from shopmill.parallel import in_parallel
 from shopmill.schemas import declared_schema
 from shopmill.sources.datasets import read_dataset, read_history
-from shopmill.sources.merging import Merge
+from shopmill.sources.merging import KeyedTable, Merge, seed
 from shopmill.sources.registry import SOURCE_DATASETS
 from shopmill.sources.scratch import materialize, scratch_scope
 from shopmill.sources.staging import StagingArea
@@ -36,24 +36,16 @@ class CurrentRecords:
     source_name: str
     key: str
     version: tuple[str, ...]
-    partition_by: str | None = None
+    partition_by: str
 
     def table(self, warehouse: Warehouse) -> Table:
-        """The table, created empty if it is absent."""
-        schema = declared_schema(self.source_name)
-        return warehouse.table(f"current_{self.source_name}", schema, self.partition_by)
+        """The table, created empty if it is absent. Partitioning by the key means hash buckets."""
+        name, schema = f"current_{self.source_name}", declared_schema(self.source_name)
+        return warehouse.table(name, schema, self.partition_by, self.partition_by == self.key)
 
-    def rebuild(self, history: DataFrame, warehouse: Warehouse) -> Table:
-        """Replace the table by the newest version of each record of an appended history."""
-        table = self.table(warehouse)
-        table.overwrite(latest(history, [self.key], self.version))
-        return table
-
-    def start(self, data_dir: str, warehouse: Warehouse) -> None:
-        """Fill a table that was never written from the source's history in `data_dir`."""
-        if self.table(warehouse).version() == 0:
-            history = read_dataset(warehouse.spark, data_dir, f"{self.source_name}_history")
-            self.rebuild(history, warehouse)
+    def start(self, history: DataFrame, warehouse: Warehouse) -> None:
+        """Merge in the newest version of each record of an appended history, once."""
+        seed(KeyedTable(self.table(warehouse), self.key), history, self.version)
 
     def offer(
         self, cleaned: DataFrame, warehouse: Warehouse, receipt: Receipt | None = None
@@ -61,39 +53,47 @@ class CurrentRecords:
         """Quarantine the incomplete rows and work out what merging the others would change."""
         table = self.table(warehouse)
         accepted, rejected = split_by_required(cleaned, table.schema)
-        compare = partial(Merge, table, accepted, self.key, self.version)
+        compare = partial(Merge, KeyedTable(table, self.key), accepted, self.version)
         set_aside = partial(warehouse.quarantine, f"current_{self.source_name}", rejected, receipt)
         merge, _ = in_parallel(warehouse.spark, [compare, set_aside])
         return merge
 
-    def merge_run(self, cleaned: DataFrame, run_date: date, warehouse: Warehouse) -> Table:
+    def merge_run(self, cleaned: DataFrame, run_date: date, warehouse: Warehouse) -> None:
         """Merge the rows of a run, unless that is done.
 
         The run's figures are stored by the step that changes the table, so no stop can part them.
         """
-        table, run = self.table(warehouse), _receipt(run_date)
-        if not table.has(run):
+        if not self.table(warehouse).has(run := _receipt(run_date)):
             with scratch_scope():
-                offer = partial(self.offer, cleaned, warehouse, run)
-                merge, stored = in_parallel(warehouse.spark, [offer, lambda: table.read().count()])
-                outcomes = merge.outcomes
-                totals = {"offered": outcomes.total(), "table_rows": stored + outcomes["inserted"]}
-                merge.apply(_receipt(run_date, **outcomes, **totals))
-        return table
+                merge = self.offer(cleaned, warehouse, run)
+                totals = {"offered": merge.outcomes.total(), "table_rows": merge.rows_after()}
+                merge.apply(_receipt(run_date, **merge.outcomes, **totals))
 
 
 CURRENT_TRANSACTIONS = CurrentRecords("transaction", "doc_id", ("last_updated",), "access_day")
-CURRENT_USERS = CurrentRecords("user", "user_id", ("last_updated", "doc_id"))
+CURRENT_USERS = CurrentRecords("user", "user_id", ("last_updated", "doc_id"), "user_id")
 CURRENT_RECORDS = {"transaction": CURRENT_TRANSACTIONS, "user": CURRENT_USERS}
 
 
+def current_table(warehouse: Warehouse, source_name: str) -> Table:
+    """The table that holds each record of a source once."""
+    return CURRENT_RECORDS[source_name].table(warehouse)
+
+
+def merge_history(data_dir: str, source_name: str, warehouse: Warehouse) -> None:
+    """Merge the source's history in `data_dir` into its current records, once."""
+    history = read_dataset(warehouse.spark, data_dir, f"{source_name}_history")
+    CURRENT_RECORDS[source_name].start(history, warehouse)
+
+
 def merge_source(
     source_name: str, run_date: date, staging: StagingArea, warehouse: Warehouse
-) -> Table:
+) -> None:
     """Merge a run's staged rows into the source's current records, once."""
-    with scratch_scope():
-        staged = materialize(staging.read(source_name, run_date, declared_schema(source_name)))
-        return CURRENT_RECORDS[source_name].merge_run(staged, run_date, warehouse)
+    if not current_table(warehouse, source_name).has(_receipt(run_date)):
+        with scratch_scope():
+            staged = materialize(staging.read(source_name, run_date, declared_schema(source_name)))
+            CURRENT_RECORDS[source_name].merge_run(staged, run_date, warehouse)
 
 
 def _merge_runs(documents: DataFrame, run_dates: Sequence[date], warehouse: Warehouse) -> None:
@@ -113,8 +113,7 @@ def backfill(
     run_dates = [first_run + timedelta(days=day) for day in range((last_run - first_run).days + 1)]
     if unfinished := [run_date for run_date in run_dates if not table.has(_receipt(run_date))]:
         _merge_runs(documents, unfinished, warehouse)
-    receipts = table.receipts()
-    runs = [receipts[_receipt(run_date).writer].figures for run_date in run_dates]
+    runs = [table.receipt(_receipt(run_date).writer).figures for run_date in run_dates]
     report = {"run_date": pa.array(run_dates, pa.date32())} | {
         name: pa.array([run.get(name, 0) for run in runs], pa.int64()) for name in RUN_FIGURES
     }
@@ -122,15 +121,18 @@ def backfill(
 
 
 def compact(history: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild the current transactions from `history` and account, per day, for what went.
+    """Write `compacted_transaction` from `history` and account, per day, for what went.
 
-    The history is only read and the new table appears in one step, so a stop loses nothing.
+    No other table is touched, so neither a stop nor an outdated history can lose a record.
     """
-    after = CURRENT_TRANSACTIONS.rebuild(history, warehouse).read().groupBy("access_day").count()
-    before = history.groupBy("access_day").agg(
-        F.count("*").alias("rows_before"),
-        F.count_distinct("doc_id", "last_updated").alias("versions"),
+    before = materialize(
+        history.groupBy("access_day").agg(
+            F.count("*").alias("rows_before"),
+            F.count_distinct("doc_id", "last_updated").alias("versions"),
+        )
     )
+    compacted = warehouse.save("compacted_transaction", current_records(history), "access_day")
+    after = compacted.read().groupBy("access_day").count()
     rows_after = F.coalesce("count", F.lit(0))
     return before.join(after, "access_day", "left").select(
         "access_day",
@@ -142,20 +144,19 @@ def compact(history: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> DataFrame:
-    """Start a new table from the history, merge all documents in, and label each stored row."""
+    """Merge the history and then all documents in, and label each stored row."""
     spark, source_name = warehouse.spark, records.source_name
-    table = records.table(warehouse)
     documents = read_dataset(spark, data_dir, SOURCE_DATASETS[source_name])
+    start = partial(merge_history, data_dir, source_name, warehouse)
     clean = partial(materialize, clean_source(documents, source_name))
-    _, cleaned = in_parallel(spark, [partial(records.start, data_dir, warehouse), clean])
+    _, cleaned = in_parallel(spark, [start, clean])
     merge = records.offer(cleaned, warehouse)
-    before = table.version()
     merge.apply()
-    changed = table.changed_since(before)
+    table = records.table(warehouse)
     return (
-        table.read(changed)
+        table.read(merge.touched)
         .join(merge.winners().select(records.key, "outcome"), records.key, "left")
-        .unionByName(table.read(table.folders().keys() - changed), allowMissingColumns=True)
+        .unionByName(table.read(table.partitions() - merge.touched), allowMissingColumns=True)
         .select(*table.schema.names, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
     )
 
@@ -165,7 +166,7 @@ def upsert_transactions(
 ) -> DataFrame:
     """Merge all cleaned transaction documents into `current_transaction`, by `doc_id`.
 
-    A new table starts from the history. The later version wins, and on a tie the stored one.
+    The history is merged in first, once. The later version wins, and on a tie the stored one.
     Returns the table, with each row's `outcome`: inserted, updated or kept.
     """
     return _upsert(data_dir, CURRENT_TRANSACTIONS, Warehouse(spark, output_dir))
@@ -174,8 +175,8 @@ def upsert_transactions(
 def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all cleaned user documents into `current_user`, which has each user once.
 
-    A new table starts from the history. The later row wins, then the greater `doc_id`. Returns the
-    table, with each row's `outcome`: inserted, updated or kept.
+    The history is merged in first, once. The later row wins, then the greater `doc_id`. Returns
+    the table, with each row's `outcome`: inserted, updated or kept.
     """
     return _upsert(data_dir, CURRENT_USERS, Warehouse(spark, output_dir))
 
@@ -201,7 +202,7 @@ def backfill_transactions(
 def compact_transaction_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild `current_transaction` from the history, with each record in its newest version.
+    """Write `compacted_transaction` from the history, with each record in its newest version.
 
     One row per day accounts for its rows before: the `repeats`, the `superseded` versions, and the
     rows left in the new table.

@@ -1,17 +1,14 @@
-"""The input datasets: one Parquet file or folder `<name>.parquet` each, side by side.
+"""The input datasets: one Parquet file or folder `<name>.parquet` each, side by side."""
 
-Where daily runs keep their tables in the same folder, those take over from the history datasets,
-so that reports and models see every load.
-"""
-
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopmill.operators.versions import current_profiles, current_records
 from shopmill.schemas import declared_schema
-from shopmill.sources.table import Table
 
 DATASET_SCHEMAS = {
     "transaction_history": declared_schema("transaction"),
@@ -32,8 +29,11 @@ DATASET_SCHEMAS = {
         record_id bigint, source_name string, file_name string, record_no bigint,
         csv_text string""",
     "source_configs": "inserted_at bigint, name string, sources array<string>",
+    "store_export": "line_id bigint, source_name string, json_text string",
 }
 
+_other_paths: ContextVar[dict[str, str]] = ContextVar("dataset_paths", default={})
+
 
 def dataset_schema(name: str) -> StructType:
     """The columns of the dataset `name`."""
@@ -41,48 +41,44 @@ def dataset_schema(name: str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+@contextmanager
+def datasets_at(**paths: str) -> Iterator[None]:
+    """Within the block, read the named datasets from other paths, such as warehouse tables."""
+    if unknown := paths.keys() - DATASET_SCHEMAS.keys():
+        raise ValueError(f"there are no datasets {sorted(unknown)}")
+    token = _other_paths.set(_other_paths.get() | paths)
+    try:
+        yield
+    finally:
+        _other_paths.reset(token)
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the dataset `name` lies."""
-    return f"{data_dir}/{name}.parquet"
+    return _other_paths.get().get(name, f"{data_dir}/{name}.parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The dataset `name` in `data_dir`, read with its known schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
-
-
-def _read_loaded(
-    spark: SparkSession,
-    data_dir: str,
-    source_name: str,
-    newest: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """A source's loaded rows, reduced by `newest` unless merges have already done that."""
-    appended, merged = f"{data_dir}/{source_name}", f"{data_dir}/current_{source_name}"
-    if Table.exists(spark, appended):
-        rows = Table.open(spark, appended).read().drop("run_date")
-    elif Table.exists(spark, merged):
-        return Table.open(spark, merged).read()
-    else:
-        rows = read_dataset(spark, data_dir, f"{source_name}_history")
-    return newest(rows) if newest else rows
+    schema = dataset_schema(name)
+    return spark.read.schema(schema).parquet(dataset_path(data_dir, name)).select(schema.names)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded transaction row, repeats and outdated versions included."""
-    return _read_loaded(spark, data_dir, "transaction")
+    return read_dataset(spark, data_dir, "transaction_history")
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts: every transaction once, in its newest version."""
-    return _read_loaded(spark, data_dir, "transaction", current_records)
+    return current_records(read_history(spark, data_dir))
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded user row, repeats and outdated versions included."""
-    return _read_loaded(spark, data_dir, "user")
+    return read_dataset(spark, data_dir, "user_history")
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known user once, as last described."""
-    return _read_loaded(spark, data_dir, "user", current_profiles)
+    return current_profiles(read_users(spark, data_dir))

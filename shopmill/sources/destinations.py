@@ -69,8 +69,9 @@ class DatabaseDestination:
             quote = connection.getMetaData().getIdentifierQuoteString()
             row_key = f"{quote}row_key{quote}"
             execute = connection.createStatement().executeUpdate
-            self._write(incoming, rows, key, "errorifexists")
+            self._write(incoming, no_rows(self.spark, rows.schema), key, "errorifexists")
             try:
+                self._write(incoming, rows, key, "append")
                 execute(f"DELETE FROM {name} WHERE {row_key} IN (SELECT {row_key} FROM {incoming})")
                 execute(f"INSERT INTO {name} SELECT DISTINCT * FROM {incoming}")
                 connection.commit()

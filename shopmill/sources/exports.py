@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmill.functions.text import to_integer
-from shopmill.operators.documents import with_json_fields
+from shopmill.operators.cleaning import DETAIL_FIELDS
+from shopmill.operators.documents import quote_numbers, typed_value, with_json_fields
 from shopmill.operators.validation import READERS
 from shopmill.sources.datasets import dataset_schema
 from shopmill.sources.registry import MIXED_DATASET, dataset_of
 
+OBJECT_ID = r"\A[0-9a-fA-F]{24}\z"
+ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+
 
 def _unwrapped(text: Column, wrapper: str) -> Column:
     """The value inside `{"<wrapper>": value}`, or the text itself if it is not so wrapped."""
@@ -46,3 +50,42 @@ def read_export(spark: SparkSession, path: str, source_name: str) -> DataFrame:
         columns |= {"source_name": F.lit(source_name), "body": F.col("value")}
     lines = spark.read.text(path).where(F.trim("value") != "")
     return with_json_fields(lines, "value").withColumns(columns).select(*columns)
+
+
+def _inside(value: Column, *wrappers: str) -> Column:
+    """The string within nested one-field objects, or null if `value` has another form."""
+    path = "$" + "".join(f"['{wrapper}']" for wrapper in wrappers)
+    return typed_value(F.try_variant_get(value, path, "variant"), "string")
+
+
+def _strict_value(field: T.StructField) -> Column:
+    value = F.col("fields")[field.name]
+    if field.name == "doc_id":
+        return _inside(F.col("fields")["_id"], "$oid")
+    if field.name == "details":
+        text = F.get_json_object(quote_numbers(F.col("value"), DETAIL_FIELDS), "$.details")
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), text)
+    if field.dataType == T.TimestampType():
+        text, millis = _inside(value, "$date"), to_integer(_inside(value, "$date", "$numberLong"))
+        counted = F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+        return F.coalesce(F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp")), counted)
+    return typed_value(value, field.dataType.simpleString())
+
+
+def typed_documents(lines: DataFrame, source_name: str) -> DataFrame:
+    """The exported lines in `value` as rows of their source's dataset, read strictly.
+
+    A value counts only in the JSON form that the store writes for its column. A line that is no
+    document is kept in `line`, with the `reason`.
+    """
+    schema = dataset_schema(dataset_of(source_name))
+    reason = F.when(F.isnull("fields"), "not a JSON object").when(
+        ~F.coalesce(F.col("doc_id").rlike(OBJECT_ID), F.lit(False)), "no readable _id"
+    )
+    return (
+        with_json_fields(lines, "value", "variant")
+        .withColumns({field.name: _strict_value(field) for field in schema})
+        .withColumn("reason", reason)
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("value")))
+        .select(*schema.names, "line", "reason")
+    )

@@ -1,5 +1,6 @@
 """Small bookkeeping files, on whichever file system a path names (local, HDFS, object store)."""
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie directly in `folder`; 0 if it is absent."""
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in `folder`, sorted; none if it is absent."""
     system, location = _locate(spark, folder)
@@ -52,6 +47,7 @@ class TemporaryFolder:
     """A new, uniquely named folder in `parent`. At the latest it goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
         self.path = f"{parent}/{label}-{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
@@ -62,6 +58,11 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
 
+    def keep_as(self, target: str) -> None:
+        """Make the folder a lasting one under the free path `target`."""
+        move(self._spark, self.path, target)
+        self._system.cancelDeleteOnExit(self._location)
+
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
@@ -72,6 +73,22 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by someone else")
 
 
+def move_entries(spark: SparkSession, folder: str, target: str, names: Collection[str]) -> None:
+    """Move some entries of `folder` into `target`. A subfolder that both have is merged."""
+    if not names:
+        return
+    system, location = _locate(spark, target)
+    system.mkdirs(location)
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    taken = set(list_names(spark, target))
+    for name in sorted(names):
+        old, new = f"{folder}/{name}", f"{target}/{name}"
+        if name in taken and system.getFileStatus(path_of(new)).isDirectory():
+            move_entries(spark, old, new, list_names(spark, old))
+        elif not system.rename(path_of(old), path_of(new)):
+            raise OSError(f"could not move {old} to {new}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)

@@ -1,41 +1,78 @@
-"""Changing a stored table by key, rewriting only the partitions that the change touches."""
+"""Changing a stored table by key, reading and rewriting only the partitions that are concerned."""
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shopmill.operators.versions import latest
+from shopmill.schemas import extended
 from shopmill.sources.scratch import materialize
-from shopmill.sources.table import Receipt, Table
+from shopmill.sources.table import Partition, Receipt, Table
 
+# The writer of the receipt in which merges carry a table's number of rows forward.
+ROW_COUNT = "row count"
 
-def stored_rows(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` with a key of `incoming`, in whichever partition they lie.
 
-    Document ids begin with their time of creation, so the range of the incoming keys, pushed
-    down to Parquet, skips the older files. A small batch is then matched without a shuffle.
+class KeyedTable:
+    """A table whose rows are found by `key` without a scan. It must be written through this class.
+
+    If it is bucketed by that key, the key tells the partition. Otherwise the narrow bucketed table
+    `<name>_keys` lists the partitions in which each key has been put. That list is written first
+    and only grows, so after a stop it may name a partition too many but never one too few.
     """
-    if not table.folders():
-        return table.read()
-    least, greatest = incoming.agg(F.min(key), F.max(key)).first()
-    in_range = table.read().where(F.col(key).between(least, greatest))
-    return in_range.join(incoming.select(key).distinct(), key, "left_semi")
+
+    def __init__(self, table: Table, key: str):
+        self.table, self.key = table, key
+        self._index = None
+        if table.partition_by != key:
+            schema = extended(StructType([table.schema[key]]), home=StringType())
+            self._index = Table(table.spark, f"{table.path}_keys", schema, key, bucketed=True)
+
+    def homes(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that may hold a key of `rows`."""
+        if not self.table.partitions():
+            return set()
+        if self._index is None:
+            return self.table.partitions_of(rows)
+        entries = self._matching(self._index.read(self._index.partitions_of(rows)), rows)
+        return {home for (home,) in entries.select("home").distinct().collect()}
+
+    def stored(self, rows: DataFrame, homes: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows with a key of `rows`; only those in `homes`, if that is given."""
+        return self._matching(self.table.read(self.homes(rows) if homes is None else homes), rows)
+
+    def store(
+        self,
+        added: DataFrame,
+        kept: DataFrame | None = None,
+        partitions: Collection[Partition] = (),
+        *receipts: Receipt | None,
+    ) -> None:
+        """Cut `partitions` down to their rows that are `kept`, and store the `added` rows."""
+        if self._index is not None and not any(map(self.table.has, receipts)):
+            self._index.append(added.select(self.key, self.table.partition().alias("home")))
+        rows = added if kept is None else kept.unionByName(added)
+        self.table.replace(rows, partitions, *receipts)
+
+    def _matching(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+        return candidates.join(rows.select(self.key).distinct(), self.key, "left_semi")
 
 
 class Merge:
-    """What offering `incoming` to a table that holds each `key` once would change.
+    """What offering `incoming` to a partitioned table that holds each key once would change.
 
     The greatest `version` wins as a whole row, and on a tie the stored row stays, so offering the
     same rows again changes nothing. A new version may belong in another partition than the old.
     """
 
-    def __init__(self, table: Table, incoming: DataFrame, key: str, version: Sequence[str]):
-        self._table = table
-        self._key = key
-        stored = stored_rows(table, incoming, key).select(
-            key, F.struct(*version).alias("_stored"), table.partition().alias("_leaves")
+    def __init__(self, records: KeyedTable, incoming: DataFrame, version: Sequence[str]):
+        self._records = records
+        table, key = records.table, records.key
+        stored = records.stored(incoming).select(
+            key, F.struct(*version).alias("_stored"), F.col(table.partition_by).alias("_leaves")
         )
         outcome = (
             F.when(F.col("_stored").isNull(), "inserted")
@@ -46,21 +83,53 @@ class Merge:
         self._offers = materialize(offers.withColumn("outcome", outcome).drop("_stored"))
 
         self.outcomes: Counter[str] = Counter()
-        self._losing: set[str] = set()
-        for result, leaves, count in self._offers.groupBy("outcome", "_leaves").count().collect():
+        self._losing: set[Partition] = set()
+        self.touched: set[Partition] = set()
+        ends = table.partition(F.col("_leaves")), table.partition()
+        moves = self._offers.groupBy("outcome", *ends)
+        for result, leaves, enters, count in moves.count().collect():
             self.outcomes[result] += count
             if result == "updated":
                 self._losing.add(leaves)
+            if result != "unchanged":
+                self.touched.add(enters)
+        self.touched |= self._losing
+        counted = table.receipt(ROW_COUNT)
+        self._rows_before = counted.figures["rows"] if counted else None
 
     def winners(self) -> DataFrame:
         """The incoming rows that get stored, with the `outcome` inserted or updated."""
         return self._offers.where(F.col("outcome") != "unchanged").drop("_leaves")
 
+    def touched_values(self) -> DataFrame:
+        """The distinct values of the partitioning column that gain, change or lose a row."""
+        left = self._offers.where(F.col("outcome") == "updated").select("_leaves")
+        return self.winners().select(self._records.table.partition_by).union(left).distinct()
+
+    def rows_after(self) -> int:
+        """The table's size after the merge; ask before it. Only the first asking ever counts."""
+        if self._rows_before is None:
+            self._rows_before = self._records.table.read().count()
+        return self._rows_before + self.outcomes["inserted"]
+
     def apply(self, receipt: Receipt | None = None) -> None:
         """Store the winners in one step. Only the partitions that lose a row are rewritten."""
-        kept = self._table.read(self._losing).join(self.winners(), self._key, "left_anti")
-        merged = kept.unionByName(self.winners().drop("outcome"))
-        self._table.replace(merged, self._losing, receipt)
+        table, receipts = self._records.table, [receipt]
+        if self._rows_before is not None:
+            receipts.append(table.next_receipt(ROW_COUNT, {"rows": self.rows_after()}))
+        kept = table.read(self._losing).join(self.winners(), self._records.key, "left_anti")
+        self._records.store(self.winners().drop("outcome"), kept, self._losing, *receipts)
+
+
+def seed(records: KeyedTable, history: DataFrame, version: Sequence[str]) -> None:
+    """Merge `history` into a table once, whether or not other jobs have written it before."""
+    table, receipt = records.table, Receipt("history")
+    if table.has(receipt):
+        return
+    if table.partitions() or table.receipt(ROW_COUNT):
+        Merge(records, history, version).apply(receipt)
+    else:
+        records.store(latest(history, [records.key], version), None, (), receipt)
 
 
 def fold_into(
@@ -77,7 +146,7 @@ def fold_into(
     `rows` must belong, only those are rewritten.
     """
     keys = [name for name in table.schema.names if name not in aggregates]
-    touched = table.folders().keys() if partitions is None else partitions
+    touched = table.partitions() if partitions is None else partitions
     combined = (
         table.read(touched)
         .unionByName(rows, allowMissingColumns=True)

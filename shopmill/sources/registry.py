@@ -11,6 +11,7 @@ SOURCE_DATASETS = {
     "ab-test": "ab_test_docs",
 }
 MIXED_DATASET = "mixed_docs"
+CONFIG_NAME = "sources"
 
 
 def dataset_of(source_name: str) -> str:
@@ -18,7 +19,7 @@ def dataset_of(source_name: str) -> str:
     return SOURCE_DATASETS.get(source_name, MIXED_DATASET)
 
 
-def registered_sources(configs: DataFrame, config_name: str = "sources") -> list[str]:
+def registered_sources(configs: DataFrame, config_name: str = CONFIG_NAME) -> list[str]:
     """The distinct sources that the last configuration of that name lists, if there is one."""
     named = configs.where(F.col("name") == config_name)
     (listed,) = named.agg(F.max_by("sources", "inserted_at")).first()

@@ -1,15 +1,24 @@
 """Working space on storage that every executor shares."""
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.sources.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_local_folder_lock = threading.Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which is removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="shopmill-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopmill-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return f"file:{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

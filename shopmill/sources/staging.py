@@ -39,11 +39,11 @@ LONGEST_FOLDER_NAME = 200
 
 
 def _under_header(rows: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Text `rows` with `header` as an extra row at the top of each partition."""
+    """Text `rows` with `header` as an extra row wherever a file begins."""
     titles = F.struct(*[F.lit(title).alias(name) for title, name in zip(header, rows.columns)])
     record = F.struct(*rows.columns)
     # The lower 33 bits of this id count the rows of a partition.
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) % RECORDS_PER_FILE == 0
     lines = F.when(opens_file, F.array(titles, record)).otherwise(F.array(record))
     return rows.select(lines.alias("lines")).select(F.inline("lines"))
 
@@ -65,7 +65,8 @@ class StagingArea:
         if header is None:
             writer = rows.write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE)
         else:
-            writer = _under_header(rows, header).write.options(header=False, maxRecordsPerFile=0)
+            lines = _under_header(rows, header)
+            writer = lines.write.options(header=False, maxRecordsPerFile=RECORDS_PER_FILE + 1)
         writer.options(**STAGED_CSV).csv(attempt)
 
     def find(self, source_name: str, run_date: date) -> str | None:
@@ -78,7 +79,11 @@ class StagingArea:
         if folder is None:
             raise FileNotFoundError(f"{source_name} has not been staged for {run_date}")
         reader = self.spark.read.schema(schema).options(**STAGED_CSV)
-        return reader.csv(folder, header=True, mode="FAILFAST")
+        return reader.csv(folder, header=True, mode="FAILFAST", maxColumns=len(schema) + 1)
+
+    def quarantine(self) -> "StagingArea":
+        """A separate area, laid out alike, for documents that could not be staged."""
+        return StagingArea(self.spark, f"{self.root}/quarantine")
 
     def superseded_folders(self) -> list[str]:
         """The attempts that failed or were repeated. They may be removed while no job runs."""

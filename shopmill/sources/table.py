@@ -1,32 +1,34 @@
-"""Warehouse tables: Parquet folders plus a numbered list of which folders are current.
+"""Warehouse tables: plain partitioned Parquet, which any tool can read and Spark can prune.
 
-Overwriting partitions in place loses records if a job stops between two of them, cannot empty a
-partition, and cannot tell whether an append has already happened. So Spark writes every change
-to a new folder, and one small JSON file then makes it current:
+    <table>/access_day=2024-05-07/part-*.parquet
 
-    <table>/data/write-<id>/access_day_folder=2024-05-07/part-*.parquet
-    <table>/versions/000000007.json
-
-Nothing is ever deleted or overwritten. A table takes one writer at a time.
+A change is written in full to `<table>/_pending` and then renamed into place. A job that stops
+before that changes nothing, and one that stops during it is finished by the next. Nothing is
+deleted: replaced files go to `<table>/_replaced`, which no job reads and a retention job may empty.
+A table takes one writer at a time.
 """
 
 import json
-import logging
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from shopmill.functions.text import folder_name
+from shopmill.schemas import extended
 from shopmill.sources import files
 
-WHOLE_TABLE = "all"
-BATCHES_PER_CONSOLIDATION = 64
+# A partition is known by its value as text, or by None if that is null or there are no partitions.
+Partition = str | None
+
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+LONGEST_FOLDER_VALUE = 64
 
-log = logging.getLogger(__name__)
+# Every load of a run has one value here, so its rows need no shuffle to reach their folder.
+RUN_COLUMN = "run_date"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,115 +39,134 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Receipt:
-    """Names a write so that it takes effect once, however often it is retried.
+    """A marker file that arrives with a load, so that the load is not made twice.
 
-    A table remembers the last `sequence` of each `writer`, together with its `figures`, and
-    ignores a write that repeats it. A stream uses its batch number as the sequence.
+    A `writer` is a run or a stream, which uses its batch number as the `sequence`.
     """
 
     writer: str
     sequence: int = 0
-    figures: Mapping[str, int] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    columns: str
-    partition_by: str | None
-    folders: dict[str, list[str]]
-    receipts: dict[str, dict]
-
-
-def _version_path(table_path: str, number: int) -> str:
-    return f"{table_path}/versions/{number:09d}.json"
+    figures: Mapping[str, int | str] = field(default_factory=dict)
 
 
-def _read_version(spark: SparkSession, table_path: str, number: int) -> _Version:
-    return _Version(**json.loads(files.read_text(spark, _version_path(table_path, number))))
+def _receipt_name(writer: str) -> str:
+    return f"_loaded-{quote(writer.replace(' ', '-'), safe='')}.json"
 
 
 class Table:
-    """The table at `path`, which is created, empty, from `schema` if it is absent."""
+    """The table at `path`, which is created, empty, from `schema` if it is absent.
+
+    It has a folder for each value of `partition_by`. Text that no folder name can hold (empty or
+    very long) lies with the nulls and is kept in the column `<partition_by>_text`. A `bucketed`
+    table has a folder for each hash bucket of that column instead, as many as the session that
+    creates it has shuffle partitions.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        declared = _Version(0, schema.simpleString(), partition_by, {}, {})
+        wanted = {"columns": schema.simpleString(), "partition_by": partition_by}
         if not self.exists(spark, path):
-            self._publish(declared)
-        elif (created := _read_version(spark, path, 0)) != declared:
-            raise ValueError(f"{path} holds {created.columns} by {created.partition_by}")
-        self._version = files.count_entries(spark, f"{path}/versions") - 1
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucketed else None
+            layout = json.dumps(wanted | {"buckets": buckets})
+            files.publish_text(spark, f"{path}/_layout.json", layout, path)
+        created = json.loads(files.read_text(spark, f"{path}/_layout.json"))
+        self._buckets = created.pop("buckets")
+        if created != wanted or bucketed != bool(self._buckets):
+            raise ValueError(f"{path} holds {created['columns']} by {created['partition_by']}")
+        if files.exists(spark, f"{path}/_pending"):
+            self._swap_in()
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been created at `path`."""
-        return files.exists(spark, _version_path(path, 0))
+        return files.exists(spark, f"{path}/_layout.json")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
-        """The existing table at `path`, with the columns that it was created with."""
+        """The existing table at `path`, for a reader. One that is half changed is refused."""
         if not cls.exists(spark, path):
             raise FileNotFoundError(f"there is no table at {path}")
-        created = _read_version(spark, path, 0)
-        return cls(spark, path, StructType.fromDDL(created.columns), created.partition_by)
-
-    def partition(self) -> Column:
-        """The name of the partition in which a row belongs."""
-        return folder_name(F.col(self.partition_by)) if self.partition_by else F.lit(WHOLE_TABLE)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions in which `rows` belong."""
+        if files.exists(spark, f"{path}/_pending"):
+            raise BlockingIOError(f"{path} is being changed; if its job has stopped, run it again")
+        created = json.loads(files.read_text(spark, f"{path}/_layout.json"))
+        schema = StructType.fromDDL(created["columns"])
+        return cls(spark, path, schema, created["partition_by"], bool(created["buckets"]))
+
+    @property
+    def _is_split_by_text(self) -> bool:
+        column = self.partition_by
+        return bool(column) and not self._buckets and self.schema[column].dataType == StringType()
+
+    def partition(self, value: Column | None = None) -> Column:
+        """The partition of a row, or of the given `value` of the partitioning column."""
+        if not self.partition_by:
+            return F.lit(None).cast("string")
+        value = F.col(self.partition_by) if value is None else value
+        if self._buckets:
+            return F.pmod(F.xxhash64(value), F.lit(self._buckets)).cast("string")
+        text = value.cast("string")
+        fits = F.octet_length(text).between(1, LONGEST_FOLDER_VALUE)
+        return F.when(fits & (text != NULL_FOLDER) & ~text.contains("\0"), text)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which `rows` belong."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
-    def folders(self) -> dict[str, list[str]]:
-        """The Parquet folders that make up each partition now."""
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold files."""
+        return set(self._entries().values())
+
+    def partition_files(self) -> dict[Partition, list[str]]:
+        """The names of the files in each folder. They change whenever its rows do."""
         return {
-            partition: [name if ":" in name else f"{self.path}/{name}" for name in folders]
-            for partition, folders in self._load().folders.items()
+            partition: files.list_names(self.spark, f"{self.path}/{name}")
+            for name, partition in self._entries().items()
         }
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that hold no current rows. They may be removed while no job is running."""
-        current = {path for paths in self.folders().values() for path in paths}
-        writes = [f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")]
-        written = [folder for write in writes for folder in self._partitions_in(write).values()]
-        return sorted({f"{self.path}/{folder}" for folder in written} - current)
-
-    def version(self) -> int:
-        """The number of changes made so far."""
-        number = self._version
-        while files.exists(self.spark, _version_path(self.path, number + 1)):
-            number += 1
-        self._version = number
-        return number
-
-    def changed_since(self, version: int) -> set[str]:
-        """The partitions that were added to, rewritten or emptied after `version`."""
-        then, now = _read_version(self.spark, self.path, version).folders, self._load().folders
-        return {name for name in then.keys() | now.keys() if then.get(name) != now.get(name)}
-
-    def receipts(self) -> dict[str, Receipt]:
-        """The last receipt of each writer."""
-        return {writer: Receipt(**saved) for writer, saved in self._load().receipts.items()}
+    def receipt(self, writer: str) -> Receipt | None:
+        """The last receipt of `writer`, if it has written here."""
+        path = f"{self.path}/{_receipt_name(writer)}"
+        if files.exists(self.spark, path):
+            return Receipt(**json.loads(files.read_text(self.spark, path)))
+        return None
 
     def has(self, receipt: Receipt | None) -> bool:
         """Whether the write named by `receipt` has already taken effect."""
-        last = receipt and self.receipts().get(receipt.writer)
+        last = receipt and self.receipt(receipt.writer)
         if last and last.sequence > receipt.sequence:
             raise ValueError(f"{self.path} is ahead of {receipt.writer}; was a checkpoint lost?")
         return bool(last) and last.sequence == receipt.sequence
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Later writes do not affect the result."""
-        folders = self.folders()
-        wanted = folders.keys() if partitions is None else folders.keys() & partitions
-        return self._scan([path for partition in sorted(wanted) for path in folders[partition]])
+    def next_receipt(self, writer: str, figures: Mapping[str, int | str]) -> Receipt:
+        """The receipt for a write that is meant to follow the last one of `writer`."""
+        last = self.receipt(writer)
+        return Receipt(writer, last.sequence + 1 if last else 0, figures)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Use them before those are replaced."""
+        if not (paths := [f"{self.path}/{name}" for name in self._entries(partitions)]):
+            return no_rows(self.spark, self.schema)
+        column, extra = self.partition_by, {}
+        if self._buckets:
+            extra = {f"{column}_bucket": IntegerType()}
+        elif self._is_split_by_text:
+            extra = {f"{column}_text": StringType()}
+        reader = self.spark.read.schema(extended(self.schema, **extra))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        if self._is_split_by_text and any(path.endswith(NULL_FOLDER) for path in paths):
+            unnamed = rows.where(F.isnull(column)).withColumn(column, F.col(f"{column}_text"))
+            rows = rows.where(F.isnotnull(column)).union(unnamed)
+        return rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add `rows` and leave the stored ones untouched."""
@@ -153,86 +174,62 @@ class Table:
 
     def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self.replace(rows, self.folders().keys(), receipt)
+        self.replace(rows, self.partitions(), receipt)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str], receipt: Receipt | None = None
+        self, rows: DataFrame, partitions: Collection[Partition], *receipts: Receipt | None
     ) -> None:
-        """Retire `partitions` and add `rows` in one step. `rows` may be read from this table."""
-        if self.has(receipt):
-            return
-        before = self._load()
-        retired = {folder for name in partitions for folder in before.folders.get(name, ())}
-        self._commit(before, retired, self._write(rows, "write"), receipt)
-        if receipt and (receipt.sequence + 1) % BATCHES_PER_CONSOLIDATION == 0:
-            self.consolidate()
-
-    def adopt(self, parquet_path: str) -> None:
-        """Append existing Parquet data, once, by pointing at it. It must stay as it is."""
-        if self.partition_by:
-            raise ValueError("only an unpartitioned table can adopt data that it did not lay out")
-        address = files.full_address(self.spark, parquet_path)
-        if not self.has(Receipt(address)):
-            self._commit(self._load(), (), {WHOLE_TABLE: address}, Receipt(address))
-
-    def consolidate(self) -> None:
-        """Gather the many folders that a stream adds to a partition. No row is gathered twice."""
-        before, scattered = self._load(), set()
-        for folders in before.folders.values():
-            if len(loose := [name for name in folders if name.startswith("data/write-")]) > 1:
-                scattered.update(loose)
-        if scattered:
-            rows = self._scan([f"{self.path}/{folder}" for folder in scattered])
-            self._commit(before, scattered, self._write(rows, "gathered"), None)
-
-    def _scan(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """Empty `partitions` and add `rows`, which may be read from this table.
 
-    def _commit(
-        self,
-        before: _Version,
-        retired: Collection[str],
-        added: Mapping[str, str],
-        receipt: Receipt | None,
-    ) -> None:
-        folders = {
-            partition: kept
-            for partition, stored in before.folders.items()
-            if (kept := [folder for folder in stored if folder not in retired])
-        }
-        for partition, folder in added.items():
-            folders[partition] = [*folders.get(partition, ()), folder]
-        receipts = before.receipts | ({receipt.writer: asdict(receipt)} if receipt else {})
-        self._publish(replace(before, number=before.number + 1, folders=folders, receipts=receipts))
-        log.info("%s: %d folders added, %d retired", self.path, len(added), len(retired))
-
-    def _write(self, rows: DataFrame, label: str) -> dict[str, str]:
-        """Write `rows` to a new folder and return where each of their partitions lies."""
-        folder = f"data/{label}-{uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        rows = rows.select(self.schema.names)
+        Nothing happens if one of the `receipts` shows that this has been done.
+        """
+        if any(map(self.has, receipts)):
+            return
+        draft = files.TemporaryFolder(self.spark, self.path, "_draft")
+        self._write(rows.select(self.schema.names), f"{draft.path}/new")
+        leaving = list(self._entries(partitions))
+        for receipt in filter(None, receipts):
+            name, text = _receipt_name(receipt.writer), json.dumps(asdict(receipt))
+            files.write_bytes(self.spark, f"{draft.path}/new/{name}", text.encode())
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                leaving.append(name)
+        files.write_bytes(self.spark, f"{draft.path}/leaving.json", json.dumps(leaving).encode())
+        draft.keep_as(f"{self.path}/_pending")
+        self._swap_in()
+
+    def _entries(self, partitions: Collection[Partition] | None = None) -> dict[str, Partition]:
+        """The folders of some or all partitions by name; the files, if there are no folders."""
+        if partitions is not None and not partitions:
+            return {}
+        entries = {}
+        for name in files.list_names(self.spark, self.path):
+            value = unquote(name.partition("=")[2])
+            partition = None if value in ("", NULL_FOLDER) else value
+            if name[0] not in "_." and (partitions is None or partition in partitions):
+                entries[name] = partition
+        return entries
+
+    def _write(self, rows: DataFrame, target: str) -> None:
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} cannot store {rows.schema.simpleString()}")
-        if self.partition_by:
+        folder = self.partition_by
+        if self._buckets:
+            folder = f"{folder}_bucket"
+            rows = rows.withColumn(folder, self.partition())
+        elif self._is_split_by_text:
+            unnamed = F.when(self.partition().isNull(), F.col(folder))
+            rows = rows.withColumns({folder: self.partition(), f"{folder}_text": unnamed})
+        if folder not in (None, RUN_COLUMN):
             # Rebalancing gathers a small partition into one file and spreads a hot one over many.
-            column = f"{self.partition_by}_folder"
-            placed = rows.withColumn(column, self.partition()).hint("rebalance", column)
-            placed.write.partitionBy(column).parquet(target)
-        else:
-            rows.write.parquet(target)
-        return self._partitions_in(folder)
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        if not self.partition_by:
-            return {WHOLE_TABLE: folder}
-        names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
-
-    def _load(self) -> _Version:
-        return _read_version(self.spark, self.path, self.version())
-
-    def _publish(self, version: _Version) -> None:
-        text = json.dumps(asdict(version), indent=1)
-        files.publish_text(self.spark, _version_path(self.path, version.number), text, self.path)
+            rows = rows.hint("rebalance", folder)
+        rows.write.parquet(target, partitionBy=folder)
+
+    def _swap_in(self) -> None:
+        """Carry out the pending change. Every step that is already done is skipped."""
+        spark, pending = self.spark, f"{self.path}/_pending"
+        leaving = set(json.loads(files.read_text(spark, f"{pending}/leaving.json")))
+        gone = files.list_names(spark, f"{pending}/old")
+        files.move_entries(spark, self.path, f"{pending}/old", leaving.difference(gone))
+        arriving = set(files.list_names(spark, f"{pending}/new")) - {"_SUCCESS"}
+        files.move_entries(spark, f"{pending}/new", self.path, arriving)
+        files.move(spark, pending, f"{self.path}/_replaced/{uuid4().hex}")

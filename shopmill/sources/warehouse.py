@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopmill.sources import files
 from shopmill.sources.merging import without
 from shopmill.sources.scratch import scratch_folder
 from shopmill.sources.staging import StagingArea
@@ -17,11 +16,17 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        bucketed: bool = False,
+    ) -> Table:
         """The table `name`, created empty from `schema` (or its DDL text) if it is absent."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, bucketed)
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Make `rows` the whole content of the table `name`."""
@@ -29,15 +34,6 @@ class Warehouse:
         table.overwrite(rows)
         return table
 
-    def tables(self) -> dict[str, Table]:
-        """The existing tables by name."""
-        paths = {name: f"{self.root}/{name}" for name in files.list_names(self.spark, self.root)}
-        return {
-            name: Table.open(self.spark, path)
-            for name, path in paths.items()
-            if Table.exists(self.spark, path)
-        }
-
     def read(self, name: str) -> DataFrame:
         """The current rows of the existing table `name`."""
         return Table.open(self.spark, f"{self.root}/{name}").read()
@@ -51,6 +47,6 @@ class Warehouse:
         new = rejected if receipt else without(rejected, table.read(), rejected.columns)
         table.append(new, receipt)
 
-    def staging(self) -> StagingArea:
-        """A staging area inside the warehouse folder, for jobs that are given no other."""
-        return StagingArea(self.spark, f"{self.root}/staging")
+    def staging(self, root: str | None = None) -> StagingArea:
+        """The staging area under `root`, or else the one inside the warehouse folder."""
+        return StagingArea(self.spark, root or f"{self.root}/staging")

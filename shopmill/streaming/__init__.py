@@ -4,6 +4,6 @@ A job takes a stream and a warehouse and returns an unstarted writer: `start()`
 good, or `drain` it to take what has arrived and stop. The query `(spark, data_dir)` beside it
 replays a dataset through the job and returns the table.
 
-Records come weeks late and must still count, so no watermark expires them. Spark's state store
-tells new rows from repeated ones, and each batch changes only the days of a table that it touches.
+Records come weeks late and must still count, so no watermark expires them. A partitioned table
+of the rows seen tells new ones from repeats, and a batch reads and changes only what it touches.
 """

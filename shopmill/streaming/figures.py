@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,15 +12,15 @@ from shopmill.functions.money import cents, parse_price
 from shopmill.functions.text import is_filled, to_integer
 from shopmill.operators.cleaning import drop_listed_ips
 from shopmill.operators.documents import lift_fields
-from shopmill.operators.versions import current_records
+from shopmill.operators.versions import current_records, top_rows
 from shopmill.schemas import declared_schema
 from shopmill.sources.datasets import read_profiles
-from shopmill.sources.merging import fold_into, stored_rows
+from shopmill.sources.merging import KeyedTable, fold_into
 from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch, replay_dataset
-from shopmill.streaming.state import first_sightings
+from shopmill.streaming.state import for_new_rows
 
 REVENUE_FIGURES = ("purchases", "unpriced", "revenue_cents")
 
@@ -72,7 +72,8 @@ def keep_daily_traffic(documents: DataFrame, warehouse: Warehouse) -> DataStream
     def apply(new: DataFrame, receipt: Receipt) -> None:
         fold_into(traffic, new.groupBy("stamp").agg(*gains), totals, receipt)
 
-    return for_each_batch(first_sightings(sightings), warehouse, "live_view_stats", apply)
+    seen = warehouse.table("live_view_stats_seen", sightings.schema, "stamp")
+    return for_new_rows(sightings, seen, warehouse, "live_view_stats", apply)
 
 
 def keep_country_conversion(
@@ -92,7 +93,8 @@ def keep_country_conversion(
         by_country = new.join(countries, "user_id", "left").groupBy("country").agg(*gains)
         fold_into(conversion, by_country, dict.fromkeys(role_of, F.sum), receipt)
 
-    return for_each_batch(first_sightings(sightings), warehouse, "live_conversion_stats", apply)
+    seen = warehouse.table("live_conversion_stats_seen", sightings.schema, "user_id", bucketed=True)
+    return for_new_rows(sightings, seen, warehouse, "live_conversion_stats", apply)
 
 
 def _contributions(documents: DataFrame) -> DataFrame:
@@ -133,15 +135,15 @@ def _corrections(known: DataFrame, newest: DataFrame) -> DataFrame:
 def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep daily revenue right under edits: a newer version withdraws what the older one added.
 
-    What each version added is looked up in a ledger, to which batches are only ever appended.
+    What each version added is looked up in a bucketed ledger, which is only ever appended to.
     """
     contributions = _contributions(documents)
-    ledger = warehouse.table("live_revenue_ledger", contributions.schema)
+    ledger = warehouse.table("live_revenue_ledger", contributions.schema, "doc_id", bucketed=True)
     revenue, totals = revenue_table(warehouse), dict.fromkeys(REVENUE_FIGURES, F.sum)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
         newest = current_records(batch)
-        changes = _corrections(stored_rows(ledger, batch, "doc_id"), newest)
+        changes = _corrections(KeyedTable(ledger, "doc_id").stored(batch), newest)
         fold_into(revenue, changes, totals, receipt, keep=F.col("purchases") > 0)
         ledger.append(newest, receipt)
 
@@ -149,34 +151,42 @@ def keep_daily_revenue(documents: DataFrame, warehouse: Warehouse) -> DataStream
 
 
 def keep_trending_products(
-    documents: DataFrame, warehouse: Warehouse, length: str = "6 hours", slide: str = "2 hours"
+    documents: DataFrame,
+    warehouse: Warehouse,
+    length: str = "6 hours",
+    slide: str = "2 hours",
+    places: int = 5,
 ) -> DataStreamWriter:
-    """Keep the products of each sliding window ranked by their distinct viewers.
+    """Keep the best `places` of each sliding window, with products ranked by distinct viewers.
 
-    A batch ranks one count per window and product, so its work does not grow with past views.
+    A batch adds its new viewers to stored counts, and ranks only the windows that gained some.
     """
     window_start = F.window("last_updated", length, slide)["start"].alias("window_start")
     views = (
         lift_fields(documents.where(is_view()), "details", ["product_id"])
         .dropna(subset=["last_updated", "long_term", "product_id"])
         .select(window_start, "product_id", "long_term")
+        .withColumn("day", utc_date(F.col("window_start")))
     )
-    ranking = trending_table(warehouse)
-    best_first = Window.partitionBy("window_start").orderBy(F.desc("visitors"), "product_id")
+    ranking, product = trending_table(warehouse), ["day", "window_start", "product_id"]
+    columns = "day date, window_start timestamp, product_id string, count bigint"
+    counts = warehouse.table("live_trending_counts", columns, "day")
 
     def apply(new: DataFrame, receipt: Receipt) -> None:
-        gains = new.withColumns({"day": utc_date(F.col("window_start")), "visitors": F.lit(1)})
-        touched = ranking.partitions_of(gains)
-        ranked = (
-            ranking.read(touched)
-            .unionByName(gains, allowMissingColumns=True)
-            .groupBy("day", "window_start", "product_id")
-            .agg(F.sum("visitors").alias("visitors"))
-            .withColumn("place", F.row_number().over(best_first))
+        counts.append(new.groupBy(product).count(), receipt)
+        days, windows = ranking.partitions_of(new), new.select("window_start").distinct()
+        totals = (
+            counts.read(days)
+            .join(windows, "window_start", "left_semi")
+            .groupBy(product)
+            .agg(F.sum("count").alias("visitors"))
         )
-        ranking.replace(ranked, touched, receipt)
+        best = top_rows(totals, ["window_start"], [F.desc("visitors"), "product_id"], places)
+        others = ranking.read(days).join(windows, "window_start", "left_anti")
+        ranking.replace(others.unionByName(best), days, receipt)
 
-    return for_each_batch(first_sightings(views), warehouse, "live_trending", apply)
+    seen = warehouse.table("live_trending_seen", views.schema, "day")
+    return for_new_rows(views, seen, warehouse, "live_trending", apply)
 
 
 def stream_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,5 +220,5 @@ def stream_trending_products(spark: SparkSession, data_dir: str, places: int = 5
 
     Windows last six hours and start every two. Products rank by their distinct viewers.
     """
-    ranking = trending_table(replay_dataset(spark, data_dir, keep_trending_products))
-    return ranking.read().where(F.col("place") <= places).drop("day")
+    job = partial(keep_trending_products, places=places)
+    return trending_table(replay_dataset(spark, data_dir, job)).read().drop("day")

@@ -1,7 +1,7 @@
 """Hourly traffic that is published once and never revised, for readers who cannot take updates.
 
 Spark's own watermark drops late rows without a trace. This job keeps the same kind of mark
-itself, so that every row ends up either in a published hour or in the late table.
+itself, so that every version counts exactly once: in a published hour, an open hour, or as late.
 """
 
 from datetime import timedelta
@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopmill.functions.dates import micros, shifted, time_slice
+from shopmill.functions.dates import micros, shifted, time_slice, utc_date
 from shopmill.operators.cleaning import null_empty_text
 from shopmill.parallel import in_parallel
 from shopmill.reports.metrics import count_traffic
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch
+from shopmill.streaming.state import unseen
 
 ROW_COLUMNS = """doc_id string, short_term string, long_term string, last_updated timestamp,
     hour bigint"""
@@ -37,7 +38,7 @@ def hourly_table(warehouse: Warehouse) -> Table:
 
 
 def late_table(warehouse: Warehouse) -> Table:
-    """The rows that came after their hour was closed, or have no time at all."""
+    """The versions that first came after their hour was closed, or have no time at all."""
     return warehouse.table("hourly_traffic_late", ROW_COLUMNS)
 
 
@@ -57,31 +58,45 @@ def close_hours(
     at, hour = F.col("last_updated"), F.col("hour")
     rows = null_empty_text(documents).select(
         "doc_id", "short_term", "long_term", at, time_slice(at, HOUR).alias("hour"), "arrived_at"
-    )
+    ).withColumn("day", utc_date(at))
+    seen = warehouse.table("hourly_traffic_seen", rows.drop("arrived_at").schema, "day")
     hourly, late, waiting = hourly_table(warehouse), late_table(warehouse), waiting_table(warehouse)
 
     def apply(batch: DataFrame, receipt: Receipt) -> None:
-        last = waiting.receipts().get(receipt.writer)
+        last = waiting.receipt(receipt.writer)
         was_open_from = last.figures["open_from"] if last else BEFORE_ALL_HOURS
         newest = F.max(F.when(at <= F.col("arrived_at"), at))
         reached = time_slice(shifted(newest, -allowance), HOUR)
         (open_from,) = batch.agg(F.greatest(reached, F.lit(was_open_from))).first()
 
         is_on_time = F.coalesce(hour >= was_open_from, F.lit(False))
-        pending = waiting.read().union(batch.where(is_on_time).drop("arrived_at")).distinct()
+        new = unseen(batch.drop("arrived_at"), seen)
+        pending = waiting.read().union(new.where(is_on_time).drop("day"))
         closed = count_traffic(pending.where(hour < open_from), [_hour_start()])
         publish = partial(hourly.append, closed, receipt)
-        divert = partial(late.append, batch.where(~is_on_time), receipt)
+        divert = partial(late.append, new.where(~is_on_time), receipt)
         in_parallel(warehouse.spark, [publish, divert])
         mark = Receipt(receipt.writer, receipt.sequence, {"open_from": open_from})
         waiting.overwrite(pending.where(hour >= open_from), mark)
+        seen.append(new, receipt)
 
     return for_each_batch(rows, warehouse, "hourly_traffic", apply)
 
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:
-    """The published hours, each with the number of `late_records` that it came too early for."""
+    """Every hour with its figures, the `late_records` that missed it, and its `status`.
+
+    An hour is `final` or still `open`; the versions without a time form one `untimed` row. Page
+    views and late records together add up to the distinct versions delivered.
+    """
+    final = hourly_table(warehouse).read().withColumn("status", F.lit("final"))
+    waiting = count_traffic(waiting_table(warehouse).read(), [_hour_start()])
     late = late_table(warehouse).read()
     missed = late.groupBy(_hour_start()).agg(F.count("*").alias("late_records"))
-    report = hourly_table(warehouse).read().join(missed, "hour_start", "left")
-    return report.fillna({"late_records": 0})
+    hours = final.unionByName(waiting.withColumn("status", F.lit("open")))
+    status = F.coalesce("status", F.when(F.isnull("hour_start"), "untimed"), F.lit("final"))
+    return (
+        hours.join(missed, "hour_start", "full")
+        .fillna(0, ["access_cnts", "access_users", "page_views", "late_records"])
+        .select(*waiting.columns, "late_records", status.alias("status"))
+    )

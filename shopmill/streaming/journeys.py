@@ -14,12 +14,12 @@ from shopmill.operators.documents import lift_fields
 from shopmill.operators.sequences import join_as_of, number_visits
 from shopmill.parallel import in_parallel
 from shopmill.reports.sessions import IDLE_LIMIT
-from shopmill.sources.merging import fold_into
+from shopmill.sources.merging import KeyedTable, fold_into
 from shopmill.sources.scratch import materialize
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
 from shopmill.streaming.runner import for_each_batch, replay_dataset
-from shopmill.streaming.state import first_sightings
+from shopmill.streaming.state import for_new_rows
 
 
 def visits_table(warehouse: Warehouse) -> Table:
@@ -36,8 +36,11 @@ def carts_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live_carts", columns, "day")
 
 
-def _extend_visits(visits: Table, idle: timedelta, rows: DataFrame, receipt: Receipt) -> None:
-    """Fuse new rows with the stored visits that they extend, fall into or bridge."""
+def _extend_visits(visits: KeyedTable, idle: timedelta, rows: DataFrame, receipt: Receipt) -> None:
+    """Fuse new rows with the stored visits that they extend, fall into or bridge.
+
+    Only days on which one of the rows' own visitors ended a visit are read.
+    """
     at = F.col("last_updated")
     (first_day,) = rows.agg(utc_date(shifted(F.min(at), -idle)).cast("string")).first()
     if first_day is None:
@@ -49,10 +52,10 @@ def _extend_visits(visits: Table, idle: timedelta, rows: DataFrame, receipt: Rec
         F.count_if("bought").alias("purchases"),
         utc_date(F.max(at)).alias("day"),
     )
-    within_reach = visits.read([day for day in visits.folders() if day >= first_day])
+    within_reach = [day for day in visits.homes(rows) if day >= first_day]
     visit = ["long_term", "visit_no"]
     parts = materialize(
-        within_reach.join(rows.select("long_term").distinct(), "long_term", "left_semi")
+        visits.stored(rows, within_reach)
         .unionByName(spans, allowMissingColumns=True)
         .transform(number_visits, ["long_term"], idle)
         .withColumn("new_spans", F.count("slice").over(Window.partitionBy(*visit)))
@@ -64,9 +67,9 @@ def _extend_visits(visits: Table, idle: timedelta, rows: DataFrame, receipt: Rec
         *[F.sum(name).alias(name) for name in ("records", "purchases")],
     )
     replaced = parts.where(F.col("slice").isNull())
-    touched = visits.partitions_of(replaced)
-    others = visits.read(touched).join(replaced, ["long_term", "started_at"], "left_anti")
-    visits.replace(others.unionByName(fused.drop("visit_no")), touched, receipt)
+    touched = visits.table.partitions_of(replaced)
+    others = visits.table.read(touched).join(replaced, ["long_term", "started_at"], "left_anti")
+    visits.store(fused.drop("visit_no"), others, touched, receipt)
 
 
 def keep_visits(
@@ -75,8 +78,10 @@ def keep_visits(
     """Keep each visitor's visits, open ones included. A pause longer than `idle` ends a visit."""
     usable = documents.where(F.col("last_updated").isNotNull() & is_filled(F.col("long_term")))
     activity = usable.select("doc_id", "last_updated", "long_term", is_purchase().alias("bought"))
-    extend = partial(_extend_visits, visits_table(warehouse), idle)
-    return for_each_batch(first_sightings(activity), warehouse, "live_visits", extend)
+    activity = activity.withColumn("day", utc_date(F.col("last_updated")))
+    extend = partial(_extend_visits, KeyedTable(visits_table(warehouse), "long_term"), idle)
+    seen = warehouse.table("live_visits_seen", activity.schema, "day")
+    return for_new_rows(activity, seen, warehouse, "live_visits", extend)
 
 
 def match_carts(steps: DataFrame, patience: timedelta) -> DataFrame:

@@ -1,37 +1,38 @@
-"""Remembering in Spark's state store what a stream has already delivered."""
+"""Telling a stream's new rows from those that it has delivered before, however long ago."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-# State lives on the executors' disks, and each batch uploads only its changes to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from shopmill.sources.merging import without
+from shopmill.sources.scratch import materialize
+from shopmill.sources.table import Receipt, Table
+from shopmill.sources.warehouse import Warehouse
+from shopmill.streaming.runner import for_each_batch
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Apply those of `STATE_SETTINGS` that the session has not chosen itself."""
-    for name, value in STATE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
 
+def unseen(batch: DataFrame, seen: Table) -> DataFrame:
+    """The distinct rows of `batch` that `seen` lacks. Only the batch's own partitions are read."""
+    known = seen.read(seen.partitions_of(batch))
+    return materialize(without(batch.distinct(), known, batch.columns))
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of `stream` once, in the batch that first brings it, however late.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and in update mode it emits the rows of the current batch. Spark fixes the
-    clock for the length of a batch, retries included, so a row is new if it has seen one time only.
+def for_new_rows(
+    stream: DataFrame,
+    seen: Table,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, Receipt], None],
+) -> DataStreamWriter:
+    """A writer that hands `apply` each distinct row once, in the batch that first brings it.
+
+    Rows enter `seen` after `apply`, so a batch that is offered again has the same new rows.
     """
-    _keep_state_on_disk(stream.sparkSession)
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def take(batch: DataFrame, receipt: Receipt) -> None:
+        new = unseen(batch, seen)
+        apply(new, receipt)
+        seen.append(new, receipt)
+
+    return for_each_batch(stream, warehouse, name, take)

@@ -7,7 +7,7 @@ JSON and CSV, is made up for the tests.
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests.support import at
 
@@ -145,6 +145,27 @@ def _staged_records() -> list[tuple]:
     return [(record_id, *line) for record_id, line in enumerate(reversed(lines))]
 
 
+def _export_lines(rng: random.Random, **sources: list[dict]) -> list[tuple]:
+    """Documents as the store exports them, some with a value or the whole line in a wrong form."""
+    wrong = [None, 1, 2.5, "31", True, {}, {"$date": "2024-02-30T00:00:00Z"}, {"$oid": "ab"}]
+
+    def exported(value):
+        if not isinstance(value, datetime):
+            return value
+        millis = {"$numberLong": str(int(value.timestamp()) * 1000)}
+        return {"$date": rng.choice([f"{value:%FT%T}Z", f"{value:%FT%T}.250-03:30", millis])}
+
+    lines = [("user", text) for text in BROKEN_JSON[1:]] + [("product", "{}")]
+    for source_name, rows in sources.items():
+        for row in rows:
+            document = {name: exported(value) for name, value in row.items()}
+            document["_id"] = {"$oid": document.pop("doc_id")}
+            if rng.random() < 0.5:
+                document[rng.choice(sorted(document))] = rng.choice(wrong)
+            lines.append((source_name, json.dumps(document)))
+    return [(line_id, *line) for line_id, line in enumerate(lines + lines[-5:])]
+
+
 def awkward_datasets(seed: int = 1) -> dict[str, list]:
     """The rows of every dataset, by its name."""
     rng = random.Random(seed)
@@ -173,6 +194,10 @@ def awkward_datasets(seed: int = 1) -> dict[str, list]:
     ]
     names = ["website", "website", "access_log", "Website", "a/b=c", "007", "7", "..", "", None]
     mixed = [(f"m{n}", rng.choice(names), instant("04-29", 11), _json(rng)) for n in range(120)]
+    consents = [("u0", True), ("u0", False), ("u1", True), ("u1", "true"), ("u2", True), (3, True)]
+    for number, (user_id, consent) in enumerate(consents):
+        body = json.dumps({"user_id": user_id, "newsletter": consent})
+        mixed.append((f"n{number}", "private_info", at("05-02 00:00"), body))
     listed = ["user", "transaction", "product", "ab-test", "a/b=c", "", "user", "nowhere", None]
     return {
         "transaction_history": _delivered(rng, history),
@@ -184,4 +209,12 @@ def awkward_datasets(seed: int = 1) -> dict[str, list]:
         "mixed_docs": [*mixed, *mixed[:15], ("m-", "website", None, "{}")],
         "staged_records": _staged_records(),
         "source_configs": [(1, "sources", ["old"]), (2, "sources", listed), (3, "Sources", None)],
+        "store_export": _export_lines(
+            rng,
+            user=_users(rng, "04-27", timedelta(days=1)),
+            transaction=[
+                row | {"details": _product(rng, PRICE_TEXTS, QUANTITY_TEXTS)}
+                for row in _activity(rng, "01-01", 90, 25)
+            ],
+        ),
     }

@@ -28,19 +28,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,13 @@ def test_details_become_typed_columns(spark):
     assert (row["original_price"], row["special_price"], row["quantity"]) == (45.0, 40.0, 2)
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    text = '{"product_id":1.10, "main" : -2E3, "product_name": "\\"main\\":1.10", "quantity": 2.0}'
+    (row,) = cleaned(spark, transaction(details=text))
+    found = row["product_id"], row["main"], row["product_name"], row["quantity"]
+    assert found == ("1.10", "-2E3", '"main":1.10', None)
+
+
 def test_rows_with_unreadable_details_stay_without_a_product(spark):
     # The broken JSON is made up for the test.
     broken = [
@@ -39,6 +46,7 @@ def test_rows_with_unreadable_details_stay_without_a_product(spark):
         '{"main": "a"} x',
         '{"main": "a"}, {}',
         '{"main": "a"}]',
+        '{"main": "a"},{"shopmill:end":0}] junk',
         '{"main": "a",}',
         "{'main': 'a'}",
         '{"main": "a", "x": NaN}',

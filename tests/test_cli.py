@@ -60,14 +60,12 @@ def test_exports_become_datasets(spark, shopmill, tmp_path):
         imported("user", ["no", "object"])
 
 
-def test_registered_views_show_the_current_rows(spark, shopmill, warehouse, awkward_dir):
-    shopmill("run", "daily_run", "--data", awkward_dir, "--output-dir", warehouse.root)
-    warehouse.table("unused", "id string")
-    for _ in range(2):
-        warehouse.save("days", warehouse.read("view_stats"), "stamp")
-    shopmill("register", "shop", "--warehouse", warehouse.root)
-    for name in ("transaction", "view_stats", "days", "unused"):
-        assert_same_rows(spark.table(f"shop.{name}"), warehouse.read(name))
+def test_a_report_can_be_pointed_at_a_warehouse_table(shopmill, warehouse, tmp_path):
+    data_dir = write_datasets(tmp_path, transaction_docs=[transaction()])
+    shopmill("run", "ingest_transactions", "--data", data_dir, "--output-dir", warehouse.root)
+    report, table = ["run", "view_stats", "--data", data_dir], f"{warehouse.root}/transaction"
+    assert "2024-05-02" not in shopmill(*report)
+    assert "2024-05-02" in shopmill(*report, "--dataset", "transaction_history", table)
 
 
 def test_delivered_files_are_loaded_and_the_ledger_is_shown(shopmill, warehouse, tmp_path):
@@ -89,14 +87,12 @@ def test_files_may_be_loaded_by_a_schema_of_ones_own(shopmill, warehouse, tmp_pa
     assert_same_rows(warehouse.read("user_file"), [("u1", date(1990, 2, 3), "a.csv")])
 
 
-def test_a_stream_takes_new_files_and_leaves_superseded_folders(shopmill, warehouse, tmp_path):
+def test_a_stream_takes_the_files_that_are_new(shopmill, warehouse, tmp_path):
     landing = tmp_path / "landing"
     for name in ("a.parquet", "b.parquet"):
         write_rows(landing / name, "transaction_docs", [transaction()])
         shopmill("watch", "traffic", "--landing", landing, "--warehouse", warehouse.root)
     assert warehouse.read("live_view_stats").first().page_views == 2
-    (superseded,) = shopmill("superseded", "--warehouse", warehouse.root).splitlines()
-    assert superseded.startswith(f"{warehouse.root}/live_view_stats/data/")
 
 
 def test_the_conversion_stream_needs_the_stored_users(shopmill, warehouse, tmp_path):

@@ -31,7 +31,7 @@ def test_prices_are_read_from_text(check):
         "$-3.00": -3.0,
     }
     cut_short = {"$12,345.67": 12345.0, "$12345678": 1234567.0, "$1.999": 1.99}
-    unreadable = dict.fromkeys(["$45-", "$45d", "$", "45.00", "N/A", "", None])
+    unreadable = dict.fromkeys(["$45-", "$45d", "$1e5", "$", "45.00", "N/A", "", None])
     check(money.parse_price, readable | cut_short | unreadable)
 
 
@@ -51,8 +51,8 @@ def test_list_prices_in_hundredths_are_corrected(spark):
 
 
 def test_cents_round_half_away_from_zero_as_written(check):
-    expected = {1.005: 101, 2.675: 268, -1.005: -101, 19.99: 1999, 1e300: None, None: None}
-    check(money.cents, expected, "double")
+    expected = {1.005: 101, 2.675: 268, -1.005: -101, 19.99: 1999, 2e16: 2 * 10**18, 1e300: None}
+    check(money.cents, expected | {9.5e16: None, None: None}, "double")
 
 
 def test_gender_goes_by_the_first_character(check):
@@ -105,11 +105,3 @@ def test_an_instant_has_its_utc_date_in_any_session_time_zone(check):
         last_moment.replace(year=1960): date(1960, 4, 30),
     }
     check(dates.utc_date, expected, "timestamp")
-
-
-def test_folder_names_are_short_safe_and_distinct_without_regard_to_case(spark):
-    values = ["a", "A", "a/b", "a-b", "..", "_x", "~null", "中" * 999, "", None]
-    rows = frame(spark, "value string", [(value,) for value in values])
-    names = [name for (name,) in tuples(rows.select(text.folder_name(F.col("value"))))]
-    assert len({name.lower() for name in names}) == len(values)
-    assert all(len(name) <= 64 and "/" not in name and name[0] not in "._" for name in names)

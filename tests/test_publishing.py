@@ -35,16 +35,17 @@ def test_a_repeated_run_replaces_its_figures_unless_told_to_append(spark, wareho
 
 def test_a_refresh_rewrites_touched_days_and_removes_emptied_ones(spark, warehouse):
     stored = [transaction(access_day=day) for day in ("mon", "tue", "wed")]
-    facts = CURRENT_TRANSACTIONS.rebuild(frame(spark, "transaction_history", stored), warehouse)
+    CURRENT_TRANSACTIONS.start(frame(spark, "transaction_history", stored), warehouse)
+    facts = CURRENT_TRANSACTIONS.table(warehouse)
     daily = warehouse.table("daily", declared_schema("view_stats"), "stamp")
     publishing.refresh_daily_traffic(facts, daily)
-    untouched = daily.folders()["wed"]
+    untouched = daily.partition_files()["wed"]
 
     moved = stored[0] | {"access_day": "tue", "last_updated": at("05-03 00:00")}
     CURRENT_TRANSACTIONS.offer(frame(spark, "transaction_history", [moved]), warehouse).apply()
     assert publishing.refresh_daily_traffic(facts, daily) == {"mon", "tue"}
     assert publishing.refresh_daily_traffic(facts, daily) == set()
-    assert daily.folders().keys() == {"tue", "wed"} and daily.folders()["wed"] == untouched
+    assert daily.partitions() == {"tue", "wed"} and daily.partition_files()["wed"] == untouched
     assert_same_rows(daily.read(), traffic_by_day(facts.read()))
 
 
@@ -80,3 +81,13 @@ def test_a_database_keeps_its_old_rows_unless_the_new_ones_arrive(spark, insert,
     verbs = [call.args[0].split()[0] for call in execute.call_args_list]
     endings = [name for name, *_ in connection.method_calls if name in ("commit", "rollback")]
     assert verbs == ["DELETE", "INSERT", "DROP"] and endings[0] == first_ending
+
+
+def test_a_failed_transfer_leaves_no_table_in_the_database(spark):
+    # A stand-in records the calls; no database is involved.
+    connection, write = MagicMock(), MagicMock(side_effect=[None, OSError])
+    with patch.multiple(DatabaseDestination, _connect=lambda _: connection, _write=write):
+        with pytest.raises(OSError):
+            open_destination(spark, "jdbc:example").upsert("stats", spark.range(2), ["id"])
+    (call,) = connection.createStatement().executeUpdate.call_args_list
+    assert call.args[0] == f"DROP TABLE {write.call_args.args[0]}"

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from shopmill.catalog import find_queries
@@ -11,6 +12,15 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = find_queries()
 
 
+def kind(column: pa.DataType) -> str:
+    """A column's type, apart from how the two engines size whole numbers and name time zones."""
+    if pa.types.is_integer(column) or pa.types.is_decimal(column) and column.scale == 0:
+        return "whole number"
+    if pa.types.is_list(column):
+        return f"list of {kind(column.value_type)}"
+    return "instant" if pa.types.is_timestamp(column) and column.tz else str(column)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of the selected cases. Small queries hardly use the cores, so several overlap."""
@@ -34,6 +44,7 @@ def test_query_agrees_with_its_sql(request, results, name, data):
     actual = results[name, data].result()
     expected = run_sql(request.getfixturevalue(data), statement(name))
     assert actual.column_names == expected.column_names
+    assert list(map(kind, actual.schema.types)) == list(map(kind, expected.schema.types))
     assert_same_rows(actual, expected)
 
 

@@ -2,13 +2,15 @@
 
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
-from shopmill.plans.daily import daily_merge_run, daily_run, run_day
+from shopmill.plans.daily import MERGE, daily_flow_to_export, daily_merge_run, daily_run, run_day
 from shopmill.plans.publishing import completed_runs, published_metrics
-from shopmill.plans.upserts import backfill, compact, merge_source, upsert_users
-from shopmill.sources.datasets import read_facts, read_history, read_profiles
+from shopmill.plans.upserts import backfill, compact, upsert_users
+from shopmill.sources.datasets import datasets_at, read_facts, read_history, read_profiles
+from shopmill.sources.staging import StagingArea
 from tests.support import (
     assert_same_rows,
     at,
@@ -52,7 +54,7 @@ def test_a_daily_run_resumes_after_any_stop_without_loading_twice(warehouse, doc
 
 
 def test_merging_runs_count_a_record_once_though_their_windows_overlap(warehouse, documents):
-    run = partial(run_day, staging=warehouse.staging(), warehouse=warehouse, load=merge_source)
+    run = partial(run_day, staging=warehouse.staging(), warehouse=warehouse, mode=MERGE)
     with stop_at("current_user"):
         run(documents, RUN)
     run_dates = [RUN, date(2024, 5, 9)]
@@ -62,14 +64,47 @@ def test_merging_runs_count_a_record_once_though_their_windows_overlap(warehouse
     assert_same_rows(views, [(run_date, 2) for run_date in run_dates])
 
 
-@pytest.mark.parametrize("run, loaded_rows", [(daily_run, 2), (daily_merge_run, 1)])
-def test_a_new_shop_needs_no_history_and_reports_see_its_loads(spark, tmp_path, run, loaded_rows):
+@pytest.mark.parametrize(
+    "run, prefix, rows", [(daily_run, "", 2), (daily_merge_run, "current_", 1)]
+)
+def test_a_new_shop_needs_no_history_and_can_read_its_loads(spark, tmp_path, run, prefix, rows):
     write_rows(tmp_path / "transaction_docs.parquet", "transaction_docs", [transaction()] * 2)
     write_rows(tmp_path / "user_docs.parquet", "user_docs", [user(), user()])
     folder = str(tmp_path)
     run(spark, folder, output_dir=folder)
-    sizes = [read(spark, folder).count() for read in (read_history, read_facts, read_profiles)]
-    assert sizes == [loaded_rows, 1, 1]
+    tables = f"{folder}/{prefix}"
+    with datasets_at(transaction_history=f"{tables}transaction", user_history=f"{tables}user"):
+        sizes = [read(spark, folder).count() for read in (read_history, read_facts, read_profiles)]
+    assert sizes == [rows, 1, 1]
+
+
+def test_the_whole_flow_resumes_after_a_stop_in_any_phase(spark, tmp_path, warehouse):
+    data_dir = write_datasets(
+        tmp_path / "data",
+        source_configs=[(1, "nightly", ["transaction", "website"]), (2, "sources", ["user"])],
+        transaction_history=[transaction()],
+        transaction_docs=[transaction(action="purchase"), transaction(user_id=None)],
+        user_docs=[user()],
+        mixed_docs=[("m1", "website", at("05-02 10:00"), "{}")],
+    )
+    places = {"output_dir": warehouse.root, "address": f"{tmp_path}/target"}
+    run = partial(daily_flow_to_export, spark, data_dir, config_name="nightly", **places)
+    with patch.object(StagingArea, "write", side_effect=OSError), pytest.raises(OSError):
+        run()
+    for table_name in ("transaction_quarantine", "warehouse/product_stats", "target/view_stats"):
+        with stop_at(table_name):
+            run()
+    expected = [
+        ("staged", "transaction", 2, None, None),
+        ("staged", "website", 1, None, None),
+        ("loaded", "transaction", 2, None, None),
+        ("loaded", "user", 0, None, None),
+        ("exported", "view_stats", None, 2, None),
+        ("exported", "conversion_stats", None, None, 1),
+    ]
+    for _ in range(2):
+        report = run().select("phase", "name", "records", "page_views", "total_purchase")
+        assert_same_rows(report, expected)
 
 
 def test_nothing_is_loaded_until_every_source_is_staged(warehouse, documents):
@@ -112,9 +147,9 @@ def test_a_stopped_compaction_loses_nothing_and_a_second_removes_nothing(spark,
     history = frame(spark, "transaction_history", [first, first, moved])
     report = compact(history, warehouse)
     assert_same_rows(report, [("2024-05-02", 2, 1, 1, 0), ("2024-05-03", 1, 0, 0, 1)])
-    with stop_at("current_transaction"):
+    with stop_at("compacted_transaction"):
         compact(history, warehouse)
-    again = compact(warehouse.read("current_transaction"), warehouse)
+    again = compact(warehouse.read("compacted_transaction"), warehouse)
     assert_same_rows(again, [("2024-05-03", 1, 0, 0, 1)])
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from shopmill.operators import sequences
 from shopmill.plans.previews import cleaned_transactions, extract_window
 from shopmill.reports.metrics import view_stats
+from shopmill.reports.products import category_rollup
 from shopmill.reports.traffic import daily_conversion
-from shopmill.sources.merging import stored_rows
-from tests.support import frame
 
 ROWS = 30_000
 
@@ -63,10 +62,10 @@ def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, sample_dir, pl
     assert "row_number(), 1, Partial" in plan_of(daily_conversion(spark, sample_dir))
 
 
-def test_a_merge_looks_only_at_the_range_of_its_keys(spark, warehouse, plan_of):
-    table = warehouse.save("things", frame(spark, "id string", [("a",), ("m",)]))
-    plan = plan_of(stored_rows(table, frame(spark, "id string", [("k",), ("p",)]), "id"))
-    assert "GreaterThanOrEqual(id,k), LessThanOrEqual(id,p)" in plan
+def test_facts_are_reduced_before_the_rollup_multiplies_them(spark, sample_dir, plan_of):
+    plan = plan_of(category_rollup(spark, sample_dir))
+    first_expand = re.search(r"\n\(\d+\) Expand", plan).start()
+    assert re.search(r"Keys \[5\]: \[main.*short_term.*long_term", plan[:first_expand])
 
 
 @pytest.mark.parametrize(
@@ -83,6 +82,17 @@ def test_ordered_work_on_one_key_is_shared_among_tasks(hot_rows, operator):
     assert len(tasks) == ROWS and tasks.value_counts().max() < 0.4 * ROWS
 
 
+def test_one_key_with_a_single_timestamp_is_shared_among_tasks(hot_rows, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_CUT", 100)
+    rows = hot_rows.withColumn("time", F.timestamp_seconds(F.lit(0)))
+    linked = sequences.with_neighbours(rows, ["key"], ["time", "id"], "id")
+    matched = sequences.join_as_of(rows, rows, ["key"], "time")
+    checks = [(linked, "nvl(previous, -1) = id - 1"), (matched, f"match.id = {ROWS - 1}")]
+    for result, right in checks:
+        found = result.selectExpr(f"{right} AS is_right", "spark_partition_id() AS task").toPandas()
+        assert found.is_right.sum() == ROWS and found.task.value_counts().max() < 0.4 * ROWS
+
+
 def test_a_hot_partition_is_written_by_several_tasks(warehouse, hot_rows):
     table = warehouse.save("things", hot_rows, "key")
     assert len(table.read(["hot"]).inputFiles()) > 1

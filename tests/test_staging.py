@@ -117,8 +117,16 @@ def test_a_schemaless_source_gets_a_column_for_every_field_name(spark, staging):
         ["d0", "2024-05-02T10:00:00.000000Z", '{"x":[1]}', "1", ""],
         ["d1", "2024-05-02T10:00:00.000000Z", "", "", ""],
     ]
-    quarantined = [line for lines in staged_files(staging, "web_quarantine") for line in lines[1:]]
-    assert [line[0] for line in quarantined] == ["d2"]
+    quarantined = staged_files(staging.quarantine(), "web")
+    assert [line[0] for lines in quarantined for line in lines[1:]] == ["d2"]
+    assert staging.find("web_quarantine", RUN) is None
+
+
+def test_files_under_a_header_of_ones_own_are_bounded_too(spark, staging, monkeypatch):
+    monkeypatch.setattr("shopmill.sources.staging.RECORDS_PER_FILE", 4)
+    staging.write(spark.range(0, 10, 1, 1).selectExpr("string(id)"), "web", RUN, header=["a.b"])
+    written = sorted(staged_files(staging, "web"), key=len)
+    assert [(lines[0], len(lines) - 1) for lines in written] == [(["a.b"], n) for n in (2, 4, 4)]
 
 
 def test_one_source_is_read_without_touching_the_others(spark, warehouse):
@@ -126,7 +134,7 @@ def test_one_source_is_read_without_touching_the_others(spark, warehouse):
     mixed = frame(spark, "mixed_docs", [("d", name) for name in names])
     split_sources(mixed, warehouse)
     zone = split_sources(mixed, warehouse)
-    counts = {name: zone.read([name]).count() for name in zone.folders()}
+    counts = {name: zone.read([name]).count() for name in zone.partitions()}
     assert counts == {"web": 2, "log": 1, "unassigned": 2}
     assert all("=web/" in path for path in zone.read(["web"]).inputFiles())
 

@@ -148,7 +148,17 @@ def test_a_closed_hour_is_final_and_later_rows_go_to_the_late_table(feed, wareho
     assert warehouse.read("hourly_traffic").isEmpty()
     with stop_at("hourly_traffic_waiting"):
         feed(hourly.close_hours, first, row("10:59"), row("13:00"))
-    feed(hourly.close_hours, row("10:30"), row("11:30"), transaction(last_updated=None))
-    assert_same_rows(hourly.hourly_report(warehouse), [(at("05-02 10:00"), 1, 1, 2, 2.0, 1)])
-    assert warehouse.read("hourly_traffic_late").count() == 2
+    late = [row("10:30"), row("08:00"), transaction(last_updated=None)]
+    feed(hourly.close_hours, first, row("11:30"), *late, *late)
+    assert_same_rows(
+        hourly.hourly_report(warehouse),
+        [
+            (at("05-02 08:00"), 0, 0, 0, None, 1, "final"),
+            (at("05-02 10:00"), 1, 1, 2, 2.0, 1, "final"),
+            *((at(f"05-02 {hour}:00"), 1, 1, 1, 1.0, 0, "open") for hour in (11, 12, 13)),
+            (wrong_clock["last_updated"], 1, 1, 1, 1.0, 0, "open"),
+            (None, 0, 0, 0, None, 1, "untimed"),
+        ],
+    )
+    assert warehouse.read("hourly_traffic_late").count() == 3
     assert warehouse.read("hourly_traffic_waiting").count() == 4

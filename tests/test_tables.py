@@ -1,15 +1,19 @@
 """Warehouse tables, merging into them, and scratch space."""
 
+import itertools
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopmill.sources import files
-from shopmill.sources.merging import Merge, fold_into
+from shopmill.sources.merging import KeyedTable, Merge, fold_into, seed
 from shopmill.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from shopmill.sources.table import BATCHES_PER_CONSOLIDATION, Receipt
+from shopmill.sources.table import NULL_FOLDER, Receipt, Table
 from tests.support import assert_same_rows, frame
 
 COLUMNS = "id string, day string, version bigint"
@@ -38,13 +42,21 @@ def test_a_table_is_created_once_and_keeps_its_declaration(warehouse, table):
 
 
 def test_any_text_can_be_a_partition(table, rows):
-    days = ["007", "7", "A", "a", "a/b=c", "..", "_x", "%41", "中" * 300, "", None]
-    values = [("x", day, 1) for day in days]
+    named = ["007", "7", "A", "a", "a/b=c", "..", "_x", "%41", "*[{}]", " é:"]
+    values = [("x", day, 1) for day in [*named, "中" * 300, "a\0", NULL_FOLDER, "", None]]
     table.overwrite(rows(*values))
-    assert len(table.folders()) == len(days)
+    assert table.partitions() == {*named, None}
     assert_same_rows(table.read(), values)
 
 
+def test_a_table_is_plain_parquet_whose_days_are_pruned(spark, table, rows, capsys):
+    table.replace(rows(("d", "tue", 2)), ["mon", "tue"], Receipt("run"))
+    plain = spark.read.parquet(table.path).select("id", "day", "version")
+    assert_same_rows(plain, [("d", "tue", 2), ("c", "wed", 1)])
+    table.read().where("day = 'wed'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ = wed", capsys.readouterr().out)
+
+
 def test_a_write_with_a_receipt_takes_effect_once(table, rows):
     for sequence in (0, 0, 1, 1):
         table.append(rows(("d", "mon", sequence)), Receipt("stream", sequence))
@@ -60,44 +72,73 @@ def test_a_failed_write_changes_nothing(table):
     assert table.read().count() == 3
 
 
-def test_a_reader_is_not_disturbed_by_later_writes(table, rows):
-    earlier = table.read()
-    table.overwrite(rows())
-    assert (earlier.count(), table.read().count()) == (3, 0)
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_change_stopped_halfway_is_finished_by_the_next_job(warehouse, table, rows, moves_done):
+    move_entries, moves = files.move_entries, itertools.count()
+
+    def move_until_stopped(spark, folder, target, names):
+        for name in sorted(names):
+            if next(moves) == moves_done:
+                raise InterruptedError
+            move_entries(spark, folder, target, [name])
+
+    changed = [("a", "tue", 2), ("d", "wed", 1)]
+    with patch.object(files, "move_entries", move_until_stopped), pytest.raises(InterruptedError):
+        table.replace(rows(*changed), ["mon", "tue"], Receipt("run"))
+    with pytest.raises(BlockingIOError):
+        warehouse.read("things")
+    assert warehouse.table("things", COLUMNS, "day").has(Receipt("run"))
+    assert_same_rows(warehouse.read("things"), [*changed, ("c", "wed", 1)])
+
+
+@pytest.fixture
+def keyed(warehouse, rows):
+    keyed = KeyedTable(warehouse.table("records", COLUMNS, "day"), "id")
+    seed(keyed, rows(("a", "mon", 1), ("b", "tue", 1), ("c", "wed", 1)), ["version"])
+    return keyed
 
 
-def test_a_streams_folders_are_gathered_once_and_the_old_ones_listed(table, rows):
-    table.append(rows(("d", "mon", 1)), Receipt("stream", BATCHES_PER_CONSOLIDATION - 1))
-    (gathered,) = table.folders()["mon"]
-    assert [path.rpartition("=")[2] for path in table.superseded_folders()] == ["mon", "mon"]
-    for name in "ef":
-        table.append(rows((name, "mon", 1)))
-    table.consolidate()
-    assert table.folders()["mon"][:-1] == [gathered]
-    assert_same_rows(table.read().select("id"), [(name,) for name in "abcdef"])
+def changed_since(table, before):
+    after = table.partition_files()
+    return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
 
 
-def test_a_merge_that_only_inserts_rewrites_nothing(table, rows):
-    Merge(table, rows(("z", "mon", 1), ("z", "mon", 1)), "id", ["version"]).apply()
-    assert table.superseded_folders() == []
-    assert table.read().count() == 4
+def test_a_merge_that_only_inserts_rewrites_nothing(keyed, rows):
+    before = keyed.table.read().inputFiles()
+    Merge(keyed, rows(("z", "mon", 1), ("z", "mon", 1)), ["version"]).apply()
+    assert set(before) < set(keyed.table.read().inputFiles())
+    assert keyed.table.read().count() == 4
 
 
-def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
-    before = table.version()
+def test_a_merge_rewrites_only_the_partitions_that_change(keyed, rows):
+    table, before = keyed.table, keyed.table.partition_files()
     incoming = rows(("a", "thu", 3), ("a", "fri", 2), ("b", "sat", 1), ("z", "thu", 0))
-    merge = Merge(table, incoming, "id", ["version"])
+    merge = Merge(keyed, incoming, ["version"])
     assert merge.outcomes == {"updated": 1, "unchanged": 1, "inserted": 1}
     merge.apply()
-    assert table.changed_since(before) == {"mon", "thu"}
-    assert "mon" not in table.folders()
+    assert changed_since(table, before) == merge.touched == {"mon", "thu"}
+    assert "mon" not in table.partitions()
     assert_same_rows(
         table.read(), [("a", "thu", 3), ("b", "tue", 1), ("c", "wed", 1), ("z", "thu", 0)]
     )
 
-    merged = table.version()
-    Merge(table, incoming, "id", ["version"]).apply()
-    assert table.changed_since(merged) == set()
+    merged = table.partition_files()
+    Merge(keyed, incoming, ["version"]).apply()
+    assert changed_since(table, merged) == set()
+
+
+@pytest.mark.parametrize("partition_by", ["day", "id"])
+def test_one_old_edit_among_random_ids_reads_and_writes_one_folder(warehouse, rows, partition_by):
+    rng = random.Random(1)
+    stored = [(f"{rng.getrandbits(64):x}", f"day {number % 9}", 1) for number in range(300)]
+    table = warehouse.table("records", COLUMNS, partition_by, bucketed=partition_by == "id")
+    seed(KeyedTable(table, "id"), rows(*stored), ["version"])
+    before, edit = table.partition_files(), (*stored[0][:2], 2)
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        Merge(KeyedTable(table, "id"), rows(edit), ["version"]).apply()
+    assert {len(call.args[1]) for call in read.call_args_list} == {1}
+    assert len(before) > 3 and len(changed_since(table, before)) == 1
+    assert_same_rows(table.read(), [edit, *stored[1:]])
 
 
 def test_folding_combines_rows_and_drops_the_spent_ones(table, rows):
