@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 6 << 20
+GRAM_BYTES = 8
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +47,16 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
+    """The eight bytes from each place of `data` that has as many, as a number; without a copy."""
+    return np.ndarray(len(data) - GRAM_BYTES + 1, f"{byte_order}u8", data, strides=(1,))
+
+
+def gram_offsets(length: int) -> tuple[int, ...]:
+    """The offsets of the grams that together cover exactly `length` bytes."""
+    return *range(0, length - GRAM_BYTES, GRAM_BYTES), length - GRAM_BYTES
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A cheap one-to-one hash of unsigned 64-bit `values`."""
     product = values * np.uint64(0x9E3779B97F4A7C15)

@@ -76,7 +76,9 @@ def describe_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return describe_pieces(pack_documents(docs, packing_encoding(spark, tokenizer_dir))).drop("ids")
@@ -114,7 +116,8 @@ def stored_tokens(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus to a token store, and read back each document's place and checksum."""
-    encoding = Encoding.from_file(spark, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), STORE_END_ID)
+    tokenizer = vocabulary_path(TOKENIZER_FILE, tokenizer_dir)
+    encoding = Encoding.from_file(spark, tokenizer, STORE_END_ID)
     path = output_dir or scratch_folder(spark, "tokens")
     store = TokenStore.write(read_table(spark, data_dir, "documents"), path, encoding)
     return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -134,5 +137,5 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, and whether that is enough to keep it."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    accepted = (F.col("score") >= ACCEPT_FROM).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", accepted.alias("predicted"))
+    accepted = (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", accepted)

@@ -25,11 +25,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.llm.common.arrays import binary_column, flat_bytes, offsets_of, ranges
+from shopmill.llm.common.arrays import GRAM_BYTES, binary_column, flat_bytes, offsets_of, ranges
 from shopmill.llm.common.corpus import texts
 from shopmill.llm.common.shipping import ship_package
 from shopmill.llm.segments import Segments, cut_segments, segment_texts, single_strings
-from shopmill.llm.suffix_array import GRAM_BYTES, least_owners
+from shopmill.llm.suffix_array import least_owners
 
 UNIQUE, SHARED, FREQUENT = range(3)
 LAST_ID = np.iinfo(np.int64).max
@@ -99,7 +99,8 @@ def _grade_anchors(questions: pa.Table, settings: RepeatSettings) -> pa.Table:
 def _judge_strings(questions: pa.Table, settings: RepeatSettings) -> pa.Table:
     """Answer the second question for one bucket."""
     length = settings.min_bytes
-    (counts, owners, lots, data), offsets = _unpack(questions, np.int32, np.int64, np.uint8, np.uint8)
+    arrays, offsets = _unpack(questions, np.int32, np.int64, np.uint8, np.uint8)
+    counts, owners, lots, data = arrays
     asked = binary_column(data, offsets_of(counts + length - 1))
     segments, segment_owners, numbers = _distinct(asked, owners)
     sizes = pc.binary_length(segments).to_numpy() - length + 1
@@ -269,5 +270,5 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     grades = answered(blocks.applyInArrow(ask_about_anchors, PARCEL_COLUMNS), _grade_anchors)
     graded = blocks.cogroup(grades.groupBy("block"))
     verdicts = answered(graded.applyInArrow(ask_about_strings, PARCEL_COLUMNS), _judge_strings)
-    replies = grades.withColumn("final", F.lit(False)).union(verdicts.withColumn("final", F.lit(True)))
+    replies = grades.withColumn("final", F.lit(False)).union(verdicts.select("*", F.lit(True)))
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply_verdicts, RESULT_COLUMNS)

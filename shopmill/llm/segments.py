@@ -10,8 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shopmill.llm.common.arrays import ranges, scramble
-from shopmill.llm.suffix_array import GRAM_BYTES, grams
+from shopmill.llm.common.arrays import gram_offsets, grams, ranges, scramble
 
 STRINGS_PER_STEP = 1 << 15
 PLACE_BITS = np.uint64(0xFFFFFF)
@@ -32,16 +31,12 @@ class Segments(NamedTuple):
         return Segments(*(column[wanted] for column in self))
 
 
-def _lane_offsets(length: int) -> tuple[int, ...]:
-    return *range(0, length - GRAM_BYTES, GRAM_BYTES), length - GRAM_BYTES
-
-
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For each string of `length` bytes, its anchor's hash, with its place in the low bits."""
     anchor_bytes = length // 2
     lanes = grams(data).copy()
     least = np.zeros(len(data) - anchor_bytes + 1, np.uint64)
-    for offset in _lane_offsets(anchor_bytes):
+    for offset in gram_offsets(anchor_bytes):
         least += lanes[offset : offset + len(least)]
         least = scramble(least)
     least &= ~PLACE_BITS
@@ -74,7 +69,7 @@ def single_strings(data: np.ndarray, segments: Segments, length: int) -> Segment
     """Every string of `segments` as a segment of its own, routed by all of its bytes."""
     starts, lanes = ranges(segments.starts, segments.counts), grams(data)
     routes = np.zeros(len(starts), np.uint64)
-    for offset in _lane_offsets(length):
+    for offset in gram_offsets(length):
         routes = scramble(routes + lanes[starts + offset])
     return Segments(starts, np.ones_like(starts), scramble(routes))
 

@@ -186,6 +186,7 @@ def drop_near_duplicates(
         .agg(F.min(F.struct(*order, "text_hash")).alias("first"))
         .select("first.*")
     )
-    keyed = docs.select(F.struct("*").alias("row"), *order, F.xxhash64(whole_text()).alias("text_hash"))
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    keyed = docs.select(F.struct("*").alias("row"), *order, text_hash)
     kept = keyed.join(keepers, keepers.columns, "left_semi").dropDuplicates(keepers.columns)
     return kept.select("row.*")

@@ -2,13 +2,9 @@
 
 import numpy as np
 
-GRAM_BYTES = 8
-SUFFIXES_PER_STEP = 1 << 15
-
+from shopmill.llm.common.arrays import GRAM_BYTES, gram_offsets, grams
 
-def grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
-    """The eight bytes from each place of `data` that has as many, as a number; without a copy."""
-    return np.ndarray(len(data) - GRAM_BYTES + 1, f"{byte_order}u8", data, strides=(1,))
+SUFFIXES_PER_STEP = 1 << 15
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
@@ -21,7 +17,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     """
     leading = grams(np.pad(data, (0, GRAM_BYTES - 1)), ">").astype(np.uint64)
     order = np.argsort(leading)
-    # A pointer is one more than the first slot of its bucket, and 0 lies beyond the end of the data.
+    # A pointer is one more than the first slot of its bucket, and 0 lies beyond the data.
     pointers = np.zeros(len(data) + depth, np.int32)
 
     def split(slots: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -48,7 +44,9 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+def least_owners(
+    data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int
+) -> np.ndarray:
     """For each string of `length` bytes at `starts`, the least of the `owners` of its equals."""
     number_at = np.full(len(data), -1, np.int32)
     number_at[starts] = np.arange(len(starts))
@@ -59,7 +57,7 @@ def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, lengt
     in_order, lanes = starts.take(numbers), grams(data).copy()
     is_first = np.zeros(len(starts), bool)
     is_first[0] = True
-    for offset in (*range(0, length - GRAM_BYTES, GRAM_BYTES), length - GRAM_BYTES):
+    for offset in gram_offsets(length):
         lane = lanes[offset:].take(in_order)
         is_first[1:] |= lane[1:] != lane[:-1]
     firsts = np.flatnonzero(is_first)

@@ -90,7 +90,8 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Extend by one branch the `template` of every path shape that reaches `level`."""
     stepped = shapes.withColumn("branch", F.get("segments", level))
     rows = stepped.where(F.col("branch").isNotNull())
-    for name, keys in (("branch", ["host", "template", "branch"]), ("parent", ["host", "template"])):
+    parent = ["host", "template"]
+    for name, keys in (("branch", [*parent, "branch"]), ("parent", parent)):
         sums = {f"{name}_{count}": F.sum(count) for count in ("pages", "labelled", "blocked")}
         rows = with_group_figures(rows, keys, ["shape"], **sums)
     step = (
