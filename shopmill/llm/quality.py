@@ -7,13 +7,14 @@ expression. Scoring a corpus is then a scan without Python and without a shuffle
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 from shopmill.functions.costly import once
 from shopmill.llm.common.columns import let
 from shopmill.llm.common.corpus import texts, whole_text
+from shopmill.llm.lasso import fit_lasso
 from shopmill.sources.scratch import materialize
 
 ACCEPT_FROM = 0.7
 TREE_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
+# Any long text repeats its words, so a repeat counts only within a passage of so many.
+PASSAGE_WORDS = 128
+
 # The characters whose share of a text is a statistic. Letters and white space make up the rest.
 CHARACTER_SHARES = {
     "upper_share": r"\p{Lu}",
@@ -43,7 +48,7 @@ class TrainingSettings:
     max_training_rows: int = 20_000
     trees: int = 24
     tree_depth: int = 3
-    lasso_penalty: float = 0.002
+    lasso_penalty: float = 0.0005
     seed: int = 7
 
 
@@ -61,12 +66,13 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
+def _holds(rule: Rule, statistics: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    """Where `rule` holds, in a struct column or in the training sample's arrays."""
     tests = [
         statistics[name] > threshold if above else statistics[name] <= threshold
         for name, above, threshold in rule
     ]
-    return reduce(and_, tests).cast("double")
+    return reduce(and_, tests)
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,7 @@ class RuleEnsemble:
 
     def score(self, statistics: Column) -> Column:
         """The probability of good quality, from a struct of `text_statistics`."""
-        terms = (_holds(rule, statistics) * weight for rule, weight in self.rules)
+        terms = (_holds(rule, statistics).cast("double") * weight for rule, weight in self.rules)
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def __str__(self) -> str:
@@ -91,7 +97,10 @@ def _ratio(part: Column, whole: Column) -> Column:
 
 
 def _repeated_share(values: Column) -> Column:
-    return let(values, lambda all_: _ratio(F.size(all_) - F.size(F.array_distinct(all_)), F.size(all_)))
+    def share(bound: Column) -> Column:
+        return _ratio(F.size(bound) - F.size(F.array_distinct(bound)), F.size(bound))
+
+    return let(values, share)
 
 
 def text_statistics(text: Column) -> Column:
@@ -100,14 +109,18 @@ def text_statistics(text: Column) -> Column:
     def describe(parts: Column) -> Column:
         length, words, lines = parts["length"], parts["words"], parts["lines"]
         count = F.size(words)
-        pairs = F.zip_with(words, F.slice(words, 2, count), lambda one, two: F.xxhash64(one, two))
+        placed = F.transform(words, lambda word, at: F.xxhash64(word, at - at % PASSAGE_WORDS))
+        phrases = F.transform(
+            words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        )
+        short_words = F.filter(words, lambda word: F.length(word) <= 3)
         figures = {
             "log_length": F.log1p(length),
             "word_length": _ratio(length, count),
             "line_length": _ratio(length, F.size(lines)),
-            "short_word_share": _ratio(F.size(F.filter(words, lambda one: F.length(one) <= 3)), count),
-            "repeated_word_share": _repeated_share(words),
-            "repeated_pair_share": _repeated_share(pairs),
+            "short_word_share": _ratio(F.size(short_words), count),
+            "repeated_word_share": _repeated_share(placed),
+            "repeated_phrase_share": _repeated_share(phrases),
             "repeated_line_share": _repeated_share(lines),
         }
         for name, members in CHARACTER_SHARES.items():
@@ -135,7 +148,8 @@ def tree_paths(description: str, names: list[str]) -> Iterator[Rule]:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Rows of `label` and `statistics`, in an order that depends on the data alone."""
-    votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     decided = votes.where(F.col("vote") != 0.5).select("doc_id", F.round("vote").alias("label"))
     present = decided.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
@@ -155,26 +169,23 @@ def fit_quality_model(
     it accepts everything.
     """
     sample = _training_sample(docs, labels, settings.max_training_rows).coalesce(1)
-    good, bad = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    examples = sample.select("label", "statistics.*").toArrow()
+    statistics = {name: examples[name].to_numpy() for name in examples.column_names}
+    is_good = statistics.pop("label")
+    good, bad = is_good.sum(), len(is_good) - is_good.sum()
     if not (good and bad):
         return RuleEnsemble(math.log((good + 3) / (bad + 1)))
 
-    def with_features(features: list[Column]) -> DataFrame:
-        return sample.select("label", array_to_vector(F.array(features)).alias("features"))
-
-    statistics, names = F.col("statistics"), sample.schema["statistics"].dataType.names
+    features = array_to_vector(F.array("statistics.*")).alias("features")
     forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.tree_depth, maxBins=256, seed=settings.seed
-    ).fit(with_features([statistics[name] for name in names]))
-    rules = sorted(set(tree_paths(forest.toDebugString, names)))
-    if not rules:
-        return RuleEnsemble(math.log(good / bad))
-    lasso = LogisticRegression(
-        regParam=settings.lasso_penalty, elasticNetParam=1.0, maxIter=60, tol=1e-5
-    ).fit(with_features([_holds(rule, statistics) for rule in rules]))
-    weighted = zip(rules, lasso.coefficients.toArray().tolist())
-    kept = sorted((pair for pair in weighted if pair[1]), key=lambda pair: -abs(pair[1]))
-    return RuleEnsemble(lasso.intercept, tuple(kept))
+        numTrees=settings.trees, maxDepth=settings.tree_depth, maxBins=512, seed=settings.seed
+    ).fit(sample.select("label", features))
+    rules = sorted(set(tree_paths(forest.toDebugString, list(statistics))))
+    rules.sort(key=len)
+    holding = np.array([_holds(rule, statistics) for rule in rules], bool).reshape(-1, len(is_good))
+    intercept, weights = fit_lasso(holding.T, is_good, settings.lasso_penalty)
+    kept = [(rule, weight) for rule, weight in zip(rules, weights) if weight]
+    return RuleEnsemble(intercept, tuple(sorted(kept, key=lambda pair: -abs(pair[1]))))
 
 
 def _scored(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -189,6 +200,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return _scored(texts(docs), model).select("row.doc_id", "score")
 
 
-def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = ACCEPT_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: RuleEnsemble, min_score: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows of `docs` that score `min_score` or more, unchanged."""
     return _scored(docs, model).where(F.col("score") >= min_score).select("row.*")
