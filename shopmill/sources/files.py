@@ -22,7 +22,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # One text of the form {path,path} crosses from the JVM much faster than an object per entry.
+    entries = system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    if not listed:
+        return []
+    parent = paths[0].getParent().toString().rstrip("/")
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
 
 
 def full_address(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,10 @@ class KeyedTable:
         *receipts: Receipt | None,
     ) -> None:
         """Cut `partitions` down to their rows that are `kept`, and store the `added` rows."""
-        if self._index is not None and not any(map(self.table.has, receipts)):
-            self._index.append(added.select(self.key, self.table.partition().alias("home")))
+        entries = added.select(self.key, self.table.partition().alias("home"))
+        indexing = [partial(self._index.append, entries)] if self._index else []
         rows = added if kept is None else kept.unionByName(added)
-        self.table.replace(rows, partitions, *receipts)
+        self.table.replace(rows, partitions, *receipts, prerequisites=indexing)
 
     def _matching(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
         return candidates.join(rows.select(self.key).distinct(), self.key, "left_semi")

@@ -85,12 +85,6 @@ class StagingArea:
         """A separate area, laid out alike, for documents that could not be staged."""
         return StagingArea(self.spark, f"{self.root}/quarantine")
 
-    def superseded_folders(self) -> list[str]:
-        """The attempts that failed or were repeated. They may be removed while no job runs."""
-        runs = [run for source in self._folders_in(self.root) for run in self._folders_in(source)]
-        attempts = {attempt for run in runs for attempt in self._folders_in(run)}
-        return sorted(attempts - {self._last_finished(run) for run in runs})
-
     def _folders_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if "=" in name]
 

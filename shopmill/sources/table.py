@@ -9,8 +9,9 @@ A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from shopmill.parallel import in_parallel
 from shopmill.schemas import extended
 from shopmill.sources import files
 
@@ -177,16 +179,22 @@ class Table:
         self.replace(rows, self.partitions(), receipt)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[Partition], *receipts: Receipt | None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        *receipts: Receipt | None,
+        prerequisites: Sequence[Callable[[], None]] = (),
     ) -> None:
         """Empty `partitions` and add `rows`, which may be read from this table.
 
-        Nothing happens if one of the `receipts` shows that this has been done.
+        Nothing happens if one of the `receipts` shows that this has been done. `prerequisites` run
+        while the rows are written, and must succeed before the table changes.
         """
         if any(map(self.has, receipts)):
             return
         draft = files.TemporaryFolder(self.spark, self.path, "_draft")
-        self._write(rows.select(self.schema.names), f"{draft.path}/new")
+        write = partial(self._write, rows.select(self.schema.names), f"{draft.path}/new")
+        in_parallel(self.spark, [write, *prerequisites])
         leaving = list(self._entries(partitions))
         for receipt in filter(None, receipts):
             name, text = _receipt_name(receipt.writer), json.dumps(asdict(receipt))

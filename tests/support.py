@@ -129,10 +129,10 @@ def stop_at(table_name: str, after_writes: int = 0):
     """Expect the block to be stopped as it is about to write the table `table_name`."""
     replace, writes = Table.replace, itertools.count()
 
-    def stopping(table: Table, *arguments) -> None:
+    def stopping(table: Table, *arguments, **options) -> None:
         if table.path.endswith(f"/{table_name}") and next(writes) >= after_writes:
             raise InterruptedError("stopped by the test")
-        replace(table, *arguments)
+        replace(table, *arguments, **options)
 
     with patch.object(Table, "replace", stopping):
         with pytest.raises(Exception, match="stopped by the test"):

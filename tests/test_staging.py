@@ -66,7 +66,7 @@ def test_a_repeated_run_replaces_its_own_files_only(spark, staging):
     schema = spark.range(0).schema
     runs = [("a", RUN), ("b", RUN), ("a", NEXT_RUN)]
     assert [staging.read(*run, schema).count() for run in runs] == [1, 2, 3]
-    assert staging.superseded_folders() == [staging.find("a", RUN).replace("=0002", "=0001")]
+    assert staging.find("a", RUN).endswith("attempt=0002")
 
 
 def test_an_unfinished_attempt_is_never_read(spark, staging):
