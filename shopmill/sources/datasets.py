@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 from shopmill.operators.versions import current_profiles, current_records
 from shopmill.schemas import declared_schema
 
+RAW_TRANSACTION_COLUMNS = """
+    doc_id string, user_id string, short_term string, long_term string, access_day string,
+    action string, device string, user_agent string, source string, ip string,
+    last_updated timestamp, details string"""
+
 DATASET_SCHEMAS = {
     "transaction_history": declared_schema("transaction"),
     "user_history": declared_schema("user"),
-    "transaction_docs": """
-        doc_id string, user_id string, short_term string, long_term string, access_day string,
-        action string, device string, user_agent string, source string, ip string,
-        last_updated timestamp, details string""",
+    "transaction_docs": RAW_TRANSACTION_COLUMNS,
+    "transaction_feed": f"delivery_id bigint, arrived_at timestamp, {RAW_TRANSACTION_COLUMNS}",
     "user_docs": declared_schema("user"),
     "product_docs": """
         doc_id string, product_id string, product_name string, main string, category string,

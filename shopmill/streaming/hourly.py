@@ -4,20 +4,23 @@ Spark's own watermark drops late rows without a trace. This job keeps the same k
 itself, so that every version counts exactly once: in a published hour, an open hour, or as late.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopmill.functions.dates import micros, shifted, time_slice, utc_date
+from shopmill.defaults import RUN_DATE
+from shopmill.functions.dates import micros, midnight, shifted, time_slice, utc_date
 from shopmill.operators.cleaning import null_empty_text
 from shopmill.parallel import in_parallel
 from shopmill.reports.metrics import count_traffic
+from shopmill.sources.datasets import read_dataset
 from shopmill.sources.table import Receipt, Table
 from shopmill.sources.warehouse import Warehouse
-from shopmill.streaming.runner import for_each_batch
+from shopmill.streaming.runner import for_each_batch, replay
 from shopmill.streaming.state import unseen
 
 ROW_COLUMNS = """doc_id string, short_term string, long_term string, last_updated timestamp,
@@ -56,9 +59,11 @@ def close_hours(
     waits for its hour like any other, but closes nothing.
     """
     at, hour = F.col("last_updated"), F.col("hour")
-    rows = null_empty_text(documents).select(
-        "doc_id", "short_term", "long_term", at, time_slice(at, HOUR).alias("hour"), "arrived_at"
-    ).withColumn("day", utc_date(at))
+    rows = (
+        null_empty_text(documents)
+        .select("doc_id", "short_term", "long_term", at, "arrived_at")
+        .withColumns({"hour": time_slice(at, HOUR), "day": utc_date(at)})
+    )
     seen = warehouse.table("hourly_traffic_seen", rows.drop("arrived_at").schema, "day")
     hourly, late, waiting = hourly_table(warehouse), late_table(warehouse), waiting_table(warehouse)
 
@@ -100,3 +105,18 @@ def hourly_report(warehouse: Warehouse) -> DataFrame:
         .fillna(0, ["access_cnts", "access_users", "page_views", "late_records"])
         .select(*waiting.columns, "late_records", status.alias("status"))
     )
+
+
+def stream_close_feed_hours(
+    spark: SparkSession, data_dir: str, batch_dates: Sequence[date] = (date(2024, 5, 3), RUN_DATE)
+) -> DataFrame:
+    """Replay the live capture through `close_hours` as it arrived, and report on every hour.
+
+    A new batch begins on each of `batch_dates`. An hour is final or open, and `late_records` counts
+    the versions that first arrived after it was closed.
+    """
+    delivery = sum((F.col("arrived_at") >= midnight(day)).cast("int") for day in batch_dates)
+    warehouse = Warehouse(spark)
+    feed = read_dataset(spark, data_dir, "transaction_feed")
+    replay(feed, F.lit(delivery), close_hours, warehouse)
+    return hourly_report(warehouse)

@@ -58,14 +58,14 @@ def deliver_in_turn(
 ) -> None:
     """Let the folders `delivery=*` in `waiting` arrive one by one, restarting the job for each."""
     landing = scratch_folder(spark, "landing")
-    for name in files.list_names(spark, waiting):
+    for name in sorted(files.list_names(spark, waiting), key=len):
         if name.startswith("delivery="):
             files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
             drain(watch(landing))
 
 
 def replay(documents: DataFrame, delivery: Column, job: Job, warehouse: Warehouse) -> None:
-    """Feed captured documents to `job` in the order of their `delivery` number, 0 to 9."""
+    """Feed captured documents to `job` in the order of their `delivery` number."""
     spark = warehouse.spark
     numbered = documents.withColumn("delivery", delivery)
     with scratch_scope():

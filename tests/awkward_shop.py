@@ -81,6 +81,15 @@ def _delivered(rng: random.Random, rows: list[dict], gaps: float = 0.0) -> list[
     return rng.sample(rows, len(rows))
 
 
+def _arrivals(rng: random.Random, rows: list[dict]) -> list[dict]:
+    """`rows` as deliveries, most of them prompt and some days late."""
+
+    def arrival(row: dict) -> datetime:
+        return (row["last_updated"] or at("05-01 00:00")) + timedelta(rng.choice([0, 0, 0, 2, 9]))
+
+    return [dict(row, delivery_id=n, arrived_at=arrival(row)) for n, row in enumerate(rows)]
+
+
 def _product(rng: random.Random, prices: list, quantities: list) -> dict:
     return {
         "product_id": rng.choice(PRODUCTS),
@@ -217,4 +226,5 @@ def awkward_datasets(seed: int = 1) -> dict[str, list]:
                 for row in _activity(rng, "01-01", 90, 25)
             ],
         ),
+        "transaction_feed": _arrivals(rng, _delivered(rng, documents, gaps=0.04)),
     }
