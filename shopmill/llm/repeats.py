@@ -195,20 +195,20 @@ class _Block:
                 lambda a, b: (counts[a:b], owners[a:b], lots[a:b], text[bounds[a] : bounds[b]]),
             )
 
-    def _repeated_starts(self, grades: pa.Table, verdicts: pa.Table) -> np.ndarray:
+    def _repeated_starts(self, grades: pa.Table, findings: pa.Table) -> np.ndarray:
         """Mark the places at which a string starts that an earlier document holds."""
         repeated = np.zeros(len(self._data), bool)
         for stretch, segments in self._stretches():
             suspects = self._suspects(segments, self._answers(grades, stretch))
             (starts, counts, _), numbers = suspects.segments, suspects.numbers
             firsts = offsets_of(pc.binary_length(suspects.distinct).to_numpy() - self._length + 1)
-            elsewhere = self._answers(verdicts, stretch)[ranges(firsts[numbers], counts)]
+            elsewhere = self._answers(findings, stretch)[ranges(firsts[numbers], counts)]
             here = np.repeat(suspects.distinct_owners[numbers] < suspects.owners, counts)
             repeated[ranges(starts, counts)] = elsewhere | here
         return repeated
 
-    def remove_repeats(self, grades: pa.Table, verdicts: pa.Table) -> pa.Table:
-        edges = np.flatnonzero(np.diff(self._repeated_starts(grades, verdicts), prepend=False))
+    def remove_repeats(self, grades: pa.Table, findings: pa.Table) -> pa.Table:
+        edges = np.flatnonzero(np.diff(self._repeated_starts(grades, findings), prepend=False))
         starts, ends = edges[::2], edges[1::2] + self._length - 1
         holders = np.searchsorted(self._bounds, starts, side="right") - 1
         apart = np.ones(len(starts) + 1, bool)
@@ -255,10 +255,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     def ask_about_strings(rows: pa.Table, grades: pa.Table) -> pa.Table:
         return _as_table(_Block(rows, buckets, settings).ask_about_strings(grades))
 
-    def apply_verdicts(rows: pa.Table, replies: pa.Table) -> pa.Table:
+    def apply_findings(rows: pa.Table, replies: pa.Table) -> pa.Table:
         final = replies["final"]
-        grades, verdicts = replies.filter(pc.invert(final)), replies.filter(final)
-        return _Block(rows, buckets, settings).remove_repeats(grades, verdicts)
+        grades, findings = replies.filter(pc.invert(final)), replies.filter(final)
+        return _Block(rows, buckets, settings).remove_repeats(grades, findings)
 
     def answered(questions: DataFrame, answer: Callable[..., pa.Table]) -> DataFrame:
         by_bucket = questions.groupBy("bucket")
@@ -269,6 +269,6 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     blocks = corpus.withColumn("block", block).groupBy("block")
     grades = answered(blocks.applyInArrow(ask_about_anchors, PARCEL_COLUMNS), _grade_anchors)
     graded = blocks.cogroup(grades.groupBy("block"))
-    verdicts = answered(graded.applyInArrow(ask_about_strings, PARCEL_COLUMNS), _judge_strings)
-    replies = grades.withColumn("final", F.lit(False)).union(verdicts.select("*", F.lit(True)))
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply_verdicts, RESULT_COLUMNS)
+    findings = answered(graded.applyInArrow(ask_about_strings, PARCEL_COLUMNS), _judge_strings)
+    replies = grades.withColumn("final", F.lit(False)).union(findings.select("*", F.lit(True)))
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply_findings, RESULT_COLUMNS)
