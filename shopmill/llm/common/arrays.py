@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 1 << 20
 GRAM_BYTES = 8
 
 

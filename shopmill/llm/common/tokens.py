@@ -4,7 +4,8 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from shopmill.sources import files
 # Ids leave a task as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 512
+GAPS, PUNCTUATION = " \n", ".,;:!?#$%&*)"
 
 
 def vocabulary_path(file_name: str, tokenizer_dir: str | None = None) -> str:
@@ -53,30 +55,32 @@ class Encoding:
 
 
 @cache
-def _ends_white_space() -> np.ndarray:
-    """For each two bytes, whether they can be the last two of text that ends in white space."""
-    table = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(0x10000))):
-        *leading, last = character.encode()
-        table[leading[-1] if leading else slice(None), last] = True
-    return table
+def _endings() -> tuple[np.ndarray, np.ndarray]:
+    """By a text's last two bytes: may it end in white space, and must it end in a letter?"""
+    spaces, letters = np.zeros((2, 256, 256), bool)
+    for table, test, codes in ((spaces, str.isspace, 0x10000), (letters, str.isalpha, 0x250)):
+        for character in filter(test, map(chr, range(codes))):
+            *leading, last = character.encode()
+            table[leading[-1] if leading else slice(None), last] = True
+    return spaces, letters
 
 
-def _gap_starts(data: np.ndarray) -> np.ndarray:
-    """Mark where a run of white space begins with a space or line feed.
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark where white space begins, and where punctuation follows a letter.
 
-    A byte-level tokenizer never joins white space to what stands before it, so the text on both
-    sides of such a place can be encoded apart.
+    A byte-level tokenizer never joins either to what stands before it, so the text on both sides
+    of such a place can be encoded apart.
     """
-    starts = (data == ord(" ")) | (data == ord("\n"))
-    starts[:2] = False
-    places = np.flatnonzero(starts)
-    starts[places[_ends_white_space()[data[places - 2], data[places - 1]]]] = False
+    spaces, letters = _endings()
+    starts = np.zeros(len(data), bool)
+    for characters, allowed_after in ((GAPS, ~spaces), (PUNCTUATION, letters)):
+        places = np.flatnonzero(reduce(or_, (data[2:] == ord(one) for one in characters)))
+        starts[places + 2] = allowed_after[data[places], data[places + 1]]
     return starts
 
 
 def _encodes_words_apart(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, for which `_gap_starts` holds."""
+    """Whether this is a plain byte-level tokenizer, for which `_word_starts` holds."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
@@ -85,7 +89,7 @@ def _encodes_words_apart(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(GAPS + PUNCTUATION)
             for token in settings["added_tokens"]
         )
     )
@@ -127,5 +131,5 @@ def _id_mapper(definition: str) -> WordMapper:
         return pa.LargeListArray.from_arrays(first_ids, ids)
 
     if _encodes_words_apart(json.loads(definition)):
-        return WordMapper(_gap_starts, encode_words)
-    return WordMapper(lambda data: np.zeros(len(data), bool), encode_texts)
+        return WordMapper(_word_starts, encode_words, width=8)
+    return WordMapper(lambda data: np.zeros(len(data), bool), encode_texts, width=1)

@@ -1,33 +1,50 @@
-"""Word-by-word work on texts that is done only once for each distinct word."""
+"""Word-by-word work on texts that is not done again for a word that was met before."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shopmill.llm.common.arrays import binary_column, flat_bytes
+from shopmill.llm.common.arrays import (
+    binary_column,
+    flat_bytes,
+    grams,
+    offsets_of,
+    ranges,
+    scramble,
+)
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 48
+# A word is remembered under its own bytes and length, which must fit two 64-bit numbers.
+MAX_KEY_BYTES = 15
+KEY_MASKS = np.tril(np.full((MAX_KEY_BYTES + 2, 16), 0xFF, np.uint8), -1).view("<u8").T.copy()
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as two numbers. A word that is too long gets a key that is never remembered."""
+    lanes, sizes = grams(np.pad(data, (0, 16))), np.minimum(sizes, MAX_KEY_BYTES + 1)
+    low, high = lanes[starts] & KEY_MASKS[0][sizes], lanes[starts + 8] & KEY_MASKS[1][sizes]
+    return low, high | sizes.astype(np.uint64) << np.uint64(56)
 
 
 class WordMapper:
     """Turns texts into numbers, where each word's numbers depend on that word alone.
 
     `find_starts` marks the bytes at which a word begins; every byte belongs to some word.
-    `convert` gives the list of numbers for each of some words. Its results for the most used words
-    are remembered, which changes the cost of a call but never its result.
+    `convert` gives the list of numbers for each of some words. Lists of up to `width` numbers are
+    kept in a fixed table of `slots`, which changes the cost of a call but never its result.
     """
 
     def __init__(
         self,
         find_starts: Callable[[np.ndarray], np.ndarray],
         convert: Callable[[list[str]], pa.LargeListArray],
-        capacity: int = MAX_REMEMBERED_WORDS,
+        width: int,
+        slots: int = 1 << 20,
     ):
-        self._find_starts, self._convert, self._capacity = find_starts, convert, capacity
-        self._memory = pa.array([], pa.binary()), convert([]), np.zeros(0, np.int64)
+        self._find_starts, self._convert, self._width = find_starts, convert, width
+        self._low, self._high = np.zeros((2, slots), np.uint64)
+        self._counts = np.zeros(slots, np.uint8)
+        self._values = np.zeros(slots * width, convert([]).values.to_numpy().dtype)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all `texts`, end to end, and the offsets of each text among them."""
@@ -35,21 +52,31 @@ class WordMapper:
         is_start = np.append(self._find_starts(data), True)
         is_start[text_offsets] = True
         word_offsets = np.flatnonzero(is_start)
-        lists = self._look_up(binary_column(data, word_offsets))
-        first_words = np.searchsorted(word_offsets, text_offsets)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_words]
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        known, known_lists, known_uses = self._memory
-        numbered = pa.concat_arrays([known, words]).dictionary_encode()
-        distinct, places = numbered.dictionary, numbered.indices[len(known) :]
-        new_words = distinct[len(known) :].cast(pa.string()).to_numpy(zero_copy_only=False)
-        lists = pa.concat_arrays([known_lists, self._convert(new_words.tolist())])
-
-        uses = np.bincount(places.to_numpy(), minlength=len(distinct))
-        uses[: len(known)] += known_uses
-        kept = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= MAX_REMEMBERED_WORD_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argsort(uses[kept], kind="stable")[-self._capacity :]])
-        self._memory = distinct.take(kept), lists.take(kept), uses[kept]
-        return lists.take(places)
+        values, offsets = self._look_up(data, word_offsets)
+        return values, offsets[np.searchsorted(word_offsets, text_offsets)]
+
+    def _look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.diff(bounds)
+        low, high = _keys(data, bounds[:-1], sizes)
+        slots = (scramble(scramble(low) + high) % np.uint64(len(self._counts))).view(np.int64)
+        missing = np.flatnonzero((self._low.take(slots) != low) | (self._high.take(slots) != high))
+
+        distinct = binary_column(data, bounds).take(missing).dictionary_encode()
+        words = distinct.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        lists, numbers = self._convert(words.tolist()), distinct.indices.to_numpy()
+        fresh, fresh_offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+
+        counts = self._counts.take(slots).astype(np.int64)
+        counts[missing] = fresh_counts = np.diff(fresh_offsets)[numbers]
+        offsets = offsets_of(counts)
+        values = self._values.take(ranges(slots * self._width, counts), mode="clip")
+        sources = ranges(fresh_offsets[numbers], fresh_counts)
+        values[ranges(offsets[missing], fresh_counts)] = fresh[sources]
+
+        fitting = missing[(sizes[missing] <= MAX_KEY_BYTES) & (fresh_counts <= self._width)]
+        taken, winners = np.unique(slots[fitting], return_index=True)
+        new = fitting[winners]
+        self._low[taken], self._high[taken], self._counts[taken] = low[new], high[new], counts[new]
+        remembered = values[ranges(offsets[new], counts[new])]
+        self._values[ranges(taken * self._width, counts[new])] = remembered
+        return values, offsets

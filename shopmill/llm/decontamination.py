@@ -72,7 +72,7 @@ def _hash_words(stretches: list[str]) -> pa.LargeListArray:
 
 @cache
 def _word_hashes() -> WordMapper:
-    return WordMapper(lambda data: data <= ord(" "), _hash_words)
+    return WordMapper(lambda data: data < ord("0"), _hash_words, width=1, slots=1 << 21)
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -96,13 +96,16 @@ class PieceCounter:
         """For each stretch of text, the number of pieces of each word in it."""
         self._admit(set("".join(stretches)) | {WORD_MARK})
         marked = (text.replace(" ", WORD_MARK).removeprefix(WORD_MARK) for text in stretches)
-        counts = [[self._count(WORD_MARK + word) for word in text.split(WORD_MARK)] for text in marked]
+        counts = [
+            [self._count(WORD_MARK + word) for word in text.split(WORD_MARK)] for text in marked
+        ]
         return pa.array(counts, pa.large_list(pa.int32()))
 
 
 @lru_cache(maxsize=2)
 def _count_mapper(vocabulary: Vocabulary) -> WordMapper:
-    return WordMapper(lambda data: data == ord(" "), PieceCounter(vocabulary).count)
+    counter = PieceCounter(vocabulary)
+    return WordMapper(lambda data: data == ord(" "), counter.count, width=1, slots=1 << 22)
 
 
 def _count_partition(batches: Batches, vocabulary: Vocabulary) -> Batches:
