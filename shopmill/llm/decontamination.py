@@ -18,6 +18,7 @@ from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 WORD_OR_BREAK = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[{UNSPACED}\n]")
 
 WORDS_PER_STEP = 1 << 15
+WORDS_PER_CHECK = 1 << 19
+SHARE_SLOTS = 1 << 20
 MATCH_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,7 +49,8 @@ MATCH_SCHEMA = pa.schema(
         "first_word": pa.int64(),
     }
 )
-MATCH_COLUMNS = "doc_id bigint, text_hash bigint, item_id bigint, similarity double, first_word bigint"
+MATCH_COLUMNS = """
+    doc_id bigint, text_hash bigint, item_id bigint, similarity double, first_word bigint"""
 
 
 @dataclass(frozen=True)
@@ -75,12 +79,12 @@ def _word_hashes() -> WordMapper:
     return WordMapper(lambda data: data < ord("0"), _hash_words, width=1, slots=1 << 21)
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """The distinct hashes of all runs of `size` words."""
-    hashes = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+def _shingles(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the `size` words from each of `starts` on."""
+    hashes = np.zeros(len(starts), np.uint64)
     for skip in range(size):
-        hashes = scramble(hashes) + words[skip : skip + len(hashes)].view(np.uint64)
-    return np.unique(hashes).view(np.int64)
+        hashes = scramble(hashes + words[starts + skip].view(np.uint64))
+    return hashes.view(np.int64)
 
 
 def _stride(size: int) -> int:
@@ -108,11 +112,16 @@ class ItemIndex:
     def __init__(self, items: pa.Table, settings: MatchSettings):
         self._settings = settings
         self.item_ids = items["item_id"].to_pylist()
-        self._words, self._shingles, self._weights = (
-            items[name].to_numpy() for name in ("words", "shingles", "weights")
-        )
+        self._lengths = pc.list_value_length(items["words"]).to_numpy()
+        # A shingle of an item is known by the sum of its hash and the item's number.
+        holders = pc.list_parent_indices(items["shingles"]).to_numpy()
+        keys, weights = (pc.list_flatten(items[of]).to_numpy() for of in ("shingles", "weights"))
+        self._keys, firsts = np.unique(keys + holders, return_index=True)
+        shares = weights / np.bincount(holders, weights)[holders]
+        self._shares, self._greatest_shares = shares[firsts], np.zeros(SHARE_SLOTS)
+        np.maximum.at(self._greatest_shares, keys % SHARE_SLOTS, shares)
         by_size = defaultdict(list)
-        for item, words in enumerate(self._words):
+        for item, words in enumerate(items["words"].to_numpy()):
             size = window_size(len(words))
             offsets = np.arange(len(words) - size + 1)
             fingerprints = WindowVotes(words).fingerprints(offsets, size)
@@ -122,8 +131,8 @@ class ItemIndex:
             fingerprints, owners, offsets = map(np.concatenate, zip(*windows))
             self._windows[size] = HammingIndex(fingerprints, settings.radius), owners, offsets
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each text and item with close windows, and where among `words` the item would start."""
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of texts, of items with a close window, and of where those would start."""
         steps = np.arange(0, len(words) + WORDS_PER_STEP, WORDS_PER_STEP)
         starts_by_size = {}
         for size in self._windows:
@@ -132,31 +141,62 @@ class ItemIndex:
             starts_by_size[size] = np.split(starts, np.searchsorted(starts, steps[1:]))
         for step, first in enumerate(steps[:-1]):
             votes = WindowVotes(words[first : first + WORDS_PER_STEP + MAX_WINDOW_WORDS])
+            found = [np.zeros((3, 0), np.int64)]
             for size, (index, owners, offsets) in self._windows.items():
                 starts = starts_by_size[size][step]
                 probes, entries = index.search(votes.fingerprints(starts - first, size))
-                found = np.searchsorted(bounds, starts[probes], side="right") - 1
-                aligned = starts[probes] - offsets[entries]
-                yield from set(zip(found.tolist(), owners[entries].tolist(), aligned.tolist()))
-
-    def _similarity(self, item: int, text: np.ndarray, start: int) -> float:
-        """The weighted share of the item's shingles that `text` has at about `start`."""
-        length, weights = len(self._words[item]), self._weights[item]
-        slack = length // 4
-        nearby = text[max(start - slack, 0) : start + length + slack]
-        shared = np.isin(self._shingles[item], _shingles(nearby, self._settings.shingle_words))
-        return float(weights[shared].sum() / weights.sum())
+                holders = np.searchsorted(bounds, starts[probes], side="right") - 1
+                found.append([holders, owners[entries], starts[probes] - offsets[entries]])
+            if (candidates := np.concatenate(found, axis=1)).size:
+                yield candidates
+
+    def _at_most(self, words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A bound on the similarity of each stretch of `words` to any item.
+
+        Monotonous text yields many overlapping candidates, and this reads each word only once.
+        """
+        size, origin = self._settings.shingle_words, firsts.min()
+        firsts, ends = firsts - origin, np.maximum(ends - size + 1, firsts) - origin
+        opened = np.bincount(firsts, minlength=ends.max() + 1) - np.bincount(ends)
+        covered = np.flatnonzero(np.cumsum(opened))
+        shingles = _shingles(words, origin + covered, size)
+        shares = np.zeros(len(opened) + 1)
+        shares[covered + 1] = self._greatest_shares[shingles % SHARE_SLOTS]
+        running = np.cumsum(shares)
+        return running[ends] - running[firsts] + 1e-6
+
+    def _verify(
+        self, words: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted share of each item's shingles in its stretch of `words`, and the first."""
+        size, known = self._settings.shingle_words, len(self._keys)
+        counts = np.maximum(ends - firsts - size + 1, 0)
+        stretches, starts = np.repeat(np.arange(len(items)), counts), ranges(firsts, counts)
+        keys = _shingles(words, starts, size) + items[stretches]
+        places = np.searchsorted(self._keys, keys) % known
+        hits = self._keys[places] == keys
+        shared = np.unique(stretches[hits] * known + places[hits])
+        earliest = ends.copy()
+        np.minimum.at(earliest, stretches[hits], starts[hits])
+        similarities = np.bincount(shared // known, self._shares[shared % known], len(items))
+        return similarities.round(12), earliest
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple, tuple[float, int]]:
         """The best similarity, and its earliest word, of each text and item that match."""
-        best = {}
-        for text, item, start in self._candidates(words, bounds):
-            first = start - int(bounds[text])
-            similarity = self._similarity(item, words[bounds[text] : bounds[text + 1]], first)
-            if round(similarity, 9) >= self._settings.min_similarity:
-                match = similarity, max(first, 0)
-                rival = best.get((text, item), match)
-                best[text, item] = max(match, rival, key=lambda one: (one[0], -one[1]))
+        best, least = {}, self._settings.min_similarity
+        for holders, items, starts in self._candidates(words, bounds):
+            lengths = self._lengths[items]
+            slack = lengths // 4
+            firsts = np.maximum(starts - slack, bounds[holders])
+            ends = np.minimum(starts + lengths + slack, bounds[holders + 1])
+            hopeful = np.flatnonzero(self._at_most(words, firsts, ends) >= least)
+            for some in np.array_split(hopeful, lengths[hopeful].sum() // WORDS_PER_CHECK + 1):
+                verified = self._verify(words, items[some], firsts[some], ends[some])
+                for text, item, similarity, first in zip(holders[some], items[some], *verified):
+                    if similarity >= least:
+                        match = similarity, first - bounds[text]
+                        rivals = match, best.get((text, item), match)
+                        best[text, item] = max(rivals, key=lambda one: (one[0], -one[1]))
         return best
 
 
@@ -164,7 +204,10 @@ def _split_items(batches: Batches, shingle_words: int) -> Batches:
     for batch in text_batches(batches):
         words, bounds = _word_hashes()(batch["text"])
         items = np.split(words, bounds[1:-1])
-        shingles = [_shingles(item, shingle_words) for item in items]
+        shingles = [
+            np.unique(_shingles(item, np.arange(len(item) - shingle_words + 1), shingle_words))
+            for item in items
+        ]
         lists = [pa.array(column, pa.list_(pa.int64())) for column in (items, shingles)]
         yield pa.record_batch([batch["item_id"], *lists], ["item_id", "words", "shingles"])
 
@@ -231,8 +274,8 @@ def benchmark_matches(
 def _join_by_document(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join `findings` to the documents, each of which is wrapped in the struct `row`."""
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(whole_text()).alias("row_hash"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))
-    return rows.join(findings, same, how)
+    same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    return rows.join(findings, same_id & (F.col("row_hash") == F.col("text_hash")), how)
 
 
 def flag_contaminated(
