@@ -24,7 +24,7 @@ def parse_price(text: Column) -> Column:
     only_newline_ends_lines = "(?d)"
     without_commas = F.replace(text, F.lit(","))
     amount = F.regexp_extract(without_commas, only_newline_ends_lines + PRICE_PATTERN, 1)
-    return to_number(F.translate(F.btrim(amount, F.lit(whitespace)), "eE", "??"))
+    return to_number(F.btrim(amount, F.lit(whitespace)), allow_exponent=False)
 
 
 def is_in_hundredths(original: Column, special: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z"
+DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+EXPONENT = "([eE][+-]?[0-9]{1,2})?"
 
 
 def is_filled(text: Column) -> Column:
@@ -22,9 +23,10 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: Column, allow_exponent: bool = True) -> Column:
     """A decimal number as a double, or null for anything else."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    pattern = DECIMAL_NUMBER + EXPONENT if allow_exponent else DECIMAL_NUMBER
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("double"))
 
 
 def to_boolean(text: Column) -> Column:
