@@ -1,6 +1,5 @@
 """Connected components of links between 64-bit numbers, by contraction inside tasks."""
 
-import itertools
 from functools import partial
 
 import numpy as np
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.common.arrays import scramble
 from shopmill.llm.common.shipping import Batches, map_batches
-from shopmill.llm.common.skew import look_up
+from shopmill.llm.common.skew import look_up, sized_for
 from shopmill.sources.scratch import materialize
 
-LINKS_PER_STEP = 2_000_000
+LINKS_PER_STEP = 1_000_000
 
 
 def contract(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,18 +58,18 @@ def components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFr
     and these far fewer links go into the next pass. Roots are drawn by lot, so that long chains
     shrink geometrically as well. A hub only ever meets one row per task.
     """
-    passes = []
-    for seed in itertools.count():
-        task = partial(_contract_partition, seed=seed, links_per_step=links_per_step)
-        gathered = links.select("src", "dst").hint("rebalance", "dst")
+    links, passes = materialize(links.select("src", "dst")), []
+    most_links = all_links = links.count()
+    while most_links or not passes:
+        task = partial(_contract_partition, seed=len(passes), links_per_step=links_per_step)
+        gathered = sized_for(links.hint("rebalance", "dst"), most_links)
         stars = materialize(map_batches(gathered, task, "node bigint, root bigint, lot bigint"))
-        if passes and stars.isEmpty():
-            break
         passes.append(stars.groupBy("node").agg(F.min_by("root", "lot").alias("component")))
         bridges = stars.join(passes[-1], "node").where(F.col("root") != F.col("component"))
         links = bridges.select(F.col("root").alias("src"), F.col("component").alias("dst"))
+        (most_links,) = stars.agg(F.count("*") - F.count_distinct("node")).first()
     final = passes.pop()
     for earlier in reversed(passes):
         merged = look_up(earlier, final.toDF("component", "final"), ["component"], ["node"])
         final = merged.select("node", F.coalesce("final", "component").alias("component"))
-    return final
+    return materialize(sized_for(final, all_links))

@@ -41,5 +41,11 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a `task` that uses this package."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # A worker outlives its task, and Arrow would keep what the task has freed.
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Tasks of even size, also in joins where one key holds a large share of the rows.
 
 Rows get a salt from the columns `spread_by`, and the other side is copied once for each salt that
 its key really has. So a hot key is spread over many tasks, while a rare key costs nothing extra.
@@ -10,10 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 100_000
 SALTS = 1024
 SALT = "_salt"
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """`rows` in no more tasks than `count` narrow rows call for, so as to write few files."""
+    return rows.coalesce(count // ROWS_PER_TASK + 1)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 

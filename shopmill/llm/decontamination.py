@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from shopmill.llm.common.arrays import offsets_of, ranges, scramble, text_batches
 from shopmill.llm.common.corpus import texts, whole_text
 from shopmill.llm.common.shipping import Batches, map_batches
-from shopmill.llm.common.skew import with_group_figures
+from shopmill.llm.common.skew import sized_for, with_group_figures
 from shopmill.llm.common.words import WordMapper
 from shopmill.llm.hamming import MAX_WINDOW_WORDS, HammingIndex, WindowVotes
 from shopmill.sources.scratch import materialize
@@ -40,6 +40,7 @@ WORD_OR_BREAK = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[
 WORDS_PER_STEP = 1 << 15
 WORDS_PER_CHECK = 1 << 19
 SHARE_SLOTS = 1 << 20
+TYPICAL_ITEM_WORDS = 50
 MATCH_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -223,7 +224,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         "item_id bigint, words array<bigint>, shingles array<bigint>",
     )
     keyed = split.withColumn("key", F.xxhash64("item_id", "words"))
-    items = materialize(keyed.dropDuplicates(["key"]))
+    size = benchmark.count() * TYPICAL_ITEM_WORDS
+    items = materialize(sized_for(keyed.dropDuplicates(["key"]), size))
     uses = items.select("key", F.explode("shingles").alias("shingle"))
     rarity = F.log1p(items.count() / F.count("*"))
     weighted = (
@@ -232,7 +234,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("all"))
         .select("key", F.col("all.shingle").alias("shingles"), F.col("all.weight").alias("weights"))
     )
-    return materialize(items.drop("shingles").join(weighted, "key"))
+    return materialize(sized_for(items.drop("shingles").join(weighted, "key"), size))
 
 
 def _match_partition(batches: Batches, items: Broadcast, settings: MatchSettings) -> Batches:

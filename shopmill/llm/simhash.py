@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from shopmill.llm.common.components import components, contract
 from shopmill.llm.common.corpus import texts, whole_text
 from shopmill.llm.common.shipping import Batches, map_batches
-from shopmill.llm.common.skew import look_up, with_group_figures
+from shopmill.llm.common.skew import look_up, sized_for, with_group_figures
 from shopmill.sources.scratch import materialize
 
 BITS = 64
@@ -71,13 +71,11 @@ def shard_masks(max_distance: int, key_bits: int) -> list[int]:
     return masks
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     """Rows of `shard`, `ones`, `part` and about `tile_size` `members` at most.
 
     The fingerprints of a shard with one population count are dealt over as many parts as it takes.
     """
-    shards = max(fingerprints.count() / (tile_size * TILES_PER_SHARD), TILES_PER_SHARD)
-    masks = shard_masks(max_distance, math.ceil(math.log2(shards)))
     fingerprint = F.col("fingerprint")
     keys = [
         F.struct(F.lit(number).alias("mask"), fingerprint.bitwiseAND(mask).alias("bits"))
@@ -139,10 +137,17 @@ def fingerprint_groups(
     if not 0 <= max_distance <= 10:
         raise ValueError("max_distance must be between 0 and 10 bits")
     distinct = rows.select("fingerprint").distinct()
-    pairs = tile_pairs(materialize(_tiles(distinct, max_distance, tile_size)), max_distance)
-    compare = partial(_compare_tiles, max_distance=max_distance)
-    links = map_batches(pairs.select("members", "others"), compare, "src bigint, dst bigint")
-    groups = materialize(components(links).toDF("fingerprint", "group"))
+    count = distinct.count()
+    shards = max(count / (tile_size * TILES_PER_SHARD), TILES_PER_SHARD)
+    masks = shard_masks(max_distance, math.ceil(math.log2(shards)))
+    tiles = materialize(sized_for(_tiles(distinct, masks, tile_size), count * len(masks)))
+    pairs = tile_pairs(tiles, max_distance).select("members", "others")
+    links = map_batches(
+        sized_for(pairs, count * len(masks) * (max_distance + 1)),
+        partial(_compare_tiles, max_distance=max_distance),
+        "src bigint, dst bigint",
+    )
+    groups = components(links).toDF("fingerprint", "group")
     grouped = look_up(rows, groups, ["fingerprint"], ["doc_id"])
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 
