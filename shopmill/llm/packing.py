@@ -134,7 +134,9 @@ def _as_rows(windows: Iterable[Window], packer_number: int) -> Batches:
             offset = 0
             for piece in window.pieces:
                 place = piece.start, piece.length, sequence_id, offset
-                rows.append((piece.doc_id, piece.doc_tokens, *place, piece.ids, window.leftover))
+                # Arrow never lets go of a memoryview that it is given, so it gets a copy.
+                ids = bytes(piece.ids)
+                rows.append((piece.doc_id, piece.doc_tokens, *place, ids, window.leftover))
                 offset += piece.length
         yield pa.record_batch(list(map(list, zip(*rows))), schema=PIECE_SCHEMA)
 

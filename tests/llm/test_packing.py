@@ -1,12 +1,20 @@
 """Packed sequences hold every id once and waste little room."""
 
 import random
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from shopmill.llm.packing import Packer, PackingSettings, Piece, assemble_sequences, pack_documents
+from shopmill.llm.packing import (
+    Packer,
+    PackingSettings,
+    Piece,
+    _as_rows,
+    assemble_sequences,
+    pack_documents,
+)
 from tests.llm.corpora import documents, odd_rows
 from tests.support import frame, records, tuples
 
@@ -76,3 +84,11 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 def test_an_empty_table_gives_no_sequences(spark, encoding):
     assert pack_documents(documents(spark, []), encoding).count() == 0
+
+
+def test_emitted_rows_keep_no_hold_on_their_documents():
+    ids = bytes(4000)
+    holders = sys.getrefcount(ids)
+    packer = Packer(PackingSettings(sequence_length=10))
+    (batch,) = _as_rows(packer.place(Piece(0, 1000, 0, memoryview(ids))), 0)
+    assert (len(batch), sys.getrefcount(ids)) == (100, holders)
