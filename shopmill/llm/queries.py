@@ -13,7 +13,7 @@ from shopmill.llm.secret_scan import PATTERNS, scan_secrets
 from shopmill.llm.simhash import near_duplicate_components
 from shopmill.llm.token_counts import Vocabulary, count_tokens
 from shopmill.llm.token_store import TokenStore
-from shopmill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from shopmill.llm.url_filter import ALLOW, BLOCK, SPAM_WORDS, UrlRule, filter_urls
 from shopmill.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -59,8 +59,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the longest fitting rule, or else by its path template."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page is allowed: by the longest fitting rule, or else by its path template.
+
+    The pages have no labels, so the templates learn from the rules and from words typical of spam.
+    """
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, spam_words=SPAM_WORDS)
 
 
 def packing_encoding(spark: SparkSession, tokenizer_dir: str | None = None) -> Encoding:

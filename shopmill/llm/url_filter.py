@@ -7,6 +7,7 @@ its labelled pages are, after smoothing, nearly all blocked. All of it is DataFr
 host is only ever aggregated map-side or joined with a salt.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,13 @@ VARIABLE_PARTS = (
     ("[0-9]+", "<n>"),
 )
 
+# Words that are typical of the addresses of gambling, drug-selling and adult sites.
+SPAM_WORDS = (
+    *("bet", "betting", "casino", "gambling", "jackpot", "poker", "roulette"),
+    *("cialis", "pill", "viagra"),
+    *("escort", "porn", "xxx"),
+)
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -68,6 +76,13 @@ def _first_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _has_word(address: Column, words: Sequence[str]) -> Column:
+    """Whether one of `words`, or its plural, is a whole word of `address`; null without any."""
+    if not words:
+        return F.lit(None).cast("boolean")
+    return address.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})s?(?!\p{{L}})")
+
+
 def _shape(path: Column) -> Column:
     for pattern, wildcard in VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
@@ -128,14 +143,18 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     blocked: Column | None = None,
+    spam_words: Sequence[str] = (),
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """One row of `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity` per page.
 
     The longest fitting rule decides. Without one, `rule` is null and the page's template decides.
-    The tree learns from the boolean `blocked`, where that is given and not null, and otherwise
-    from the rules' verdicts. A URL that is null or lacks `://` has an empty host and path.
-    Repeated rows each count and each get a row; no other column is read.
+    The tree learns from the boolean `blocked`, where that is given and not null, otherwise from
+    the rules' verdicts, and otherwise from whether host or path has one of `spam_words`. A word is
+    only evidence: one article about a casino stays, and a harmless name among spam goes.
+
+    A URL that is null or lacks `://` has an empty host and path. Repeated rows each count and each
+    get a row; no other column is read.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
@@ -145,7 +164,8 @@ def filter_urls(
         path.alias("path"),
         F.lit(blocked).cast("boolean").alias("blocked"),
     ).withColumn("rule", _first_rule(F.col("host"), F.col("path"), rules))
-    label = F.coalesce("blocked", F.col("rule.verdict") == BLOCK)
+    suspect = _has_word(F.concat("host", "path"), spam_words)
+    label = F.coalesce("blocked", F.col("rule.verdict") == BLOCK, suspect)
     labelled = parsed.withColumns({"blocked": label, "shape": _shape(F.col("path"))})
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     judged = look_up(labelled, path_templates(labelled, settings), ["host", "shape"], ["page_id"])

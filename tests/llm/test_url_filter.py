@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shopmill.llm.queries import URL_RULES
-from shopmill.llm.url_filter import filter_urls
+from shopmill.llm.url_filter import SPAM_WORDS, filter_urls
 from tests.llm.corpora import CLASHING_COLUMNS
 from tests.support import assert_same_rows, frame, tuples
 
@@ -63,5 +63,24 @@ def test_templates_generalise_labels_to_unlabelled_pages(spark):
     )
 
 
+def test_spam_words_are_evidence_about_a_template_and_decide_no_page_alone(spark):
+    names = ["red", "green", "blue", "pink", "grey", "gold", "teal", "lime", "plum"]
+    allowed = [
+        *(f"news.net/story/{name}" for name in [*names, "casino-opens", "poker-final", "a-bet"]),
+        *(f"alphabet.net/pillow/{n}" for n in range(9)),
+        *(f"free-bets.com/fr/{n}" for n in range(9)),
+    ]
+    blocked = [
+        *(f"forum.net/member/{name}-Casino" for name in names),
+        "forum.net/member/harmless",
+        *(f"free-bets.com/en/{n}" for n in range(9)),
+    ]
+    rows = [(0, f"http://{address}?from=casino") for address in allowed + blocked]
+    judged = filter_urls(pages(spark, [*rows, (1, None)]), URL_RULES, spam_words=SPAM_WORDS)
+    expected = [(address, "allow") for address in [*allowed, ""]]
+    expected += [(address, "block") for address in blocked]
+    assert_same_rows(judged.select(F.concat("host", "path"), "verdict"), expected)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert tuples(filter_urls(pages(spark, []), URL_RULES)) == []
