@@ -14,8 +14,14 @@ from shopmill.llm.common.columns import let, running, total
 from shopmill.llm.common.corpus import texts
 
 # A paragraph runs up to and including its line breaks. So that an edit can be placed in text
-# without any, it also ends with the first sentence that ends after 120 characters.
-PARAGRAPH = r"[^\n]{120,}?[.!?] ++|[^\n]*+\n[\r\n]*+|[^\n]++"
+# without any, it also ends with the first sentence that ends after 120 characters. Where none has
+# ended after 360, as in lists, code and unpunctuated scripts, it ends with the current word.
+PARAGRAPH = (
+    r"[^\n]{120,360}?(?:[.!?] ++|[。！？]++[ \r\n]*+)"
+    r"|[^\n]{360}[^ \n]{0,40}+[ \r\n]*+"
+    r"|[^\n]*+\n[\r\n]*+"
+    r"|[^\n]++"
+)
 
 # A section ends at a blank line, or after one paragraph in eight, chosen by its digest. Both
 # depend on content alone, so an insertion moves no boundary elsewhere.

@@ -70,5 +70,16 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     )
 
 
+def test_an_edit_is_placed_closely_in_text_without_line_breaks_or_full_stops(spark):
+    before = [(n, gap.join(map(str, range(3000)))) for n, gap in enumerate([" ", "", "中。"])]
+    after = [(n, f"{text[:5000]}#{text[5001:]}") for n, text in before]
+    trees = (fingerprint_documents(documents(spark, rows, 1)) for rows in (before, after))
+    is_close = F.expr("5000 BETWEEN start AND end - 1 AND end - start <= 400")
+    assert_same_rows(
+        locate_edits(*trees).select("doc_id", "change", is_close),
+        [(n, change, True) for n, _ in before for change in ("added", "removed")],
+    )
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).count() == 0
