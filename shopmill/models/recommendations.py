@@ -73,8 +73,7 @@ def recommend(history: DataFrame, places: int = 10, prior_weight: float = 8.0) -
     )
     candidates = (
         offered.unionByName(interests.where("bought"), allowMissingColumns=True)
-        # The catalog bounds a user's rows, and one shuffle serves all the steps that follow.
-        .repartition("user_id")
+        # A user's products are spread over all tasks, and each passes on only its best few.
         .groupBy("user_id", "product_id")
         .agg(F.max("weight").alias("weight"), F.count("bought").alias("purchases"))
         .where(F.col("purchases") == 0)

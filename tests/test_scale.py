@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shopmill.models.recommendations import product_recommendations
 from shopmill.operators import sequences
 from shopmill.plans.previews import cleaned_transactions, extract_window
 from shopmill.reports.metrics import view_stats
@@ -62,6 +63,11 @@ def test_copies_of_a_record_are_dropped_before_the_shuffle(spark, sample_dir, pl
     assert "row_number(), 1, Partial" in plan_of(daily_conversion(spark, sample_dir))
 
 
+def test_a_users_candidates_are_cut_to_the_best_before_they_meet(spark, sample_dir, plan_of):
+    plan = plan_of(product_recommendations(spark, sample_dir))
+    assert "row_number(), 10, Partial" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_facts_are_reduced_before_the_rollup_multiplies_them(spark, sample_dir, plan_of):
     plan = plan_of(category_rollup(spark, sample_dir))
     first_expand = re.search(r"\n\(\d+\) Expand", plan).start()
