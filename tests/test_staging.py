@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopmill.plans.ingest import stage_source
 from shopmill.plans.staging import split_sources, stage_schemaless
@@ -59,6 +60,16 @@ def test_every_value_survives_the_round_trip(spark, staging, source_name):
     assert_same_rows(staging.read(source_name, RUN, rows.schema), values, tolerance=0)
 
 
+def test_a_file_with_more_columns_than_sparks_default_limit_is_read(spark, staging):
+    names = [f"field_{number}" for number in range(20_500)]
+    attempt = Path(f"{staging.root}/source_name=wide/run_date={RUN}/attempt=0001")
+    attempt.mkdir(parents=True)
+    (attempt / "part-0.csv").write_text(f"{','.join(names)}\n{','.join(names).upper()}\n")
+    (attempt / "_SUCCESS").touch()
+    schema = StructType([StructField(name, StringType()) for name in names])
+    assert_same_rows(staging.read("wide", RUN, schema).select(names[-1]), [("FIELD_20499",)])
+
+
 def test_a_repeated_run_replaces_its_own_files_only(spark, staging):
     for source_name, run_date, count in [("a", RUN, 5), ("b", RUN, 2), ("a", NEXT_RUN, 3)]:
         staging.write(spark.range(count), source_name, run_date)
