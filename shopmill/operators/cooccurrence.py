@@ -1,16 +1,20 @@
 """How many groups (sessions, visitors, baskets) two items share.
 
-Pairs are counted sparsely in the JVM and combined before the shuffle. The work grows with the
+Pairs are counted sparsely in the JVM. Items are hashed into blocks, and one task counts all pairs
+of two blocks, so lists of items are shuffled and their pairs are not. The work grows with the
 square of a group's length, so two things tame a crawler's session of 100,000 products, and
 neither changes a count:
 
 - Prefix filtering. A pair that needs `least` shared groups still shows up if each item skips
   fewer than that many. Items skip their longest groups, and only the pairs that could reach their
-  bound look the skipped ones up.
+  bound look the skipped ones up. A short group is cheaper to count than to look up for each pair,
+  so it is never skipped.
 - A long group is dealt into short pieces, and its pairs of pieces are spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.sources.scratch import materialize
@@ -26,28 +30,30 @@ def item_sizes(memberships: DataFrame) -> DataFrame:
 
 def _count_pairs(members: DataFrame, piece_items: int) -> DataFrame:
     """The groups `shared` by each `id` and a greater `other_id`, given each group's `length`."""
-    pieces = (
-        members.withColumn("pieces", F.ceil(F.col("length") / piece_items))
-        .groupBy("group", "pieces", F.pmod(F.xxhash64("id"), F.col("pieces")).alias("piece"))
-        .agg(F.collect_list("id").alias("ids"))
-    )
-    others = pieces.select("group", F.col("piece").alias("other"), F.col("ids").alias("other_ids"))
-    across = (
-        pieces.where(F.col("piece") > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("piece") - 1)))
-        .join(others, ["group", "other"])
-        .select("ids", "other_ids", F.lit(False).alias("within"))
-    )
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # This gives a task about two tiles, which are pairs of blocks.
+    blocks = math.isqrt(4 * tasks)
+    # With a multiple of `blocks` as the number of pieces, each lies within one block.
+    piece = F.pmod(F.xxhash64("id"), F.ceil(F.col("length") / (blocks * piece_items)) * blocks)
+    pieces = members.groupBy("group", piece.alias("piece")).agg(F.collect_list("id").alias("ids"))
+    ends = F.col("piece") % blocks, F.col("other") % blocks
     return (
-        across.union(pieces.where(F.size("ids") > 1).select("ids", "ids", F.lit(True)))
+        pieces.join(pieces.toDF("group", "other", "other_ids"), "group")
+        .where(F.col("other") <= F.col("piece"))
+        .select(
+            (F.least(*ends) * blocks + F.greatest(*ends)).alias("tile"),
+            "ids",
+            "other_ids",
+            (F.col("other") == F.col("piece")).alias("within"),
+        )
         # A pair of pieces is more work than its bytes suggest, so partitions must not be merged.
-        .repartition(tasks)
-        .select(F.explode("ids").alias("a"), "other_ids", "within")
-        .select("a", F.explode("other_ids").alias("b"), "within")
+        .repartition(tasks, "tile")
+        .select("tile", F.explode("ids").alias("a"), "other_ids", "within")
+        .select("tile", "a", F.explode("other_ids").alias("b"), "within")
         .where(~F.col("within") | (F.col("a") < F.col("b")))
-        .groupBy(F.least("a", "b").alias("id"), F.greatest("a", "b").alias("other_id"))
+        .groupBy("tile", F.least("a", "b").alias("id"), F.greatest("a", "b").alias("other_id"))
         .agg(F.count("*").alias("shared"))
+        .drop("tile")
     )
 
 
@@ -71,17 +77,26 @@ def _with_both(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(own, "id").join(other, "other_id")
 
 
-def _add_skipped_groups(counted: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+def _is_enough(shared: Column, least_similarity: float) -> Column:
+    """Whether that many `shared` groups meet the bounds of both items and of their pair."""
+    similarity = shared / (F.col("groups") + F.col("other_groups") - shared)
+    return (shared >= F.greatest("least", "other_least")) & (similarity >= least_similarity)
+
+
+def _add_skipped_groups(
+    counted: DataFrame, members: DataFrame, items: DataFrame, least_similarity: float
+) -> DataFrame:
     """The full counts of those pairs that their skipped groups could lift to their bound.
 
     What a pair misses was skipped by whichever of its items begins skipping at the shorter length.
     """
-    pairs = _with_both(counted, items, "least", "skips_from", "skipped")
-    reach = F.col("shared") + F.greatest("skipped", "other_skipped")
-    ends = F.array("id", "other_id")
-    ends = F.when(F.col("skips_from") <= F.col("other_skips_from"), ends).otherwise(F.reverse(ends))
+    pairs = _with_both(counted, items, "groups", "least", "skips_from", "skipped")
+    skips_first = F.col("skips_from") <= F.col("other_skips_from")
+    skipped = F.when(skips_first, F.col("skipped")).otherwise(F.col("other_skipped"))
+    reach = F.least(F.col("shared") + skipped, "groups", "other_groups")
+    ends = F.when(skips_first, F.array("id", "other_id")).otherwise(F.array("other_id", "id"))
     hopeful = materialize(
-        pairs.where(reach >= F.greatest("least", "other_least")).select(
+        pairs.where(_is_enough(reach, least_similarity)).select(
             ends[0].alias("id"), ends[1].alias("other_id"), "shared"
         )
     )
@@ -94,24 +109,28 @@ def _add_skipped_groups(counted: DataFrame, members: DataFrame, items: DataFrame
 
 
 def count_shared(
-    memberships: DataFrame, items: DataFrame, piece_items: int = PIECE_ITEMS
+    memberships: DataFrame,
+    items: DataFrame,
+    piece_items: int = PIECE_ITEMS,
+    least_similarity: float = 0.0,
 ) -> DataFrame:
     """The exact number of groups `shared` by an `item` and a `partner`, in both orders.
 
     `memberships` holds distinct (`group`, `item`) rows. `items` lists the items of interest with
-    their number of `groups` and the `least` count at which a pair with them matters. The result
-    also has the sizes `item_groups` and `partner_groups`.
+    their number of `groups` and the `least` count at which a pair with them matters. A pair also
+    needs a Jaccard similarity of `least_similarity`. The result also has the sizes `item_groups`
+    and `partner_groups`.
     """
     items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
     members = memberships.join(items, "item").select("group", "id", "least")
     lengths = materialize(members.groupBy("group").agg(F.count("*").alias("length")))
     members = materialize(members.join(lengths.where(F.col("length") > 1), "group"))
-    items = items.join(_skipping(members), "id", "left")
+    items = items.join(_skipping(members.where(F.col("length") > piece_items)), "id", "left")
     items = materialize(items.fillna({"skips_from": NEVER, "skipped": 0}))
     members = members.join(items.select("id", "skips_from"), "id")
 
     counted = _count_pairs(members.where(F.col("length") < F.col("skips_from")), piece_items)
-    exact = _add_skipped_groups(counted, members, items)
+    exact = _add_skipped_groups(counted, members, items, least_similarity)
     sides = [
         F.struct(
             F.col(f"{own}item").alias("item"),
@@ -124,7 +143,7 @@ def count_shared(
     ]
     return (
         _with_both(exact, items, "item", "groups", "least")
-        .where(F.col("shared") >= F.greatest("least", "other_least"))
+        .where(_is_enough(F.col("shared"), least_similarity))
         .select(F.inline(F.array(sides)))
     )
 

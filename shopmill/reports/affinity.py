@@ -44,7 +44,8 @@ def similar_audiences(
     """Every pair of products whose sets of visitors have at least the given Jaccard similarity.
 
     The union is no smaller than either audience, so each product brings its own lower bound on
-    the overlap. That lets it leave its busiest visitors out of the search for candidates.
+    the overlap. That lets it leave its busiest visitors out of the search for candidates. They are
+    looked up only for the pairs that they could make similar enough.
     """
     visits = _products_by(history, "long_term")
     audience = F.col("groups")
@@ -53,9 +54,10 @@ def similar_audiences(
         (audience + least_audience) * least_similarity / (1 + least_similarity),
     )
     products = item_sizes(visits).where(audience >= least_audience)
+    bounded = products.withColumn("least", F.ceil(F.round(least, 3)))
     either = F.col("item_groups") + F.col("partner_groups") - F.col("shared")
     return (
-        count_shared(visits, products.withColumn("least", F.ceil(F.round(least, 3))))
+        count_shared(visits, bounded, least_similarity=least_similarity)
         .select(
             F.col("item").alias("product_a"),
             F.col("partner").alias("product_b"),
@@ -63,7 +65,6 @@ def similar_audiences(
             (F.col("shared") / either).alias("similarity"),
         )
         .where(F.col("product_a") < F.col("product_b"))
-        .where(F.col("similarity") >= least_similarity)
     )
 
 

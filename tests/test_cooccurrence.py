@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopmill.operators import cooccurrence
 from shopmill.operators.cooccurrence import count_shared, item_sizes
-from shopmill.reports.affinity import bundles, frequent_baskets
+from shopmill.reports.affinity import bundles, frequent_baskets, similar_audiences
 from tests.brute_force import dataset_rows, distinct, grouped, with_action
 from tests.support import assert_same_rows, frame, transaction
 
@@ -69,6 +71,30 @@ def test_a_huge_group_counts_in_full_without_being_paired_with_itself(spark):
     assert_same_rows(counted_pairs(spark, [items, *couples]), expected)
 
 
+@pytest.mark.parametrize("least_similarity", [0.0, 0.2])
+def test_skipped_groups_lift_a_pair_to_its_bounds(spark, groups, least_similarity):
+    sizes = Counter(item for items in groups for item in items)
+    expected = [
+        (item, partner, count)
+        for item, partner, count in all_pairs(groups)
+        if count >= 3 and count / (sizes[item] + sizes[partner] - count) >= least_similarity
+    ]
+    pairs = counted_pairs(spark, groups, 3, piece_items=2, least_similarity=least_similarity)
+    assert expected
+    assert_same_rows(pairs, expected)
+
+
+def test_products_that_share_only_a_few_visitors_are_not_looked_up(spark):
+    rng, products = random.Random(1), [f"p{number}" for number in range(60)]
+    seen = [rng.sample(products, rng.randrange(2, 9)) for _ in range(1_500)] + [["x", "y"]] * 5
+    rows = [(f"v{number}", product) for number, own in enumerate(seen) for product in own]
+    with patch.object(cooccurrence, "materialize", wraps=cooccurrence.materialize) as stored:
+        similar = similar_audiences(frame(spark, "long_term string, product_id string", rows))
+    steps = [call.args[0] for call in stored.call_args_list]
+    assert [step.count() for step in steps if "other_id" in step.columns] == [1]
+    assert_same_rows(similar, [("x", "y", 5, 1.0)])
+
+
 def test_frequent_baskets_are_all_the_frequent_subsets(spark, awkward_dir):
     sessions = grouped(with_action(dataset_rows(awkward_dir), "purchase"), "short_term").values()
     baskets = [basket for rows in sessions if (basket := distinct(rows, "product_id"))]
