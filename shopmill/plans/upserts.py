@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.cleaning import WINDOW_DAYS, clean_source, clean_transactions, run_window
+from shopmill.operators.sieve import KeySieve
 from shopmill.operators.validation import split_by_required
 from shopmill.operators.versions import current_records
 from shopmill.parallel import in_parallel
@@ -151,13 +152,18 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
     clean = partial(materialize, clean_source(documents, source_name))
     _, cleaned = in_parallel(spark, [start, clean])
     merge = records.offer(cleaned, warehouse)
-    merge.apply()
     table = records.table(warehouse)
+    opened = merge.touched - table.partitions()
+    merge.apply()
+    # Only the rows that differ from what is usual in their partition need a join for their label.
+    usual = F.when(table.partition().isin(*opened), "inserted").otherwise("kept")
+    unusual = merge.winners().where(F.col("outcome") != usual).select(records.key, "outcome")
+    doubtful, plain = KeySieve(unusual, records.key).split(table.read(merge.touched))
+    untouched = table.read(table.partitions() - merge.touched)
     return (
-        table.read(merge.touched)
-        .join(merge.winners().select(records.key, "outcome"), records.key, "left")
-        .unionByName(table.read(table.partitions() - merge.touched), allowMissingColumns=True)
-        .select(*table.schema.names, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+        doubtful.join(unusual, records.key, "left")
+        .unionByName(plain.union(untouched), allowMissingColumns=True)
+        .select(*table.schema.names, F.coalesce("outcome", usual).alias("outcome"))
     )
 
 

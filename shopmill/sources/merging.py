@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shopmill.operators.sieve import KeySieve
 from shopmill.operators.versions import latest
 from shopmill.schemas import extended
 from shopmill.sources.scratch import materialize
@@ -67,6 +68,7 @@ class Merge:
 
     The greatest `version` wins as a whole row, and on a tie the stored row stays, so offering the
     same rows again changes nothing. A new version may belong in another partition than the old.
+    Whole rows are shuffled by key only where that key may be stored already or offered twice.
     """
 
     def __init__(self, records: KeyedTable, incoming: DataFrame, version: Sequence[str]):
@@ -75,12 +77,17 @@ class Merge:
         stored = records.stored(incoming).select(
             key, F.struct(*version).alias("_stored"), F.col(table.partition_by).alias("_leaves")
         )
+        stored = materialize(stored)
+        keys = incoming.select(key).union(stored.select(key))
+        self._contested = KeySieve(keys, key, repeated=True)
         outcome = (
             F.when(F.col("_stored").isNull(), "inserted")
             .when(F.struct(*version) > F.col("_stored"), "updated")
             .otherwise("unchanged")
         )
-        offers = latest(incoming, [key], version).join(stored, key, "left")
+        rivals, new = self._contested.split(incoming)
+        offers = latest(rivals, [key], version).join(stored, key, "left")
+        offers = offers.unionByName(new, allowMissingColumns=True)
         self._offers = materialize(offers.withColumn("outcome", outcome).drop("_stored"))
 
         self.outcomes: Counter[str] = Counter()
@@ -118,7 +125,9 @@ class Merge:
         table, receipts = self._records.table, [receipt]
         if self._rows_before is not None:
             receipts.append(table.next_receipt(ROW_COUNT, {"rows": self.rows_after()}))
-        kept = table.read(self._losing).join(self.winners(), self._records.key, "left_anti")
+        challenged, safe = self._contested.split(table.read(self._losing))
+        updates = self._offers.where(F.col("outcome") == "updated")
+        kept = safe.unionByName(challenged.join(updates, self._records.key, "left_anti"))
         self._records.store(self.winners().drop("outcome"), kept, self._losing, *receipts)
 
 
@@ -130,7 +139,8 @@ def seed(records: KeyedTable, history: DataFrame, version: Sequence[str]) -> Non
     if table.partitions() or table.receipt(ROW_COUNT):
         Merge(records, history, version).apply(receipt)
     else:
-        records.store(latest(history, [records.key], version), None, (), receipt)
+        rivals, single = KeySieve(history, records.key, repeated=True).split(history)
+        records.store(single.unionByName(latest(rivals, [records.key], version)), None, (), receipt)
 
 
 def fold_into(
