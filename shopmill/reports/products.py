@@ -1,6 +1,6 @@
 """How the range sells: categories, bestsellers, discounts and prices charged."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmill.functions.actions import is_cart, is_purchase, is_view
@@ -13,23 +13,52 @@ from shopmill.reports.metrics import PRODUCT_LEVELS
 from shopmill.sources.datasets import read_dataset, read_facts, read_profiles
 from shopmill.sources.scratch import materialize
 
+DEPTHS = range(len(PRODUCT_LEVELS) + 1)
+
+
+def _with_first_sightings(visits: DataFrame) -> DataFrame:
+    """Each session or visitor `id` once per product type, with its `rows` and `worth` there.
+
+    `first_<depth>` holds on one of an id's rows in each group of that depth, so counting those
+    rows counts distinct ids, and no task has to remember the ids of a group.
+    """
+    path = Window.partitionBy("kind", "id").orderBy(*PRODUCT_LEVELS)
+
+    def is_first(depth: int) -> Column:
+        group = F.struct("kind", *PRODUCT_LEVELS[:depth])
+        return F.col("id").isNotNull() & ~group.eqNullSafe(F.lag(group).over(path))
+
+    kinds = ["short_term", "long_term"]
+    return (
+        visits.unpivot([*PRODUCT_LEVELS, "rows", "worth"], kinds, "kind", "id")
+        .groupBy("kind", "id", *PRODUCT_LEVELS)
+        .agg(F.sum("rows").alias("rows"), F.sum("worth").alias("worth"))
+        .withColumns({f"first_{depth}": is_first(depth) for depth in DEPTHS})
+    )
+
 
 def roll_up_hierarchy(facts: DataFrame) -> DataFrame:
     """Traffic and revenue at every `depth` of the hierarchy, with true distinct counts."""
     depth = sum(1 - F.grouping(level) for level in PRODUCT_LEVELS)
+    is_session = F.col("kind") == "short_term"
+
+    def distinct(is_kind: Column) -> Column:
+        return F.array([F.count_if(is_kind & F.col(f"first_{each}")) for each in DEPTHS])[depth]
+
     figures = {
-        "access_cnts": F.count_distinct("short_term"),
-        "access_users": F.count_distinct("long_term"),
-        "page_views": F.sum("rows"),
-        "revenue_cents": F.sum("worth"),
+        "access_cnts": distinct(is_session),
+        "access_users": distinct(~is_session),
+        "page_views": F.sum(F.when(is_session, F.col("rows"))),
+        "revenue_cents": F.sum(F.when(is_session, F.col("worth"))),
     }
     # Spark rolls nothing up into no rows, so one blank row makes sure that there is a total.
-    blank = facts.sparkSession.sql("SELECT 0 AS rows, 0 AS worth")
+    blank = facts.sparkSession.sql("SELECT 'short_term' AS kind, 0 AS rows, 0 AS worth")
     return (
         facts.where(F.col("main").isNotNull())
         # The rollup and its distinct counts multiply their input, so that is reduced first.
         .groupBy(*PRODUCT_LEVELS, "short_term", "long_term")
         .agg(F.count("*").alias("rows"), F.sum(purchase_worth()).alias("worth"))
+        .transform(_with_first_sightings)
         .unionByName(blank, allowMissingColumns=True)
         .rollup(*PRODUCT_LEVELS)
         .agg(depth.alias("depth"), *[figure.alias(name) for name, figure in figures.items()])

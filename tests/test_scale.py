@@ -10,8 +10,9 @@ from shopmill.models.recommendations import product_recommendations
 from shopmill.operators import sequences
 from shopmill.plans.previews import cleaned_transactions, extract_window
 from shopmill.reports.metrics import view_stats
-from shopmill.reports.products import category_rollup
+from shopmill.reports.products import category_rollup, roll_up_hierarchy
 from shopmill.reports.traffic import daily_conversion
+from tests.support import assert_same_rows, frame, transaction
 
 ROWS = 30_000
 
@@ -74,6 +75,35 @@ def test_facts_are_reduced_before_the_rollup_multiplies_them(spark, sample_dir,
     assert re.search(r"Keys \[5\]: \[main.*short_term.*long_term", plan[:first_expand])
 
 
+def test_the_rollup_counts_distinct_ids_without_holding_them_at_each_depth(spark, plan_of):
+    names = "main", "category", "product_type", "short_term", "long_term"
+    views = [
+        ("a", None, None, "x", "x"),
+        ("a", None, "t", "x", "x"),
+        ("a", "c", "t", "y", "x"),
+        ("b", "c", "t", "y", None),
+    ]
+    rows = [transaction(**dict(zip(names, view))) for view in views]
+    rolled = roll_up_hierarchy(frame(spark, "transaction_history", rows))
+    keys = re.findall(r"Keys \[(\d+)\]: .*spark_grouping_id", plan_of(rolled))
+    assert set(keys) == {"4"}
+    assert_same_rows(
+        rolled,
+        [
+            (0, None, None, None, 2, 1, 4, 0),
+            (1, "a", None, None, 2, 1, 3, 0),
+            (1, "b", None, None, 1, 0, 1, 0),
+            (2, "a", None, None, 1, 1, 2, 0),
+            (2, "a", "c", None, 1, 1, 1, 0),
+            (2, "b", "c", None, 1, 0, 1, 0),
+            (3, "a", None, None, 1, 1, 1, 0),
+            (3, "a", None, "t", 1, 1, 1, 0),
+            (3, "a", "c", "t", 1, 1, 1, 0),
+            (3, "b", "c", "t", 1, 0, 1, 0),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     "operator",
     [
