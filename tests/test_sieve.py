@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from shopmill.operators import sieve
+from shopmill.plans.daily import daily_merge_run
 from shopmill.plans.upserts import upsert_transactions
+from shopmill.sources import merging
 from tests.support import assert_same_rows, at, frame, transaction, write_datasets
 
 ROWS = 1_000
@@ -34,6 +36,19 @@ def shuffled_bytes(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def ranked(monkeypatch):
+    """The numbers of rows that merges have sorted by key to find the newest."""
+    sizes, latest = [], merging.latest
+
+    def counting(rows, keys, version):
+        sizes.append(rows.count())
+        return latest(rows, keys, version)
+
+    monkeypatch.setattr(merging, "latest", counting)
+    return sizes
+
+
 @pytest.fixture
 def wide_dir(tmp_path):
     """A stored day, a day of new documents, and one edit that moves a record between them."""
@@ -61,9 +76,18 @@ def test_a_sieve_finds_every_repeated_key_however_crowded_it_is(spark, monkeypat
     assert_same_rows(found.union(others), keys)
 
 
-def test_an_upsert_shuffles_a_row_once_for_each_write(spark, wide_dir, shuffled_bytes):
+def test_an_upsert_shuffles_a_row_once_for_each_write(spark, wide_dir, shuffled_bytes, ranked):
     merged = upsert_transactions(spark, wide_dir)
     outcomes = merged.toPandas().outcome.value_counts().to_dict()
     # The stored half is written twice, since its day loses a record.
     assert shuffled_bytes() < 2 * ROWS * ROW_BYTES
+    assert 1 <= sum(ranked) < ROWS / 100
     assert outcomes == {"inserted": ROWS // 2, "updated": 1, "kept": ROWS // 2 - 1}
+
+
+def test_a_merging_day_shuffles_a_row_once_for_each_write(spark, wide_dir, shuffled_bytes, ranked):
+    views = daily_merge_run(spark, wide_dir).where("metric_table = 'view_stats'")
+    assert shuffled_bytes() < 2 * ROWS * ROW_BYTES
+    assert 1 <= sum(ranked) < ROWS / 100
+    expected = [("2024-05-01", ROWS // 2 - 1), ("2024-05-02", ROWS // 2 + 1)]
+    assert_same_rows(views.select("stamp", "page_views"), expected)
