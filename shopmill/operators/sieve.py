@@ -1,16 +1,17 @@
 """Keeping wide rows out of a shuffle by key that concerns only a few of them.
 
-The keys of interest set bits in a table of a fixed greatest size, which is broadcast. A row whose
-bit is clear surely has another key. The rest go on to the exact join or window, so a crowded table
-costs a larger shuffle and never a wrong row.
+Each key of interest sets three bits in a table of a fixed greatest size, which is broadcast. A row
+with a clear bit surely has another key. The rest go on to the exact join or window, so a crowded
+table costs a larger shuffle and never a wrong row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.bits import single_bit
 from shopmill.sources.scratch import materialize
 
-# Of 64 bits each. Seven million keys let a tenth of all others through.
+# Of 64 bits each. Seven million keys let about one in forty of all others through.
 SIEVE_WORDS = 2**20
 
 
@@ -18,8 +19,10 @@ def _word(hashed: Column) -> Column:
     return F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
 
 
-def _bit(hashed: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+def _mask(hashed: Column) -> Column:
+    # Taken from parts of the hash that do not choose the word.
+    first, second, third = (single_bit(F.shiftright(hashed, shift)) for shift in (0, 52, 58))
+    return first.bitwiseOR(second).bitwiseOR(third)
 
 
 class KeySieve:
@@ -31,10 +34,11 @@ class KeySieve:
         if repeated:
             hashes = hashes.groupBy(hashed).count().where(F.col("count") > 1)
         words = hashes.groupBy(_word(hashed).alias("_word"))
-        self._words = materialize(words.agg(F.bit_or(_bit(hashed)).alias("_bits")))
+        self._words = materialize(words.agg(F.bit_or(_mask(hashed)).alias("_bits")))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the others. Equal keys stay together."""
         marked = rows.join(F.broadcast(self._words), _word(self._hashed) == F.col("_word"), "left")
-        is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit(self._hashed)) != 0
+        mask = _mask(self._hashed)
+        is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask
         return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)

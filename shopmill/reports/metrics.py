@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from shopmill.defaults import RUN_DATE
 from shopmill.functions.actions import is_purchase
+from shopmill.functions.bits import WORD_BITS, single_bit
 from shopmill.functions.dates import month_stamp
 from shopmill.schemas import declared_schema
 from shopmill.sources.datasets import read_history, read_users
+from shopmill.sources.scratch import materialize
 
 PRODUCT_LEVELS = ("main", "category", "product_type")
 
@@ -36,6 +38,40 @@ def count_traffic(transactions: DataFrame, keys: Sequence[str | Column]) -> Data
     )
 
 
+def count_shared_traffic(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What `count_traffic` gives, with a smaller shuffle where one visitor is in many groups.
+
+    The groups are numbered, busiest first, and each is one bit of a word. A session or visitor is
+    then held and shuffled once for each word in which it sets bits, not once for each group.
+    """
+    sizes = transactions.groupBy(*keys).agg(F.count("*").alias("page_views"))
+    ranked = sizes.orderBy(F.desc("page_views"))
+    groups = materialize(ranked.withColumn("number", F.monotonically_increasing_id()))
+    number, is_session = F.col("number"), F.col("kind") == 0
+    words = (
+        transactions.join(groups, [transactions[key].eqNullSafe(groups[key]) for key in keys])
+        .select(number, F.posexplode(F.array("short_term", "long_term")).alias("kind", "id"))
+        .where(F.col("id").isNotNull())
+        .groupBy("kind", "id", (number - number % WORD_BITS).alias("first"))
+        .agg(F.bit_or(single_bit(number)).alias("bits"))
+    )
+    counts = (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit("bits", "place") == 1)
+        .groupBy((F.col("first") + F.col("place")).alias("number"))
+        .agg(
+            F.count_if(is_session).alias("access_cnts"),
+            F.count_if(~is_session).alias("access_users"),
+        )
+    )
+    return (
+        groups.join(counts, "number", "left")
+        .fillna({"access_cnts": 0, "access_users": 0})
+        .select(*keys, "access_cnts", "access_users", "page_views")
+        .withColumn("pv_per_user", views_per_visitor())
+    )
+
+
 def traffic_by_day(transactions: DataFrame) -> DataFrame:
     """Traffic for each `access_day`, as `stamp`. A malformed day is a group of its own."""
     daily = count_traffic(transactions, [F.col("access_day").alias("stamp")])
@@ -46,7 +82,7 @@ def traffic_by_product_group(transactions: DataFrame, run_date: date) -> DataFra
     """Traffic on product pages for each product group, stamped with the month of the run."""
     product_pages = transactions.where(F.col("main").isNotNull())
     stamp = month_stamp(F.lit(run_date))
-    return count_traffic(product_pages, PRODUCT_LEVELS).withColumn("stamp", stamp)
+    return count_shared_traffic(product_pages, PRODUCT_LEVELS).withColumn("stamp", stamp)
 
 
 def flag_buyers(transactions: DataFrame) -> DataFrame:

@@ -230,7 +230,7 @@ class Table:
         if folder not in (None, RUN_COLUMN):
             # Rebalancing gathers a small partition into one file and spreads a hot one over many.
             rows = rows.hint("rebalance", folder)
-        rows.write.parquet(target, partitionBy=folder)
+        rows.write.parquet(target, partitionBy=folder, compression="zstd")
 
     def _swap_in(self) -> None:
         """Carry out the pending change. Every step that is already done is skipped."""

@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large data: narrow scans, few shuffles, and hot keys spread out."""
 
+import random
 import re
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shopmill.models.recommendations import product_recommendations
 from shopmill.operators import sequences
 from shopmill.plans.previews import cleaned_transactions, extract_window
-from shopmill.reports.metrics import view_stats
+from shopmill.reports.metrics import count_shared_traffic, count_traffic, view_stats
 from shopmill.reports.products import category_rollup, roll_up_hierarchy
 from shopmill.reports.traffic import daily_conversion
 from tests.support import assert_same_rows, frame, transaction
@@ -104,6 +105,15 @@ def test_the_rollup_counts_distinct_ids_without_holding_them_at_each_depth(spark
     )
 
 
+def test_counting_by_bits_is_exact_over_many_words_and_with_nulls(spark, small_tasks):
+    rng, keys = random.Random(1), ["main", "category"]
+    values, names = [None, "", *map(str, range(25))], [*keys, "short_term", "long_term"]
+    views = [transaction(**{name: rng.choice(values) for name in names}) for _ in range(5_000)]
+    views.append(transaction(main="nobody", short_term=None, long_term=None))
+    rows = frame(spark, "transaction_history", views)
+    assert_same_rows(count_shared_traffic(rows, keys), count_traffic(rows, keys))
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from shopmill.defaults import RUN_DATE
 from shopmill.operators import sieve
 from shopmill.plans.daily import daily_merge_run
 from shopmill.plans.upserts import upsert_transactions
+from shopmill.reports.metrics import traffic_by_product_group
 from shopmill.sources import merging
+from shopmill.sources.datasets import read_history
 from tests.support import assert_same_rows, at, frame, transaction, write_datasets
 
 ROWS = 1_000
@@ -76,6 +79,12 @@ def test_a_sieve_finds_every_repeated_key_however_crowded_it_is(spark, monkeypat
     assert_same_rows(found.union(others), keys)
 
 
+def test_a_sieve_with_five_keys_to_a_word_lets_few_others_through(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 256)
+    found, _ = sieve.KeySieve(spark.range(5 * 256), "id").split(spark.range(-20_000, 0))
+    assert found.count() < 20_000 / 40
+
+
 def test_an_upsert_shuffles_a_row_once_for_each_write(spark, wide_dir, shuffled_bytes, ranked):
     merged = upsert_transactions(spark, wide_dir)
     outcomes = merged.toPandas().outcome.value_counts().to_dict()
@@ -91,3 +100,19 @@ def test_a_merging_day_shuffles_a_row_once_for_each_write(spark, wide_dir, shuff
     assert 1 <= sum(ranked) < ROWS / 100
     expected = [("2024-05-01", ROWS // 2 - 1), ("2024-05-02", ROWS // 2 + 1)]
     assert_same_rows(views.select("stamp", "page_views"), expected)
+
+
+def test_a_visitor_is_not_shuffled_again_for_each_product_group(spark, tmp_path, shuffled_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    rng = random.Random(1)
+    # The ids are random text, made up for the test so that they do not compress.
+    visitors = [rng.randbytes(20_000).hex() for _ in range(10)]
+    views = [
+        transaction(long_term=visitor, main=str(group))
+        for visitor in visitors
+        for group in range(20)
+    ]
+    history = read_history(spark, write_datasets(tmp_path, transaction_history=views))
+    groups = traffic_by_product_group(history, RUN_DATE)
+    assert_same_rows(groups.select("access_cnts", "access_users", "page_views"), [(1, 10, 10)] * 20)
+    assert shuffled_bytes() < 2 * sum(map(len, visitors))

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,11 @@ def test_a_table_is_plain_parquet_whose_days_are_pruned(spark, table, rows, caps
     assert re.search(r"PartitionFilters: .*day#\d+ = wed", capsys.readouterr().out)
 
 
+def test_a_table_is_compressed_with_zstd(table):
+    parts = [pq.read_metadata(path) for path in Path(table.path).glob("day=*/*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
 def test_a_write_with_a_receipt_takes_effect_once(table, rows):
     for sequence in (0, 0, 1, 1):
         table.append(rows(("d", "mon", sequence)), Receipt("stream", sequence))
