@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.dates import midnight
 from shopmill.operators.cleaning import WINDOW_DAYS, clean_source, clean_transactions, run_window
 from shopmill.operators.sieve import KeySieve
-from shopmill.operators.validation import split_by_required
+from shopmill.operators.validation import lacks_required, split_by_required
 from shopmill.operators.versions import current_records
 from shopmill.parallel import in_parallel
 from shopmill.schemas import declared_schema
@@ -59,16 +61,35 @@ class CurrentRecords:
         merge, _ = in_parallel(warehouse.spark, [compare, set_aside])
         return merge
 
-    def merge_run(self, cleaned: DataFrame, run_date: date, warehouse: Warehouse) -> None:
+    def merge_run(
+        self,
+        cleaned: DataFrame,
+        run_date: date,
+        warehouse: Warehouse,
+        merged_until: date | None = None,
+    ) -> None:
         """Merge the rows of a run, unless that is done.
 
+        `merged_until` promises that the rows written before that day have been merged. They can
+        change nothing, so they are only counted, or quarantined if they are incomplete.
         The run's figures are stored by the step that changes the table, so no stop can part them.
         """
-        if not self.table(warehouse).has(run := _receipt(run_date)):
-            with scratch_scope():
+        table = self.table(warehouse)
+        if table.has(run := _receipt(run_date)):
+            return
+        with scratch_scope():
+            if merged_until is None:
                 merge = self.offer(cleaned, warehouse, run)
-                totals = {"offered": merge.outcomes.total(), "table_rows": merge.rows_after()}
-                merge.apply(_receipt(run_date, **merge.outcomes, **totals))
+                offered = merge.outcomes.total()
+            else:
+                is_new = F.col("last_updated") >= midnight(merged_until)
+                pending = materialize(cleaned.where(is_new | lacks_required(table.schema)))
+                merge = self.offer(pending, warehouse, run)
+                accepted, _ = split_by_required(cleaned, table.schema)
+                offered = accepted.select(self.key).distinct().count()
+            changes = {name: merge.outcomes[name] for name in ("inserted", "updated")}
+            totals = {"offered": offered, "unchanged": offered - sum(changes.values())}
+            merge.apply(_receipt(run_date, **changes, **totals, table_rows=merge.rows_after()))
 
 
 CURRENT_TRANSACTIONS = CurrentRecords("transaction", "doc_id", ("last_updated",), "access_day")
@@ -98,12 +119,16 @@ def merge_source(
 
 
 def _merge_runs(documents: DataFrame, run_dates: Sequence[date], warehouse: Warehouse) -> None:
-    """Merge the windows of the runs in turn. They overlap, so all are cleaned together, once."""
+    """Merge the windows of the runs in turn. They overlap, so a row is cleaned and merged once.
+
+    The first run merges its whole window, as documents may have come in since any earlier run.
+    """
     days = (run_dates[-1] - run_dates[0]).days + WINDOW_DAYS
     with scratch_scope():
         cleaned = materialize(clean_transactions(run_window(documents, run_dates[-1], days)))
-        for run_date in run_dates:
-            CURRENT_TRANSACTIONS.merge_run(run_window(cleaned, run_date), run_date, warehouse)
+        for previous, run_date in pairwise([None, *run_dates]):
+            window = run_window(cleaned, run_date)
+            CURRENT_TRANSACTIONS.merge_run(window, run_date, warehouse, merged_until=previous)
 
 
 def backfill(

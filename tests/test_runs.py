@@ -10,6 +10,7 @@ from shopmill.plans.daily import MERGE, daily_flow_to_export, daily_merge_run, d
 from shopmill.plans.publishing import completed_runs, published_metrics
 from shopmill.plans.upserts import backfill, compact, upsert_users
 from shopmill.sources.datasets import datasets_at, read_facts, read_history, read_profiles
+from shopmill.sources.merging import Merge
 from shopmill.sources.staging import StagingArea
 from tests.support import (
     assert_same_rows,
@@ -141,6 +142,38 @@ def test_a_backfill_resumes_at_the_first_unfinished_run(spark, warehouse):
     )
 
 
+def test_a_backfill_compares_a_row_once_though_its_windows_overlap(spark, warehouse):
+    written = [transaction(last_updated=at(f"05-0{day} 00:00")) for day in range(1, 8)]
+    compared = []
+
+    def counting(records, incoming, version):
+        compared.append(incoming.count())
+        return Merge(records, incoming, version)
+
+    with patch("shopmill.plans.upserts.Merge", counting):
+        runs = backfill(frame(spark, "transaction_docs", written), date(2024, 5, 7), RUN, warehouse)
+    assert_same_rows(runs.drop("run_date"), [(6, 6, 0, 0, 6), (7, 1, 0, 6, 7)])
+    assert compared == [6, 1]
+
+
+def test_each_backfilled_run_counts_and_quarantines_its_whole_window(spark, warehouse):
+    early, edited = transaction(action=None), transaction()
+    edit = edited | {"last_updated": at("05-06 00:00")}
+    odd = [transaction(doc_id=None), transaction(user_id=""), transaction(last_updated=None)]
+    documents = frame(spark, "transaction_docs", [early, early, edited, edit, edit, *odd])
+    runs = backfill(documents, date(2024, 5, 6), RUN, warehouse)
+    assert_same_rows(runs.drop("run_date"), [(2, 2, 0, 0, 2), (2, 0, 1, 1, 2), (2, 0, 0, 2, 2)])
+    quarantined = warehouse.read("current_transaction_quarantine").select("missing_columns")
+    assert_same_rows(quarantined, [("doc_id",), ("user_id",)] * 3)
+
+
+def test_a_resumed_backfill_takes_in_documents_that_came_late(spark, warehouse):
+    first_run, written = date(2024, 5, 7), [transaction(), transaction()]
+    backfill(frame(spark, "transaction_docs", written[:1]), first_run, first_run, warehouse)
+    runs = backfill(frame(spark, "transaction_docs", written), first_run, RUN, warehouse)
+    assert_same_rows(runs, [(first_run, 1, 1, 0, 0, 1), (RUN, 2, 1, 0, 1, 2)])
+
+
 def test_a_stopped_compaction_loses_nothing_and_a_second_removes_nothing(spark, warehouse):
     first = transaction()
     moved = first | {"access_day": "2024-05-03", "last_updated": at("05-03 00:00")}
