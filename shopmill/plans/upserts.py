@@ -178,16 +178,17 @@ def _upsert(data_dir: str, records: CurrentRecords, warehouse: Warehouse) -> Dat
     _, cleaned = in_parallel(spark, [start, clean])
     merge = records.offer(cleaned, warehouse)
     table = records.table(warehouse)
-    opened = merge.touched - table.partitions()
+    opened = merge.touched - table.partitions() - {None}
     merge.apply()
     # Only the rows that differ from what is usual in their partition need a join for their label.
     usual = F.when(table.partition().isin(*opened), "inserted").otherwise("kept")
     unusual = merge.winners().where(F.col("outcome") != usual).select(records.key, "outcome")
-    doubtful, plain = KeySieve(unusual, records.key).split(table.read(merge.touched))
-    untouched = table.read(table.partitions() - merge.touched)
+    mixed = merge.with_updates | (merge.with_inserts - opened)
+    doubtful, plain = KeySieve(unusual, records.key).split(table.read(mixed))
+    uniform = table.read(table.partitions() - mixed)
     return (
         doubtful.join(unusual, records.key, "left")
-        .unionByName(plain.union(untouched), allowMissingColumns=True)
+        .unionByName(plain.union(uniform), allowMissingColumns=True)
         .select(*table.schema.names, F.coalesce("outcome", usual).alias("outcome"))
     )
 

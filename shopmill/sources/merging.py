@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,6 +17,8 @@ from shopmill.sources.table import Partition, Receipt, Table
 # The writer of the receipt in which merges carry a table's number of rows forward.
 ROW_COUNT = "row count"
 
+OUTCOMES = ("inserted", "updated", "unchanged")
+
 
 class KeyedTable:
     """A table whose rows are found by `key` without a scan. It must be written through this class.
@@ -33,6 +35,11 @@ class KeyedTable:
             schema = extended(StructType([table.schema[key]]), home=StringType())
             self._index = Table(table.spark, f"{table.path}_keys", schema, key, bucketed=True)
 
+    @property
+    def has_key_list(self) -> bool:
+        """Whether `<name>_keys` is kept beside the table."""
+        return self._index is not None
+
     def homes(self, rows: DataFrame) -> set[Partition]:
         """The partitions that may hold a key of `rows`."""
         if not self.table.partitions():
@@ -88,30 +95,32 @@ class Merge:
         rivals, new = self._contested.split(incoming)
         offers = latest(rivals, [key], version).join(stored, key, "left")
         offers = offers.unionByName(new, allowMissingColumns=True)
-        self._offers = materialize(offers.withColumn("outcome", outcome).drop("_stored"))
-
-        self.outcomes: Counter[str] = Counter()
-        self._losing: set[Partition] = set()
-        self.touched: set[Partition] = set()
-        ends = table.partition(F.col("_leaves")), table.partition()
-        moves = self._offers.groupBy("outcome", *ends)
-        for result, leaves, enters, count in moves.count().collect():
-            self.outcomes[result] += count
-            if result == "updated":
-                self._losing.add(leaves)
-            if result != "unchanged":
-                self.touched.add(enters)
-        self.touched |= self._losing
+        offers = offers.withColumn("outcome", outcome).drop("_stored")
+
+        # The offers are summed up as they pass, so only the winners need to be written.
+        report, wins = Observation(), F.col("outcome") != "unchanged"
+        move = F.struct("outcome", table.partition(F.col("_leaves")), table.partition())
+        counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
+        offers = offers.observe(report, F.collect_set(F.when(wins, move)).alias("moves"), *counts)
+        self._winners = materialize(offers.where(wins))
+
+        summary = report.get
+        moves = summary.pop("moves")
+        self.outcomes = Counter({name: count for name, count in summary.items() if count})
+        self._losing = {leaves for result, leaves, _ in moves if result == "updated"}
+        self.with_updates = {enters for result, _, enters in moves if result == "updated"}
+        self.with_inserts = {enters for result, _, enters in moves if result == "inserted"}
+        self.touched = self._losing | self.with_updates | self.with_inserts
         counted = table.receipt(ROW_COUNT)
         self._rows_before = counted.figures["rows"] if counted else None
 
     def winners(self) -> DataFrame:
         """The incoming rows that get stored, with the `outcome` inserted or updated."""
-        return self._offers.where(F.col("outcome") != "unchanged").drop("_leaves")
+        return self._winners.drop("_leaves")
 
     def touched_values(self) -> DataFrame:
         """The distinct values of the partitioning column that gain, change or lose a row."""
-        left = self._offers.where(F.col("outcome") == "updated").select("_leaves")
+        left = self._winners.where(F.col("outcome") == "updated").select("_leaves")
         return self.winners().select(self._records.table.partition_by).union(left).distinct()
 
     def rows_after(self) -> int:
@@ -126,7 +135,7 @@ class Merge:
         if self._rows_before is not None:
             receipts.append(table.next_receipt(ROW_COUNT, {"rows": self.rows_after()}))
         challenged, safe = self._contested.split(table.read(self._losing))
-        updates = self._offers.where(F.col("outcome") == "updated")
+        updates = self._winners.where(F.col("outcome") == "updated")
         kept = safe.unionByName(challenged.join(updates, self._records.key, "left_anti"))
         self._records.store(self.winners().drop("outcome"), kept, self._losing, *receipts)
 
@@ -140,7 +149,11 @@ def seed(records: KeyedTable, history: DataFrame, version: Sequence[str]) -> Non
         Merge(records, history, version).apply(receipt)
     else:
         rivals, single = KeySieve(history, records.key, repeated=True).split(history)
-        records.store(single.unionByName(latest(rivals, [records.key], version)), None, (), receipt)
+        newest = latest(rivals, [records.key], version)
+        if records.has_key_list:
+            # The table and its key list are written separately, and each would repeat the ranking.
+            newest = materialize(newest)
+        records.store(single.unionByName(newest), None, (), receipt)
 
 
 def fold_into(
