compact_transaction_history: shuffle by id only repeated records

Symptom: Compacting a history of 55 MB wrote and read 571 MB of shuffle.
Evidence: Every whole row was shuffled twice, by doc_id to find its newest version and by day to reach its folder (541 MB). Every id was shuffled once more to count versions (30 MB). Most ids occur once and have nothing to be compared with.
Fix: The key sieve that merges use now finds the ids that may be repeated. Only their rows are ranked and counted distinctly; the others go straight to their day's folder. The sieve is broadcast and never has more than 2^20 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 680 s, shuffle 6.44 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.41 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 805 -> 285 MB; at 6 GB of input CPU 2996 -> 2261 s, shuffle 39.60 -> 15.02 GB, spill 8.32 -> 0.00 GB, read 4.53 -> 8.41 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1275 -> 579 MB; with hot keys, at 1 GB of input CPU 738 -> 676 s, shuffle 6.52 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.40 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 772 -> 285 MB.

@@ -36,9 +36,14 @@ class KeySieve:
         words = hashes.groupBy(_word(hashed).alias("_word"))
         self._words = materialize(words.agg(F.bit_or(_mask(hashed)).alias("_bits")))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and the others. Equal keys stay together."""
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`, which tells whether a row may have one of the keys."""
         marked = rows.join(F.broadcast(self._words), _word(self._hashed) == F.col("_word"), "left")
         mask = _mask(self._hashed)
         is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask
-        return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+        return marked.select(*rows.columns, is_set.alias(name))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others. Equal keys stay together."""
+        marked, found = self.mark(rows, "_found"), F.col("_found")
+        return marked.where(found).select(rows.columns), marked.where(~found).select(rows.columns)

@@ -146,18 +146,30 @@ def backfill(
     return warehouse.spark.createDataFrame(pa.table(report))
 
 
+def _versions_by_day(history: DataFrame, repeated: KeySieve) -> DataFrame:
+    """Each day's rows and distinct versions. Only the ids that may be `repeated` are compared."""
+    contested, version = F.col("contested"), ("doc_id", "last_updated")
+    compared = F.count_distinct(*[F.when(contested, F.col(name)) for name in version])
+    single = F.count_if(~contested & F.isnotnull("doc_id") & F.isnotnull("last_updated"))
+    return (
+        repeated.mark(history, "contested")
+        .groupBy("access_day")
+        .agg(F.count("*").alias("rows_before"), (compared + single).alias("versions"))
+    )
+
+
 def compact(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write `compacted_transaction` from `history` and account, per day, for what went.
 
     No other table is touched, so neither a stop nor an outdated history can lose a record.
+    A row is shuffled by `doc_id` only if that id may be repeated; the others go straight to their
+    day's folder.
     """
-    before = materialize(
-        history.groupBy("access_day").agg(
-            F.count("*").alias("rows_before"),
-            F.count_distinct("doc_id", "last_updated").alias("versions"),
-        )
-    )
-    compacted = warehouse.save("compacted_transaction", current_records(history), "access_day")
+    repeated = KeySieve(history, "doc_id", repeated=True)
+    before = materialize(_versions_by_day(history, repeated))
+    rivals, single = repeated.split(history)
+    current = single.unionByName(current_records(rivals))
+    compacted = warehouse.save("compacted_transaction", current, "access_day")
     after = compacted.read().groupBy("access_day").count()
     rows_after = F.coalesce("count", F.lit(0))
     return before.join(after, "access_day", "left").select(

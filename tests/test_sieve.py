@@ -8,7 +8,7 @@ import pytest
 from shopmill.defaults import RUN_DATE
 from shopmill.operators import sieve
 from shopmill.plans.daily import daily_merge_run
-from shopmill.plans.upserts import upsert_transactions
+from shopmill.plans.upserts import compact, compact_transaction_history, upsert_transactions
 from shopmill.reports.metrics import traffic_by_product_group
 from shopmill.sources import merging
 from shopmill.sources.datasets import read_history
@@ -102,6 +102,39 @@ def test_a_merging_day_shuffles_a_row_once_for_each_write(spark, wide_dir, shuff
     assert_same_rows(views.select("stamp", "page_views"), expected)
 
 
+def test_a_compaction_shuffles_a_row_without_rivals_once(spark, wide_dir, shuffled_bytes):
+    report = compact_transaction_history(spark, wide_dir)
+    assert_same_rows(report, [("2024-05-01", ROWS // 2, 0, 0, ROWS // 2)])
+    assert shuffled_bytes() < 1.5 * (ROWS // 2) * ROW_BYTES
+
+
+@pytest.mark.parametrize("words", [1, sieve.SIEVE_WORDS])
+def test_a_compaction_counts_odd_rows_alike_in_any_sieve(spark, warehouse, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    edited = transaction(access_day="left")
+    rows = [
+        *[transaction(access_day="twice") for _ in range(40)] * 2,
+        *[transaction(access_day="once") for _ in range(40)],
+        *[transaction(access_day="untimed", last_updated=None) for _ in range(40)],
+        *[transaction(access_day="no id", doc_id=None)] * 2,
+        transaction(access_day=None),
+        edited,
+        edited | {"access_day": "", "last_updated": at("05-03 00:00")},
+    ]
+    # A row without an id or a time is no version, and a null day matches none of the new table.
+    expected = [
+        ("twice", 80, 40, 0, 40),
+        ("once", 40, 0, 0, 40),
+        ("untimed", 40, 40, -40, 40),
+        ("no id", 2, 2, -1, 1),
+        (None, 1, 0, 1, 0),
+        ("left", 1, 0, 1, 0),
+        ("", 1, 0, 0, 1),
+    ]
+    assert_same_rows(compact(frame(spark, "transaction_history", rows), warehouse), expected)
+    assert warehouse.read("compacted_transaction").count() == 123
+
+
 def test_a_visitor_is_not_shuffled_again_for_each_product_group(spark, tmp_path, shuffled_bytes):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
     rng = random.Random(1)
